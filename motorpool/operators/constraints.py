@@ -1,0 +1,22 @@
+"""Declared constraints as Spark expressions and joins."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from motorpool.schema import Table
+
+
+def failed_checks(table: Table, today: date) -> dict[str, str]:
+    """For each checked column, SQL that is true if a row fails the check. Null never fails."""
+    return {
+        column: f"({check.format(today=today)}) IS FALSE" for column, check in table.checks.items()
+    }
+
+
+def orphans(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose foreign key matches no parent. A key with a null part refers to nothing."""
+    return rows.dropna(subset=list(key)).join(parents.select(*key), list(key), "left_anti")
