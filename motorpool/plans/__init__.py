@@ -1,18 +1,4 @@
-"""The jobs. Each takes a session and a source of tables, and returns a DataFrame.
+"""The batch jobs. Each takes a session and a source of tables, and returns a DataFrame.
 
-The folder ``sql`` states the result of many jobs a second time, as plain SQL for DuckDB under the
-job's name. Those statements are written for clarity, not for scale, and the tests hold the jobs
-to them.
+The folder ``sql`` states the result of many jobs a second time, in plain SQL under the job's name.
 """
-
-from __future__ import annotations
-
-from collections.abc import Callable
-from importlib import resources
-
-
-def plain_sql(job: Callable) -> str | None:
-    """The SQL that states what ``job`` returns with its default options, if there is any."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -143,7 +143,8 @@ def atomic_requests(spark: SparkSession, source: Source, store_dir: str | None =
     """
     entries = _apply(spark, source, store_dir, ["add_employees", "add_car"])
     parents = "IF(kind = 'add_car', 1, array_size(eids))"
-    children = "array_size(IF(kind = 'add_car', plates, array_compact(pdvls)))"
+    licences = "array_compact(slice(pdvls, 1, array_size(eids)))"
+    children = f"array_size(IF(kind = 'add_car', plates, {licences}))"
     return entries.selectExpr(
         "seq",
         "kind",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from motorpool.schema import DECLARED_COLUMNS
 from motorpool.sources.tables import Tables
 
+# Views and variables belong to the session, and must stay put until a query is analysed.
+_naming = threading.Lock()
+
 
 def run_query(
     tables: Tables, text: str, values: Mapping[str, Any] | Sequence[Any] = ()
@@ -24,12 +28,13 @@ def run_query(
     """
     spark = tables.spark
     words = set(re.findall(r"\w+", text.lower()))
-    for name in words.intersection(DECLARED_COLUMNS):
-        tables[name].createOrReplaceTempView(name)
     named = isinstance(values, Mapping)
     plain = values.values() if named else values
-    bound = [_bindable(spark, value, place) for place, value in enumerate(plain)]
-    return spark.sql(text, dict(zip(values, bound)) if named else bound)
+    with _naming:
+        for name in words.intersection(DECLARED_COLUMNS):
+            tables[name].createOrReplaceTempView(name)
+        bound = [_bindable(spark, value, place) for place, value in enumerate(plain)]
+        return spark.sql(text, dict(zip(values, bound)) if named else bound)
 
 
 def _bindable(spark: SparkSession, value: Any, place: int) -> Column:
