@@ -1,4 +1,4 @@
-"""Judge a batch of requests as if they were applied one by one, and write what is accepted.
+"""Decide a batch of requests as if they were applied one by one, and write what is accepted.
 
 The entry point is :func:`motorpool.admission.journal.apply_requests`.
 """

@@ -1,4 +1,4 @@
-"""What a judge of requests takes and what it returns."""
+"""What goes into a decision on requests, and what comes out."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ class Policy:
 
 @dataclass(frozen=True)
 class Batch:
-    """Requests to judge, each ``seq`` once, and the known ``kinds`` that occur among them."""
+    """Requests to decide on, each ``seq`` once, and the known ``kinds`` that occur among them."""
 
     requests: DataFrame
     kinds: frozenset[str]
@@ -72,7 +72,7 @@ class Ruling:
         )
 
     def applied_to(self, tables: Tables) -> Tables:
-        """The tables as later judges see them, where each changed row says ``since`` when."""
+        """The tables as later decisions see them, where each changed row says ``since`` when."""
         grown = {
             name: stack([tables[name], rows.withColumnRenamed("seq", "since")])
             for name, rows in self.added.items()
@@ -80,7 +80,7 @@ class Ruling:
         return tables.replacing(**grown, **self.histories)
 
 
-Judge = Callable[[Batch, Tables], Ruling]
+Decider = Callable[[Batch, Tables], Ruling]
 
 
 def since_sql(rows: DataFrame) -> str:

@@ -75,6 +75,6 @@ def _refuse_losers(requests: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def _ruling(rows: DataFrame, table: Table) -> Ruling:
-    judged = materialize(rows.select("seq", *table.columns, "reason"))
-    accepted = judged.where("reason IS NULL").drop("reason")
-    return Ruling(judged.select("seq", "reason"), {table.name: accepted})
+    decided = materialize(rows.select("seq", *table.columns, "reason"))
+    accepted = decided.where("reason IS NULL").drop("reason")
+    return Ruling(decided.select("seq", "reason"), {table.name: accepted})

@@ -7,8 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.admission.batch import Batch, Judge, Policy, Ruling
-from motorpool.admission.ordering import judge_in_order
+from motorpool.admission.batch import Batch, Decider, Policy, Ruling
+from motorpool.admission.ordering import decide_in_order
 from motorpool.schema import REQUEST_KINDS, TABLES
 from motorpool.scratch import materialize, scratch_scope
 from motorpool.sources import Store, Tables
@@ -20,9 +20,9 @@ def apply_requests(
     requests: DataFrame,
     kinds: Collection[str] | None = None,
     policy: Policy | None = None,
-    judge: Judge = judge_in_order,
+    decide: Decider = decide_in_order,
 ) -> None:
-    """Judge the requests that ``store`` has not seen yet, and commit all that follows.
+    """Decide the requests that ``store`` has not seen yet, and commit all that follows.
 
     Accepted rows, the ``quarantine`` of rejected requests and the ``journal`` of all of them are
     committed together. The journal is also what a rerun or a repeated delivery is recognised by.
@@ -33,14 +33,15 @@ def apply_requests(
     with scratch_scope(store.spark):
         fresh = materialize(each_once(requests, kinds).join(store.journal, "seq", "left_anti"))
         known = F.col("kind").isin(*REQUEST_KINDS)
-        # One value per known kind, and a null for all the others.
-        present = {row[0] for row in fresh.select(F.when(known, F.col("kind"))).distinct().collect()}
+        present, any_unknown = fresh.agg(
+            F.collect_set(F.when(known, F.col("kind"))), F.bool_or(~known)
+        ).first()
         rulings = []
-        if present - {None}:
-            batch = Batch(fresh, frozenset(present - {None}), policy or Policy())
-            rulings.append(judge(batch, store))
-        if None in present:
-            rulings.append(Ruling(fresh.where(~known).selectExpr("seq", "'unknown kind' AS reason")))
+        if present:
+            rulings.append(decide(Batch(fresh, frozenset(present), policy or Policy()), store))
+        if any_unknown:
+            unknown = fresh.where(~known)
+            rulings.append(Ruling(unknown.selectExpr("seq", "'unknown kind' AS reason")))
         if rulings:
             _commit(store, fresh, Ruling.of_all(rulings))
 

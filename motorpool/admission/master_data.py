@@ -1,4 +1,4 @@
-"""Judges for new customers, locations, models, cars, employees and drivers."""
+"""Decide on new customers, locations, models, cars, employees and drivers."""
 
 from __future__ import annotations
 
@@ -30,29 +30,29 @@ from motorpool.session import concurrently
 from motorpool.sources import Tables
 
 
-def judge_customers(batch: Batch, tables: Tables) -> Ruling:
+def decide_customers(batch: Batch, tables: Tables) -> Ruling:
     rows = screen(batch.rows("customers"), CUSTOMERS, tables, batch.policy.today)
     return first_per_key(rows, CUSTOMERS)
 
 
-def judge_locations(batch: Batch, tables: Tables) -> Ruling:
+def decide_locations(batch: Batch, tables: Tables) -> Ruling:
     rows = screen(batch.rows("locations"), LOCATIONS, tables, batch.policy.today)
     return first_per_claim(materialize(rows.select("seq", *LOCATIONS.columns, "reason")), LOCATIONS)
 
 
-def judge_fleet(batch: Batch, tables: Tables) -> Ruling:
+def decide_fleet(batch: Batch, tables: Tables) -> Ruling:
     """Single models, single cars, and models that come with a list of cars."""
     bundles = batch.rows("add_car")
     models = stack([batch.rows("car_models"), bundles.select("seq", *CAR_MODELS.columns)])
     listed = unpack(bundles, ["seq", *CAR_MODELS.key], CAR_LISTS)
     cars = stack([batch.rows("car_details"), listed])
-    return _judge_family(CAR_MODELS, models, CAR_DETAILS, cars, batch, tables)
+    return _decide_family(CAR_MODELS, models, CAR_DETAILS, cars, batch, tables)
 
 
-def judge_new_staff(batch: Batch, tables: Tables) -> Ruling:
+def decide_new_staff(batch: Batch, tables: Tables) -> Ruling:
     """Single employees, single drivers and lists of both, where nobody leaves or is re-keyed."""
     employees, drivers, empty = new_staff(batch)
-    return _judge_family(EMPLOYEES, employees, DRIVERS, drivers, batch, tables, [empty])
+    return _decide_family(EMPLOYEES, employees, DRIVERS, drivers, batch, tables, [empty])
 
 
 def new_staff(batch: Batch) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -67,7 +67,7 @@ def new_staff(batch: Batch) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
-def _judge_family(
+def _decide_family(
     parent: Table,
     parents: DataFrame,
     child: Table,
@@ -76,13 +76,13 @@ def _judge_family(
     tables: Tables,
     faults: Sequence[DataFrame] = (),
 ) -> Ruling:
-    """Judge requests that add parent rows, child rows, or both at once.
+    """Decide requests that add parent rows, child rows, or both at once.
 
     A child from a list, which has a ``pos``, comes with its parent. A single child may need a
     parent from an earlier request, and may itself take a key from a later one that brings another
     parent. So the single children without a parent are first guessed, and then read off the
     ruling until the guess holds. A verdict depends only on earlier ones, so every pass gets
-    further through the batch and the result is that of judging one by one. One pass is usual.
+    further through the batch and the result is that of deciding one by one. One pass is usual.
     """
     today, key = batch.policy.today, list(parent.key)
     parents = screen(parents, parent, tables, today).select("seq", *parent.columns, "reason")

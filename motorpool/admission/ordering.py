@@ -1,7 +1,7 @@
-"""Judge requests of many kinds together, each seeing what was accepted before it.
+"""Decide requests of many kinds together, each seeing what was accepted before it.
 
-The batch is not walked through in order. It is judged one table at a time, parents first, and
-each accepted row remembers the ``seq`` that added it. A later judge then only has to compare
+The batch is not walked through in order. It is decided one table at a time, parents first, and
+each accepted row remembers the ``seq`` that added it. A later decision then only has to compare
 numbers to know whether a parent was there in time.
 """
 
@@ -10,63 +10,71 @@ from __future__ import annotations
 from functools import partial
 
 from motorpool.admission import master_data, rental_steps
-from motorpool.admission.batch import Batch, Judge, Ruling
-from motorpool.admission.staff import StaffChanges, judge_deletions
+from motorpool.admission.batch import Batch, Decider, Ruling
+from motorpool.admission.staff import StaffChanges, decide_deletions
 from motorpool.operators.reconcile import same_rows
 from motorpool.session import concurrently
 from motorpool.sources import Tables
 
-# The judges of one stage are independent of each other. Each is listed with its kinds.
-_Stage = dict[Judge, set[str]]
+# The steps of one stage are independent of each other. Each is listed with its kinds.
+_Stage = dict[Decider, set[str]]
 
-_WITHOUT_STAFF: list[_Stage] = [
-    {master_data.judge_customers: {"customers"}, master_data.judge_locations: {"locations"}},
-    {master_data.judge_fleet: {"car_models", "car_details", "add_car"}},
-    {rental_steps.judge_bookings: {"bookings"}},
-    {rental_steps.judge_assigns: {"assigns"}},
+_ROOTS: _Stage = {
+    master_data.decide_customers: {"customers"},
+    master_data.decide_locations: {"locations"},
+}
+_FLEET: _Stage = {master_data.decide_fleet: {"car_models", "car_details", "add_car"}}
+_NEW_STAFF: _Stage = {master_data.decide_new_staff: {"employees", "drivers", "add_employees"}}
+_RESERVATIONS: list[_Stage] = [
+    {rental_steps.decide_bookings: {"bookings"}},
+    {rental_steps.decide_assigns: {"assigns"}},
 ]
-_NEW_STAFF: _Stage = {master_data.judge_new_staff: {"employees", "drivers", "add_employees"}}
-_BY_STAFF: list[_Stage] = [
-    {rental_steps.judge_handovers: {"handover"}, rental_steps.judge_hires: {"hires"}},
-    {rental_steps.judge_returns: {"returned", "return_car"}},
+_WORK: list[_Stage] = [
+    {rental_steps.decide_handovers: {"handover"}, rental_steps.decide_hires: {"hires"}},
+    {rental_steps.decide_returns: {"returned", "return_car"}},
 ]
 
 
-def judge_in_order(batch: Batch, tables: Tables) -> Ruling:
+def decide_in_order(batch: Batch, tables: Tables) -> Ruling:
     """The ruling that applying the batch one request at a time, in ``seq`` order, would give."""
     if batch.kinds == {"delete_employee"}:
-        return judge_deletions(batch, tables)
+        return decide_deletions(batch, tables)
     if batch.kinds.isdisjoint({"delete_employee", "rekey_employee"}):
-        first, second, *later = _WITHOUT_STAFF
-        rulings, _ = _run([first, second | _NEW_STAFF, *later, *_BY_STAFF], batch, tables)
+        rulings, _ = _run([_ROOTS, _FLEET | _NEW_STAFF, *_RESERVATIONS, *_WORK], batch, tables)
         return Ruling.of_all(rulings)
-    rulings, tables = _run(_WITHOUT_STAFF, batch, tables)
-    return Ruling.of_all([*rulings, *_staff_and_their_work(batch, tables)])
+    roots, tables = _run([_ROOTS], batch, tables)
+    (reservations, tables), changes = concurrently(
+        tables.spark,
+        [
+            partial(_run, [_FLEET, *_RESERVATIONS], batch, tables),
+            partial(StaffChanges, batch, tables),
+        ],
+    )
+    return Ruling.of_all([*roots, *reservations, *_staff_and_their_work(changes, batch, tables)])
 
 
 def _run(stages: list[_Stage], batch: Batch, tables: Tables) -> tuple[list[Ruling], Tables]:
     rulings = []
     for stage in stages:
-        due = [partial(judge, batch, tables) for judge, kinds in stage.items() if kinds & batch.kinds]
-        for ruling in concurrently(tables.spark, due):
+        due = [step for step, kinds in stage.items() if kinds & batch.kinds]
+        for ruling in concurrently(tables.spark, [partial(step, batch, tables) for step in due]):
             rulings.append(ruling)
             tables = ruling.applied_to(tables)
     return rulings, tables
 
 
-def _staff_and_their_work(batch: Batch, tables: Tables) -> list[Ruling]:
+def _staff_and_their_work(changes: StaffChanges, batch: Batch, tables: Tables) -> list[Ruling]:
     """Settle the one circle between tables: work needs an employee, and then ties them.
 
-    Staff and work are judged in turn until the verdicts on staff stay the same. A verdict
+    Staff and work are decided in turn until the verdicts on staff stay the same. A verdict
     depends only on earlier ones, so every turn is right for a longer stretch of the batch.
     """
-    changes = StaffChanges(batch, tables)
-    staff = changes.judge(tables)
+    staff = changes.decide(tables)
     while True:
-        work, afterwards = _run(_BY_STAFF, batch, staff.applied_to(tables))
+        work, afterwards = _run(_WORK, batch, staff.applied_to(tables))
         if not work:
             return [staff]
-        revised = changes.judge(afterwards)
+        revised = changes.decide(afterwards)
         accepted = [ruling.verdicts.where("reason IS NULL") for ruling in (staff, revised)]
         if same_rows(*accepted):
             return [revised, *work]

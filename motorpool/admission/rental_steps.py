@@ -1,4 +1,4 @@
-"""Judges for the steps of a rental: booking, assignment, hire, handover and return."""
+"""Decide on the steps of a rental: booking, assignment, hire, handover and return."""
 
 from __future__ import annotations
 
@@ -23,13 +23,13 @@ from motorpool.scratch import materialize
 from motorpool.sources import Tables
 
 
-def judge_bookings(batch: Batch, tables: Tables) -> Ruling:
+def decide_bookings(batch: Batch, tables: Tables) -> Ruling:
     rows = screen(batch.rows("bookings"), BOOKINGS, tables, batch.policy.today)
     return first_per_key(rows, BOOKINGS)
 
 
-def judge_assigns(batch: Batch, tables: Tables) -> Ruling:
-    """The car must be of the booked model, at the booked location, and free. Back-to-back is."""
+def decide_assigns(batch: Batch, tables: Tables) -> Ruling:
+    """The car must be of the booked model and location, and free; back-to-back is allowed."""
     rows = screen(batch.rows("assigns"), ASSIGNS, tables, batch.policy.today)
     other_model = "(car_details_brand, car_details_model) != (bookings_brand, bookings_model)"
     faults = {
@@ -41,7 +41,7 @@ def judge_assigns(batch: Batch, tables: Tables) -> Ruling:
     return _reserve(spans, ASSIGNS, "plate", car_spans(tables))
 
 
-def judge_hires(batch: Batch, tables: Tables) -> Ruling:
+def decide_hires(batch: Batch, tables: Tables) -> Ruling:
     """A hire must lie within its booking and share no day with another hire of its ``eid``."""
     rows = require(screen(batch.rows("hires"), HIRES, tables, batch.policy.today), tables, BOOKINGS)
     booked = ("bookings_sdate", end_date("bookings_sdate", "bookings_days"))
@@ -50,19 +50,31 @@ def judge_hires(batch: Batch, tables: Tables) -> Ruling:
     return _reserve(with_span(rows, "fromdate", "todate"), HIRES, "eid", driver_spans(tables))
 
 
-def judge_handovers(batch: Batch, tables: Tables) -> Ruling:
+def decide_handovers(batch: Batch, tables: Tables) -> Ruling:
     """The employee must work where the car was booked."""
     rows = screen(batch.rows("handover"), HANDOVER, tables, batch.policy.today)
     faults = {"the employee works at another location": "employees_zip != bookings_zip"}
     return first_per_key(refuse(require(rows, tables, BOOKINGS), faults), HANDOVER)
 
 
-def judge_returns(batch: Batch, tables: Tables) -> Ruling:
+def decide_returns(batch: Batch, tables: Tables) -> Ruling:
     """Returns that were settled by hand, and those to be settled here at the booked rates."""
+    rows = batch.rows("returned")
+    if "return_car" in batch.kinds:
+        rows = stack([rows, _settled(batch, tables)])
+    ruling = first_per_key(screen(rows, RETURNED, tables, batch.policy.today), RETURNED)
+    charges = ruling.added["returned"].selectExpr(
+        "seq", "ccnum AS settled_ccnum", "cost AS settled_cost"
+    )
+    return replace(ruling, verdicts=ruling.verdicts.join(charges, "seq", "left"))
+
+
+def _settled(batch: Batch, tables: Tables) -> DataFrame:
+    """The row of ``returned`` that each request to settle a return amounts to."""
     calls = require(batch.rows("return_car"), tables, BOOKINGS)
     calls = calls.withColumnsRenamed({"bookings_brand": "brand", "bookings_model": "model"})
     offered = ["ccnum"] if batch.policy.card_override else []
-    settled = require(calls, tables, CAR_MODELS).select(
+    return require(calls, tables, CAR_MODELS).select(
         "seq",
         "bid",
         "eid",
@@ -70,12 +82,6 @@ def judge_returns(batch: Batch, tables: Tables) -> Ruling:
         balance("car_models_daily", "bookings_days", "car_models_deposit").alias("cost"),
         "reason",
     )
-    rows = screen(stack([settled, batch.rows("returned")]), RETURNED, tables, batch.policy.today)
-    ruling = first_per_key(rows, RETURNED)
-    charges = ruling.added["returned"].selectExpr(
-        "seq", "ccnum AS settled_ccnum", "cost AS settled_cost"
-    )
-    return replace(ruling, verdicts=ruling.verdicts.join(charges, "seq", "left"))
 
 
 def _reserve(spans: DataFrame, table: Table, owner: str, held: DataFrame) -> Ruling:

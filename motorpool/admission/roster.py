@@ -11,7 +11,7 @@ import pyarrow as pa
 # step of a request: `employ`, `license`, `delete` or `rekey`. Coming out, it is a `verdict`, or
 # a row of either table that began or ended.
 COLUMNS = [
-    *("component", "chunk", "record", "seq"),
+    *("lane", "chunk", "record", "seq"),
     *("eid", "new_eid", "ename", "ephone", "zip", "pdvl", "since", "until"),
     *("served", "hired", "reason", "outcome", "driver_changed"),
 ]

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.operators.constraints import failed_checks
 from motorpool.schema import DATE_COLUMNS, Table
 from motorpool.sources import Tables
 
@@ -44,7 +43,7 @@ def screen_values(rows: DataFrame, table: Table, today: date) -> DataFrame:
     for column in table.required:
         problem = "is missing or unreadable" if column in DATE_COLUMNS else "is missing"
         faults[f"{column} {problem}"] = f"{column} IS NULL"
-    for column, failed in failed_checks(table, today).items():
+    for column, failed in table.failed_checks(today).items():
         faults[f"{column} fails its check"] = failed
     return refuse(rows, faults)
 

@@ -1,4 +1,4 @@
-"""Judges for requests that delete or re-key employees.
+"""Decide on requests that delete or re-key employees.
 
 Both changes carry over to the employee's row in ``drivers``, and both are refused while a
 handover, a return or a hire refers to the employee.
@@ -15,7 +15,7 @@ from motorpool.admission import roster
 from motorpool.admission.batch import Batch, Ruling, since_sql
 from motorpool.admission.master_data import new_staff
 from motorpool.admission.screening import require, screen_values
-from motorpool.operators.claims import independent_chunks
+from motorpool.operators.groups import for_each_group, with_lane_and_chunk
 from motorpool.operators.joins import join_summary, stack
 from motorpool.rentals import employee_ties
 from motorpool.schema import DRIVERS, EMPLOYEES
@@ -23,13 +23,13 @@ from motorpool.scratch import materialize
 from motorpool.session import concurrently
 from motorpool.sources import Tables
 
-_TASK = ["component", "chunk"]
+_TASK = ["lane", "chunk"]
 _KEY = "concat('eid ', eid)"
 _NEW_KEY = "concat('eid ', new_eid)"
 _LICENCE = "concat('pdvl ', pdvl)"
 
 
-def judge_deletions(batch: Batch, tables: Tables) -> Ruling:
+def decide_deletions(batch: Batch, tables: Tables) -> Ruling:
     """Deletions in a batch without other requests, where only the first per employee can act."""
     asked = batch.rows("delete_employee")
     earliest = asked.groupBy("eid").agg(F.min("seq").alias("until"))
@@ -53,11 +53,11 @@ def judge_deletions(batch: Batch, tables: Tables) -> Ruling:
 
 
 class StaffChanges:
-    """All requests of a batch that add, delete or re-key staff, ready to be judged.
+    """All requests of a batch that add, delete or re-key staff, ready to be decided.
 
     A freed key can be taken again, so these requests have to be replayed in order. They are
-    grouped by the keys and licences that they share, directly or through others, and the groups
-    are replayed in parallel. A group that is too large for one task is cut into chunks.
+    split into lanes that share no key or licence, and the lanes are replayed in parallel. A lane
+    that is too large for one task is cut into chunks.
     """
 
     def __init__(self, batch: Batch, tables: Tables) -> None:
@@ -73,13 +73,13 @@ class StaffChanges:
         holders = steps.select("seq", "pdvl").join(tables.drivers, "pdvl")
         resources = f"explode(array_compact(array({_KEY}, {_NEW_KEY}, {_LICENCE}))) AS resource"
         touches = stack([steps, holders]).selectExpr("seq", resources)
-        self._touches = independent_chunks(materialize(touches))
+        self._touches = with_lane_and_chunk(materialize(touches))
         self._steps = steps.join(self._touches.select("seq", *_TASK).distinct(), "seq")
 
-    def judge(self, tables: Tables) -> Ruling:
+    def decide(self, tables: Tables) -> Ruling:
         """Replay the requests, with the handovers, returns and hires of ``tables`` tying staff.
 
-        All chunks of a group are tried at once against the current rows. Those up to the first
+        All chunks of a lane are tried at once against the current rows. Those up to the first
         that changes anything saw the right rows, and the later ones are tried again. A flood of
         futile requests for one key is thus settled in two passes.
         """
@@ -92,10 +92,10 @@ class StaffChanges:
         verdicts = [self._refused]
         while True:
             records = stack([steps, _current_rows(histories, touches)]).select(roster.COLUMNS)
-            tried = materialize(records.groupBy(*_TASK).applyInArrow(roster.replay, records.schema))
-            acting = tried.where("record != 'verdict'").groupBy("component")
+            tried = materialize(for_each_group(records, _TASK, roster.replay, records.schema))
+            acting = tried.where("record != 'verdict'").groupBy("lane")
             stale = (
-                join_summary(tried, acting.agg(F.min("chunk").alias("acting")), "component")
+                join_summary(tried, acting.agg(F.min("chunk").alias("acting")), "lane")
                 .where("chunk > acting")
                 .select(_TASK)
             )
@@ -118,7 +118,8 @@ def _screened_steps(batch: Batch, tables: Tables) -> DataFrame:
     """One ``record`` for each row that a request adds, deletes or re-keys."""
     employees, drivers, empty = new_staff(batch)
     employees = screen_values(employees, EMPLOYEES, batch.policy.today)
-    employees = require(employees, tables, *EMPLOYEES.parents)
+    if batch.kinds & {"employees", "add_employees"}:
+        employees = require(employees, tables, *EMPLOYEES.parents)
     drivers = screen_values(drivers, DRIVERS, batch.policy.today)
     changes = stack(
         [

@@ -1,4 +1,4 @@
-"""A judge that lets a repeated sign-up update the customer instead of refusing it."""
+"""Let a repeated sign-up update the customer instead of refusing it."""
 
 from __future__ import annotations
 
@@ -12,21 +12,22 @@ from motorpool.scratch import materialize
 from motorpool.sources import Tables
 
 
-def judge_customer_upserts(batch: Batch, tables: Tables) -> Ruling:
+def decide_customer_upserts(batch: Batch, tables: Tables) -> Ruling:
     """For each email, the sound request with the highest ``seq`` becomes the customer's row.
 
     Its ``outcome`` is ``inserted`` or ``updated``, and that of the others ``superseded``. The
     journal takes part, so a request that arrives in a later batch cannot undo a newer one.
     """
     rows = screen_values(batch.rows("customers"), CUSTOMERS, batch.policy.today)
-    entries = stack([rows, tables.journal.where("kind = 'customers'").select("seq", "email", "reason")])
+    earlier = tables.journal.where("kind = 'customers'").select("seq", "email", "reason")
+    entries = stack([rows, earlier])
     latest = entries.where("reason IS NULL").groupBy("email").agg(F.max("seq").alias("seq"))
     latest = look_up(latest, tables.customers.select("email"), CUSTOMERS.key, "stored")
     actions = latest.selectExpr("seq", "IF(stored_email IS NULL, 'inserted', 'updated') AS action")
     outcome = F.expr("IF(reason IS NULL, coalesce(action, 'superseded'), NULL)")
-    judged = materialize(rows.join(actions, "seq", "left").withColumn("outcome", outcome))
+    decided = materialize(rows.join(actions, "seq", "left").withColumn("outcome", outcome))
 
-    winners = judged.where("action IS NOT NULL")
+    winners = decided.where("action IS NOT NULL")
     stored = tables.customers.join(winners.selectExpr("email", "seq AS until"), "email", "left")
     history = stack([stored, winners.selectExpr(*CUSTOMERS.columns, "seq AS since")])
-    return Ruling(judged.select("seq", "reason", "outcome"), histories={"customers": history})
+    return Ruling(decided.select("seq", "reason", "outcome"), histories={"customers": history})

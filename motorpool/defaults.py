@@ -4,7 +4,7 @@ from datetime import date
 
 from motorpool.functions.dates import Period
 
-# The day on which the stored tables were exported, and the day on which requests are judged.
+# The day on which the stored tables were exported, and the day on which requests are decided.
 EXPORT_DATE = date(2024, 7, 1)
 RUN_DATE = date(2024, 10, 1)
 

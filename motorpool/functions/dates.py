@@ -46,8 +46,8 @@ def lead_days() -> Column:
 
 def age_on(birth: ColumnOrName, day: ColumnOrName) -> Column:
     """Completed years of life on ``day``."""
-    birthday_ahead = F.date_format(day, "MMdd") < F.date_format(birth, "MMdd")
-    return F.year(day) - F.year(birth) - birthday_ahead.cast("int")
+    today, birthday = (F.month(value) * 100 + F.day(value) for value in (day, birth))
+    return F.year(day) - F.year(birth) - (today < birthday).cast("int")
 
 
 def day_number(day: date) -> int:

@@ -21,7 +21,7 @@ class Tariff:
 
     @classmethod
     def parse(cls, text: str) -> Tariff:
-        """Read ``10,100``: the driver's fee, then the car's cost."""
+        """Read ``10,100``: the daily fee, then the cost of a car."""
         driver_fee, car_cost = text.split(",")
         return cls(Decimal(driver_fee), Decimal(car_cost))
 

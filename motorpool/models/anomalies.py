@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from motorpool.defaults import EXPORT_DATE
 from motorpool.functions.dates import end_date, lead_days
 from motorpool.operators.joins import join_summary
+from motorpool.rentals import still_out
 from motorpool.scratch import materialize
 from motorpool.sources import Source, Tables, open_tables
 
@@ -55,9 +56,8 @@ def score_unusual_bookings(
 
 
 def _facts(tables: Tables, as_of: date) -> DataFrame:
-    still_out = tables.handover.join(tables.returned, "bid", "left_anti")
     late_by = F.when(F.isnotnull("eid"), F.datediff(F.lit(as_of), end_date()))
-    bookings = tables.bookings.join(still_out, "bid", "left").select(
+    bookings = tables.bookings.join(still_out(tables), "bid", "left").select(
         "bid",
         "email",
         "ccnum",
@@ -65,7 +65,9 @@ def _facts(tables: Tables, as_of: date) -> DataFrame:
         lead_days().alias("lead_days"),
         F.greatest(late_by, F.lit(0)).alias("days_overdue"),
     )
-    cards = tables.bookings.groupBy("ccnum").agg(F.count_distinct("email").alias("accounts_on_card"))
+    cards = tables.bookings.groupBy("ccnum").agg(
+        F.count_distinct("email").alias("accounts_on_card")
+    )
     accounts = (
         bookings.groupBy("email")
         .agg(F.count("*").alias("n_bookings"), F.expr("count_if(days_overdue > 0) AS n_overdue"))

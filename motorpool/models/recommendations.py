@@ -25,7 +25,8 @@ def recommend_car_models(
     the others are scored.
     """
     tables = open_tables(spark, source)
-    known = tables.bookings.where(F.col("bdate") < cutoff).join(tables.car_models, MODEL, "left_semi")
+    earlier = tables.bookings.where(F.col("bdate") < cutoff)
+    known = earlier.join(tables.car_models, MODEL, "left_semi")
     history = materialize(known.groupBy("email", "zip", *MODEL).count())
 
     def tally(name: str, *key: str) -> DataFrame:
@@ -53,7 +54,8 @@ def recommend_car_models(
         .join(local, ["zip", *MODEL], "left")
         .join(overall, MODEL)
     )
-    return _best(scored, "email", ["n_own", "n_local", "n_overall"], n).select("email", "pos", *MODEL)
+    best = _best(scored, "email", ["n_own", "n_local", "n_overall"], n)
+    return best.select("email", "pos", *MODEL)
 
 
 def _best(models: DataFrame, group: str, counts: list[str], n: int) -> DataFrame:

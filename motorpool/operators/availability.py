@@ -20,7 +20,7 @@ def with_free_units(
     pool's size does not multiply the work.
 
     Args:
-        wanted: Spans with the ``pool`` columns. Each is judged alone.
+        wanted: Spans with the ``pool`` columns. Each is answered on its own.
         units: One row per ``unit``, with the ``pool`` columns.
         held: The spans in which a ``unit`` is taken.
     """

@@ -31,6 +31,11 @@ def with_span(rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> DataF
     )
 
 
+def date_sql(day: str) -> str:
+    """SQL for the date of a day number."""
+    return f"date_from_unix_date(int({day}))"
+
+
 def page_sql(day: str) -> str:
     """SQL for the page on which a day number lies."""
     return f"floor({day} / {PAGE_DAYS})"
@@ -127,6 +132,6 @@ def daily_sums(
     so_far = Window.partitionBy(*key).orderBy("day")
     return changes.select(
         *key,
-        F.expr("date_from_unix_date(int(day)) AS on_date"),
+        F.expr(date_sql("day")).alias("on_date"),
         *(F.sum(value).over(so_far).alias(value) for value in values),
     )

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.operators.calendars import contested, paged
-from motorpool.operators.components import with_component
+from motorpool.operators.groups import for_each_group, with_lane_and_chunk
 from motorpool.operators.joins import join_summary, stack
-from motorpool.operators.ranking import oversized_groups, with_chunk
 from motorpool.scratch import materialize
 from motorpool.session import task_rows
 
@@ -63,19 +62,6 @@ def losers(claims: DataFrame) -> DataFrame:
     return stack([*lost, disputed.groupBy().applyInArrow(_replay, "seq bigint")])
 
 
-def independent_chunks(touches: DataFrame) -> DataFrame:
-    """Add ``component`` and ``chunk`` to rows that say which ``resource`` a ``seq`` touches.
-
-    Requests of different components cannot affect each other. Within a component, the chunks
-    are consecutive in ``seq`` and small enough for one task.
-    """
-    limit = task_rows(touches.sparkSession)
-    touches = materialize(with_component(touches, "seq", "resource"))
-    if oversized_groups(touches, ["component"], limit).isEmpty():
-        return touches.withColumn("chunk", F.expr("0L"))
-    return materialize(with_chunk(touches, ["component"], "seq", limit))
-
-
 def _disputed(claims: DataFrame) -> DataFrame:
     return materialize(contested(claims, ["resource"]).select("seq", "resource", "mask"))
 
@@ -90,9 +76,9 @@ def _unopposed(claims: DataFrame) -> DataFrame:
 
 
 def _earliest_winners(claims: DataFrame) -> DataFrame:
-    """The claims of the winners among the earliest requests of each component."""
-    earliest = independent_chunks(claims).where("chunk = 0")
-    beaten = earliest.groupBy("component").applyInArrow(_replay, "seq bigint")
+    """The claims of the winners among the earliest requests of each independent lane."""
+    earliest = with_lane_and_chunk(claims).where("chunk = 0")
+    beaten = for_each_group(earliest, ["lane"], _replay, "seq bigint")
     return earliest.join(beaten, "seq", "left_anti")
 
 

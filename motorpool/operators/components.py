@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.operators.joins import join_summary
+from motorpool.operators.joins import join_summary, stack
 from motorpool.scratch import materialize
 from motorpool.session import task_rows
 
 
-def with_component(links: DataFrame, member: str, shared: str) -> DataFrame:
-    """Add a ``component`` that is equal for members tied together by shared values.
+def components(links: DataFrame, member: str, shared: str) -> DataFrame:
+    """Each ``member`` with a ``component`` that is equal for those tied together by shared values.
 
-    Ties count through chains of any length. A value held by many members ties each of them to
-    the lowest, which gives one edge per row instead of one per pair. The label is one of the
-    component's members. ``links`` is read several times, so pass a materialized table.
+    Ties count through chains of any length. Each value is *owned* by its lowest member and ties
+    the others to that one, which gives one edge per row instead of one per pair. The members'
+    ``n_owned`` add up to the number of distinct values in a component. ``links`` is read several
+    times, so pass a materialized table.
     """
-    anchors = links.groupBy(shared).agg(F.min(member).alias("b"))
-    edges = join_summary(links.select(shared, F.col(member).alias("a")), anchors, shared)
-    labels = _label(edges).withColumnRenamed("node", member)
-    labelled = links.join(labels, member, "left")
+    owners = links.groupBy(shared).agg(F.min(member).alias("owner"))
+    edges = join_summary(links, owners, shared).selectExpr(f"{member} AS a", "owner AS b")
+    mentions = stack([links.select(member), owners.selectExpr(f"owner AS {member}", "1 AS owned")])
+    members = mentions.groupBy(member).agg(F.count("owned").alias("n_owned"))
+    labelled = members.join(_label(edges).withColumnRenamed("node", member), member, "left")
     return labelled.withColumn("component", F.coalesce("component", member))
 
 
@@ -52,17 +55,12 @@ def _label(edges: DataFrame, depth: int = 0) -> DataFrame:
 
 
 def _union_find(edges: pa.Table) -> pa.Table:
-    parent: dict = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        low, high = sorted((root(a), root(b)))
-        parent[high] = low
-    nodes = list(parent)
-    schema = pa.schema({"node": edges["a"].type, "component": edges["a"].type})
-    return pa.table([nodes, [root(node) for node in nodes]], schema=schema)
+    """Label a small graph, by hooking higher roots under lower ones until each edge has one."""
+    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
+    nodes, pairs = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes))
+    while not np.array_equal(*(roots := root[pairs])):
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    return pa.table({"node": nodes, "component": nodes.take(root)})

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorpool.operators.groups import for_each_group, oversized_groups, with_chunk
 from motorpool.operators.joins import stack
-from motorpool.operators.ranking import oversized_groups, with_chunk
 from motorpool.scratch import materialize
 from motorpool.session import task_rows
 
@@ -76,7 +76,7 @@ def _wavefront(rows: DataFrame, pool: list[str], limit: int) -> list[DataFrame]:
 
 
 def _fit_each(rows: DataFrame, cell: list[str]) -> DataFrame:
-    return rows.groupBy(*cell).applyInArrow(_fit, rows.schema)
+    return for_each_group(rows, cell, _fit, rows.schema)
 
 
 def _fit(cell: pa.Table) -> pa.Table:

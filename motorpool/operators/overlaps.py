@@ -20,32 +20,55 @@ _STARTS_HERE = f"page = {page_sql('first_day')}"
 def overlap_counts(spans: DataFrame, resource: str, id_: str) -> DataFrame:
     """The spans that overlap others, with ``n_overlaps`` and the lowest id, ``first_overlap``.
 
-    Spans with the same days on a page are summed up as one shape. A page has at most 528
-    shapes, so the work per span is bounded however many others it overlaps.
+    Spans with the same days on a page are summed up as one shape, and only shapes are compared.
+    A page has at most 528 of them. Each span then reads its answer off its own shape, so its
+    cost does not depend on how many others it overlaps.
     """
     on = [resource, "page"]
     pieces = paged(spans.select(id_, resource, "first_day", "last_day"))
-    shapes = pieces.groupBy(*on, F.col("mask").alias("shape")).agg(
+    shapes = pieces.groupBy(*on, "mask").agg(
         F.count("*").alias("n_spans"),
-        F.expr(f"count_if({_STARTS_HERE})").alias("n_starting"),
+        F.expr(f"count_if({_STARTS_HERE}) AS n_starting"),
         F.min(id_).alias("lowest"),
     )
-    met = pieces.join(shapes, on).where(f"mask & shape != 0 AND (lowest != {id_} OR n_spans > 1)")
+    pages = shapes.groupBy(*on).agg(
+        F.expr("collect_list(struct(mask, n_spans, n_starting, lowest)) AS shapes"),
+        F.expr("sum(n_spans * bit_count(mask)) > bit_count(bit_or(mask)) AS any_day_twice"),
+    )
+    clashing = (
+        pages.where("any_day_twice")
+        .selectExpr(*on, "shapes", "explode(shapes.mask) AS own_mask")
+        .selectExpr(*on, "own_mask", "inline(shapes)")
+        .where("mask & own_mask != 0 AND (mask != own_mask OR n_spans > 1)")
+        .groupBy(*on, "own_mask")
+        .agg(
+            F.expr("sum(n_spans - int(mask = own_mask)) AS n_others"),
+            F.sum("n_starting").alias("n_starting"),
+            F.expr("min(lowest) FILTER (WHERE mask = own_mask) AS lowest_alike"),
+            F.expr("min(lowest) FILTER (WHERE mask != own_mask) AS lowest_other"),
+        )
+        .withColumnRenamed("own_mask", "mask")
+    )
     # Two spans are counted on the page where the later one starts. The lowest span of a shape
-    # cannot learn a partner from that shape, so the others report themselves to it.
-    counted = f"IF({_STARTS_HERE}, n_spans - int(mask = shape), n_starting)"
-    findings = met.selectExpr(
+    # cannot learn a partner from that shape, so the others of the shape report themselves to it.
+    counted = f"IF({_STARTS_HERE}, n_others, n_starting)"
+    partner = f"least(lowest_other, nullif(lowest_alike, {id_}))"
+    findings = pieces.join(clashing, [*on, "mask"]).selectExpr(
         resource,
         f"""stack(2,
-            {id_}, first_day, last_day, {counted}, nullif(lowest, {id_}),
-            lowest, NULL, NULL, 0L, nullif({id_}, lowest)
+            {id_}, first_day, last_day, {counted}, {partner},
+            nullif(lowest_alike, {id_}), NULL, NULL, 0L, {id_}
         ) AS ({id_}, first_day, last_day, n, partner)""",
     )
-    return findings.groupBy(id_, resource).agg(
-        F.max("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-        F.sum("n").alias("n_overlaps"),
-        F.min("partner").alias("first_overlap"),
+    return (
+        findings.where(f"{id_} IS NOT NULL")
+        .groupBy(id_, resource)
+        .agg(
+            F.max("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.sum("n").alias("n_overlaps"),
+            F.min("partner").alias("first_overlap"),
+        )
     )
 
 

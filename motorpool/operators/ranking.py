@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorpool.functions import ColumnOrName
-from motorpool.operators.joins import join_summary
 from motorpool.scratch import checkpoint
 
 
@@ -67,22 +66,3 @@ def top_ranked(rows: DataFrame, value: str, n: int, group: Sequence[str] = ()) -
     else:
         best = rows.orderBy(F.desc(value)).limit(needed)
     return best.withColumn("rank", rank_within(value, group)).where(F.col("rank") <= n)
-
-
-def oversized_groups(rows: DataFrame, group: Sequence[str], size: int) -> DataFrame:
-    """The keys of the groups with more than ``size`` rows."""
-    return rows.groupBy(*group).count().where(F.col("count") > size).drop("count")
-
-
-def with_chunk(rows: DataFrame, group: Sequence[str], order: str, size: int) -> DataFrame:
-    """Cut each group into runs of about ``size`` rows in ``order``, numbered from 0 in ``chunk``.
-
-    Rows of a group that are equal in ``order`` stay together. Neither may be null.
-    """
-    numbered = with_position(rows.select(*group, order), [*group, order])
-    values = numbered.groupBy(*group, order).agg(F.min("pos").alias("pos"))
-    starts = numbered.groupBy(*group).agg(F.min("pos").alias("_start"))
-    chunks = join_summary(values, starts, list(group)).select(
-        *group, order, F.expr(f"(pos - _start) DIV {size}").alias("chunk")
-    )
-    return rows.join(chunks, [*group, order])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motorpool.functions import intervals
 from motorpool.functions.dates import end_date
 from motorpool.functions.money import balance
+from motorpool.operators.calendars import date_sql
 from motorpool.operators.overlaps import overlap_counts, overlapping_pairs
 from motorpool.rentals import car_spans, driver_spans
 from motorpool.schema import MODEL, MONEY
@@ -17,14 +18,10 @@ from motorpool.sources.requests import of_kind, with_dates
 _CLASHES = ["n_overlaps AS n_clashes", "first_overlap AS first_clash_bid"]
 
 
-def _date_sql(day: str) -> str:
-    return f"date_from_unix_date(int({day}))"
-
-
 def rule_driver_double_booking(spark: SparkSession, source: Source) -> DataFrame:
     """Hires that share a day with another hire of the same employee, end days included."""
     clashes = overlap_counts(driver_spans(open_tables(spark, source)), "eid", "bid")
-    dates = [f"{_date_sql('first_day')} AS fromdate", f"{_date_sql('last_day')} AS todate"]
+    dates = [f"{date_sql('first_day')} AS fromdate", f"{date_sql('last_day')} AS todate"]
     return clashes.selectExpr("bid", "eid", *dates, *_CLASHES)
 
 
@@ -36,7 +33,7 @@ def rule_car_double_booking(spark: SparkSession, source: Source, closed: bool =
     """
     spans = car_spans(open_tables(spark, source), with_end_day=closed)
     end_day = "last_day" if closed else "last_day + 1"
-    dates = [f"{_date_sql('first_day')} AS sdate", f"{_date_sql(end_day)} AS edate"]
+    dates = [f"{date_sql('first_day')} AS sdate", f"{date_sql(end_day)} AS edate"]
     return overlap_counts(spans, "plate", "bid").selectExpr("bid", "plate", *dates, *_CLASHES)
 
 
@@ -50,7 +47,7 @@ def _conflict_pairs(spans: DataFrame, resource: str) -> DataFrame:
         "low_id AS bid_a",
         "high_id AS bid_b",
         resource,
-        f"{_date_sql('first_day')} AS overlap_start",
+        f"{date_sql('first_day')} AS overlap_start",
         "int(last_day - first_day + 1) AS overlap_days",
     )
 
@@ -80,7 +77,8 @@ def _elsewhere(rows: DataFrame, bookings: DataFrame, places: DataFrame) -> DataF
     key, zip_ = places.columns
     booked = bookings.selectExpr("bid", "zip AS booking_zip")
     placed = rows.join(booked, "bid", "left").join(places, key, "left")
-    return placed.where(f"(booking_zip = {zip_}) IS NOT TRUE").select("bid", key, "booking_zip", zip_)
+    wrong = placed.where(f"(booking_zip = {zip_}) IS NOT TRUE")
+    return wrong.select("bid", key, "booking_zip", zip_)
 
 
 def rule_car_location(spark: SparkSession, source: Source) -> DataFrame:

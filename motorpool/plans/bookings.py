@@ -10,7 +10,7 @@ from motorpool.functions import intervals
 from motorpool.functions.dates import Period, end_date, lead_days
 from motorpool.functions.money import balance, rent, total
 from motorpool.operators.joins import not_in
-from motorpool.rentals import backlog, priced_rentals
+from motorpool.rentals import backlog, priced_rentals, still_out
 from motorpool.schema import MODEL, POOL
 from motorpool.sources import Source, open_tables
 
@@ -98,14 +98,16 @@ def booking_quotes(spark: SparkSession, source: Source) -> DataFrame:
 def rent_per_model(spark: SparkSession, source: Source) -> DataFrame:
     """What the cars of each model have earned over all time, whichever model was booked."""
     rentals = priced_rentals(open_tables(spark, source))
-    return rentals.groupBy(*MODEL).agg(F.count("*").alias("n_rentals"), total("amount").alias("rent"))
+    return rentals.groupBy(*MODEL).agg(
+        F.count("*").alias("n_rentals"), total("amount").alias("rent")
+    )
 
 
 def open_balances(spark: SparkSession, source: Source) -> DataFrame:
     """What each car that is still out will be charged, or refunded, when it comes back."""
     tables = open_tables(spark, source)
-    still_out = tables.handover.join(tables.returned, "bid", "left_anti")
-    terms = tables.bookings.join(still_out, "bid", "left_semi").join(tables.car_models, MODEL)
+    rentals = tables.bookings.join(still_out(tables), "bid", "left_semi")
+    terms = rentals.join(tables.car_models, MODEL)
     return terms.select("bid", rent().alias("rent"), "deposit", balance().alias("balance"))
 
 

@@ -37,7 +37,8 @@ def rentals_in_the_way(
     tables = open_tables(spark, source)
     wanted = (F.lit(period.first), F.date_add(F.lit(period.last), 1))
     near = tables.bookings.where(overlaps_turnaround(("sdate", end_date()), wanted))
-    return near.join(tables.assigns, "bid").select("bid", "plate", "sdate", end_date().alias("edate"))
+    rentals = near.join(tables.assigns, "bid")
+    return rentals.select("bid", "plate", "sdate", end_date().alias("edate"))
 
 
 def cars_free_in_period(
@@ -59,5 +60,6 @@ def car_earnings_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Each car's rent over all time, and as its ``rank`` how many cars earned at least as much."""
     tables = open_tables(spark, source)
     earned = priced_rentals(tables).groupBy("plate").agg(F.sum("amount").alias("rent"))
-    cars = tables.car_details.join(earned, "plate", "left").select("plate", amount("rent").alias("rent"))
+    cars = tables.car_details.join(earned, "plate", "left")
+    cars = cars.select("plate", amount("rent").alias("rent"))
     return with_standing(cars, "rent", ["plate"]).select("plate", "rent", "rank")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from motorpool.defaults import EXPORT_DATE
 from motorpool.functions.dates import age_on, days_inclusive
 from motorpool.functions.money import STANDARD_TARIFF, Tariff, amount, rent
-from motorpool.operators.components import with_component
+from motorpool.operators.components import components
 from motorpool.operators.joins import join_summary
 from motorpool.operators.ranking import top_ranked, with_standing
 from motorpool.rentals import priced_rentals
@@ -71,14 +71,13 @@ def customer_statement(
 def linked_customer_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Group the accounts that share payment cards, directly or through other accounts."""
     uses = materialize(open_tables(spark, source).bookings.select("email", "ccnum").distinct())
-    uses = materialize(with_component(uses, "email", "ccnum"))
-    groups = uses.groupBy("component").agg(
+    accounts = materialize(components(uses, "email", "ccnum"))
+    groups = accounts.groupBy("component").agg(
         F.min("email").alias("group_email"),
-        F.count_distinct("email").alias("n_accounts"),
-        F.count_distinct("ccnum").alias("n_cards"),
+        F.count("*").alias("n_accounts"),
+        F.sum("n_owned").alias("n_cards"),
     )
-    accounts = uses.select("email", "component").distinct()
-    return join_summary(accounts, groups, "component").drop("component")
+    return join_summary(accounts, groups, "component").drop("component", "n_owned")
 
 
 def approx_distinct_customers(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,7 +91,7 @@ def approx_distinct_customers(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("n_bookings"),
         F.hll_sketch_agg(F.xxhash64("email"), _SKETCH_BITS).alias("sketch"),
     )
-    spans = months.withColumn("span", F.expr("explode(array(date_format(month, 'yyyy-MM'), 'all'))"))
+    spans = months.selectExpr("*", "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS span")
     return spans.groupBy("zip", "span").agg(
         F.sum("n_bookings").alias("n_bookings"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers"),

@@ -11,6 +11,7 @@ from motorpool.defaults import EXPORT_DATE
 from motorpool.functions.dates import end_date
 from motorpool.functions.money import balance
 from motorpool.operators.ranking import with_position
+from motorpool.rentals import still_out
 from motorpool.schema import MODEL
 from motorpool.sources import Source, open_store, open_tables
 
@@ -59,9 +60,8 @@ def overdue_returns(spark: SparkSession, source: Source, as_of: date = EXPORT_DA
     """Cars that were handed over and are past due, with the balance that is still to settle."""
     tables = open_tables(spark, source)
     due = tables.bookings.withColumn("due_date", end_date()).where(F.col("due_date") < as_of)
-    still_out = tables.handover.join(tables.returned, "bid", "left_anti")
     return (
-        due.join(still_out, "bid", "left_semi")
+        due.join(still_out(tables), "bid", "left_semi")
         .join(tables.assigns, "bid", "left")
         .join(tables.car_models, MODEL, "left")
         .select(

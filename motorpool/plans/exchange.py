@@ -13,6 +13,7 @@ from motorpool.schema import TABLES
 from motorpool.scratch import new_folder
 from motorpool.sources import Source, open_store, open_tables
 from motorpool.sources.csv_files import read_csv, write_csv
+from motorpool.sources.database import write_database
 from motorpool.sources.sql import run_query
 
 _MODEL_DEMAND = """
@@ -61,6 +62,16 @@ def create_tables(spark: SparkSession, source: Source, store_dir: str | None = N
     return profile_tables(spark, store)
 
 
+def create_database(
+    spark: SparkSession, source: Source, name: str, folder: str, n_buckets: int
+) -> DataFrame:
+    """Copy the tables into a new database, bucketed so that joins on ``bid`` need no shuffle.
+
+    Jobs then take ``database:<name>`` as their source. Returns the size of each copy.
+    """
+    return table_sizes(spark, write_database(open_tables(spark, source), name, folder, n_buckets))
+
+
 def export_csv(
     spark: SparkSession,
     source: Source,
@@ -75,6 +86,11 @@ def export_csv(
     return read_csv(spark, folder, rows.columns, header, line_ending="\n")
 
 
+def sql(spark: SparkSession, source: Source, text: str, values: Sequence[str] = ()) -> DataFrame:
+    """Run any Spark SQL over the tables, with ``values`` bound to its question marks."""
+    return run_query(open_tables(spark, source), text, values)
+
+
 def model_demand(
     spark: SparkSession,
     source: Source,

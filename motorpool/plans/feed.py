@@ -45,4 +45,5 @@ def last_listed_car(spark: SparkSession, source: Source) -> DataFrame:
     """The last car of each request for a new model, where a list that is too short shows."""
     requests = of_kind(open_tables(spark, source).requests, "add_car")
     values = [element(name, "pos").alias(column) for column, name in CAR_LISTS.items()]
-    return requests.withColumn("pos", list_length("plates")).select("seq", "pos", *values).distinct()
+    at_the_end = requests.withColumn("pos", list_length("plates"))
+    return at_the_end.select("seq", "pos", *values).distinct()

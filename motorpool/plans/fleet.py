@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from motorpool.defaults import BUSINESS_YEAR, PLANNING_HORIZON
 from motorpool.functions.dates import Period
-from motorpool.operators.calendars import busy_spans, clipped, daily_sums, idle_spans
-from motorpool.operators.joins import stack
-from motorpool.operators.ranking import top_ranked, with_chunk
+from motorpool.operators.calendars import busy_spans, clipped, daily_sums, date_sql, idle_spans
+from motorpool.operators.groups import with_chunk
+from motorpool.operators.ranking import top_ranked
 from motorpool.rentals import car_spans, trips
 from motorpool.schema import CAR_LISTS, MODEL, POOL
 from motorpool.scratch import materialize
@@ -27,7 +27,8 @@ def daily_fleet_occupancy(
     cars = tables.car_details.select("plate", "zip")
     sizes = cars.groupBy("zip").agg(F.count("*").alias("n_cars"))
     out = busy_spans(clipped(car_spans(tables), period), ["plate"]).join(cars, "plate")
-    days = daily_sums(out.withColumn("cars_out", F.lit(1)), ["cars_out"], period, sizes.select("zip"))
+    out = out.withColumn("cars_out", F.lit(1))
+    days = daily_sums(out, ["cars_out"], period, sizes.select("zip"))
     return days.join(sizes, "zip").selectExpr(
         "zip", "on_date", "n_cars", "cars_out", "cars_out / n_cars AS occupancy"
     )
@@ -54,7 +55,7 @@ def car_utilization(
         f"{busy_days} AS busy_days",
         f"{busy_days} / {period.n_days} AS utilization",
         "int(coalesce(longest.length, 0)) AS longest_idle_days",
-        "date_from_unix_date(int(longest.first_day)) AS idle_from",
+        f"{date_sql('longest.first_day')} AS idle_from",
     )
 
 
@@ -122,7 +123,8 @@ def fleet_drift(spark: SparkSession, source: Source, rentals_per_car: int = 20)
     places = tables.locations.select("zip")
     parked = tables.car_details.groupBy("zip").agg(F.count("*").alias("cars_now"))
     start = materialize(places.join(parked, "zip", "left").fillna(0))
-    routes = trips(tables).join(places.toDF("to_zip"), "to_zip").withColumnRenamed("from_zip", "zip")
+    routes = trips(tables).withColumnRenamed("from_zip", "zip")
+    routes = routes.join(places.toDF("to_zip"), "to_zip")
     shares = materialize(
         places.join(routes, "zip", "left").selectExpr(
             "zip",

@@ -1,6 +1,6 @@
 """Jobs that apply the feed of requests to a store.
 
-Requests are judged in ``seq`` order against the stored rows plus those accepted earlier, and a
+Requests are decided in ``seq`` order against the stored rows plus those accepted earlier, and a
 rejected request blocks nothing. Each job commits the accepted rows, a quarantine of the rejected
 requests and a journal to the store in ``store_dir``, and returns its part of that journal.
 Running it again on the same store applies only requests that are new.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Policy
 from motorpool.admission.journal import apply_requests, verdicts
-from motorpool.admission.upserts import judge_customer_upserts
+from motorpool.admission.upserts import decide_customer_upserts
 from motorpool.defaults import RUN_DATE
 from motorpool.functions.lists import unpack
 from motorpool.operators.joins import stack
@@ -52,7 +52,7 @@ def upsert_customers(
     Returns the merged table, with a ``merge_action`` that says how each row got there.
     """
     store = open_store(spark, source, store_dir)
-    apply_requests(store, store.requests, ["customers"], Policy(today), judge_customer_upserts)
+    apply_requests(store, store.requests, ["customers"], Policy(today), decide_customer_upserts)
     merged = verdicts(store, ["customers"]).where("outcome IN ('inserted', 'updated')")
     actions = merged.groupBy("email").agg(F.min_by("outcome", "seq").alias("merge_action"))
     return store.customers.join(actions, "email", "left").fillna({"merge_action": "unchanged"})
@@ -164,7 +164,9 @@ def cascade_delete(spark: SparkSession, source: Source, store_dir: str | None =
 def cascade_update(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
     """Re-key employees with their licence, unless the key is taken or records refer to them."""
     entries = _apply(spark, source, store_dir, ["rekey_employee"])
-    return entries.selectExpr("seq", "eid", "new_eid", "outcome", "driver_changed AS driver_updated")
+    return entries.selectExpr(
+        "seq", "eid", "new_eid", "outcome", "driver_changed AS driver_updated"
+    )
 
 
 def replay_rental_lifecycle(

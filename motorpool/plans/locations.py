@@ -59,6 +59,8 @@ def location_ranking(
     return _standings(spark, source, period).select("lname", "revenue", "rank")
 
 
-def location_tiers(spark: SparkSession, source: Source, period: Period = REPORT_PERIOD) -> DataFrame:
+def location_tiers(
+    spark: SparkSession, source: Source, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """All locations numbered without gaps: ``tier`` by revenue, and ``pos`` by revenue and name."""
     return _standings(spark, source, period).select("lname", "revenue", "tier", "pos")

@@ -6,7 +6,7 @@ rows at once and decide nothing; :mod:`motorpool.plans.intake` decides.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from motorpool.defaults import RUN_DATE
 from motorpool.functions.dates import parse_date
 from motorpool.functions.money import balance
-from motorpool.operators.constraints import failed_checks, orphans
 from motorpool.operators.joins import join_summary, stack
 from motorpool.operators.reconcile import compare_ordered, compare_unordered
 from motorpool.rentals import employee_ties
-from motorpool.schema import DATE_COLUMNS, MODEL, TABLES, Table, children
+from motorpool.schema import DATE_COLUMNS, MODEL, TABLES, Table
 from motorpool.scratch import materialize, scratch_scope
 from motorpool.session import concurrently
 from motorpool.sources import Source, Tables, open_store, open_tables
@@ -33,7 +32,7 @@ def _findings(incoming: DataFrame, per_table: Mapping[str, list[str]]) -> DataFr
     It takes one scan for all tables, and only the findings are shuffled to drop repeats.
     """
     cases = " ".join(
-        f"WHEN '{name}' THEN array({', '.join(tests)})" for name, tests in per_table.items() if tests
+        f"WHEN '{name}' THEN array({', '.join(tests)})" for name, tests in per_table.items()
     )
     found = f"explode(CASE kind {cases} END) AS finding"
     return incoming.selectExpr("seq", "kind AS table_name", found).dropna().distinct()
@@ -59,32 +58,32 @@ def check_row_predicate(spark: SparkSession, source: Source, today: date = RUN_D
     tests = {
         name: [
             f"IF({failed}, '{column}', NULL)"
-            for column, failed in failed_checks(table, today).items()
+            for column, failed in table.failed_checks(today).items()
         ]
         for name, table in TABLES.items()
     }
     return _findings(incoming, tests).withColumnRenamed("finding", "column_name")
 
 
-def _key_as_text(table: Table) -> list[str]:
-    """A key as the text columns ``key1`` and ``key2``, so that all tables fit one result."""
-    first, second = (*table.key, "''")[:2]
-    return [f"string({first}) AS key1", f"string({second}) AS key2"]
+def _key_as_text(key: Sequence[str]) -> str:
+    """SQL for a key as the texts ``key1`` and ``key2``, so that all tables fit one result."""
+    first, second = (*key, "''")[:2]
+    return f"string({first}) AS key1, string({second}) AS key2"
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming rows whose primary key is missing, already stored, or shared among them."""
     tables = open_tables(spark, source)
     key = ["table_name", "key1", "key2"]
-    keys = {name: [f"struct({', '.join(_key_as_text(table))})"] for name, table in TABLES.items()}
+    keys = {name: [f"struct({_key_as_text(table.key)})"] for name, table in TABLES.items()}
     incoming = _findings(of_kind(tables.requests, *TABLES), keys)
     incoming = materialize(incoming.select("seq", "table_name", "finding.*"))
     incoming = incoming.withColumn("null_key", F.expr("key1 IS NULL OR key2 IS NULL"))
     complete = incoming.where("NOT null_key")
     stored = stack(
-        tables[name].selectExpr(f"'{name}' AS table_name", *_key_as_text(table))
-        for name, table in TABLES.items()
-    )
+        tables[name].selectExpr(f"'{name}' AS table_name", f"{text} AS key")
+        for name, [text] in keys.items()
+    ).select("table_name", "key.*")
     shared = (
         stack([complete, stored.join(complete, key, "left_semi")])
         .groupBy(*key)
@@ -101,7 +100,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _stored_and_incoming(tables: Tables, names: list[str], columns: tuple[str, ...]) -> DataFrame:
+def _stored_and_incoming(tables: Tables, names: list[str], columns: list[str]) -> DataFrame:
     """Some columns of several tables with their ``table_name``; ``seq`` is null if stored."""
     incoming = of_kind(tables.requests, *names).selectExpr("kind AS table_name", *columns, "seq")
     stored = (tables[name].selectExpr(f"'{name}' AS table_name", *columns) for name in names)
@@ -121,7 +120,7 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Location names and licences that would repeat if the incoming rows were loaded as is."""
     tables = open_tables(spark, source)
     values = stack(
-        _stored_and_incoming(tables, [name], (column,)).selectExpr(
+        _stored_and_incoming(tables, [name], [column]).selectExpr(
             "table_name", f"'{column}' AS column_name", f"{column} AS duplicate_value", "seq"
         )
         for name, table in TABLES.items()
@@ -134,16 +133,17 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """Each missing parent, with the number of stored and of incoming rows that point to it."""
     tables = open_tables(spark, source)
-    missing = stack(
-        orphans(
-            _stored_and_incoming(tables, [child.name for child in children(parent)], parent.key),
-            _stored_and_incoming(tables, [name], parent.key),
-            parent.key,
-        ).selectExpr("table_name", f"'{name}' AS parent_table", *_key_as_text(parent), "seq")
-        for name, parent in TABLES.items()
-        if children(parent)
-    )
-    return _count_by_origin(missing, "table_name", "parent_table", "key1", "key2").drop("first_seq")
+    orphans = []
+    for name, parent in TABLES.items():
+        children = [child.name for child in TABLES.values() if parent in child.parents]
+        if children:
+            key = list(parent.key)
+            pointers = _stored_and_incoming(tables, children, key).dropna(subset=key)
+            missing = pointers.join(_stored_and_incoming(tables, [name], key), key, "left_anti")
+            finding = f"struct('{name}' AS parent_table, {_key_as_text(key)}) AS missing"
+            orphans.append(missing.selectExpr("table_name", finding, "seq"))
+    counts = _count_by_origin(stack(orphans), "table_name", "missing")
+    return counts.select("table_name", "missing.*", "n_stored", "n_requests")
 
 
 def restrict_referenced(spark: SparkSession, source: Source) -> DataFrame:
@@ -188,16 +188,16 @@ def _doomed(tables: Tables, table: Table, removed: Mapping[str, DataFrame]) -> D
         fates = tables[parent.name].selectExpr(*key, f"true AS has_{parent.name}")
         causes.append(f"IF(has_{parent.name}, NULL, 1)")
         if parent.name in removed:
-            gone = removed[parent.name].selectExpr(*key, f"removal_round + 1 AS after_{parent.name}")
+            gone = removed[parent.name].selectExpr(*key, f"removal_round AS lost_{parent.name}")
             fates = fates.join(gone, key, "left")
-            causes.append(f"after_{parent.name}")
+            causes.append(f"lost_{parent.name} + 1")
         rows = rows.join(fates, key, "left")
     rows = rows.selectExpr(*table.columns, f"least(NULL, {', '.join(causes)}) AS removal_round")
     return materialize(rows.where("removal_round IS NOT NULL"))
 
 
-def _named(comparisons: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(row.selectExpr(f"'{name}' AS comparison", "*") for name, row in comparisons.items())
+def _named(results: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(row.selectExpr(f"'{name}' AS comparison", "*") for name, row in results.items())
 
 
 def reconcile_unordered(spark: SparkSession, source: Source) -> DataFrame:

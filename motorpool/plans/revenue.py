@@ -21,6 +21,7 @@ from motorpool.operators.ranking import rank_within, top_ranked
 from motorpool.rentals import car_spans, driver_spans, priced_rentals
 from motorpool.schema import MODEL
 from motorpool.sources import Source, Tables, open_tables
+from motorpool.sources.tables import empty_table
 
 PARTS = ["booking_revenue", "driver_revenue", "fleet_cost"]
 _PERIOD = ["period_start", "period_end"]
@@ -56,17 +57,12 @@ def car_ledger(
     hires without a known car stay in rows whose ``zip`` is null.
     """
     extent = Period(min(p.first for p in periods), max(p.last for p in periods))
-    rentals = tables.bookings.select(
-        "bid", F.col("sdate").alias("first"), last_rental_day().alias("last"), "days"
-    )
-    hires = tables.hires.select(
-        "bid",
-        F.col("fromdate").alias("first"),
-        F.col("todate").alias("last"),
-        days_inclusive("fromdate", "todate").alias("hire_days"),
-    )
+    nothing, hire_days = F.lit(None).cast("int"), days_inclusive("fromdate", "todate")
+    rentals = tables.bookings.select("bid", "sdate", last_rental_day(), "days", nothing)
+    hires = tables.hires.select("bid", "fromdate", "todate", nothing, hire_days)
     per_plate = (
-        stack([rentals, hires])
+        rentals.union(hires)
+        .toDF("bid", "first", "last", "days", "hire_days")
         .where(extent.touches("first", "last"))
         .join(tables.assigns, "bid", "left")
         .select("*", _each_period(periods))
@@ -192,15 +188,20 @@ def rolling_revenue(
     cars = tables.car_details.join(tables.car_models, MODEL, "left").select("plate", "daily")
     rentals = car_spans(tables).withColumn("last_day", lingering).join(cars, "plate")
     hires = driver_spans(tables).withColumn("last_day", lingering)
-    fee = days_inclusive("fromdate", "todate") * tariff.driver_fee
+    hire_days = days_inclusive("fromdate", "todate")
     spans = stack(
         [
             rentals.select("first_day", "last_day", rent().alias("booking_revenue")),
-            hires.select("first_day", "last_day", fee.alias("driver_revenue")),
-            busy_spans(rentals, ["plate"]).withColumn("fleet_cost", F.lit(tariff.car_cost)),
+            hires.select("first_day", "last_day", hire_days.alias("hire_days")),
+            busy_spans(rentals, ["plate"]).withColumn("n_cars", F.lit(1)),
         ]
     )
-    days = daily_sums(spans, PARTS, period).withColumnRenamed("on_date", "period_end")
+    days = daily_sums(spans, ["booking_revenue", "hire_days", "n_cars"], period).select(
+        F.col("on_date").alias("period_end"),
+        "booking_revenue",
+        (F.col("hire_days") * tariff.driver_fee).alias("driver_revenue"),
+        (F.col("n_cars") * tariff.car_cost).alias("fleet_cost"),
+    )
     return with_net_revenue(days)
 
 
@@ -238,7 +239,8 @@ def fleet_cost(
     tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
     """Each car used in a period, with its rent, its cost and the ``margin`` between them."""
-    ledger = car_ledger(open_tables(spark, source), [period], tariff)
+    rentals_only = open_tables(spark, source).replacing(hires=empty_table(spark, "hires"))
+    ledger = car_ledger(rentals_only, [period], tariff)
     return ledger.where("zip IS NOT NULL AND n_bookings > 0").selectExpr(
         "plate",
         "zip",

@@ -1,7 +1,9 @@
 WITH asked AS (
     SELECT DISTINCT seq, bid,
-        CASE WHEN regexp_full_match(fromdate, '\d{4}-\d\d-\d\d') THEN try_cast(fromdate AS DATE) END AS f,
-        CASE WHEN regexp_full_match(todate, '\d{4}-\d\d-\d\d') THEN try_cast(todate AS DATE) END AS t
+        CASE WHEN regexp_full_match(fromdate, '\d{4}-\d\d-\d\d')
+            THEN try_cast(fromdate AS DATE) END AS f,
+        CASE WHEN regexp_full_match(todate, '\d{4}-\d\d-\d\d')
+            THEN try_cast(todate AS DATE) END AS t
     FROM requests
     WHERE kind = 'hires'
 ), known AS (

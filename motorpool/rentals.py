@@ -18,6 +18,11 @@ def backlog(tables: Tables) -> DataFrame:
     return tables.bookings.join(tables.assigns, "bid", "left_anti")
 
 
+def still_out(tables: Tables) -> DataFrame:
+    """The handovers whose car has not come back."""
+    return tables.handover.join(tables.returned, "bid", "left_anti")
+
+
 def car_spans(tables: Tables, with_end_day: bool = False) -> DataFrame:
     """Each assigned booking as the span of days in which it holds its ``plate``.
 
@@ -45,7 +50,7 @@ def priced_rentals(tables: Tables) -> DataFrame:
 
 
 def trips(tables: Tables) -> DataFrame:
-    """``n_rentals`` by where they started, ``from_zip``, and where they were returned, ``to_zip``."""
+    """``n_rentals`` by where they started, ``from_zip``, and where they ended, ``to_zip``."""
     starts = tables.bookings.selectExpr("bid", "zip AS from_zip")
     ends = tables.employees.selectExpr("eid", "zip AS to_zip")
     routes = tables.returned.join(starts, "bid").join(ends, "eid")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
@@ -49,6 +50,13 @@ class Table:
         """The primary key, followed by each unique column."""
         return [self.key, *((column,) for column in self.unique)]
 
+    def failed_checks(self, today: date) -> dict[str, str]:
+        """For each checked column, SQL that is true if a row fails the check."""
+        return {
+            column: f"({check.format(today=today)}) IS FALSE"
+            for column, check in self.checks.items()
+        }
+
 
 CUSTOMERS = Table(
     "customers",
@@ -241,8 +249,3 @@ def ddl(name: str) -> str:
 def request_columns(kinds: Iterable[str]) -> list[str]:
     """The columns that count for any of ``kinds``."""
     return list(dict.fromkeys(column for kind in kinds for column in REQUEST_KINDS[kind]))
-
-
-def children(parent: Table) -> list[Table]:
-    """The tables that refer to ``parent``."""
-    return [table for table in TABLES.values() if parent in table.parents]

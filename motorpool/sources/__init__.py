@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 from motorpool.scratch import new_folder
 from motorpool.session import split_hot_keys
+from motorpool.sources.database import Database
 from motorpool.sources.store import Store, count_commits
 from motorpool.sources.tables import Export, Tables
 
-__all__ = ["Export", "Source", "Store", "Tables", "open_store", "open_tables"]
+__all__ = ["Database", "Export", "Source", "Store", "Tables", "open_store", "open_tables"]
 
-# What every job takes as its input: the folder of an export or of a store, or DataFrames.
+# What every job takes as its input: the folder of an export or of a store, `database:<name>` for a
+# database in the session's catalog, or DataFrames.
 Source = str | os.PathLike | Tables
 
 
@@ -22,8 +24,10 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     split_hot_keys(spark)
     if isinstance(source, Tables):
         return source
-    folder = os.fspath(source)
-    return Store(spark, folder) if count_commits(spark, folder) else Export(spark, folder)
+    place = os.fspath(source)
+    if place.startswith("database:"):
+        return Database(spark, place.removeprefix("database:"))
+    return Store(spark, place) if count_commits(spark, place) else Export(spark, place)
 
 
 def open_store(spark: SparkSession, source: Source, store_dir: str | None = None) -> Store:

@@ -14,6 +14,10 @@ from motorpool.schema import DECLARED_COLUMNS, ddl
 from motorpool.session import concurrently
 from motorpool.sources.tables import Export, Tables
 
+# Whenever a table ends in this many parts made of equally many appends, they are written again
+# as one. A stream thus leaves logarithmically many parts, and rewrites no row often.
+_PARTS_PER_MERGE = 16
+
 
 def count_commits(spark: SparkSession, folder: str) -> int:
     """How many commits the store in ``folder`` has; 0 if there is no store."""
@@ -23,10 +27,10 @@ def count_commits(spark: SparkSession, folder: str) -> int:
 class Store(Tables):
     """A folder of tables that jobs write to.
 
-    Every write goes to a new folder ``tables/<name>/<id>``. It counts once a small numbered
-    file in ``commits`` lists it, so a job that stops halfway has changed nothing, and a
-    DataFrame keeps showing the rows that its table had when it was taken. One job writes to a
-    store at a time; a second one fails at its commit.
+    Every write goes to a new *part*, the folder ``tables/<name>/<id>``. It counts once a small
+    numbered file in ``commits`` lists it, so a job that stops halfway has changed nothing, and a
+    DataFrame keeps showing the rows that its table had when it was taken. Nothing is ever
+    deleted. One job writes to a store at a time; a second one fails at its commit.
 
     A table that was never written is read from ``base``, and copied from there by the first
     append. ``base`` itself is never changed. If it is an export, the store remembers it.
@@ -52,6 +56,10 @@ class Store(Tables):
         """Whether ``job`` has committed this batch, or a later one."""
         return self._state["progress"].get(job, -1) >= batch
 
+    def checkpoint_folder(self, job: str) -> str:
+        """Where a streaming job that writes to this store keeps its offsets and state."""
+        return f"{self.folder}/checkpoints/{self._state['reset_at']}/{job}"
+
     def commit(
         self,
         append: Mapping[str, DataFrame] | None = None,
@@ -65,41 +73,44 @@ class Store(Tables):
             job: Recorded together with the rows, for :meth:`has_done`.
             batch: How far ``job`` has come, if it commits more than once.
         """
-        tables = {
-            name: entry
-            for name, entry in self._state["tables"].items()
-            if name not in (replace or {})
-        }
-        frames = dict(replace or {})
-        for name, rows in (append or {}).items():
-            if name in DECLARED_COLUMNS and not self.holds(name):
-                rows = self[name].unionByName(rows, allowMissingColumns=True)
-            frames[name] = rows
-        progress = {**self._state["progress"], **({job: batch} if job else {})}
-        self._publish(frames, {**self._state, "tables": tables, "progress": progress})
+        writes = {name: partial(self._append, name, rows) for name, rows in (append or {}).items()}
+        writes |= {name: partial(self._write, name, rows) for name, rows in (replace or {}).items()}
+        written = dict(zip(writes, concurrently(self.spark, writes.values())))
+        self._publish(
+            tables=self._state["tables"] | written,
+            progress=self._state["progress"] | ({job: batch} if job else {}),
+        )
 
     def reset(self, tables: Mapping[str, DataFrame]) -> None:
         """Drop every table and the progress of every job, and start again from ``tables``."""
-        fresh = {"reset_at": self.version + 1, "tables": {}, "progress": {}}
-        self._publish(tables, {**self._state, **fresh})
+        writes = [partial(self._write, name, rows) for name, rows in tables.items()]
+        written = dict(zip(tables, concurrently(self.spark, writes)))
+        self._publish(tables=written, progress={}, reset_at=self.version + 1)
 
-    def checkpoint_folder(self, job: str) -> str:
-        """Where a streaming job that writes to this store keeps its offsets and state."""
-        return f"{self.folder}/checkpoints/{self._state['reset_at']}/{job}"
-
-    def n_parts(self, name: str) -> int:
-        """How many writes make up a table. Replacing it with itself brings this back to 1."""
-        return len(self._state["tables"][name]["parts"]) if self.holds(name) else 0
-
-    def _publish(self, frames: Mapping[str, DataFrame], state: dict) -> None:
-        part, tables = uuid.uuid4().hex, state["tables"]
-        writes = []
-        for name, rows in frames.items():
-            writes.append(partial(rows.write.parquet, self._part_folder(name, part)))
-            schema = ddl(name) if name in DECLARED_COLUMNS else rows.schema.toDDL()
-            earlier = tables[name]["parts"] if name in tables else []
-            tables[name] = {"schema": schema, "parts": [*earlier, part]}
-        concurrently(self.spark, writes)
+    def _append(self, name: str, rows: DataFrame) -> dict:
+        if not self.holds(name):
+            if name in DECLARED_COLUMNS:
+                rows = self[name].unionByName(rows, allowMissingColumns=True)
+            return self._write(name, rows)
+        parts = self._state["tables"][name]["parts"]
+        kept, n_appends, run = parts, 1, _PARTS_PER_MERGE - 1
+        while [part["appends"] for part in kept[-run:]] == [n_appends] * run:
+            kept, n_appends = kept[:-run], n_appends * _PARTS_PER_MERGE
+        if merged := parts[len(kept) :]:
+            earlier = self._read_parts(name, merged)
+            rows = earlier.unionByName(rows, allowMissingColumns=True).hint("rebalance")
+        entry = self._write(name, rows, n_appends)
+        return entry | {"parts": kept + entry["parts"]}
+
+    def _write(self, name: str, rows: DataFrame, n_appends: int = 0) -> dict:
+        """Write a new part, and return the entry of a table that has only this part."""
+        part = {"id": uuid.uuid4().hex, "appends": n_appends}
+        rows.write.parquet(self._part_folder(name, part))
+        schema = ddl(name) if name in DECLARED_COLUMNS else rows.schema.toDDL()
+        return {"schema": schema, "parts": [part]}
+
+    def _publish(self, **changes: object) -> None:
+        state = self._state | changes
         publish_text(self.spark, self._commit_file(self.version + 1), json.dumps(state, indent=1))
         self._state = state
         self.version += 1
@@ -108,12 +119,14 @@ class Store(Tables):
     def _read(self, name: str) -> DataFrame:
         if not self.holds(name):
             return super()._read(name)
-        entry = self._state["tables"][name]
-        folders = [escape_glob(self._part_folder(name, part)) for part in entry["parts"]]
-        return self.spark.read.schema(entry["schema"]).parquet(*folders)
+        return self._read_parts(name, self._state["tables"][name]["parts"])
+
+    def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
+        folders = [escape_glob(self._part_folder(name, part)) for part in parts]
+        return self.spark.read.schema(self._state["tables"][name]["schema"]).parquet(*folders)
 
-    def _part_folder(self, name: str, part: str) -> str:
-        return f"{self.folder}/tables/{name}/{part}"
+    def _part_folder(self, name: str, part: dict) -> str:
+        return f"{self.folder}/tables/{name}/{part['id']}"
 
     def _commit_file(self, version: int) -> str:
         return f"{self.folder}/commits/{version:010d}.json"

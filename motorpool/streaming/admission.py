@@ -21,7 +21,7 @@ def admit_continuously(
     policy: Policy | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Judge each batch of requests against the store, by the same rules as the batch jobs.
+    """Decide each batch of requests against the store, by the same rules as the batch jobs.
 
     What must be remembered is already in the store: the accepted rows, and the journal that
     exposes a repeated delivery. So there is no second copy of it in streaming state, and as long

@@ -49,27 +49,45 @@ def stream_location_revenue(
 
 
 def stream_request_counts(
-    spark: SparkSession, source: Source, feed_dir: str, store_dir: str, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    feed_dir: str,
+    store_dir: str,
+    lateness: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Count requests by kind and by the hour in which they were sent."""
     store = open_store(spark, source, store_dir)
-    monitors.count_requests(read_feed(spark, feed_dir), store, every).awaitTermination()
+    requests = read_feed(spark, feed_dir)
+    monitors.count_requests(requests, store, lateness=lateness, every=every).awaitTermination()
     return store[monitors.REQUEST_COUNTS]
 
 
 def stream_rental_times(
-    spark: SparkSession, source: Source, feed_dir: str, store_dir: str, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    feed_dir: str,
+    store_dir: str,
+    lateness: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Match handover and return messages, to time rentals and spot cars that are not back."""
     store = open_store(spark, source, store_dir)
-    monitors.match_returns(read_feed(spark, feed_dir), store, every=every).awaitTermination()
+    requests = read_feed(spark, feed_dir)
+    monitors.match_returns(requests, store, lateness=lateness, every=every).awaitTermination()
     return monitors.rental_times(store)
 
 
 def stream_retry_bursts(
-    spark: SparkSession, source: Source, feed_dir: str, store_dir: str, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    feed_dir: str,
+    store_dir: str,
+    lateness: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Spot desks that try the same step for one booking again and again."""
     store = open_store(spark, source, store_dir)
-    monitors.detect_retries(read_feed(spark, feed_dir), store, every=every).awaitTermination()
+    requests = read_feed(spark, feed_dir)
+    monitors.detect_retries(requests, store, lateness=lateness, every=every).awaitTermination()
     return monitors.retry_bursts(store)

@@ -1,8 +1,9 @@
 """Watch the feed of requests by the time at which they were sent.
 
-Requests are not validated here. Each counts once, and a late one counts however late it is, so
-there is no watermark: results are corrected in their tables instead of being held back. The
-streaming state is one key per request, for which RocksDB is the right state store at scale.
+Requests are not validated here, and each counts once. Results are not held back for late ones,
+but corrected in their tables. By default a request counts however late it is, which takes one key
+of streaming state per request. A ``lateness`` such as ``"14 days"`` sets a watermark instead: the
+state stays bounded, and requests that are later than that are ignored.
 """
 
 from __future__ import annotations
@@ -24,15 +25,19 @@ _MATCHES = RevisedTable("rental_times", ("handover_seq",))
 _BURSTS = RevisedTable("request_bursts", ("kind", "bid"))
 
 
-def _timed_once(requests: DataFrame, *columns: str) -> DataFrame:
+def _timed_once(requests: DataFrame, lateness: str | None, *columns: str) -> DataFrame:
     timed = requests.where("sent_at IS NOT NULL").select("seq", "sent_at", "kind", *columns)
-    return timed.dropDuplicates(["seq"])
+    if lateness is not None:
+        timed = timed.withWatermark("sent_at", lateness)
+    return timed.dropDuplicates(["seq", "sent_at"])
 
 
-def count_requests(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def count_requests(
+    requests: DataFrame, store: Store, lateness: str | None = None, every: str | None = None
+) -> StreamingQuery:
     """Keep the table ``request_counts``: requests and their highest seq, per UTC hour and kind."""
     counts = (
-        _timed_once(requests)
+        _timed_once(requests, lateness)
         .groupBy(F.window("sent_at", "1 hour"), "kind")
         .agg(F.count("*").alias("n_requests"), F.max("seq").alias("last_seq"))
         .selectExpr("window.start AS hour_start", "kind", "n_requests", "last_seq")
@@ -51,6 +56,7 @@ def match_returns(
     requests: DataFrame,
     store: Store,
     within: timedelta = timedelta(hours=720),
+    lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Match each handover message with the first return of its booking ``within`` a time after.
@@ -60,6 +66,7 @@ def match_returns(
     """
     limit = within // timedelta(microseconds=1)
     relevant = requests.where("kind IN ('handover', 'return_car') AND bid IS NOT NULL")
+    relevant = _timed_once(relevant, lateness, "bid")
 
     def apply(new: DataFrame, batch: int) -> None:
         sent = F.unix_micros("sent_at")
@@ -86,7 +93,7 @@ def match_returns(
         )
         _MATCHES.revise(store, matches, batch, also_append={_MESSAGES: new})
 
-    return for_each_batch(_timed_once(relevant, "bid"), store, _MATCHES.name, apply, every)
+    return for_each_batch(relevant, store, _MATCHES.name, apply, every)
 
 
 def rental_times(store: Store) -> DataFrame:
@@ -98,6 +105,7 @@ def detect_retries(
     requests: DataFrame,
     store: Store,
     gap: timedelta = timedelta(minutes=30),
+    lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Group the requests of one kind and booking that follow each other by less than ``gap``.
@@ -105,7 +113,7 @@ def detect_retries(
     Only the bursts are kept, not their requests. A late request can extend one or join two. See
     :func:`retry_bursts` for the result.
     """
-    events = _timed_once(requests.where("bid IS NOT NULL"), "bid").selectExpr(
+    events = _timed_once(requests.where("bid IS NOT NULL"), lateness, "bid").selectExpr(
         *_BURSTS.key, "sent_at AS first_at", "sent_at AS last_at", "1L AS n_events"
     )
 

@@ -49,9 +49,10 @@ def track_revenue(
             ledger = ledger.withColumn("fleet_cost", F.expr("IF(paid, 0, fleet_cost)"))
         ledger = materialize(ledger)
         reached = store.car_details.join(new, "plate", "left_semi").select("zip")
+        parts = sum_parts(stack([ledger, reached, *earlier]), "zip")
         store.commit(
             append={paid_cars: ledger.where("fleet_cost != 0").select("plate")},
-            replace={totals: with_net_revenue(sum_parts(stack([ledger, reached, *earlier]), "zip"))},
+            replace={totals: with_net_revenue(parts)},
             job=totals,
             batch=batch,
         )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from motorpool.sources import Store
 
-# After this many batches, the outdated rows are dropped.
-_PARTS_BEFORE_COMPACTION = 32
+# Outdated rows are dropped once in this many batches.
+_BATCHES_PER_COMPACTION = 256
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class RevisedTable:
         also_append: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Commit ``rows`` as the new state of their keys, as a batch of the job named like this."""
-        if store.n_parts(self.name) >= _PARTS_BEFORE_COMPACTION:
+        if batch and batch % _BATCHES_PER_COMPACTION == 0:
             compact = self.current(store).withColumn("revision", F.lit(batch - 1).cast("long"))
             store.commit(replace={self.name: compact})
         revised = rows.withColumn("revision", F.lit(batch).cast("long"))

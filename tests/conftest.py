@@ -7,11 +7,12 @@ from motorpool.session import TASK_ROWS_SETTING, build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
         }

@@ -178,13 +178,15 @@ class Business:
         need(not self._is_needed(eid), "refused")
         was_driver = bool(self.all("drivers", eid=eid))
         for name in ("employees", "drivers"):
-            rows = self.tables[name]
-            self.tables[name] = [row | {"eid": new_eid} if row["eid"] == eid else row for row in rows]
+            self.tables[name] = [
+                row | {"eid": new_eid} if row["eid"] == eid else row for row in self.tables[name]
+            ]
         return {"outcome": "updated", "driver_changed": was_driver}
 
     def allocate(self, closed=False):
         """Each waiting booking with the plate that it gets, or None."""
-        waiting = [row for row in self.tables["bookings"] if not self.all("assigns", bid=row["bid"])]
+        assigned = {row["bid"] for row in self.tables["assigns"]}
+        waiting = [row for row in self.tables["bookings"] if row["bid"] not in assigned]
         choices = []
         for booking in sorted(waiting, key=lambda row: row["bid"]):
             last_needed = end_of(booking) - timedelta(0 if closed else 1)
@@ -212,5 +214,6 @@ class Business:
                 blockers = [other["bid"] for other in others if rentals_overlap(booking, other)]
                 if not blockers:
                     others.append(booking)
-                verdicts.append((row["bid"], row["plate"], not blockers, min(blockers, default=None)))
+                blocked_by = min(blockers, default=None)
+                verdicts.append((row["bid"], row["plate"], not blockers, blocked_by))
         return verdicts

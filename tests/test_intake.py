@@ -4,12 +4,19 @@ import pytest
 
 from motorpool.admission.batch import Policy
 from motorpool.admission.journal import apply_requests, verdicts
-from motorpool.admission.upserts import judge_customer_upserts
+from motorpool.admission.upserts import decide_customer_upserts
 from motorpool.plans import intake
 from motorpool.schema import CUSTOMERS, TABLES
 from motorpool.sources import Store, open_store
 from tests.one_by_one import TODAY, Business
-from tests.support import assert_same_rows, make_tables, numbered, read_export, records, write_export
+from tests.support import (
+    assert_same_rows,
+    make_tables,
+    numbered,
+    read_export,
+    records,
+    write_export,
+)
 from tests.worlds import random_world
 
 MASTER_DATA = ["locations", "car_models", "car_details", "employees", "drivers"]
@@ -48,7 +55,7 @@ def check_job(spark, folder, store_dir, name):
     expected = business.replay(kinds)
     result = getattr(intake, name)(spark, folder, store_dir)
     columns = [column for column in result.columns if column != "reason"]
-    rows = [[request.get(renamed.get(column, column)) for column in columns] for request in expected]
+    rows = [[row.get(renamed.get(column, column)) for column in columns] for row in expected]
     assert_same_rows(result, rows, columns)
     assert_store_matches(Store(spark, store_dir), business, expected)
     assert {request["accepted"] for request in expected} == {True, False}
@@ -70,7 +77,7 @@ def test_whole_sample_feed(spark, data_dir, tmp_path):
     [(STAFF, 90, 60), (["car_models", "car_details", "add_car"], 200, 40)],
     ids=["staff", "fleet"],
 )
-def test_groups_too_large_for_one_task(spark, tmp_path, limit_task_rows, kinds, n_requests, task_rows):
+def test_oversized_groups(spark, tmp_path, limit_task_rows, kinds, n_requests, task_rows):
     limit_task_rows(task_rows)
     world = random_world(5, n_requests, kinds)
     business = Business(world)
@@ -108,7 +115,8 @@ def test_lists_are_reported_row_by_row(spark, tmp_path):
 
 def test_surplus_licences_add_no_drivers(spark):
     lists = {"eids": [1], "enames": ["n"], "zips": [1], "pdvls": ["kept", "surplus"]}
-    tables = make_tables(spark, locations=[(1, "l", "a")], requests=numbered("add_employees", [lists]))
+    requests = numbered("add_employees", [lists])
+    tables = make_tables(spark, locations=[(1, "l", "a")], requests=requests)
     assert_same_rows(intake.atomic_requests(spark, tables), [(1, 1)], ["n_parents", "n_children"])
 
 
@@ -129,5 +137,5 @@ def test_upsert_keeps_the_latest_valid_signup(spark, tmp_path):
     store = open_store(spark, folder, tmp_path / "reordered")
     for part in ("seq > 80", "seq <= 80"):
         requests = store.requests.where(part)
-        apply_requests(store, requests, ["customers"], Policy(TODAY), judge_customer_upserts)
+        apply_requests(store, requests, ["customers"], Policy(TODAY), decide_customer_upserts)
     assert_same_rows(store.customers, list(expected.values()), list(CUSTOMERS.columns))

@@ -53,7 +53,8 @@ def test_the_forecast_beats_each_locations_mean(spark, sample, rows):
     assert len(days) == 28 * len(past)
     assert all(row["actual"] == starts[row["zip"], row["on_date"]] for row in days)
     error = sum((row["forecast"] - row["actual"]) ** 2 for row in days)
-    assert error < 0.9 * sum((past[row["zip"]] / HISTORY.n_days - row["actual"]) ** 2 for row in days)
+    plain_error = sum((past[row["zip"]] / HISTORY.n_days - row["actual"]) ** 2 for row in days)
+    assert error < 0.9 * plain_error
 
     blind = sample.replacing(bookings=sample.bookings.where(HISTORY.includes("sdate")))
     assert_same_rows(forecast_location_demand(spark, blind), days, ["zip", "on_date", "forecast"])

@@ -2,17 +2,19 @@
 
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from motorpool.operators.availability import with_free_units
 from motorpool.operators.claims import losers
-from motorpool.operators.components import with_component
+from motorpool.operators.components import components
 from motorpool.operators.first_fit import first_fit
+from motorpool.operators.groups import with_chunk
 from motorpool.operators.joins import not_in
 from motorpool.operators.overlaps import overlap_counts, overlapping_pairs
-from motorpool.operators.ranking import top_ranked, with_chunk, with_position, with_standing
+from motorpool.operators.ranking import top_ranked, with_position, with_standing
 from motorpool.operators.reconcile import compare_ordered, compare_unordered
 from motorpool.operators.timelines import merge_bursts, with_next_event
 from tests.support import assert_same_rows, frame, records
@@ -41,11 +43,10 @@ def share_a_day(one, other):
 @pytest.mark.parametrize(("n", "owners"), [(120, 40), (1500, 1)], ids=["sparse", "one hot owner"])
 def test_overlaps(spark, n, owners):
     spans = random_spans(random.Random(n), n, owners)
-    partners = {
-        span: [other for other in spans if other != span and other[1] == span[1]]
-        for span in spans
-    }
-    partners = {span: [o for o in others if share_a_day(span, o)] for span, others in partners.items()}
+    partners = {span: [] for span in spans}
+    for span, other in permutations(spans, 2):
+        if span[1] == other[1] and share_a_day(span, other):
+            partners[span].append(other)
     rows = frame(spark, SPANS, spans)
     counts = [(*span, len(others), min(others)[0]) for span, others in partners.items() if others]
     assert_same_rows(overlap_counts(rows, "owner", "id"), counts)
@@ -146,7 +147,7 @@ def test_components(spark, limit_task_rows, task_rows):
     pairs = [(f"pair{n} {side}", f"card {n}") for n in range(20) for side in (0, 1)]
     links = frame(spark, "member string, value string", chain + star + pairs + [("alone 0", "x")])
     groups = {}
-    for row in records(with_component(links, "member", "value")):
+    for row in records(components(links, "member", "value")):
         groups.setdefault(row["component"], set()).add(row["member"].split()[0])
     expected = ["alone", "chain", "star", *(f"pair{n}" for n in range(20))]
     assert sorted(map(sorted, groups.values())) == sorted([name] for name in expected)
@@ -238,4 +239,5 @@ def test_bursts_merge_the_same_in_any_grouping(spark):
         frame(spark, schema, [(key, at, at, 1) for key, at in part])
         for part in (events[:90], events[90:])
     )
-    assert_same_rows(merge_bursts(merge_bursts(early, ["k"], gap).union(late), ["k"], gap), expected)
+    early = merge_bursts(early, ["k"], gap)
+    assert_same_rows(merge_bursts(early.union(late), ["k"], gap), expected)

@@ -10,6 +10,7 @@ import pytest
 from motorpool.functions.dates import Period
 from motorpool.functions.money import Tariff
 from motorpool.plans import allocation, intake, revenue
+from motorpool.schema import BOOKINGS
 from motorpool.sources import Store
 from tests.support import assert_same_rows, day, make_tables, numbered, records
 
@@ -163,10 +164,10 @@ def test_assignments(spark, business, rule):
 
 
 def test_an_orphaned_assignment_holds_its_car_once_its_booking_arrives(spark, business):
-    late = dict(zip(("bid", "days", "email", "ccnum", "brand", "model", "zip"), (9, 20, "e", "c", *X, A)))
+    late = dict(zip(BOOKINGS.columns, (9, "2023-01-01", 20, "e", "c", "2022-01-01", *X, A)))
     requests = [
         {"seq": 1, "kind": "assigns", "bid": 1, "plate": "p"},
-        {"seq": 2, "kind": "bookings", "sdate": "2023-01-01", "bdate": "2022-01-01", **late},
+        {"seq": 2, "kind": "bookings", **late},
         {"seq": 3, "kind": "assigns", "bid": 2, "plate": "p"},
     ]
     tables = business(
@@ -211,7 +212,8 @@ def test_one_bad_employee_voids_the_whole_list(spark, business, tmp_path):
         ("zips", [A, 123459, C]),
         ("pdvls", [None, "driver1", "driver1", None]),
     ]
-    calls = [valid | dict([fault]) for fault in faults] + [dict(faults), valid | {"eids": []}, valid]
+    calls = [valid | dict([fault]) for fault in faults]
+    calls += [dict(faults), valid | {"eids": []}, valid]
     tables = business(employees=[], drivers=[], requests=numbered("add_employees", calls))
     result = intake.add_employees(spark, tables, str(tmp_path))
     expected = [(seq, 0) for seq in range(1, 9)] + [(9, pos) for pos in range(1, 5)]
@@ -248,7 +250,7 @@ def test_one_bad_car_voids_its_model_too(spark, business, tmp_path):
     assert_verdicts(result.where("pos = 0"), [[False]] * 10 + [[True]] * 2)
     store = Store(spark, str(tmp_path))
     assert_same_rows(store.car_models, [("brand1",), ("brand2",)], ["brand"])
-    assert_same_rows(store.car_details, list(zip(*lists.values())), ["plate", "color", "pyear", "zip"])
+    assert_same_rows(store.car_details.drop("brand", "model"), list(zip(*lists.values())))
 
 
 def test_returns_are_charged_or_refunded_once(spark, business, tmp_path):

@@ -76,7 +76,7 @@ def test_bound_values_stay_values(spark):
     attack = "x' OR '1'='1\\"
     tables = make_tables(spark, drivers=[(1, attack), (2, "other"), (3, "third")])
     assert_same_rows(run_query(tables, "SELECT eid FROM Drivers WHERE pdvl = ?", [attack]), [(1,)])
-    text = "SELECT eid, array_contains(:wanted, pdvl) AS hit, :day AS day FROM drivers WHERE eid < 3"
+    text = "SELECT eid, array_contains(:wanted, pdvl) AS hit, :day FROM drivers WHERE eid < 3"
     first = run_query(tables, text, {"wanted": [attack, None], "day": date(2024, 2, 29)})
     second = run_query(tables, text, {"wanted": [], "day": None})
     assert_same_rows(first, [(1, True, date(2024, 2, 29)), (2, None, date(2024, 2, 29))])

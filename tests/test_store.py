@@ -64,6 +64,15 @@ def test_a_failed_write_changes_no_table(spark, tmp_path):
     assert Store(spark, folder).has_done("load")
 
 
+def test_many_appends_leave_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "_PARTS_PER_MERGE", 3)
+    store = Store(spark, str(tmp_path))
+    for number in range(11):
+        store.commit(append={"numbers": spark.range(number, number + 1, numPartitions=1)})
+    assert_same_rows(store["numbers"], [(number,) for number in range(11)])
+    assert len({Path(file).parent for file in store["numbers"].inputFiles()}) == 3
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(replace={"numbers": spark.range(1)})
@@ -72,7 +81,7 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert Store(spark, str(tmp_path))["numbers"].count() == 1
 
 
-def test_requests_reach_both_tables_once_despite_a_stop(spark, world, export, tmp_path, stop_at_commit):
+def test_a_request_reaches_both_tables_once(spark, world, export, tmp_path, stop_at_commit):
     stop_at_commit(1)
     with pytest.raises(Stopped):
         intake.add_car(spark, export, str(tmp_path))
@@ -96,17 +105,17 @@ def test_the_nightly_close_resumes(spark, world, export, tmp_path, stop_at_commi
     assert_same_rows(nightly_close(spark, str(tmp_path)), overview)
 
     business = Business(world)
-    judged = business.replay({*REQUEST_KINDS, "?"} - {"return_car"})
-    choices = business.allocate()
-    judged += business.replay(["return_car"])
+    decided = business.replay({*REQUEST_KINDS, "?"} - {"return_car"})
+    plates = [row["plate"] for row in business.allocate()]
+    decided += business.replay(["return_car"])
     store = Store(spark, str(tmp_path))
     assert store.version == 5
     for name in TABLES:
         assert_same_rows(store[name], business.tables[name])
     counts = {row["subject"]: (row["n_rows"], row["n_flagged"]) for row in overview}
-    assert counts["last_allocation"] == (len(choices), [row["plate"] for row in choices].count(None))
+    assert counts["last_allocation"] == (len(plates), plates.count(None))
     for kind in ("assigns", "return_car", "?"):
-        verdicts = [row["accepted"] for row in judged if row["kind"] == kind]
+        verdicts = [row["accepted"] for row in decided if row["kind"] == kind]
         assert counts[kind] == (len(verdicts), verdicts.count(False))
     assert counts["location_revenue"][0] == len(world["locations"])
 

@@ -2,7 +2,7 @@
 
 import time
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -78,6 +78,16 @@ def test_request_counts(deliver):
     assert_same_rows(result, [(*key, len(found), max(found)) for key, found in seqs.items()])
 
 
+def test_a_watermark_ignores_what_is_too_late(deliver):
+    def request(seq, day):
+        return {"seq": seq, "kind": "k", "sent_at": datetime(2024, 7, day, tzinfo=UTC)}
+
+    first, second = request(1, 20), request(2, 20)
+    deliveries = [[first], [second], [request(3, 19), request(4, 1), first]]
+    result, _ = deliver(partial(jobs.stream_request_counts, lateness="2 days"), {}, deliveries)
+    assert_same_rows(result, [(2, 2), (1, 3)], ["n_requests", "last_seq"])
+
+
 def test_rental_times(deliver):
     world = random_world(23, 400, ["handover", "return_car", "Handover"])
     messages = [row for row in timed_once(world) if row["bid"] is not None]
@@ -100,9 +110,10 @@ def test_rental_times(deliver):
 
 
 def test_retry_bursts(deliver, monkeypatch):
-    monkeypatch.setattr(revisions, "_PARTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(revisions, "_BATCHES_PER_COMPACTION", 2)
     world = random_world(29, 600, ["assigns", "Handover"])
-    events = [(r["kind"], r["bid"], r["sent_at"]) for r in timed_once(world) if r["bid"] is not None]
+    requests = [row for row in timed_once(world) if row["bid"] is not None]
+    events = [(row["kind"], row["bid"], row["sent_at"]) for row in requests]
     bursts = []
     for *key, at in sorted(events):
         if bursts and bursts[-1][:2] == key and at - bursts[-1][3] < timedelta(minutes=30):
@@ -111,7 +122,7 @@ def test_retry_bursts(deliver, monkeypatch):
             bursts.append([*key, at, at, 1])
     result, store = deliver(jobs.stream_retry_bursts, world, thirds(world["requests"]))
     assert_same_rows(result, [burst for burst in bursts if burst[4] > 1])
-    assert store.n_parts("request_bursts") == 2
+    assert store["request_bursts"].where("revision = 0").isEmpty()
 
 
 def test_location_revenue(spark, deliver):
