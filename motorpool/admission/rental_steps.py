@@ -15,7 +15,7 @@ from motorpool.functions.intervals import contains
 from motorpool.functions.money import balance
 from motorpool.operators.calendars import with_span
 from motorpool.operators.claims import day_claims
-from motorpool.operators.joins import stack
+from motorpool.operators.joins import stack, with_key_in
 from motorpool.operators.overlaps import first_blocker
 from motorpool.rentals import car_spans, driver_spans
 from motorpool.schema import ASSIGNS, BOOKINGS, CAR_MODELS, HANDOVER, HIRES, RETURNED, Table
@@ -87,9 +87,10 @@ def _settled(batch: Batch, tables: Tables) -> DataFrame:
 def _reserve(spans: DataFrame, table: Table, owner: str, held: DataFrame) -> Ruling:
     """Accept screened rows in order, as long as their days are free in their owner's calendar."""
     spans = spans.select("seq", *table.columns, "first_day", "last_day", "reason")
+    # A re-keying can leave two rows in drivers with one eid, and a hire then finds both.
     spans = materialize(spans.distinct())
     sound = spans.where("reason IS NULL")
-    held = held.join(sound, owner, "left_semi").withColumn("seq", F.expr(since_sql(held)))
+    held = with_key_in(held, sound, [owner]).withColumn("seq", F.expr(since_sql(held)))
     spans = spans.join(first_blocker(sound, held, owner, "seq"), "seq", "left")
     spans = materialize(refuse(spans, {f"{owner} is taken on some of the days": "blocker < seq"}))
     return first_per_claim(spans, table, day_claims(spans.where("reason IS NULL"), owner))

@@ -15,6 +15,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path that means the same from any working directory."""
+    system, located = locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def escape_glob(text: str) -> str:
     """Make Spark's readers take a path or a file name literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.functions.dates import Period
-from motorpool.operators.joins import join_summary
 from motorpool.scratch import materialize
 from motorpool.sources import Source, open_tables
 
@@ -36,36 +36,30 @@ def forecast_location_demand(
         .groupBy("zip", F.col("sdate").alias("on_date"))
         .agg(F.count("*").alias("actual"))
     )
-    weight = f"pow({_WEEKLY_DECAY}, datediff(DATE '{history.last}', on_date) DIV 7)"
-    by_weekday = (
-        starts.where(history.includes("on_date"))
-        .groupBy("zip", F.weekday("on_date").alias("weekday"))
-        .agg(F.sum("actual").alias("n_weekday"), F.expr(f"sum(actual * {weight}) AS recent"))
-    )
-    locations = by_weekday.groupBy("zip").agg(
-        F.sum("n_weekday").alias("n"), F.sum("recent").alias("recent")
-    )
-    # Seven rows at most.
-    week = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    business = by_weekday.groupBy("weekday").agg(
-        (F.sum("n_weekday") / F.sum(F.sum("n_weekday")).over(week)).alias("usual_share"),
-        (F.sum(F.sum("recent")).over(week) / F.sum(F.sum("n_weekday")).over(week)).alias("usual"),
-    )
+    past = starts.where(history.includes("on_date"))
+    weeks_back = F.floor(F.datediff(F.lit(history.last), "on_date") / 7)
+    weekdays = [F.expr(f"sum(IF(weekday(on_date) = {day}, actual, 0))") for day in range(7)]
+    figures = [
+        F.sum("actual").alias("n"),
+        F.array(*weekdays).alias("by_weekday"),
+        F.sum(F.col("actual") * F.pow(_WEEKLY_DECAY, weeks_back)).alias("recent"),
+    ]
+    business = past.agg(F.struct(*figures)).scalar().alias("business")
+    days = F.explode(F.sequence(F.lit(ahead.first), F.lit(ahead.last))).alias("on_date")
+    grid = past.groupBy("zip").agg(*figures).select("*", business).select("*", days)
+    forecasts = grid.select("zip", "on_date", _forecast(history).alias("forecast"))
+    return forecasts.join(starts, ["zip", "on_date"], "left").fillna({"actual": 0})
 
-    past = [history.last - timedelta(days=back) for back in range(history.n_days)]
-    mean_weight = sum(_WEEKLY_DECAY ** (back // 7) for back in range(len(past))) / len(past)
-    occurrences = [max(sum(day.weekday() == weekday for day in past), 1) for weekday in range(7)]
-    prior = _PRIOR_BOOKINGS
-    share = f"(coalesce(n_weekday, 0) + {prior} * usual_share) / (n + {prior})"
-    level = f"(recent + {prior} * usual / {mean_weight}D) / (n * {mean_weight}D + {prior})"
-    forecast = F.expr(f"n * {share} * {level}") / F.get(F.lit(occurrences), "weekday")
 
-    days = F.explode(F.sequence(F.lit(ahead.first), F.lit(ahead.last))).alias("on_date")
-    grid = locations.select("*", days).withColumn("weekday", F.weekday("on_date"))
-    return (
-        join_summary(grid, business, "weekday", "left")
-        .join(by_weekday.drop("recent"), ["zip", "weekday"], "left")
-        .join(starts, ["zip", "on_date"], "left")
-        .select("zip", "on_date", forecast.alias("forecast"), "actual")
-        .fillna(0)
-    )
+def _forecast(history: Period) -> Column:
+    seen = [(history.first.weekday() + day) % 7 for day in range(history.n_days)]
+    occurrences = [max(seen.count(weekday), 1) for weekday in range(7)]
+    mean_weight = fmean(_WEEKLY_DECAY ** (back // 7) for back in range(history.n_days))
+
+    def shrunk(count: Column, out_of: Column, usual_ratio: Column) -> Column:
+        return (count + _PRIOR_BOOKINGS * usual_ratio) / (out_of + _PRIOR_BOOKINGS)
+
+    n, business, weekday = F.col("n"), F.col("business"), F.weekday("on_date")
+    share = shrunk(F.col("by_weekday")[weekday], n, business.by_weekday[weekday] / business.n)
+    level = shrunk(F.col("recent"), n * mean_weight, business.recent / (business.n * mean_weight))
+    return n * share / F.get(F.lit(occurrences), weekday) * level

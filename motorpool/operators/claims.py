@@ -34,7 +34,7 @@ def key_claims(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
 
 def day_claims(spans: DataFrame, owner: str) -> DataFrame:
     """Each span's claims on the days in the calendar of its ``owner``."""
-    return paged(spans).selectExpr("seq", f"to_json(struct({owner}, page)) AS resource", "mask")
+    return paged(spans).selectExpr("seq", f"concat(page, ' of ', {owner}) AS resource", "mask")
 
 
 def losers(claims: DataFrame) -> DataFrame:

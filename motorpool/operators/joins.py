@@ -17,15 +17,20 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to an aggregate that was grouped on the join key, where that key may be hot.
+    """Join rows to a summary that was itself computed by the join key, where a key may be hot.
 
-    Spark would run the aggregation and the join in one stage, which it cannot split for a hot
-    key. Rebalancing the aggregate ends that stage. Adaptive execution then sees its true size
-    and broadcasts it if it is small, or else splits the hot partitions of ``rows``.
+    Spark would finish the summary and join it in one stage, which it cannot split for a hot key.
+    Rebalancing the summary ends that stage. Adaptive execution then sees its true size and
+    broadcasts it if it is small, or else splits the hot partitions of ``rows``.
     """
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    """A semi-join for a key that may be hot on both sides. Spark can split only the left one."""
+    return join_summary(rows, others.select(key).distinct(), key, "left_semi")
+
+
 def not_in(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """SQL's ``column NOT IN (values)``, including what it does with nulls.
 

@@ -11,7 +11,7 @@ from motorpool.operators.availability import with_free_units
 from motorpool.operators.calendars import with_span
 from motorpool.operators.claims import day_claims, losers
 from motorpool.operators.first_fit import first_fit
-from motorpool.operators.joins import join_summary
+from motorpool.operators.joins import join_summary, with_key_in
 from motorpool.operators.overlaps import first_blocker
 from motorpool.rentals import backlog, car_spans, driver_spans
 from motorpool.schema import MODEL, POOL
@@ -81,18 +81,21 @@ def repair_double_bookings(
     """Release assignments until no car is double-booked, and store the ones that stay.
 
     In ``bid`` order, an assignment is kept unless it overlaps one kept before it, the lowest of
-    which is given as ``blocked_by``.
+    which is given as ``blocked_by``. The others are added to the table ``released_assigns``.
     """
     store = open_store(spark, source, store_dir)
-    rentals = car_spans(store).selectExpr("bid AS seq", "plate", "first_day", "last_day")
-    rentals = materialize(rentals)
-    released = materialize(losers(day_claims(rentals, "plate")))
-    wanted, kept = (rentals.join(released, "seq", how) for how in ("left_semi", "left_anti"))
-    blockers = first_blocker(wanted, kept.join(wanted, "plate", "left_semi"), "plate", "seq")
-    store.commit(replace={"assigns": store.assigns.join(released.toDF("bid"), "bid", "left_anti")})
-    return rentals.join(blockers, "seq", "left").selectExpr(
-        "seq AS bid", "plate", "blocker IS NULL AS kept", "blocker AS blocked_by"
+    rentals = materialize(car_spans(store).select("bid", "plate", "first_day", "last_day"))
+    claims = day_claims(rentals.withColumnRenamed("bid", "seq"), "plate")
+    lost = materialize(rentals.join(losers(claims).toDF("bid"), "bid", "left_semi"))
+    kept = with_key_in(rentals, lost, ["plate"]).join(lost, "bid", "left_anti")
+    blockers = first_blocker(lost, kept, "plate", "bid").withColumnRenamed("blocker", "blocked_by")
+    released = materialize(lost.select("bid", "plate").join(blockers, "bid"))
+    store.commit(
+        append={"released_assigns": released},
+        replace={"assigns": store.assigns.join(released, "bid", "left_anti")},
     )
+    verdicts = rentals.join(released.drop("plate"), "bid", "left")
+    return verdicts.selectExpr("bid", "plate", "blocked_by IS NULL AS kept", "blocked_by")
 
 
 def unassigned_bookings(spark: SparkSession, source: Source) -> DataFrame:

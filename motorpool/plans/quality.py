@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from motorpool.defaults import RUN_DATE
 from motorpool.functions.dates import parse_date
 from motorpool.functions.money import balance
-from motorpool.operators.joins import join_summary, stack
+from motorpool.operators.joins import join_summary, stack, with_key_in
 from motorpool.operators.reconcile import compare_ordered, compare_unordered
 from motorpool.rentals import employee_ties
 from motorpool.schema import DATE_COLUMNS, MODEL, TABLES, Table
@@ -85,7 +85,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
         for name, [text] in keys.items()
     ).select("table_name", "key.*")
     shared = (
-        stack([complete, stored.join(complete, key, "left_semi")])
+        stack([complete, with_key_in(stored, complete, key)])
         .groupBy(*key)
         .agg(F.expr("count_if(seq IS NULL) AS n_stored"), F.expr("count(seq) - 1 AS n_others"))
         .where("n_stored + n_others > 0")
@@ -156,7 +156,7 @@ def quarantine_orphans(
 ) -> DataFrame:
     """Store a consistent copy of the tables, without orphans and whatever depends on them.
 
-    Removed rows are kept whole in tables named ``orphaned_<table>``. The result lists them with
+    Removed rows are added whole to tables named ``orphaned_<table>``. The result lists those with
     ``removal_round``: 1 if a parent is missing, and otherwise one more than the first parent to
     go. Foreign keys form no circle, so one pass from parents to children finds them all.
     """
@@ -171,7 +171,7 @@ def quarantine_orphans(
         kept = {name: store[name] for name in TABLES}
         for name, rows in removed.items():
             kept[name] = kept[name].join(rows, list(TABLES[name].key), "left_anti")
-        store.commit(replace=kept | {f"orphaned_{name}": rows for name, rows in removed.items()})
+        store.commit({f"orphaned_{name}": rows for name, rows in removed.items()}, replace=kept)
     return stack(
         store[f"orphaned_{table.name}"].selectExpr(
             f"'{table.name}' AS table_name", f"string({table.key[0]}) AS row_key", "removal_round"
@@ -191,7 +191,7 @@ def _doomed(tables: Tables, table: Table, removed: Mapping[str, DataFrame]) -> D
             gone = removed[parent.name].selectExpr(*key, f"removal_round AS lost_{parent.name}")
             fates = fates.join(gone, key, "left")
             causes.append(f"lost_{parent.name} + 1")
-        rows = rows.join(fates, key, "left")
+        rows = join_summary(rows, fates, key, "left")
     rows = rows.selectExpr(*table.columns, f"least(NULL, {', '.join(causes)}) AS removal_round")
     return materialize(rows.where("removal_round IS NOT NULL"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from motorpool.scratch import new_folder
 from motorpool.session import split_hot_keys
 from motorpool.sources.database import Database
-from motorpool.sources.store import Store, count_commits
+from motorpool.sources.store import Store, open_address
 from motorpool.sources.tables import Export, Tables
 
 __all__ = ["Database", "Export", "Source", "Store", "Tables", "open_store", "open_tables"]
@@ -22,12 +22,7 @@ Source = str | os.PathLike | Tables
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables behind a job's ``source``, with the session made ready for their hot keys."""
     split_hot_keys(spark)
-    if isinstance(source, Tables):
-        return source
-    place = os.fspath(source)
-    if place.startswith("database:"):
-        return Database(spark, place.removeprefix("database:"))
-    return Store(spark, place) if count_commits(spark, place) else Export(spark, place)
+    return source if isinstance(source, Tables) else open_address(spark, os.fspath(source))
 
 
 def open_store(spark: SparkSession, source: Source, store_dir: str | None = None) -> Store:

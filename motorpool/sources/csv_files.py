@@ -39,6 +39,7 @@ def _reader(
     spark: SparkSession, schema: str, header: bool, line_ending: str | None, multiline: bool
 ) -> DataFrameReader:
     reader = spark.read.schema(schema).options(**_DIALECT, header=header, multiLine=multiline)
+    reader = reader.option("mode", "FAILFAST")
     return reader.option("lineSep", line_ending) if line_ending else reader
 
 
@@ -52,6 +53,8 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV as plain text cells: nothing is trimmed or guessed, and no cell is null.
 
+    A record with more or fewer cells than ``columns`` fails the job.
+
     Args:
         header: Skip the first record of each file.
         line_ending: What ends a record. By default the first line break of each file decides,
@@ -97,7 +100,7 @@ def scan_drop_folder(
     hidden = [name for name in names if name.startswith(("_", "."))]
     if hidden:
         raise ValueError(f"Spark cannot read these files until they are renamed: {hidden}")
-    reader = _reader(spark, schema, header, None, multiline).option("mode", "FAILFAST")
+    reader = _reader(spark, schema, header, None, multiline)
     records = reader.csv([escape_glob(f"{folder}/{name}") for name in names])
     # The name comes as part of a URI, where a plus sign stands for itself.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))

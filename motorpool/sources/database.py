@@ -15,6 +15,8 @@ from motorpool.schema import BOOKINGS, DECLARED_COLUMNS, TABLES
 from motorpool.session import concurrently
 from motorpool.sources.tables import Tables
 
+DATABASE_PREFIX = "database:"
+
 
 class Database(Tables):
     """Read-only tables in a database of the session's catalog."""
@@ -22,6 +24,7 @@ class Database(Tables):
     def __init__(self, spark: SparkSession, name: str) -> None:
         super().__init__(spark)
         self.name = name
+        self.address = DATABASE_PREFIX + name
 
     def _read(self, name: str) -> DataFrame:
         qualified = f"{self.name}.{name}"

@@ -9,9 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorpool.filesystem import count_files, escape_glob, publish_text, read_text
+from motorpool.filesystem import absolute, count_files, escape_glob, publish_text, read_text
 from motorpool.schema import DECLARED_COLUMNS, ddl
 from motorpool.session import concurrently
+from motorpool.sources.database import DATABASE_PREFIX, Database
 from motorpool.sources.tables import Export, Tables
 
 # Whenever a table ends in this many parts made of equally many appends, they are written again
@@ -19,8 +20,14 @@ from motorpool.sources.tables import Export, Tables
 _PARTS_PER_MERGE = 16
 
 
-def count_commits(spark: SparkSession, folder: str) -> int:
-    """How many commits the store in ``folder`` has; 0 if there is no store."""
+def open_address(spark: SparkSession, address: str) -> Tables:
+    """The database, store or export at ``address``."""
+    if address.startswith(DATABASE_PREFIX):
+        return Database(spark, address.removeprefix(DATABASE_PREFIX))
+    return Store(spark, address) if _count_commits(spark, address) else Export(spark, address)
+
+
+def _count_commits(spark: SparkSession, folder: str) -> int:
     return count_files(spark, f"{folder}/commits", "*.json")
 
 
@@ -33,19 +40,19 @@ class Store(Tables):
     deleted. One job writes to a store at a time; a second one fails at its commit.
 
     A table that was never written is read from ``base``, and copied from there by the first
-    append. ``base`` itself is never changed. If it is an export, the store remembers it.
+    append. ``base`` itself is never changed. The store remembers its address.
     """
 
     def __init__(self, spark: SparkSession, folder: str, base: Tables | None = None) -> None:
-        self.folder = folder
-        self.version = count_commits(spark, folder)
-        self._state = {"export": None, "reset_at": 0, "tables": {}, "progress": {}}
+        self.address = absolute(spark, folder)
+        self.version = _count_commits(spark, folder)
+        self._state = {"base": None, "reset_at": 0, "tables": {}, "progress": {}}
         if self.version:
             self._state = json.loads(read_text(spark, self._commit_file(self.version)))
-        if isinstance(base, Export):
-            self._state["export"] = base.folder
-        elif base is None and self._state["export"]:
-            base = Export(spark, self._state["export"])
+        if base is None and self._state["base"]:
+            base = open_address(spark, self._state["base"])
+        elif base is not None and base.address not in (None, self.address):
+            self._state["base"] = base.address
         super().__init__(spark, base=base)
 
     def holds(self, name: str) -> bool:
@@ -58,7 +65,7 @@ class Store(Tables):
 
     def checkpoint_folder(self, job: str) -> str:
         """Where a streaming job that writes to this store keeps its offsets and state."""
-        return f"{self.folder}/checkpoints/{self._state['reset_at']}/{job}"
+        return f"{self.address}/checkpoints/{self._state['reset_at']}/{job}"
 
     def commit(
         self,
@@ -126,7 +133,7 @@ class Store(Tables):
         return self.spark.read.schema(self._state["tables"][name]["schema"]).parquet(*folders)
 
     def _part_folder(self, name: str, part: dict) -> str:
-        return f"{self.folder}/tables/{name}/{part['id']}"
+        return f"{self.address}/tables/{name}/{part['id']}"
 
     def _commit_file(self, version: int) -> str:
-        return f"{self.folder}/commits/{version:010d}.json"
+        return f"{self.address}/commits/{version:010d}.json"

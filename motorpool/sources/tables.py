@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorpool.filesystem import escape_glob
+from motorpool.filesystem import absolute, escape_glob
 from motorpool.schema import DECLARED_COLUMNS, TABLES, ddl
 
 
@@ -21,8 +21,13 @@ class Tables:
     """DataFrames by name: ``tables.bookings`` or ``tables["bookings"]``.
 
     A table that is not among ``frames`` comes from ``base``, or is empty without one.
+
+    Attributes:
+        address: Text by which another run can open the same tables, if they are on storage.
     """
 
+    address: str | None = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -56,10 +61,10 @@ class Export(Tables):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
-        self.folder = folder
+        self.address = absolute(spark, folder)
 
     def _read(self, name: str) -> DataFrame:
         if name not in TABLES and name != "requests":
             return super()._read(name)
-        path = f"{escape_glob(self.folder)}/{name}.parquet"
+        path = f"{escape_glob(self.address)}/{name}.parquet"
         return self.spark.read.schema(ddl(name)).parquet(path)

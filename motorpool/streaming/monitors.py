@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motorpool.operators.joins import with_key_in
 from motorpool.operators.timelines import merge_bursts, with_next_event
 from motorpool.sources import Store
 from motorpool.streaming.feeds import for_each_batch
@@ -75,7 +76,7 @@ def match_returns(
         if store.holds(_MESSAGES):
             near = f"timestamp_micros({earliest - limit}) AND timestamp_micros({latest + limit})"
             known = store[_MESSAGES].where(f"sent_at BETWEEN {near}")
-            messages = new.unionByName(known.join(new, "bid", "left_semi"))
+            messages = new.unionByName(with_key_in(known, new, ["bid"]))
         handovers = messages.where((F.col("kind") == "handover") & (sent <= latest))
         returns = messages.where("kind = 'return_car'")
         waited = "unix_micros(next_event.sent_at) - unix_micros(sent_at)"

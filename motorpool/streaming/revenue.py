@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motorpool.functions.dates import Period
 from motorpool.functions.money import STANDARD_TARIFF, Tariff
-from motorpool.operators.joins import stack
+from motorpool.operators.joins import stack, with_key_in
 from motorpool.plans.revenue import car_ledger, sum_parts, with_net_revenue
 from motorpool.scratch import materialize
 from motorpool.sources import Store
@@ -48,7 +48,7 @@ def track_revenue(
             ledger = ledger.join(store[paid_cars].withColumn("paid", F.lit(True)), "plate", "left")
             ledger = ledger.withColumn("fleet_cost", F.expr("IF(paid, 0, fleet_cost)"))
         ledger = materialize(ledger)
-        reached = store.car_details.join(new, "plate", "left_semi").select("zip")
+        reached = with_key_in(store.car_details, new, ["plate"]).select("zip")
         parts = sum_parts(stack([ledger, reached, *earlier]), "zip")
         store.commit(
             append={paid_cars: ledger.where("fleet_cost != 0").select("plate")},

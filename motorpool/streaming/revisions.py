@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorpool.operators.joins import with_key_in
 from motorpool.sources import Store
 
 # Outdated rows are dropped once in this many batches.
@@ -25,7 +26,7 @@ class RevisedTable:
         """The rows that count, for all keys or for those that occur in ``touched``."""
         rows = store[self.name]
         if touched is not None:
-            rows = rows.join(touched, list(self.key), "left_semi")
+            rows = with_key_in(rows, touched, list(self.key))
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
         return rows.withColumn("revision", age).where("revision = 1").drop("revision")
 

@@ -4,6 +4,7 @@ import csv
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from motorpool.sources import Store
@@ -38,6 +39,8 @@ def test_files_of_other_tools_are_read_as_plain_text(spark, tmp_path):
     with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows(rows)
     assert_same_rows(read_csv(spark, str(tmp_path / "in.csv"), ["a", "b"]), rows)
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        read_csv(spark, str(tmp_path / "in.csv"), ["a"]).collect()
 
 
 def test_only_the_chosen_files_of_a_drop_folder_are_read(spark, tmp_path):

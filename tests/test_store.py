@@ -10,7 +10,7 @@ from motorpool.plans import allocation, desk, exchange, intake, quality, summari
 from motorpool.plans.nightly import nightly_close
 from motorpool.schema import REQUEST_KINDS, TABLES
 from motorpool.scratch import materialize, scratch_scope
-from motorpool.sources import Store, open_tables
+from motorpool.sources import Store, open_store, open_tables
 from motorpool.sources import store as store_module
 from tests.one_by_one import Business
 from tests.support import assert_same_rows, frame, make_tables, records, write_export
@@ -73,6 +73,17 @@ def test_many_appends_leave_few_parts(spark, tmp_path, monkeypatch):
     assert len({Path(file).parent for file in store["numbers"].inputFiles()}) == 3
 
 
+def test_a_store_remembers_where_it_started(spark, world, export, tmp_path):
+    first, second = tmp_path / "first", tmp_path / "second"
+    new = frame(spark, "eid bigint, pdvl string", [(1, "new")])
+    open_store(spark, export, first).commit(replace={"drivers": new})
+    open_store(spark, first, second).commit()
+    open_store(spark, second, second).commit()
+    reopened = open_tables(spark, second)
+    assert_same_rows(reopened.drivers, new)
+    assert_same_rows(reopened.employees, world["employees"])
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(replace={"numbers": spark.range(1)})
@@ -131,7 +142,8 @@ def test_create_tables_replaces_all_that_was_there(spark, world, export, tmp_pat
 
 
 def test_quarantine_leaves_no_orphan_and_loses_no_row(spark, world, export, tmp_path):
-    quality.quarantine_orphans(spark, export, str(tmp_path))
+    first = records(quality.quarantine_orphans(spark, export, str(tmp_path)))
+    assert_same_rows(quality.quarantine_orphans(spark, export, str(tmp_path)), first)
     store = Store(spark, str(tmp_path))
     stored_only = store.replacing(requests=store.requests.where("false"))
     assert quality.check_foreign_key(spark, stored_only).isEmpty()
