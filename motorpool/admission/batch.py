@@ -43,7 +43,7 @@ class Batch:
         requests = self.requests
         if kind not in self.kinds:
             requests = empty_table(requests.sparkSession, "requests")
-        return with_dates(of_kind(requests, kind).drop("kind"))
+        return with_dates(of_kind(requests, kind).drop("sent_at", "kind"))
 
 
 @dataclass(frozen=True)

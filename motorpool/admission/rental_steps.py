@@ -86,9 +86,7 @@ def _settled(batch: Batch, tables: Tables) -> DataFrame:
 
 def _reserve(spans: DataFrame, table: Table, owner: str, held: DataFrame) -> Ruling:
     """Accept screened rows in order, as long as their days are free in their owner's calendar."""
-    spans = spans.select("seq", *table.columns, "first_day", "last_day", "reason")
-    # A re-keying can leave two rows in drivers with one eid, and a hire then finds both.
-    spans = materialize(spans.distinct())
+    spans = materialize(spans.select("seq", *table.columns, "first_day", "last_day", "reason"))
     sound = spans.where("reason IS NULL")
     held = with_key_in(held, sound, [owner]).withColumn("seq", F.expr(since_sql(held)))
     spans = spans.join(first_blocker(sound, held, owner, "seq"), "seq", "left")

@@ -35,11 +35,11 @@ def replay(records: pa.Table) -> pa.Table:
 
 
 class _Roster:
+    """The present rows by ``eid``, and all rows that began or ended during the pass."""
+
     def __init__(self) -> None:
         self.employees: dict[int, dict] = {}
-        # An export can hold a row in drivers without its employee. If another is re-keyed to
-        # that eid, both rows are kept.
-        self.drivers: dict[int, list[dict]] = {}
+        self.drivers: dict[int, dict] = {}
         self.licences: set[str] = set()
         self.changed: dict[int, dict] = {}
 
@@ -48,7 +48,7 @@ class _Roster:
             if row["record"] == "employees":
                 self.employees[row["eid"]] = row
             else:
-                self.drivers.setdefault(row["eid"], []).append(row)
+                self.drivers[row["eid"]] = row
                 self.licences.add(row["pdvl"])
 
     def apply(self, steps: list[dict]) -> dict:
@@ -93,6 +93,8 @@ class _Roster:
             return "unchanged", None
         if new_eid is None or new_eid in self.employees:
             return "refused", "new_eid is missing or already in employees"
+        if step["eid"] in self.drivers and new_eid in self.drivers:
+            return "refused", "new_eid is already in drivers"
         if self._is_needed(step):
             return "refused", STILL_NEEDED
         renewed = {"eid": new_eid, "since": step["seq"], "until": None}
@@ -107,7 +109,8 @@ class _Roster:
         self.changed.update((id(row), row) for row in rows)
 
     def _end(self, step: dict) -> list[dict]:
-        rows = [self.employees.pop(step["eid"]), *self.drivers.pop(step["eid"], [])]
+        eid = step["eid"]
+        rows = [table.pop(eid) for table in (self.employees, self.drivers) if eid in table]
         for row in rows:
             row["until"] = step["seq"]
             self.licences.discard(row["pdvl"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,6 +40,14 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free ``path`` without losing what is there, which is kept as ``<path>.replaced-<time>``."""
+    system, located = locate(spark, path)
+    kept = located.suffix(f".replaced-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    if system.exists(located) and not system.rename(located, kept):
+        raise OSError(f"cannot set {path} aside")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = locate(spark, path)

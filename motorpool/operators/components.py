@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +56,13 @@ def _label(edges: DataFrame, depth: int = 0) -> DataFrame:
 
 
 def _union_find(edges: pa.Table) -> pa.Table:
-    """Label a small graph, by hooking higher roots under lower ones until each edge has one."""
-    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-    nodes, pairs = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+    """Label a small graph, by hooking higher roots under lower ones until each edge has one.
+
+    The label is the lowest node, so a task that is run again gives the same answer.
+    """
+    ends = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks])
+    nodes = ends.unique().sort()
+    pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
     root = np.arange(len(nodes))
     while not np.array_equal(*(roots := root[pairs])):
         np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))

@@ -12,8 +12,9 @@ from motorpool.schema import DATE_COLUMNS, request_columns
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
-    """The deliveries of the given kinds, with ``seq``, ``kind`` and the columns that count."""
-    return requests.where(F.col("kind").isin(*kinds)).select("seq", "kind", *request_columns(kinds))
+    """The deliveries of the given kinds, with only the columns that count for them."""
+    chosen = requests.where(F.col("kind").isin(*kinds))
+    return chosen.selectExpr("seq", "sent_at", "kind", *request_columns(kinds))
 
 
 def each_once(requests: DataFrame, kinds: Collection[str] | None = None) -> DataFrame:
@@ -22,10 +23,7 @@ def each_once(requests: DataFrame, kinds: Collection[str] | None = None) -> Data
     Deliveries of one request are equal in every column. Dropping equal rows combines them
     before the shuffle, so a request that is repeated endlessly makes no hot partition.
     """
-    if kinds is not None:
-        columns = ["seq", "sent_at", "kind", *request_columns(kinds)]
-        requests = requests.where(F.col("kind").isin(*kinds)).select(*columns)
-    return requests.distinct()
+    return (requests if kinds is None else of_kind(requests, *kinds)).distinct()
 
 
 def with_dates(requests: DataFrame) -> DataFrame:

@@ -53,7 +53,11 @@ class Tables:
         return Tables(self.spark, frames, base=self)
 
     def _read(self, name: str) -> DataFrame:
-        return empty_table(self.spark, name) if self._base is None else self._base[name]
+        if self._base is not None:
+            return self._base[name]
+        if name not in DECLARED_COLUMNS:
+            raise KeyError(f"there is no table named {name}")
+        return empty_table(self.spark, name)
 
 
 class Export(Tables):

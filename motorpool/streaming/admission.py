@@ -11,6 +11,7 @@ from motorpool.admission.batch import Policy
 from motorpool.admission.journal import apply_requests, verdicts
 from motorpool.schema import TABLES
 from motorpool.sources import Store
+from motorpool.sources.requests import of_kind
 from motorpool.streaming.feeds import for_each_batch
 
 
@@ -28,6 +29,8 @@ def admit_continuously(
     as batches come in ascending ``seq``, their boundaries do not change any verdict.
     """
     job = "-".join(["admit", *sorted(kinds or ["all"])])
+    if kinds is not None:
+        requests = of_kind(requests, *kinds)
     return for_each_batch(
         requests, store, job, lambda batch, _: apply_requests(store, batch, kinds, policy), every
     )

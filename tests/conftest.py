@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
         }

@@ -177,6 +177,7 @@ class Business:
         need(new_eid is not None and not self.all("employees", eid=new_eid), "refused")
         need(not self._is_needed(eid), "refused")
         was_driver = bool(self.all("drivers", eid=eid))
+        need(not (was_driver and self.all("drivers", eid=new_eid)), "refused")
         for name in ("employees", "drivers"):
             self.tables[name] = [
                 row | {"eid": new_eid} if row["eid"] == eid else row for row in self.tables[name]

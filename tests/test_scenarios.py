@@ -285,6 +285,28 @@ def test_a_hire_keeps_its_employee_from_being_deleted(spark, business):
     assert_same_rows(intake.cascade_delete(spark, tables).drop("eid"), expected)
 
 
+def test_a_new_key_carries_over_and_frees_the_old_one(spark, business, tmp_path):
+    steps = [
+        (100, 200, "updated"),
+        (101, 100, "updated"),
+        (200, 100, "refused"),
+        (101, 300, "not_found"),
+        (200, 200, "unchanged"),
+        (200, None, "refused"),
+        (102, 300, "refused"),
+        (103, 999, "refused"),
+    ]
+    tables = business(
+        drivers=[(100, "first"), (101, "second"), (103, "fourth"), (999, "without employee")],
+        handover=[(1, 102)],
+        requests=numbered("rekey_employee", [{"eid": a, "new_eid": b} for a, b, _ in steps]),
+    )
+    result = intake.cascade_update(spark, tables, str(tmp_path))
+    assert_same_rows(result, steps, ["eid", "new_eid", "outcome"])
+    expected = [(200, "first"), (100, "second"), (103, "fourth"), (999, "without employee")]
+    assert_same_rows(Store(spark, str(tmp_path)).drivers, expected)
+
+
 FIVE_CARS = [
     car("plate1"),
     car("plate2", Y, B),

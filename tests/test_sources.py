@@ -20,18 +20,20 @@ QUOTED = ["a,b", '"', '"a"', 'a\\"b', "a\nb", "a\rb", "a\r\nb", "\n", ' "a"']
 
 def test_cells_are_quoted_only_when_they_must_be(spark, tmp_path):
     rows = frame(spark, "a string, b int", [(text, None) for text in PLAIN + QUOTED]).coalesce(1)
-    write_csv(rows, str(tmp_path), header=["x", "y"])
-    [file] = tmp_path.glob("*.csv")
+    write_csv(rows, str(tmp_path / "out"), header=["x", "y"])
+    [file] = tmp_path.glob("out/*.csv")
     cells = PLAIN + ['"' + text.replace('"', '""') + '"' for text in QUOTED]
     assert file.read_bytes().decode() == "x,y\n" + "".join(f"{cell},\n" for cell in cells)
 
 
 @pytest.mark.parametrize("header", [False, True])
 def test_an_export_replaces_the_last_and_reads_back_unchanged(spark, tmp_path, header):
-    write_csv(spark.range(5), str(tmp_path))
+    folder = str(tmp_path / "out")
+    write_csv(spark.range(1).coalesce(1), folder)
     rows = [(text, text) for text in PLAIN + QUOTED] + [("a", "b")]
-    write_csv(frame(spark, "a string, b string", rows).repartition(3), str(tmp_path), header)
-    assert_same_rows(read_csv(spark, str(tmp_path), ["a", "b"], header, "\n"), rows)
+    write_csv(frame(spark, "a string, b string", rows).repartition(3), folder, header)
+    assert_same_rows(read_csv(spark, folder, ["a", "b"], header, "\n"), rows)
+    assert [file.read_text() for file in tmp_path.glob("out.replaced-*/*.csv")] == ["0\n"]
 
 
 def test_files_of_other_tools_are_read_as_plain_text(spark, tmp_path):
