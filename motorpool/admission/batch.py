@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motorpool.operators.joins import stack
+from motorpool.schema import TABLES
 from motorpool.sources import Tables
 from motorpool.sources.requests import of_kind, with_dates
 from motorpool.sources.tables import empty_table
@@ -16,6 +18,9 @@ from motorpool.sources.tables import empty_table
 # The place of stored rows in the order of requests.
 BEFORE_ALL = -(2**63)
 
+# The keys of a batch with at most this many requests may be broadcast.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -32,9 +37,10 @@ class Policy:
 
 @dataclass(frozen=True)
 class Batch:
-    """Requests to decide on, each ``seq`` once, and the known ``kinds`` that occur among them."""
+    """Requests to decide on, each ``seq`` once, their number and the known kinds among them."""
 
     requests: DataFrame
+    size: int
     kinds: frozenset[str]
     policy: Policy
 
@@ -45,6 +51,28 @@ class Batch:
             requests = empty_table(requests.sparkSession, "requests")
         return with_dates(of_kind(requests, kind).drop("sent_at", "kind"))
 
+    def named_in(self, tables: Tables, *kinds: str) -> Tables:
+        """The tables, for looking up the primary keys that requests of some kinds name.
+
+        A day's requests are few next to all that is stored, but an outer join would shuffle the
+        stored side all the same. So a small batch first filters each table by its own keys.
+        """
+        if self.size > _MAX_BROADCAST_KEYS:
+            return tables
+        return _FilteredByKey(tables, of_kind(self.requests, *sorted(self.kinds & set(kinds))))
+
+
+class _FilteredByKey(Tables):
+    def __init__(self, tables: Tables, requests: DataFrame) -> None:
+        super().__init__(tables.spark, base=tables)
+        self._requests = requests
+
+    def _read(self, name: str) -> DataFrame:
+        rows, key = super()._read(name), list(TABLES[name].key)
+        if TABLES[name].unique or not set(key) <= set(self._requests.columns):
+            return rows
+        return rows.join(F.broadcast(self._requests.select(key)), key, "left_semi")
+
 
 @dataclass(frozen=True)
 class Ruling:

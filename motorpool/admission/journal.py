@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Batch, Decider, Policy, Ruling
 from motorpool.admission.ordering import decide_in_order
+from motorpool.operators.joins import with_key_in
 from motorpool.schema import REQUEST_KINDS, TABLES
 from motorpool.scratch import materialize, scratch_scope
 from motorpool.sources import Store, Tables
@@ -31,14 +32,18 @@ def apply_requests(
         kinds: Take only these kinds. By default all are taken and unknown ones rejected.
     """
     with scratch_scope(store.spark):
-        fresh = materialize(each_once(requests, kinds).join(store.journal, "seq", "left_anti"))
+        # Looking from the journal's side lets Spark broadcast a small batch instead of shuffling
+        # the journal.
+        seen = with_key_in(store.journal, requests, ["seq"])
+        fresh = materialize(each_once(requests, kinds).join(seen, "seq", "left_anti"))
         known = F.col("kind").isin(*REQUEST_KINDS)
-        present, any_unknown = fresh.agg(
-            F.collect_set(F.when(known, F.col("kind"))), F.bool_or(~known)
+        size, present, any_unknown = fresh.agg(
+            F.count("*"), F.collect_set(F.when(known, F.col("kind"))), F.bool_or(~known)
         ).first()
         rulings = []
         if present:
-            rulings.append(decide(Batch(fresh, frozenset(present), policy or Policy()), store))
+            batch = Batch(fresh, size, frozenset(present), policy or Policy())
+            rulings.append(decide(batch, store))
         if any_unknown:
             unknown = fresh.where(~known)
             rulings.append(Ruling(unknown.selectExpr("seq", "'unknown kind' AS reason")))

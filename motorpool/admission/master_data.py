@@ -31,7 +31,8 @@ from motorpool.sources import Tables
 
 
 def decide_customers(batch: Batch, tables: Tables) -> Ruling:
-    rows = screen(batch.rows("customers"), CUSTOMERS, tables, batch.policy.today)
+    known = batch.named_in(tables, "customers")
+    rows = screen(batch.rows("customers"), CUSTOMERS, known, batch.policy.today)
     return first_per_key(rows, CUSTOMERS)
 
 

@@ -24,45 +24,53 @@ from motorpool.sources import Tables
 
 
 def decide_bookings(batch: Batch, tables: Tables) -> Ruling:
-    rows = screen(batch.rows("bookings"), BOOKINGS, tables, batch.policy.today)
+    known = batch.named_in(tables, "bookings")
+    rows = screen(batch.rows("bookings"), BOOKINGS, known, batch.policy.today)
     return first_per_key(rows, BOOKINGS)
 
 
 def decide_assigns(batch: Batch, tables: Tables) -> Ruling:
     """The car must be of the booked model and location, and free; back-to-back is allowed."""
-    rows = screen(batch.rows("assigns"), ASSIGNS, tables, batch.policy.today)
+    known = batch.named_in(tables, "assigns")
+    rows = screen(batch.rows("assigns"), ASSIGNS, known, batch.policy.today)
     other_model = "(car_details_brand, car_details_model) != (bookings_brand, bookings_model)"
     faults = {
         "the car is not of the booked model": other_model,
         "the car is parked at another location": "car_details_zip != bookings_zip",
     }
     last_day = last_rental_day("bookings_sdate", "bookings_days")
-    spans = with_span(refuse(rows, faults), "bookings_sdate", last_day)
-    return _reserve(spans, ASSIGNS, "plate", car_spans(tables))
+    wanted = _wanted(with_span(refuse(rows, faults), "bookings_sdate", last_day), ASSIGNS)
+    # With their size known, the assignments of a few cars find their bookings without a shuffle.
+    assigned = materialize(with_key_in(tables.assigns, wanted, ["plate"]))
+    return _reserve(wanted, ASSIGNS, "plate", car_spans(tables.replacing(assigns=assigned)))
 
 
 def decide_hires(batch: Batch, tables: Tables) -> Ruling:
     """A hire must lie within its booking and share no day with another hire of its ``eid``."""
-    rows = require(screen(batch.rows("hires"), HIRES, tables, batch.policy.today), tables, BOOKINGS)
+    known = batch.named_in(tables, "hires")
+    rows = require(screen(batch.rows("hires"), HIRES, known, batch.policy.today), known, BOOKINGS)
     booked = ("bookings_sdate", end_date("bookings_sdate", "bookings_days"))
     rows = rows.withColumn("inside", contains(booked, ("fromdate", "todate")))
     rows = refuse(rows, {"the hire lies outside its booking": "NOT inside"})
-    return _reserve(with_span(rows, "fromdate", "todate"), HIRES, "eid", driver_spans(tables))
+    wanted = _wanted(with_span(rows, "fromdate", "todate"), HIRES)
+    return _reserve(wanted, HIRES, "eid", with_key_in(driver_spans(tables), wanted, ["eid"]))
 
 
 def decide_handovers(batch: Batch, tables: Tables) -> Ruling:
     """The employee must work where the car was booked."""
-    rows = screen(batch.rows("handover"), HANDOVER, tables, batch.policy.today)
+    known = batch.named_in(tables, "handover")
+    rows = screen(batch.rows("handover"), HANDOVER, known, batch.policy.today)
     faults = {"the employee works at another location": "employees_zip != bookings_zip"}
-    return first_per_key(refuse(require(rows, tables, BOOKINGS), faults), HANDOVER)
+    return first_per_key(refuse(require(rows, known, BOOKINGS), faults), HANDOVER)
 
 
 def decide_returns(batch: Batch, tables: Tables) -> Ruling:
     """Returns that were settled by hand, and those to be settled here at the booked rates."""
+    known = batch.named_in(tables, "returned", "return_car")
     rows = batch.rows("returned")
     if "return_car" in batch.kinds:
-        rows = stack([rows, _settled(batch, tables)])
-    ruling = first_per_key(screen(rows, RETURNED, tables, batch.policy.today), RETURNED)
+        rows = stack([rows, _settled(batch, known)])
+    ruling = first_per_key(screen(rows, RETURNED, known, batch.policy.today), RETURNED)
     charges = ruling.added["returned"].selectExpr(
         "seq", "ccnum AS settled_ccnum", "cost AS settled_cost"
     )
@@ -84,11 +92,14 @@ def _settled(batch: Batch, tables: Tables) -> DataFrame:
     )
 
 
-def _reserve(spans: DataFrame, table: Table, owner: str, held: DataFrame) -> Ruling:
+def _wanted(spans: DataFrame, table: Table) -> DataFrame:
+    return materialize(spans.select("seq", *table.columns, "first_day", "last_day", "reason"))
+
+
+def _reserve(wanted: DataFrame, table: Table, owner: str, held: DataFrame) -> Ruling:
     """Accept screened rows in order, as long as their days are free in their owner's calendar."""
-    spans = materialize(spans.select("seq", *table.columns, "first_day", "last_day", "reason"))
-    sound = spans.where("reason IS NULL")
-    held = with_key_in(held, sound, [owner]).withColumn("seq", F.expr(since_sql(held)))
-    spans = spans.join(first_blocker(sound, held, owner, "seq"), "seq", "left")
-    spans = materialize(refuse(spans, {f"{owner} is taken on some of the days": "blocker < seq"}))
-    return first_per_claim(spans, table, day_claims(spans.where("reason IS NULL"), owner))
+    held = held.withColumn("seq", F.expr(since_sql(held)))
+    blockers = first_blocker(wanted.where("reason IS NULL"), held, owner, "seq")
+    taken = {f"{owner} is taken on some of the days": "blocker < seq"}
+    wanted = materialize(refuse(wanted.join(blockers, "seq", "left"), taken))
+    return first_per_claim(wanted, table, day_claims(wanted.where("reason IS NULL"), owner))

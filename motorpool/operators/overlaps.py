@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.operators.calendars import contested, page_sql, paged
+from motorpool.scratch import materialize
+from motorpool.session import shuffle_partitions
 
 # A page with more spans than this is paired up by several tasks.
 _SPANS_PER_SHARD = 512
@@ -17,6 +19,12 @@ _SPANS_PER_SHARD = 512
 _STARTS_HERE = f"page = {page_sql('first_day')}"
 
 
+def _on_disputed_pages(spans: DataFrame, resource: str, id_: str) -> DataFrame:
+    """The pieces of spans on pages where some day is taken twice, which few pages are."""
+    pieces = paged(spans.select(id_, resource, "first_day", "last_day"))
+    return materialize(contested(pieces, [resource, "page"]))
+
+
 def overlap_counts(spans: DataFrame, resource: str, id_: str) -> DataFrame:
     """The spans that overlap others, with ``n_overlaps`` and the lowest id, ``first_overlap``.
 
@@ -25,19 +33,17 @@ def overlap_counts(spans: DataFrame, resource: str, id_: str) -> DataFrame:
     cost does not depend on how many others it overlaps.
     """
     on = [resource, "page"]
-    pieces = paged(spans.select(id_, resource, "first_day", "last_day"))
+    pieces = _on_disputed_pages(spans, resource, id_)
     shapes = pieces.groupBy(*on, "mask").agg(
         F.count("*").alias("n_spans"),
         F.expr(f"count_if({_STARTS_HERE}) AS n_starting"),
         F.min(id_).alias("lowest"),
     )
     pages = shapes.groupBy(*on).agg(
-        F.expr("collect_list(struct(mask, n_spans, n_starting, lowest)) AS shapes"),
-        F.expr("sum(n_spans * bit_count(mask)) > bit_count(bit_or(mask)) AS any_day_twice"),
+        F.expr("collect_list(struct(mask, n_spans, n_starting, lowest)) AS shapes")
     )
     clashing = (
-        pages.where("any_day_twice")
-        .selectExpr(*on, "shapes", "explode(shapes.mask) AS own_mask")
+        pages.selectExpr(*on, "shapes", "explode(shapes.mask) AS own_mask")
         .selectExpr(*on, "own_mask", "inline(shapes)")
         .where("mask & own_mask != 0 AND (mask != own_mask OR n_spans > 1)")
         .groupBy(*on, "own_mask")
@@ -79,8 +85,7 @@ def overlapping_pairs(spans: DataFrame, resource: str, id_: str) -> DataFrame:
     share of the comparisons are hits and the work follows the size of the result. Crowded
     pages are salted into shards.
     """
-    pieces = paged(spans.select(id_, resource, "first_day", "last_day"))
-    pieces = contested(pieces, [resource, "page"]).withColumn(
+    pieces = _on_disputed_pages(spans, resource, id_).withColumn(
         "n_shards", F.expr(f"ceil(n_contenders / {_SPANS_PER_SHARD})")
     )
     running = pieces.selectExpr(
@@ -94,7 +99,10 @@ def overlapping_pairs(spans: DataFrame, resource: str, id_: str) -> DataFrame:
     starting = pieces.where(_STARTS_HERE).withColumn(
         "shard", F.expr("explode(sequence(0L, n_shards - 1))")
     )
-    pairs = starting.join(running, [resource, "page", "shard"]).where(
+    # The pairs can far outnumber the spans, so partitions must not be merged by their input size.
+    shard = [resource, "page", "shard"]
+    starting = starting.repartition(shuffle_partitions(spans.sparkSession), *shard)
+    pairs = starting.join(running, shard).where(
         f"""first_day <= other_last
         AND (other_first < first_day OR other_first = first_day AND other_id < {id_})"""
     )

@@ -3,15 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from motorpool.admission import batch
 from motorpool.catalog import jobs
-from motorpool.plans import allocation, desk, exchange, fleet, revenue
+from motorpool.plans import allocation, desk, exchange, fleet, intake, revenue
 from motorpool.schema import POOL
 from motorpool.sources import open_tables
 from tests.support import assert_same_rows, records
 
-# The reports whose whole work is one lazy plan, which can be inspected without running it.
 REPORTS = [
     "top_n_location",
     "compute_revenue",
@@ -25,6 +26,7 @@ REPORTS = [
     "car_utilization",
     "pool_peak_demand",
     "busiest_pools",
+    "free_cars_per_booking",
     "waiting_customers",
     "customer_statement",
 ]
@@ -40,14 +42,38 @@ def nothing_is_small(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written during the test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 def plan_of(rows):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_need_no_broadcast_product_or_python(spark, sample, nothing_is_small, name):
-    assert not re.search("Broadcast|Cartesian|Python|Arrow", plan_of(jobs()[name](spark, sample)))
+def test_no_broadcast_product_or_python(spark, sample, nothing_is_small, written_plans, name):
+    last_plan = plan_of(jobs()[name](spark, sample))
+    assert not re.search("Broadcast|Cartesian|Python|Arrow", last_plan + "".join(written_plans))
+
+
+def test_small_batches_filter_tables(spark, sample, nothing_is_small, written_plans, monkeypatch):
+    filtered = records(intake.return_car(spark, sample))
+    assert len(re.findall("BroadcastHashJoin.*LeftSemi", "".join(written_plans))) == 4
+
+    written_plans.clear()
+    monkeypatch.setattr(batch, "_MAX_BROADCAST_KEYS", 100)
+    assert_same_rows(intake.return_car(spark, sample), filtered)
+    assert "Broadcast" not in "".join(written_plans)
 
 
 def test_the_period_and_the_columns_reach_the_scans(spark, sample, configure):
