@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,25 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def side_by_side():
+    """Run ``check(name)`` for all selected cases of a test at once, and report each on its own.
+
+    Small Spark jobs mostly wait for each other's stages, so this is several times faster.
+    """
+    outcomes = {}
+
+    def run(request, check):
+        if request.node not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                for case in cases:
+                    outcomes[case] = pool.submit(check, case.callspec.params["name"])
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -1,11 +1,8 @@
 """Every job that has a plain SQL statement returns exactly what the statement does."""
 
-from functools import partial
-
 import pytest
 
 from motorpool.catalog import jobs, plain_sql
-from motorpool.session import concurrently
 from tests.support import assert_matches_sql, write_export
 from tests.worlds import random_world
 
@@ -22,8 +19,9 @@ def exports(data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, exports, name):
-    def check(folder):
-        assert_matches_sql(STATED[name](spark, folder), folder, plain_sql(STATED[name]))
+def test_job_matches_its_sql(spark, exports, side_by_side, request, name):
+    def check(name):
+        for folder in exports:
+            assert_matches_sql(STATED[name](spark, folder), folder, plain_sql(STATED[name]))
 
-    concurrently(spark, [partial(check, folder) for folder in exports])
+    side_by_side(request, check)

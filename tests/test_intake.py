@@ -62,14 +62,20 @@ def check_job(spark, folder, store_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_crowded_feed(spark, tmp_path, name):
-    kinds = JOBS[name][0]
-    world = random_world(3, 900) if kinds is None else random_world(3, 400, [*kinds, "Handover"])
-    check_job(spark, write_export(tmp_path / "export", world), str(tmp_path / "store"), name)
+def test_crowded_feed(spark, tmp_path, side_by_side, request, name):
+    def check(name):
+        kinds = JOBS[name][0]
+        world = random_world(3, 400, [*kinds, "Handover"]) if kinds else random_world(3, 900)
+        export = write_export(tmp_path / f"{name} export", world)
+        check_job(spark, export, str(tmp_path / name), name)
 
+    side_by_side(request, check)
 
-def test_whole_sample_feed(spark, data_dir, tmp_path):
-    check_job(spark, str(data_dir / "sf0.01"), str(tmp_path), "replay_request_log")
+
+@pytest.mark.parametrize("name", JOBS)
+def test_sample_feed(spark, data_dir, tmp_path, side_by_side, request, name):
+    export = str(data_dir / "sf0.01")
+    side_by_side(request, lambda name: check_job(spark, export, str(tmp_path / name), name))
 
 
 @pytest.mark.parametrize(
