@@ -13,6 +13,7 @@ LAST_QUARTER_START = date(2024, 4, 1)
 
 REPORT_PERIOD = Period(date(2024, 1, 15), date(2024, 1, 31))
 BUSINESS_YEAR = Period(date(2023, 7, 1), date(2024, 6, 30))
+FORECAST_HISTORY = Period(date(2023, 7, 1), date(2024, 6, 2))
 PLANNING_HORIZON = Period(date(2023, 7, 1), date(2024, 12, 31))
 
 # The lines of the revenue statement.

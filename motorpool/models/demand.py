@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorpool.defaults import FORECAST_HISTORY
 from motorpool.functions.dates import Period
 from motorpool.scratch import materialize
 from motorpool.sources import Source, open_tables
 
-HISTORY = Period(date(2023, 7, 1), date(2024, 6, 2))
-
 # A booking's weight in the recent level halves with every week that it lies back.
 _WEEKLY_DECAY = 0.5
 # A location's own pattern counts half once it rests on this many bookings.
@@ -21,7 +20,7 @@ _PRIOR_BOOKINGS = 200
 
 
 def forecast_location_demand(
-    spark: SparkSession, source: Source, history: Period = HISTORY, horizon_days: int = 28
+    spark: SparkSession, source: Source, history: Period = FORECAST_HISTORY, horizon_days: int = 28
 ) -> DataFrame:
     """The ``forecast`` for each location and day after ``history``, next to the ``actual`` count.
 

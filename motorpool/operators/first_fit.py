@@ -70,6 +70,7 @@ def _wavefront(rows: DataFrame, pool: list[str], limit: int) -> list[DataFrame]:
         finished.append(tried.where(f"unit IS NOT NULL OR block = {last_block}"))
         moving = tried.where(f"unit IS NULL AND block < {last_block}")
         moving = moving.withColumn("block", F.expr("block + 1"))
+        # A served demand holds its unit from now on, until the last chunk has left that block.
         taken = tried.where("unit IS NOT NULL").withColumn("is_demand", F.lit(False))
         supply = materialize(stack([supply, taken]).where(f"block > {step - last_chunk}"))
     return finished

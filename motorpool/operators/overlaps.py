@@ -99,10 +99,11 @@ def overlapping_pairs(spans: DataFrame, resource: str, id_: str) -> DataFrame:
     starting = pieces.where(_STARTS_HERE).withColumn(
         "shard", F.expr("explode(sequence(0L, n_shards - 1))")
     )
-    # The pairs can far outnumber the spans, so partitions must not be merged by their input size.
+    # The pairs can far outnumber the spans, so the input's size must neither merge partitions nor
+    # earn a broadcast.
     shard = [resource, "page", "shard"]
     starting = starting.repartition(shuffle_partitions(spans.sparkSession), *shard)
-    pairs = starting.join(running, shard).where(
+    pairs = starting.join(running.hint("merge"), shard).where(
         f"""first_day <= other_last
         AND (other_first < first_day OR other_first = first_day AND other_id < {id_})"""
     )

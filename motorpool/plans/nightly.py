@@ -98,4 +98,4 @@ def _overview(store: Store) -> DataFrame:
     for table, (step, flagged) in _OUTPUTS.items():
         totals = store[table].selectExpr(f"{flagged} AS flagged").agg(*counts)
         lines.append(totals.selectExpr(f"'{step}' AS step", f"'{table}' AS subject", "*"))
-    return stack(lines)
+    return stack(lines).orderBy("step", "subject")

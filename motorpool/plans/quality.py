@@ -29,7 +29,7 @@ from motorpool.sources.requests import of_kind, with_dates
 def _findings(incoming: DataFrame, per_table: Mapping[str, list[str]]) -> DataFrame:
     """Evaluate SQL expressions on the incoming rows of their table; one row per non-null result.
 
-    It takes one scan for all tables, and only the findings are shuffled to drop repeats.
+    This takes one scan for all tables, and only the findings are shuffled to drop repeats.
     """
     cases = " ".join(
         f"WHEN '{name}' THEN array({', '.join(tests)})" for name, tests in per_table.items()
@@ -108,6 +108,7 @@ def _stored_and_incoming(tables: Tables, names: list[str], columns: list[str]) -
 
 
 def _count_by_origin(rows: DataFrame, *key: str) -> DataFrame:
+    """Count stored rows and requests by ``key``, a request once however often it was delivered."""
     per_request = rows.groupBy(*key, "seq").count()
     return per_request.groupBy(*key).agg(
         F.expr("sum(IF(seq IS NULL, count, 0)) AS n_stored"),
@@ -185,13 +186,13 @@ def _doomed(tables: Tables, table: Table, removed: Mapping[str, DataFrame]) -> D
     rows, causes = tables[table.name], []
     for parent in table.parents:
         key = list(parent.key)
-        fates = tables[parent.name].selectExpr(*key, f"true AS has_{parent.name}")
+        present = tables[parent.name].selectExpr(*key, f"true AS has_{parent.name}")
+        rows = rows.join(present, key, "left")
         causes.append(f"IF(has_{parent.name}, NULL, 1)")
         if parent.name in removed:
             gone = removed[parent.name].selectExpr(*key, f"removal_round AS lost_{parent.name}")
-            fates = fates.join(gone, key, "left")
+            rows = rows.join(gone, key, "left")
             causes.append(f"lost_{parent.name} + 1")
-        rows = join_summary(rows, fates, key, "left")
     rows = rows.selectExpr(*table.columns, f"least(NULL, {', '.join(causes)}) AS removal_round")
     return materialize(rows.where("removal_round IS NOT NULL"))
 

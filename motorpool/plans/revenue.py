@@ -156,6 +156,7 @@ def monthly_location_revenue(
     """Every location's net revenue and rank for each month of a period, in one pass.
 
     A rental counts in full in each month that it touches, so months do not add up to a year.
+    The ranking sees one row per location and month, however many rentals there are.
     """
     tables = open_tables(spark, source)
     months = period.months()

@@ -8,8 +8,10 @@ state stays bounded, and requests that are later than that are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,8 +28,17 @@ _MATCHES = RevisedTable("rental_times", ("handover_seq",))
 _BURSTS = RevisedTable("request_bursts", ("kind", "bid"))
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
 def _timed_once(requests: DataFrame, lateness: str | None, *columns: str) -> DataFrame:
     timed = requests.where("sent_at IS NOT NULL").select("seq", "sent_at", "kind", *columns)
+    # Streaming deduplication shuffles every copy, so an endlessly repeated request would make a
+    # hot partition.
+    timed = timed.mapInArrow(_without_nearby_copies, timed.schema)
     if lateness is not None:
         timed = timed.withWatermark("sent_at", lateness)
     return timed.dropDuplicates(["seq", "sent_at"])

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from motorpool.defaults import LAST_QUARTER_START
+from motorpool.defaults import FORECAST_HISTORY, LAST_QUARTER_START
 from motorpool.models.anomalies import score_unusual_bookings
-from motorpool.models.demand import HISTORY, forecast_location_demand
+from motorpool.models.demand import forecast_location_demand
 from motorpool.models.propensity import predict_driver_hire, predict_no_show
 from motorpool.models.recommendations import recommend_car_models
 from motorpool.models.segments import segment_customers
@@ -47,16 +47,17 @@ def test_predictions_rank_well_without_seeing_outcomes(spark, sample, job, outco
 
 
 def test_the_forecast_beats_each_locations_mean(spark, sample, rows):
-    past = Counter(row["zip"] for row in rows["bookings"] if row["sdate"] <= HISTORY.last)
+    history = FORECAST_HISTORY
+    past = Counter(row["zip"] for row in rows["bookings"] if row["sdate"] <= history.last)
     starts = Counter((row["zip"], row["sdate"]) for row in rows["bookings"])
     days = records(forecast_location_demand(spark, sample))
     assert len(days) == 28 * len(past)
     assert all(row["actual"] == starts[row["zip"], row["on_date"]] for row in days)
     error = sum((row["forecast"] - row["actual"]) ** 2 for row in days)
-    plain_error = sum((past[row["zip"]] / HISTORY.n_days - row["actual"]) ** 2 for row in days)
+    plain_error = sum((past[row["zip"]] / history.n_days - row["actual"]) ** 2 for row in days)
     assert error < 0.9 * plain_error
 
-    blind = sample.replacing(bookings=sample.bookings.where(HISTORY.includes("sdate")))
+    blind = sample.replacing(bookings=sample.bookings.where(history.includes("sdate")))
     assert_same_rows(forecast_location_demand(spark, blind), days, ["zip", "on_date", "forecast"])
 
 
