@@ -96,6 +96,9 @@ def _decide_family(
     parents, children = concurrently(
         tables.spark, [partial(materialize, parents), partial(materialize, children)]
     )
+    rows = {parent.name: parents, child.name: children}
+    if child.name not in batch.kinds:
+        return all_or_nothing(rows, faults)
     waiting = children.where("waits AND reason IS NULL")
 
     def without_parent(new_parents: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def _decide_family(
 
     guess = without_parent(parents.where("reason IS NULL"))
     while True:
-        ruling = all_or_nothing({parent.name: parents, child.name: children}, [*faults, guess])
+        ruling = all_or_nothing(rows, [*faults, guess])
         found = without_parent(ruling.added[parent.name])
         if same_rows(guess, found):
             return ruling
