@@ -25,11 +25,11 @@ def components(links: DataFrame, member: str, shared: str) -> DataFrame:
     edges = join_summary(links, owners, shared).selectExpr(f"{member} AS a", "owner AS b")
     mentions = stack([links.select(member), owners.selectExpr(f"owner AS {member}", "1 AS owned")])
     members = mentions.groupBy(member).agg(F.count("owned").alias("n_owned"))
-    labelled = members.join(_label(edges).withColumnRenamed("node", member), member, "left")
+    labelled = members.join(label_nodes(edges).toDF(member, "component"), member, "left")
     return labelled.withColumn("component", F.coalesce("component", member))
 
 
-def _label(edges: DataFrame, depth: int = 0) -> DataFrame:
+def label_nodes(edges: DataFrame, depth: int = 0) -> DataFrame:
     """The ``component`` of each ``node`` of the edges ``a``-``b``.
 
     Every node merges into whichever of itself and its neighbours has the lowest hash. That
@@ -50,7 +50,7 @@ def _label(edges: DataFrame, depth: int = 0) -> DataFrame:
         .join(merges.toDF("b", "new_b"), "b")
         .selectExpr("new_a AS a", "new_b AS b")
     )
-    above = _label(contracted, depth + 1).toDF("target", "component")
+    above = label_nodes(contracted, depth + 1).toDF("target", "component")
     labels = merges.join(above, "target", "left")
     return materialize(labels.selectExpr("node", "coalesce(component, target) AS component"))
 

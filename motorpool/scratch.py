@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorpool.filesystem import escape_glob, locate
+from motorpool.filesystem import absolute, escape_glob, locate
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -33,12 +33,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep what is materialized inside the block in a new folder, and remove that at the end."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep what is materialized inside the block in a new folder, and remove that at the end.
+
+    Yields a function that materializes a result outside the block, so that it outlives it.
+    """
+    outside = copy_context()
     folder = new_folder(spark, "scratch")
     token = _scope.set(folder)
     try:
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _scope.reset(token)
         system, made_here = locate(spark, folder)
@@ -55,13 +59,34 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         spark: The session to read the table into, if not the one that computes it.
     """
     spark = spark or rows.sparkSession
+    with _table_folder(spark) as folder:
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def materialize_by(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like :func:`materialize`, bucketed so that joins on ``key`` never shuffle these rows.
+
+    The table is in the catalog only until its layout has been read.
+    """
+    spark = rows.sparkSession
+    name = f"motorpool_scratch_{uuid.uuid4().hex}"
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    with _table_folder(spark) as folder:
+        writer.saveAsTable(name, "parquet", path=absolute(spark, folder))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+@contextmanager
+def _table_folder(spark: SparkSession) -> Iterator[str]:
     scope = _scope.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    yield folder
     if scope is None:
         system, made_here = locate(spark, folder)
         system.deleteOnExit(made_here)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
