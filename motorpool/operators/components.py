@@ -40,7 +40,7 @@ def label_nodes(edges: DataFrame, depth: int = 0) -> DataFrame:
     edges = materialize(edges.distinct())
     if edges.count() <= task_rows(edges.sparkSession):
         node_type = dict(edges.dtypes)["a"]
-        return edges.groupBy().applyInArrow(_union_find, f"node {node_type}, component {node_type}")
+        return edges.groupBy().applyInArrow(union_find, f"node {node_type}, component {node_type}")
 
     choices = edges.selectExpr("stack(4, a, a, a, b, b, b, b, a) AS (node, target)")
     lowest = F.expr(f"min(struct(xxhash64({depth}, target), target)).target").alias("target")
@@ -55,7 +55,7 @@ def label_nodes(edges: DataFrame, depth: int = 0) -> DataFrame:
     return materialize(labels.selectExpr("node", "coalesce(component, target) AS component"))
 
 
-def _union_find(edges: pa.Table) -> pa.Table:
+def union_find(edges: pa.Table) -> pa.Table:
     """Label a small graph, by hooking higher roots under lower ones until each edge has one.
 
     The label is the lowest node, so a task that is run again gives the same answer.
