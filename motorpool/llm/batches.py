@@ -7,7 +7,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,11 +21,15 @@ _BATCH_BYTES = 2 << 20
 _OUTPUT_ROWS = 10_000
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep batches small, unless the session has its own choice of their size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` on small batches, unless the session has its own choice of their size."""
-    conf = rows.sparkSession.conf
-    if conf.get(_BATCH_SETTING, None) is None:
-        conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    """``mapInArrow`` on small batches."""
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

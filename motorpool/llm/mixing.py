@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from motorpool.llm.hypergeometric import deal_quotas
 from motorpool.llm.prefix_sums import PrefixSums
-from motorpool.llm.text import words
+from motorpool.llm.text import identity, packed, words
 from motorpool.llm.workspace import workspace
 from motorpool.operators.joins import join_summary
 from motorpool.scratch import materialize
@@ -80,7 +80,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
     """
     with workspace(docs.sparkSession) as keep:
         size = F.size(words()).cast("bigint").alias("size")
-        sizes = materialize(docs.select(_identity(), size).distinct())
+        sizes = materialize(docs.select(identity("source"), size).distinct())
         sources = keep(_targets(sizes, recipe))
         numbers = sources.select("source", "source_no")
         documents = keep(sizes.join(numbers, F.expr("identity.source <=> source")).drop("source"))
@@ -91,24 +91,17 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs`` as often as :func:`plan_mix` takes them, shard by shard.
+    """The rows of ``docs`` as often as :func:`plan_mix` takes them, each shard in shuffled order.
 
-    Adds ``epoch``, ``shard`` and the shuffled ``slot`` within it, replacing columns of those names.
+    Returns ``shard``, ``slot``, ``epoch`` and the ``document`` with all its columns.
     """
-    rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
+    rows = packed(docs, "source").dropDuplicates(["identity"])
     drawn = rows.join(plan_mix(docs, recipe).draws, "identity")
     shuffled = Window.partitionBy("shard").orderBy(
         _lot(recipe, "slot", "identity", "epoch"), "identity", "epoch"
     )
-    placed = drawn.withColumn("slot", F.row_number().over(shuffled).cast("bigint") - 1)
-    row = F.col("row")
-    for name in ("epoch", "shard", "slot"):
-        row = row.withField(name, F.col(name))
-    return placed.select(row.alias("row")).select("row.*")
-
-
-def _identity() -> Column:
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("identity")
+    slot = F.row_number().over(shuffled).cast("bigint") - 1
+    return drawn.select("shard", slot.alias("slot"), "epoch", F.col("row").alias("document"))
 
 
 def _lot(recipe: Recipe, purpose: str, *columns: str) -> Column:

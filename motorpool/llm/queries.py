@@ -9,16 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorpool.llm.decontamination import find_leaks
 from motorpool.llm.exact_dedup import mark_copies
 from motorpool.llm.mixing import plan_mix
+from motorpool.llm.ppm import PpmModel
+from motorpool.llm.quality import QualityModel
 from motorpool.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from motorpool.llm.sharding import assign_shards, record_size
-from motorpool.llm.tables import read_documents
-from motorpool.llm.text import utf8
+from motorpool.llm.simhash import near_duplicate_groups
+from motorpool.llm.substring_dedup import remove_repeated_passages
+from motorpool.llm.suffix_dedup import remove_repeated_bytes
+from motorpool.llm.tables import read_benchmark, read_documents
+from motorpool.llm.text import utf8, words
+from motorpool.llm.unigrams import UnigramModel
 from motorpool.scratch import materialize
 
 N_SHARDS = 24
 
+_HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
+_N_REMOVED = "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed"
+
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain ones."""
@@ -78,3 +88,66 @@ def mix_report(spark: SparkSession, folder: str) -> DataFrame:
             "array_join(shards, ',') AS shards",
         )
     )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice anywhere."""
+    return remove_repeated_bytes(read_documents(spark, folder)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        _N_REMOVED,
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-word passages of the documents before it."""
+    kept = F.sha2(F.array_join(words(), " "), 256).alias("kept_sha256")
+    remaining = remove_repeated_passages(read_documents(spark, folder))
+    return remaining.select("doc_id", "n_words", F.expr(_N_REMOVED), kept)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hex, and the smallest id among its near copies and theirs."""
+    groups = near_duplicate_groups(read_documents(spark, folder))
+    return groups.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds an item of ``benchmark.parquet``, and which one above all."""
+    return find_leaks(read_documents(spark, folder), read_benchmark(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality and whether to keep it, by a classifier trained on this corpus."""
+    docs = read_documents(spark, folder)
+    return QualityModel.train(docs).classify(docs)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a byte model, and under word unigrams.
+
+    Both learn from all but the seventh of the documents that is ``held_out``, by the CRC-32 of its
+    id. ``score`` and ``bits_per_byte`` are the byte model's; the other figures are the unigrams'.
+    """
+    docs = read_documents(spark, folder)
+    training = docs.where(f"NOT {_HELD_OUT}")
+    unigrams = UnigramModel.train(training)
+    base = unigrams.score(docs).withColumnRenamed("score", "base_score")
+    coded = PpmModel.train(training).score(docs).dropDuplicates(["identity"])
+    coded = coded.selectExpr("identity", "score", "-score * log2(10) / n_tokens AS bits_per_byte")
+    return (
+        base.join(coded, "identity")
+        .withColumn("doc_id", F.col("identity.doc_id"))
+        .selectExpr(
+            "doc_id",
+            f"{_HELD_OUT} AS held_out",
+            "n_tokens",
+            "n_known",
+            f"{unigrams.n_tokens}L AS train_tokens",
+            "base_score",
+            "score",
+            "bits_per_byte",
+        )
+    )

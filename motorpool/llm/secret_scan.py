@@ -31,7 +31,7 @@ _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(e(?<![\w-]e)[wy][\w-]{8,}+)\.([\w-]*+)\.([\w-]{40,})", re.ASCII)
 _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----([^-]++)-----END \1-----")
 _ENCODED = re.compile(r"(?<![\w+/-])[\w+/-]{48,}+=?=?", re.ASCII)
-_NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+[\w+/-]++=?=?", re.ASCII)
+_NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+([\w+/-]++=?=?)", re.ASCII)
 _LAYOUT = re.compile(r"""\\[rn]|["']\s*+\+|[\s"',\\>#*=]""")
 _HEX_DIGITS = re.compile(r"(?:0x)?((?:[0-9a-fA-F]{2})++)")
 _URL_SAFE = str.maketrans("-_", "+/")
@@ -85,23 +85,30 @@ def _confirmed(text: str, encodings_left: int) -> Iterator[Secret]:
 
 def _bare_keys(text: str, at: int, stop: int, encodings_left: int) -> Iterator[Secret]:
     """Encoded runs without armour, on one line or wrapped at the width of their first line."""
+    unwrapped_to = at
     while run := _ENCODED.search(text, at, stop):
-        start, ends, width = run.start(), [run.end()], len(run[0])
-        while line := _NEXT_LINE.match(text, ends[-1], stop):
-            ends.append(line.end())
-            if len(_LAYOUT.sub("", line[0])) != width:
-                break
-        # The last line may be the run's remainder or just the next word, and the lines before it
-        # may be a list of keys.
-        full_lines = ends[-2] if line else ends[-1]
-        at = full_lines
-        for end in dict.fromkeys((ends[0], full_lines, ends[-1])):
+        start, at = run.span()
+        ends = [at]
+        if start >= unwrapped_to:
+            unwrapped_to, with_remainder = _wrapped_ends(run)
+            ends += [unwrapped_to, with_remainder]
+        for end in dict.fromkeys(ends):
             if kind := _encoded_kind(text[start:end], encodings_left):
                 yield Secret(kind, start, end)
                 at = end
                 break
 
 
+def _wrapped_ends(run: re.Match) -> tuple[int, int]:
+    """Where the lines as wide as ``run`` end, and the next one, which may be just another word."""
+    end = run.end()
+    while line := _NEXT_LINE.match(run.string, end, run.endpos):
+        if len(line[1]) != len(run[0]):
+            return end, line.end()
+        end = line.end()
+    return end, end
+
+
 def _encoded_kind(candidate: str, encodings_left: int) -> str | None:
     candidate = _LAYOUT.sub("", candidate)
     digits = _HEX_DIGITS.fullmatch(candidate)

@@ -29,6 +29,16 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(mapped)
 
 
+def identity(*more: str) -> Column:
+    """A join key for a document that is never null, and tells apart rows that share an id."""
+    return F.struct("doc_id", *more, F.xxhash64("text").alias("text_hash")).alias("identity")
+
+
+def packed(docs: DataFrame, *more: str) -> DataFrame:
+    """Each document's :func:`identity`, and its columns out of the way in one named ``row``."""
+    return docs.select(identity(*more), F.struct("*").alias("row"))
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, with their columns in order."""
     listed = unwanted.select("doc_id").alias("unwanted")

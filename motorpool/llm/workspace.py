@@ -15,17 +15,23 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A :func:`~motorpool.scratch.scratch_scope` whose steps free their shuffle files at once.
+    """A :func:`~motorpool.scratch.scratch_scope` that splits hot keys and releases shuffles."""
+    split_hot_keys(spark)
+    with releasing_shuffles(spark), scratch_scope(spark) as keep:
+        yield keep
+
 
-    Every step ends in a table on shared storage, so nothing reads those files again, not even
-    after an executor is lost. Spark would keep them until its next garbage collection.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each step as it ends, not at the next garbage collection.
+
+    For steps that end in a table on shared storage. Nothing reads their shuffle files again, not
+    even after an executor is lost.
     """
-    split_hot_keys(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        with scratch_scope(spark) as keep:
-            yield keep
+        yield
     finally:
         if before != "true":
             spark.conf.set(_RELEASE_SHUFFLES, before)
