@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations
+from itertools import chain, combinations
 from operator import xor
 
 import numpy as np
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.llm.batches import map_whole_groups
+from motorpool.llm.batches import Batches, map_whole_groups
 from motorpool.operators.components import union_find
 from motorpool.operators.joins import stack
 from motorpool.scratch import materialize
@@ -33,6 +33,7 @@ COVERING_RADIUS = 1
 _CODE_BITS = range(1, 32)
 _SYNDROME_BITS = 5
 _PAIRS_AT_ONCE = 1 << 20
+_EDGES_IN_A_TASK = 1 << 16
 _SAMPLED_ROWS_PER_TILE = 128
 
 
@@ -103,15 +104,19 @@ def _visits(fingerprints: DataFrame, half: int, threshold: int) -> DataFrame:
     )
 
 
-def _spanning_forest(cells: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    forest = pa.table({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
-    for residents, visitors in _meetings(cells):
+def _spanning_forest(batches: Batches, max_distance: int) -> Batches:
+    forest = no_edges = pa.table({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
+    for residents, visitors in chain.from_iterable(map(_meetings, batches)):
         distance = np.bitwise_count((residents ^ visitors).view(np.uint64))
         close = (residents < visitors) & (distance <= max_distance)
-        found = pa.table({"a": residents[close], "b": visitors[close]})
-        stars = union_find(pa.concat_tables([forest, found])).rename_columns(["a", "b"])
-        forest = stars.filter(pc.not_equal(stars["a"], stars["b"]))
-    return pa.record_batch({name: forest[name].combine_chunks() for name in ("a", "b")})
+        if close.any():
+            found = pa.table({"a": residents[close], "b": visitors[close]})
+            stars = union_find(pa.concat_tables([forest, found])).rename_columns(["a", "b"])
+            forest = stars.filter(pc.not_equal(stars["a"], stars["b"]))
+        if len(forest) > _EDGES_IN_A_TASK:
+            yield from forest.to_batches()
+            forest = no_edges
+    yield from forest.to_batches()
 
 
 def _meetings(cells: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

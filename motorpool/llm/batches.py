@@ -53,28 +53,28 @@ def flat_map_rows(
 
 
 def map_whole_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame, key: str, function: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:
-    """Shuffle by an integer ``key``, and call ``function`` on batches of many whole groups.
+    """Shuffle by an integer ``key``, and give ``function`` batches of many whole groups.
 
     ``applyInArrow`` would make a call for each of millions of tiny groups. The caller has to
     bound the size of a group.
     """
 
-    def apply(batches: Batches) -> Batches:
+    def recut(batches: Batches) -> Batches:
         pending = []
         for batch in batches:
             keys = batch[key].to_numpy()
             last_group = int(np.searchsorted(keys, keys[-1]))
             if last_group or (pending and pending[-1][key][0].as_py() != keys[0]):
-                yield function(pa.concat_batches([*pending, batch[:last_group]]))
+                yield pa.concat_batches([*pending, batch[:last_group]])
                 pending = []
             pending.append(batch[last_group:])
         if pending:
-            yield function(pa.concat_batches(pending))
+            yield pa.concat_batches(pending)
 
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), key)
-    return map_batches(spread.sortWithinPartitions(key), apply, schema)
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key)
+    return map_batches(spread, lambda batches: function(recut(batches)), schema)
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

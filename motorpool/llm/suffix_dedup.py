@@ -120,7 +120,7 @@ def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _sort_and_compare(pieces: DataFrame, window: int) -> DataFrame:
-    find = partial(_runs_among_neighbours, window=window)
+    find = partial(map, partial(_runs_among_neighbours, window=window))
     return map_whole_groups(pieces, "anchor", find, "id binary, start bigint, n_windows bigint")
 
 
