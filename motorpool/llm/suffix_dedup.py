@@ -30,6 +30,8 @@ from motorpool.llm.suffix_array import agree_with_next, sort_suffixes
 from motorpool.llm.workspace import workspace
 from motorpool.scratch import materialize
 
+_PIECE_RUNS = "id binary, start bigint, n_windows bigint"
+
 
 def remove_repeated_bytes(
     docs: DataFrame, window: int = 200, group_bytes: int = 1 << 20
@@ -75,7 +77,7 @@ def _repeated_runs(
         if len(grams) > 1 and not crowded.isEmpty():
             again = pieces.join(crowded, "anchor", "left_semi").select("id", "bytes", "copies")
             runs = _sort_and_compare(pieces.join(crowded, "anchor", "left_anti"), window)
-            runs = runs.unionByName(_repeated_runs(again, window, grams[1:], group_bytes))
+            runs = runs.unionByName(_merged(_repeated_runs(again, window, grams[1:], group_bytes)))
         else:
             runs = _sort_and_compare(pieces, window)
 
@@ -84,6 +86,16 @@ def _repeated_runs(
         return keep(found.selectExpr("id", "start + offset AS start", "n_windows"))
 
 
+def _merged(runs: DataFrame) -> DataFrame:
+    """Join up the short runs of a piece that was cut again, before each of its copies gets them."""
+
+    def merge(piece: bytes, runs: list) -> Iterator[tuple]:
+        return ((piece, start, end - start) for start, end in covered_spans(runs, 1))
+
+    listed = runs.groupBy("id").agg(F.expr("collect_list(array(start, n_windows))"))
+    return flat_map_rows(listed, merge, _PIECE_RUNS)
+
+
 def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """``id, start, anchor, bytes, copies`` of the pieces whose anchor occurs more than once."""
     id_field = f"id {dict(texts.dtypes)['id']}"
@@ -121,7 +133,7 @@ def _shared_pieces(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 def _sort_and_compare(pieces: DataFrame, window: int) -> DataFrame:
     find = partial(map, partial(_runs_among_neighbours, window=window))
-    return map_whole_groups(pieces, "anchor", find, "id binary, start bigint, n_windows bigint")
+    return map_whole_groups(pieces, "anchor", find, _PIECE_RUNS)
 
 
 def _runs_among_neighbours(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
