@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,11 @@ def with_key_in(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame
     return join_summary(rows, others.select(key).distinct(), key, "left_semi")
 
 
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` is within its extremes in ``rows``. Unlike a join, this reaches scans."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def not_in(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """SQL's ``column NOT IN (values)``, including what it does with nulls.
 

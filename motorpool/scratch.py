@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from motorpool.filesystem import absolute, escape_glob, locate
 
@@ -64,6 +64,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+def measure(rows: DataFrame, *figures: Column) -> tuple:
+    """:func:`materialize`, followed by some small aggregates that are taken in the same job."""
+    observation = Observation()
+    named = [figure.alias(f"figure_{number}") for number, figure in enumerate(figures)]
+    return materialize(rows.observe(observation, *named)), *observation.get.values()
+
+
 def materialize_by(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
     """Like :func:`materialize`, bucketed so that joins on ``key`` never shuffle these rows.
 

@@ -25,10 +25,6 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state can outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -39,9 +35,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def split_hot_keys(spark: SparkSession) -> None:
-    """Let adaptive execution split every skewed join, unless the session has its own choice."""
-    if spark.conf.get(SPLIT_HOT_KEYS_SETTING, None) is None:
-        spark.conf.set(SPLIT_HOT_KEYS_SETTING, "true")
+    """Let adaptive execution split every skewed join."""
+    set_default(spark, SPLIT_HOT_KEYS_SETTING, "true")
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state, which can outgrow the heap, in RocksDB."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    set_default(spark, "spark.sql.streaming.stateStore.providerClass", provider)
+
+
+def set_default(spark: SparkSession, setting: str, value: str | int) -> None:
+    """Change a setting, unless the session has its own choice."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
 
 
 def task_rows(spark: SparkSession) -> int:
