@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -40,12 +42,19 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
 
-def set_aside(spark: SparkSession, path: str) -> None:
-    """Free ``path`` without losing what is there, which is kept as ``<path>.replaced-<time>``."""
-    system, located = locate(spark, path)
-    kept = located.suffix(f".replaced-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-    if system.exists(located) and not system.rename(located, kept):
-        raise OSError(f"cannot set {path} aside")
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new path to write to, which takes the place of ``path`` once the block succeeds.
+
+    What was there is not lost, but kept as ``<path>.replaced-<time>``.
+    """
+    system, target = locate(spark, path)
+    draft = target.suffix(f".draft-{uuid.uuid4().hex}")
+    yield draft.toString()
+    kept = target.suffix(f".replaced-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    freed = not system.exists(target) or system.rename(target, kept)
+    if not (freed and system.rename(draft, target)):
+        raise OSError(f"cannot put {draft} in the place of {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorpool.functions.dates import parse_date
 from motorpool.schema import TABLES, Table
 from motorpool.sources.store import Store
 
@@ -13,7 +14,8 @@ def conform(rows: DataFrame, table: Table, by_name: bool = True) -> DataFrame:
     """Give ``rows`` the columns and types of ``table``, the way SQL's ``INSERT`` does.
 
     Columns are matched by name or by position. Optional ones may be left out and become null.
-    A value that cannot be converted fails the job.
+    A missing required value fails the job, and so does one that cannot be converted, such as a
+    date that is not spelled yyyy-MM-dd.
     """
     if not by_name:
         if len(rows.columns) > len(table.columns):
@@ -23,11 +25,18 @@ def conform(rows: DataFrame, table: Table, by_name: bool = True) -> DataFrame:
     missing = [name for name in table.required if name not in rows.columns]
     if unknown or missing:
         raise ValueError(f"rows do not fit {table.name}: unknown {unknown}, missing {missing}")
-    converted = [
-        (F.col(name) if name in rows.columns else F.lit(None)).cast(type_).alias(name)
-        for name, type_ in table.columns.items()
-    ]
-    return rows.select(converted)
+    given = dict(rows.dtypes)
+    return rows.select([_converted(table, name, given.get(name)) for name in table.columns])
+
+
+def _converted(table: Table, name: str, given_type: str | None) -> Column:
+    wanted_type = table.columns[name]
+    value = F.col(name) if given_type else F.lit(None)
+    is_spelled_date = (given_type, wanted_type) == ("string", "date")
+    converted = parse_date(value) if is_spelled_date else value.try_cast(wanted_type)
+    unfit = converted.isNull() & (value.isNotNull() | (name in table.required))
+    complaint = F.format_string(f"{table.name}.{name} cannot take %s", value.cast("string"))
+    return F.when(unfit, F.raise_error(complaint)).otherwise(converted).alias(name)
 
 
 def append_rows(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.filesystem import escape_glob, file_names, set_aside
+from motorpool.filesystem import escape_glob, file_names, replacing
 
 # Office programs keep a lock file with this prefix beside each open document.
 LOCK_FILE_PREFIX = "~$"
@@ -22,8 +22,8 @@ def write_csv(
     """Replace the content of ``folder`` with ``rows`` as UTF-8 CSV, one file per partition.
 
     A cell is quoted only if it holds a comma, a quote or a line break. Null and empty text
-    both become an empty cell. What the folder held is kept beside it under a dated name, so a
-    mistyped path or a failed export destroys nothing.
+    both become an empty cell. A failed export leaves the folder as it was. Otherwise, what it held
+    is kept beside it under a dated name, so that a mistyped path destroys nothing.
 
     Args:
         header: Whether each file starts with the column names, or other names to use for that.
@@ -33,8 +33,8 @@ def write_csv(
     # The writer also quotes a first cell that begins with its comment mark, "#" by default.
     # A line break needs quotes anyway, so as the mark it adds none.
     writer = rows.write.options(**_DIALECT, comment="\n", emptyValue="", nullValue="")
-    set_aside(rows.sparkSession, folder)
-    writer.csv(folder, header=bool(header), lineSep=line_ending)
+    with replacing(rows.sparkSession, folder) as draft:
+        writer.csv(draft, header=bool(header), lineSep=line_ending)
 
 
 def _reader(

@@ -71,11 +71,32 @@ def test_rows_are_appended_by_position_or_by_name(spark, tmp_path):
     append_rows(store, "employees", named)
     with pytest.raises(ValueError, match="missing"):
         append_rows(store, "employees", named.drop("zip"))
-    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
+    with pytest.raises(PySparkException, match="employees.eid cannot take b"):
         append_rows(store, "employees", named.toDF("zip", "eid", "ename"))
     assert_same_rows(store.employees, [(1, " 007", None, 9), (2, "b", None, 8)])
 
 
+@pytest.mark.parametrize(
+    ("column", "value"),
+    [("todate", "2024-09"), ("todate", "2024"), ("todate", None), ("bid", None)],
+)
+def test_a_cut_date_or_a_missing_value_fails_the_whole_load(spark, tmp_path, column, value):
+    good = {"bid": "1", "eid": "2", "fromdate": "2024-01-01", "todate": "2024-09-01", "ccnum": ""}
+    schema = ", ".join(f"{name} string" for name in good)
+    rows = frame(spark, schema, [good, good | {column: value}])
+    with pytest.raises(PySparkException, match=f"hires.{column} cannot take {value or 'null'}"):
+        append_rows(Store(spark, str(tmp_path)), "hires", rows)
+    assert not Store(spark, str(tmp_path)).holds("hires")
+
+
+def test_a_failed_export_leaves_the_last_one_in_place(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    write_csv(spark.range(2), folder)
+    with pytest.raises(PySparkException):
+        write_csv(spark.range(5).selectExpr("1 DIV (id - 4)"), folder)
+    assert_same_rows(read_csv(spark, folder, ["id"]), [("0",), ("1",)])
+
+
 def test_bound_values_stay_values(spark):
     # An injection attempt, made up for this test.
     attack = "x' OR '1'='1\\"
