@@ -53,13 +53,12 @@ def stream_request_counts(
     source: Source,
     feed_dir: str,
     store_dir: str,
-    lateness: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Count requests by kind and by the hour in which they were sent."""
     store = open_store(spark, source, store_dir)
     requests = read_feed(spark, feed_dir)
-    monitors.count_requests(requests, store, lateness=lateness, every=every).awaitTermination()
+    monitors.count_requests(requests, store, every=every).awaitTermination()
     return store[monitors.REQUEST_COUNTS]
 
 
@@ -68,13 +67,12 @@ def stream_rental_times(
     source: Source,
     feed_dir: str,
     store_dir: str,
-    lateness: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Match handover and return messages, to time rentals and spot cars that are not back."""
     store = open_store(spark, source, store_dir)
     requests = read_feed(spark, feed_dir)
-    monitors.match_returns(requests, store, lateness=lateness, every=every).awaitTermination()
+    monitors.match_returns(requests, store, every=every).awaitTermination()
     return monitors.rental_times(store)
 
 
@@ -83,11 +81,10 @@ def stream_retry_bursts(
     source: Source,
     feed_dir: str,
     store_dir: str,
-    lateness: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Spot desks that try the same step for one booking again and again."""
     store = open_store(spark, source, store_dir)
     requests = read_feed(spark, feed_dir)
-    monitors.detect_retries(requests, store, lateness=lateness, every=every).awaitTermination()
+    monitors.detect_retries(requests, store, every=every).awaitTermination()
     return monitors.retry_bursts(store)

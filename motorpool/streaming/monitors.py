@@ -1,9 +1,8 @@
 """Watch the feed of requests by the time at which they were sent.
 
 Requests are not validated here, and each counts once. Results are not held back for late ones,
-but corrected in their tables. By default a request counts however late it is, which takes one key
-of streaming state per request. A ``lateness`` such as ``"14 days"`` sets a watermark instead: the
-state stays bounded, and requests that are later than that are ignored.
+but corrected in their tables. A request counts however late it is, which takes one key of
+streaming state per request. That state is kept on disk, unless the session chooses its own store.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motorpool.operators.joins import with_key_in
 from motorpool.operators.timelines import merge_bursts, with_next_event
+from motorpool.session import keep_state_on_disk
 from motorpool.sources import Store
 from motorpool.streaming.feeds import for_each_batch
 from motorpool.streaming.revisions import RevisedTable
@@ -34,22 +34,19 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield from distinct.to_batches()
 
 
-def _timed_once(requests: DataFrame, lateness: str | None, *columns: str) -> DataFrame:
+def _timed_once(requests: DataFrame, *columns: str) -> DataFrame:
+    keep_state_on_disk(requests.sparkSession)
     timed = requests.where("sent_at IS NOT NULL").select("seq", "sent_at", "kind", *columns)
     # Streaming deduplication shuffles every copy, so an endlessly repeated request would make a
     # hot partition.
     timed = timed.mapInArrow(_without_nearby_copies, timed.schema)
-    if lateness is not None:
-        timed = timed.withWatermark("sent_at", lateness)
     return timed.dropDuplicates(["seq", "sent_at"])
 
 
-def count_requests(
-    requests: DataFrame, store: Store, lateness: str | None = None, every: str | None = None
-) -> StreamingQuery:
+def count_requests(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table ``request_counts``: requests and their highest seq, per UTC hour and kind."""
     counts = (
-        _timed_once(requests, lateness)
+        _timed_once(requests)
         .groupBy(F.window("sent_at", "1 hour"), "kind")
         .agg(F.count("*").alias("n_requests"), F.max("seq").alias("last_seq"))
         .selectExpr("window.start AS hour_start", "kind", "n_requests", "last_seq")
@@ -68,7 +65,6 @@ def match_returns(
     requests: DataFrame,
     store: Store,
     within: timedelta = timedelta(hours=720),
-    lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Match each handover message with the first return of its booking ``within`` a time after.
@@ -78,7 +74,7 @@ def match_returns(
     """
     limit = within // timedelta(microseconds=1)
     relevant = requests.where("kind IN ('handover', 'return_car') AND bid IS NOT NULL")
-    relevant = _timed_once(relevant, lateness, "bid")
+    relevant = _timed_once(relevant, "bid")
 
     def apply(new: DataFrame, batch: int) -> None:
         sent = F.unix_micros("sent_at")
@@ -117,7 +113,6 @@ def detect_retries(
     requests: DataFrame,
     store: Store,
     gap: timedelta = timedelta(minutes=30),
-    lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Group the requests of one kind and booking that follow each other by less than ``gap``.
@@ -125,7 +120,7 @@ def detect_retries(
     Only the bursts are kept, not their requests. A late request can extend one or join two. See
     :func:`retry_bursts` for the result.
     """
-    events = _timed_once(requests.where("bid IS NOT NULL"), lateness, "bid").selectExpr(
+    events = _timed_once(requests.where("bid IS NOT NULL"), "bid").selectExpr(
         *_BURSTS.key, "sent_at AS first_at", "sent_at AS last_at", "1L AS n_events"
     )
 

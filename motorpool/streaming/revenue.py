@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motorpool.functions.dates import Period
 from motorpool.functions.money import STANDARD_TARIFF, Tariff
-from motorpool.operators.joins import stack, with_key_in
+from motorpool.operators.joins import in_range_of, stack, with_key_in
 from motorpool.plans.revenue import car_ledger, sum_parts, with_net_revenue
 from motorpool.scratch import materialize
 from motorpool.sources import Store
@@ -36,10 +36,11 @@ def track_revenue(
     paid_cars = f"{totals}_cars"
 
     def apply(new: DataFrame, batch: int) -> None:
+        near = in_range_of(new, "bid")
         tables = store.replacing(
             assigns=new,
-            bookings=store.bookings.join(new, "bid", "left_semi"),
-            hires=store.hires.join(new, "bid", "left_semi"),
+            bookings=store.bookings.where(near).join(new, "bid", "left_semi"),
+            hires=store.hires.where(near).join(new, "bid", "left_semi"),
         )
         ledger = car_ledger(tables, [period], tariff).where("zip IS NOT NULL")
         earlier = []

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorpool.operators.joins import with_key_in
+from motorpool.operators.joins import in_range_of, with_key_in
 from motorpool.sources import Store
 
 # Outdated rows are dropped once in this many batches.
@@ -26,7 +26,8 @@ class RevisedTable:
         """The rows that count, for all keys or for those that occur in ``touched``."""
         rows = store[self.name]
         if touched is not None:
-            rows = with_key_in(rows, touched, list(self.key))
+            near = rows.where(in_range_of(touched, self.key[-1]))
+            rows = with_key_in(near, touched, list(self.key))
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
         return rows.withColumn("revision", age).where("revision = 1").drop("revision")
 
@@ -42,4 +43,5 @@ class RevisedTable:
             compact = self.current(store).withColumn("revision", F.lit(batch - 1).cast("long"))
             store.commit(replace={self.name: compact})
         revised = rows.withColumn("revision", F.lit(batch).cast("long"))
+        revised = revised.sortWithinPartitions(self.key[-1])
         store.commit(append={self.name: revised, **(also_append or {})}, job=self.name, batch=batch)

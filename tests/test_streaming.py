@@ -78,14 +78,14 @@ def test_request_counts(deliver):
     assert_same_rows(result, [(*key, len(found), max(found)) for key, found in seqs.items()])
 
 
-def test_a_watermark_ignores_what_is_too_late(deliver):
+def test_a_request_counts_once_however_late_it_is(deliver):
     def request(seq, day):
         return {"seq": seq, "kind": "k", "sent_at": datetime(2024, 7, day, tzinfo=UTC)}
 
     first, second = request(1, 20), request(2, 20)
     deliveries = [[first], [second], [request(3, 19), request(4, 1), first]]
-    result, _ = deliver(partial(jobs.stream_request_counts, lateness="2 days"), {}, deliveries)
-    assert_same_rows(result, [(2, 2), (1, 3)], ["n_requests", "last_seq"])
+    result, _ = deliver(jobs.stream_request_counts, {}, deliveries)
+    assert_same_rows(result, [(2, 2), (1, 3), (1, 4)], ["n_requests", "last_seq"])
 
 
 def test_rental_times(deliver):
