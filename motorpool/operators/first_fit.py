@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.operators.groups import for_each_group, oversized_groups, with_chunk
 from motorpool.operators.joins import stack
-from motorpool.scratch import materialize
+from motorpool.scratch import materialize, measure
 from motorpool.session import task_rows
 
+# So many days of a unit, as bits, take about as much of a task as one row does.
+_DAYS_PER_ROW = 256
+
 
 def first_fit(
     demands: DataFrame, units: DataFrame, held: DataFrame, pool: list[str], turn: str, unit: str
@@ -53,67 +58,128 @@ def _wavefront(rows: DataFrame, pool: list[str], limit: int) -> list[DataFrame]:
 
     What happens in a block of units depends only on the demands that all lower blocks turned
     away. So the chunks move up through the blocks in single file, one block per step, and in
-    each step every block works on another chunk.
+    each step every block works on another chunk. A unit stays one row, with a bit for each start
+    day, however many demands it has served. A block joins in when the first demand reaches it.
     """
-    demands = materialize(with_chunk(rows.where("is_demand"), pool, "turn", limit))
-    supply = with_chunk(rows.where("NOT is_demand"), pool, "unit", limit)
-    supply = materialize(supply.withColumnRenamed("chunk", "block"))
-    last_chunk = demands.agg(F.max("chunk")).first()[0] or 0
-    last_block = supply.agg(F.max("block")).first()[0] or 0
-
-    finished = []
-    moving = supply.where("false")
-    for step in range(last_chunk + last_block + 1):
+    cell = [*pool, "block"]
+    # The calendar bounds this list, whatever the number of rows.
+    starts = sorted(rows.agg(F.collect_set("first_day")).first()[0])
+    block_units = max(1, limit * _DAYS_PER_ROW // max(len(starts), _DAYS_PER_ROW))
+    units = materialize(_with_busy_days(rows.where("NOT is_demand"), pool, starts))
+    blocks = with_chunk(units, pool, "unit", block_units).withColumnRenamed("chunk", "block")
+    blocks = materialize(blocks.withColumn("is_demand", F.lit(False)))
+    chunks = with_chunk(rows.where("is_demand"), pool, "turn", limit)
+    demands, last_chunk = measure(chunks, F.max("chunk"))
+
+    finished, step, n_moving = [], 0, 0
+    moving = in_use = blocks.where("false")
+    while step <= (last_chunk or 0) or n_moving:
         entering = demands.where(f"chunk = {step}").drop("chunk").withColumn("block", F.expr("0L"))
-        cells = stack([entering, moving, supply.where(f"block <= {step}")])
-        tried = materialize(_fit_each(cells, [*pool, "block"]))
-        finished.append(tried.where(f"unit IS NOT NULL OR block = {last_block}"))
-        moving = tried.where(f"unit IS NULL AND block < {last_block}")
-        moving = moving.withColumn("block", F.expr("block + 1"))
-        # A served demand holds its unit from now on, until the last chunk has left that block.
-        taken = tried.where("unit IS NOT NULL").withColumn("is_demand", F.lit(False))
-        supply = materialize(stack([supply, taken]).where(f"block > {step - last_chunk}"))
+        asking = stack([entering, moving])
+        reached = asking.select(cell).subtract(in_use.select(cell))
+        cells = stack([asking, in_use, blocks.join(reached, cell, "left_semi")])
+        cells = cells.withColumn("moves_on", F.lit(False))
+        tried = for_each_group(cells, cell, lambda rows: _fit_block(rows, starts), cells.schema)
+        tried, n_moving = measure(tried, F.count_if("moves_on"))
+        finished.append(tried.where("is_demand AND NOT moves_on"))
+        moving = tried.where("moves_on").withColumn("block", F.expr("block + 1"))
+        in_use = tried.where(f"NOT is_demand AND block > {step - (last_chunk or 0)}")
+        step += 1
     return finished
 
 
+def _with_busy_days(supply: DataFrame, pool: list[str], starts: list[int]) -> DataFrame:
+    """One row per unit, with a bit for each of ``starts`` on which it is ``busy``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bitmaps = []
+            for holdings in batch["holdings"].to_pylist():
+                busy = np.zeros(len(starts), bool)
+                for first, until in holdings:
+                    busy[_days(starts, first, until)] = True
+                bitmaps.append(np.packbits(busy, bitorder="little").tobytes())
+            yield batch.drop_columns("holdings").append_column("busy", pa.array(bitmaps, "binary"))
+
+    holding = "IF(first_day IS NULL, NULL, array(first_day, hold_until))"
+    units = supply.groupBy(*pool, "unit").agg(F.expr(f"collect_list({holding}) AS holdings"))
+    return units.mapInArrow(pack, f"{units.drop('holdings').schema.toDDL()}, busy binary")
+
+
 def _fit_each(rows: DataFrame, cell: list[str]) -> DataFrame:
     return for_each_group(rows, cell, _fit, rows.schema)
 
 
 def _fit(cell: pa.Table) -> pa.Table:
-    """Fill in the ``unit`` of one cell's demands.
+    """Fill in the ``unit`` of the demands of one whole pool, which has a row for each holding."""
+    demands, supply = _sides(cell)
+    units = supply["unit"].unique().to_pylist()
+    starts = sorted(cell["first_day"].drop_null().unique().to_pylist())
+    calendar = _Calendar(units, starts, [0] * len(starts))
+    bits = {unit: index for index, unit in enumerate(units)}
+    if demands.num_rows:
+        for unit, first, until in _tuples(supply, "unit", "first_day", "hold_until"):
+            if first is not None:
+                calendar.hold(bits[unit], first, until)
+    return calendar.serve(demands)
 
-    Two spans overlap exactly if one covers the day on which the other starts, so only start
-    days are tracked, each as a bit set of the units that are busy on it.
+
+def _fit_block(cell: pa.Table, starts: list[int]) -> pa.Table:
+    """Serve a chunk from a block, and return both. A demand past its pool's last block stays."""
+    demands, supply = _sides(cell)
+    if not demands.num_rows or not supply.num_rows:
+        return cell
+    by_day = _transposed(supply["busy"].to_pylist(), len(starts))
+    busy = [int.from_bytes(units, "little") for units in by_day]
+    served = _Calendar(supply["unit"].to_pylist(), starts, busy).serve(demands)
+    by_unit = _transposed([units.to_bytes(len(by_day[0]), "little") for units in busy], len(supply))
+    moves_on = served["unit"].is_null().to_pylist()
+    return pa.concat_tables([_with(served, "moves_on", moves_on), _with(supply, "busy", by_unit)])
+
+
+class _Calendar:
+    """For each start day, the bit set of the units that are ``busy`` on it.
+
+    Two spans overlap exactly if one covers the day on which the other starts, so no other days
+    have to be tracked.
     """
+
+    def __init__(self, units: list, starts: list[int], busy: list[int]) -> None:
+        self.units, self.starts, self.busy = units, starts, busy
+
+    def hold(self, index: int, first: int, last: int) -> None:
+        bit, span = 1 << index, _days(self.starts, first, last)
+        self.busy[span] = [taken | bit for taken in self.busy[span]]
+
+    def serve(self, demands: pa.Table) -> pa.Table:
+        chosen = []
+        for first, last, until in _tuples(demands, "first_day", "last_day", "hold_until"):
+            taken = reduce(or_, self.busy[_days(self.starts, first, last)], 0)
+            lowest_free = (taken ^ (taken + 1)).bit_length() - 1
+            if found := lowest_free < len(self.units):
+                self.hold(lowest_free, first, until)
+            chosen.append(self.units[lowest_free] if found else None)
+        return _with(demands, "unit", chosen)
+
+
+def _days(starts: list[int], first: int, last: int) -> slice:
+    return slice(bisect_left(starts, first), bisect_right(starts, last))
+
+
+def _sides(cell: pa.Table) -> tuple[pa.Table, pa.Table]:
     is_demand = cell["is_demand"].to_numpy()
-    demands, supply = cell.filter(is_demand).sort_by("turn"), cell.filter(~is_demand)
-    if not demands.num_rows or not supply.num_rows:
-        return demands
-    units = sorted(supply["unit"].unique().to_pylist())
-    bits = {unit: index for index, unit in enumerate(units)}
-    starts = sorted(cell["first_day"].drop_null().unique().to_pylist())
-    busy = [0] * len(starts)
-
-    def days(first: int, last: int) -> slice:
-        return slice(bisect_left(starts, first), bisect_right(starts, last))
-
-    def hold(index: int, span: slice) -> None:
-        bit = 1 << index
-        busy[span] = [taken | bit for taken in busy[span]]
-
-    for unit, first, until in _tuples(supply, "unit", "first_day", "hold_until"):
-        if first is not None:
-            hold(bits[unit], days(first, until))
-    chosen = []
-    for first, last, until in _tuples(demands, "first_day", "last_day", "hold_until"):
-        taken = reduce(or_, busy[days(first, last)], 0)
-        lowest_free = (taken ^ (taken + 1)).bit_length() - 1
-        if lowest_free < len(units):
-            hold(lowest_free, days(first, until))
-        chosen.append(units[lowest_free] if lowest_free < len(units) else None)
-    column = demands.schema.get_field_index("unit")
-    return demands.set_column(column, "unit", pa.array(chosen, demands["unit"].type))
+    return cell.filter(is_demand).sort_by("turn"), cell.filter(~is_demand).sort_by("unit")
+
+
+def _transposed(bitmaps: list[bytes], n_bits: int) -> list[bytes]:
+    packed = np.frombuffer(b"".join(bitmaps), np.uint8).reshape(len(bitmaps), -1)
+    bits = np.unpackbits(packed, axis=1, count=n_bits, bitorder="little")
+    return [row.tobytes() for row in np.packbits(bits.T, axis=1, bitorder="little")]
+
+
+def _with(table: pa.Table, column: str, values: list) -> pa.Table:
+    field = table.schema.field(column)
+    return table.set_column(table.column_names.index(column), field, pa.array(values, field.type))
 
 
 def _tuples(table: pa.Table, *columns: str) -> zip:
