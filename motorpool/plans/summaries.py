@@ -1,4 +1,4 @@
-"""A monthly summary of rent that is kept current without reading old bookings again."""
+"""A monthly summary of rent that is kept current without pricing old bookings again."""
 
 from __future__ import annotations
 
@@ -10,50 +10,55 @@ from pyspark.sql import functions as F
 from motorpool.defaults import LAST_QUARTER_START
 from motorpool.operators.joins import stack
 from motorpool.rentals import priced_rentals
-from motorpool.scratch import materialize, scratch_scope
+from motorpool.scratch import materialize, measure, scratch_scope
 from motorpool.sources import Source, Store, open_store
 
 SUMMARY = "monthly_rent"
 # The cars that the summary has counted. A distinct count cannot be merged without them.
 COUNTED_CARS = "monthly_rent_cars"
+# The bookings that it has counted. No date tells these, as bookings and their cars can come late.
+COUNTED_BOOKINGS = "monthly_rent_bookings"
 
 _ROW = ["zip", "month_start"]
 
 
-def merge_bookings(store: Store, bookings: DataFrame, batch: str) -> None:
-    """Add bookings that the summary does not hold yet. A store takes each named batch once.
+def merge_bookings(store: Store, bookings: DataFrame) -> None:
+    """Add those of ``bookings`` to the summary that have a priced car and are not in it yet.
 
-    ``merge_action`` then tells for each row of the summary what this merge did to it.
+    ``merge_action`` tells for each row what the last merge that added anything did to it. The
+    rows of the first summary are unchanged.
     """
-    job = f"{SUMMARY}: {batch}"
-    if store.has_done(job):
-        return
+    is_first = not store.holds(SUMMARY)
+    if not is_first:
+        bookings = bookings.join(store[COUNTED_BOOKINGS], "bid", "left_anti")
     with scratch_scope(store.spark):
-        per_car = (
-            priced_rentals(store.replacing(bookings=bookings))
-            .groupBy("zip", F.trunc("sdate", "month").alias("month_start"), "plate")
-            .agg(F.count("*").alias("n_bookings"), F.sum("amount").alias("booking_revenue"))
-        )
-        earlier = []
-        if store.holds(SUMMARY):
+        priced = priced_rentals(store.replacing(bookings=bookings))
+        dated = priced.withColumn("month_start", F.trunc("sdate", "month"))
+        rentals, n_rentals = measure(dated.select("bid", *_ROW, "plate", "amount"), F.count("*"))
+        if not is_first and not n_rentals:
+            return
+        new_cars = rentals.select(*_ROW, "plate").distinct()
+        earlier, action = [], "'unchanged'"
+        if not is_first:
+            counted_cars = store[COUNTED_CARS]
+            new_cars = materialize(new_cars.join(counted_cars, new_cars.columns, "left_anti"))
             earlier = [store[SUMMARY]]
-            counted = store[COUNTED_CARS].withColumn("n_cars", F.lit(0))
-            per_car = per_car.join(counted, [*_ROW, "plate"], "left").fillna({"n_cars": 1})
-        else:
-            per_car = per_car.withColumn("n_cars", F.lit(1))
-        per_car = materialize(per_car)
-        action = """CASE count(plate)
-            WHEN count(*) THEN 'inserted' WHEN 0 THEN 'unchanged' ELSE 'updated' END"""
+            action = """CASE count(plate)
+                WHEN count(*) THEN 'inserted' WHEN 0 THEN 'unchanged' ELSE 'updated' END"""
+        additions = [
+            rentals.selectExpr(*_ROW, "plate", "1L AS n_bookings", "amount AS booking_revenue"),
+            new_cars.selectExpr("*", "1L AS n_cars"),
+        ]
         summary = (
-            stack([per_car, *earlier])
+            stack([*additions, *earlier])
             .groupBy(*_ROW)
             .agg(
                 *(F.sum(name).alias(name) for name in ("n_bookings", "booking_revenue", "n_cars")),
                 F.expr(action).alias("merge_action"),
             )
         )
-        new_cars = per_car.where("n_cars = 1").select(*_ROW, "plate")
-        store.commit(append={COUNTED_CARS: new_cars}, replace={SUMMARY: summary}, job=job)
+        counted = {COUNTED_CARS: new_cars, COUNTED_BOOKINGS: rentals.select("bid")}
+        store.commit(append=counted, replace={SUMMARY: summary})
 
 
 def refresh_monthly_revenue(
@@ -62,9 +67,13 @@ def refresh_monthly_revenue(
     store_dir: str | None = None,
     newer_from: date = LAST_QUARTER_START,
 ) -> DataFrame:
-    """Store the summary of the bookings made before ``newer_from``, then merge in the others."""
+    """Merge all bookings that the stored monthly summary lacks into it, each once.
+
+    A store without a summary first gets that of the bookings made before ``newer_from``. A booking
+    stays counted if it is later archived or deleted.
+    """
     store = open_store(spark, source, store_dir)
-    is_newer = F.col("bdate") >= newer_from
-    merge_bookings(store, store.bookings.where(~is_newer), f"before {newer_from}")
-    merge_bookings(store, store.bookings.where(is_newer), f"from {newer_from}")
+    if not store.holds(SUMMARY):
+        merge_bookings(store, store.bookings.where(F.col("bdate") < newer_from))
+    merge_bookings(store, store.bookings)
     return store[SUMMARY]
