@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.operators.joins import stack
-from motorpool.schema import TABLES
+from motorpool.operators.joins import stack, with_key_in
+from motorpool.schema import TABLES, request_columns
 from motorpool.sources import Tables
 from motorpool.sources.requests import of_kind, with_dates
 from motorpool.sources.tables import empty_table
@@ -18,8 +18,9 @@ from motorpool.sources.tables import empty_table
 # The place of stored rows in the order of requests.
 BEFORE_ALL = -(2**63)
 
-# The keys of a batch with at most this many requests may be broadcast.
+# The keys of a batch may be broadcast if it has at most so many requests and bytes of text keys.
 _MAX_BROADCAST_KEYS = 1_000_000
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -37,13 +38,26 @@ class Policy:
 
 @dataclass(frozen=True)
 class Batch:
-    """Requests to decide on, each ``seq`` once, their number and the known kinds among them."""
+    """Requests to decide on, each ``seq`` once.
+
+    Attributes:
+        size: Their number.
+        key_bytes: The length of all their keys that are text.
+        bids: The lowest and the highest ``bid`` among them.
+        kinds: The known kinds among them.
+    """
 
     requests: DataFrame
     size: int
+    key_bytes: int
+    bids: tuple[int | None, int | None]
     kinds: frozenset[str]
     policy: Policy
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= _MAX_BROADCAST_KEYS and self.key_bytes <= _MAX_BROADCAST_BYTES
+
     def rows(self, kind: str) -> DataFrame:
         """``seq`` and the typed columns of the requests of one kind."""
         requests = self.requests
@@ -57,21 +71,30 @@ class Batch:
         A day's requests are few next to all that is stored, but an outer join would shuffle the
         stored side all the same. So a small batch first filters each table by its own keys.
         """
-        if self.size > _MAX_BROADCAST_KEYS:
-            return tables
-        return _FilteredByKey(tables, of_kind(self.requests, *sorted(self.kinds & set(kinds))))
+        return _FilteredByKey(tables, self, kinds)
+
+    def matching(self, stored: DataFrame, key: list[str], *kinds: str) -> DataFrame:
+        """The stored rows whose ``key`` a request of some kinds names."""
+        named = of_kind(self.requests, *kinds).select(key)
+        if self.is_small:
+            return stored.join(F.broadcast(named), key, "left_semi")
+        return with_key_in(stored, named, key)
 
 
 class _FilteredByKey(Tables):
-    def __init__(self, tables: Tables, requests: DataFrame) -> None:
+    def __init__(self, tables: Tables, batch: Batch, kinds: Sequence[str]) -> None:
         super().__init__(tables.spark, base=tables)
-        self._requests = requests
+        self._batch = batch
+        self._kinds = sorted(batch.kinds.intersection(kinds))
 
     def _read(self, name: str) -> DataFrame:
         rows, key = super()._read(name), list(TABLES[name].key)
-        if TABLES[name].unique or not set(key) <= set(self._requests.columns):
+        if TABLES[name].unique or not set(key) <= set(request_columns(self._kinds)):
             return rows
-        return rows.join(F.broadcast(self._requests.select(key)), key, "left_semi")
+        if key == ["bid"]:
+            # Unlike a join, bounds reach the scan, which then skips the files of other bookings.
+            rows = rows.where(F.col("bid").between(*self._batch.bids))
+        return self._batch.matching(rows, key, *self._kinds) if self._batch.is_small else rows
 
 
 @dataclass(frozen=True)
@@ -107,6 +130,18 @@ class Ruling:
         }
         return tables.replacing(**grown, **self.histories)
 
+    def outcome_of(self, tables: Tables) -> Tables:
+        """The tables as they are after the last request."""
+        grown = {name: stack([tables[name], rows.drop("seq")]) for name, rows in self.added.items()}
+        return tables.replacing(**grown, **self.survivors())
+
+    def survivors(self) -> dict[str, DataFrame]:
+        """For each table in which rows ended, those that did not."""
+        return {
+            name: rows.where("until IS NULL").select(*TABLES[name].columns)
+            for name, rows in self.histories.items()
+        }
+
 
 Decider = Callable[[Batch, Tables], Ruling]
 

@@ -36,12 +36,15 @@ def first_per_claim(rows: DataFrame, table: Table, *more_claims: DataFrame) -> R
     return _ruling(_refuse_losers(rows, claims), table)
 
 
-def all_or_nothing(rows: Mapping[str, DataFrame], faults: Sequence[DataFrame] = ()) -> Ruling:
+def all_or_nothing(
+    rows: Mapping[str, DataFrame], faults: Sequence[DataFrame] = (), needs: Sequence[DataFrame] = ()
+) -> Ruling:
     """Accept or reject requests that add many rows to several tables, each request as a whole.
 
     Args:
         rows: For each table, the screened rows of all requests, as a materialized table.
         faults: Further ``seq`` and ``reason`` of requests that are rejected in any case.
+        needs: The keys that requests need earlier ones to have added.
     """
     claims = stack(
         claim
@@ -55,7 +58,8 @@ def all_or_nothing(rows: Mapping[str, DataFrame], faults: Sequence[DataFrame] =
         *faults,
     ]
     requests = materialize(stack(findings).groupBy("seq").agg(F.min("reason").alias("reason")))
-    sound_claims = claims.join(requests.where("reason IS NULL"), "seq", "left_semi")
+    sound = requests.where("reason IS NULL")
+    sound_claims = stack([claims, *needs]).join(sound, "seq", "left_semi")
     verdicts = materialize(_refuse_losers(requests, sound_claims).select("seq", "reason"))
     accepted = verdicts.where("reason IS NULL")
     added = {

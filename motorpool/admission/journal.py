@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Batch, Decider, Policy, Ruling
 from motorpool.admission.ordering import decide_in_order
-from motorpool.operators.joins import with_key_in
+from motorpool.operators.joins import in_range_of, with_key_in
 from motorpool.schema import REQUEST_KINDS, TABLES
-from motorpool.scratch import materialize, scratch_scope
+from motorpool.scratch import measure, scratch_scope
 from motorpool.sources import Store, Tables
 from motorpool.sources.requests import each_once, with_dates
 
+_TEXT_KEYS = ("email", "plate", "brand", "model")
+
 
 def apply_requests(
     store: Store,
@@ -32,18 +34,21 @@ def apply_requests(
         kinds: Take only these kinds. By default all are taken and unknown ones rejected.
     """
     with scratch_scope(store.spark):
-        # Looking from the journal's side lets Spark broadcast a small batch instead of shuffling
-        # the journal.
-        seen = with_key_in(store.journal, requests, ["seq"])
-        fresh = materialize(each_once(requests, kinds).join(seen, "seq", "left_anti"))
         known = F.col("kind").isin(*REQUEST_KINDS)
-        size, present, any_unknown = fresh.agg(
-            F.count("*"), F.collect_set(F.when(known, F.col("kind"))), F.bool_or(~known)
-        ).first()
+        unseen = _unseen(store, requests, kinds)
+        text_keys = F.concat_ws("", *(name for name in _TEXT_KEYS if name in unseen.columns))
+        fresh, size, key_bytes, *bids, present, any_unknown = measure(
+            unseen,
+            F.count("*"),
+            F.sum(F.octet_length(text_keys)),
+            *(end("bid" if "bid" in unseen.columns else F.lit(0)) for end in (F.min, F.max)),
+            F.collect_set(F.when(known, F.col("kind"))),
+            F.bool_or(~known),
+        )
         rulings = []
         if present:
-            batch = Batch(fresh, size, frozenset(present), policy or Policy())
-            rulings.append(decide(batch, store))
+            figures = (size, key_bytes, tuple(bids), frozenset(present))
+            rulings.append(decide(Batch(fresh, *figures, policy or Policy()), store))
         if any_unknown:
             unknown = fresh.where(~known)
             rulings.append(Ruling(unknown.selectExpr("seq", "'unknown kind' AS reason")))
@@ -51,18 +56,29 @@ def apply_requests(
             _commit(store, fresh, Ruling.of_all(rulings))
 
 
+def _unseen(store: Store, requests: DataFrame, kinds: Collection[str] | None) -> DataFrame:
+    if not store.holds("journal") and store.journal.isEmpty():
+        return each_once(requests, kinds)
+    # Looking from the journal's side lets Spark broadcast a small batch instead of shuffling
+    # the journal.
+    seen = with_key_in(store.journal.where(in_range_of(requests, "seq")), requests, ["seq"])
+    return each_once(requests, kinds).join(seen, "seq", "left_anti")
+
+
 def _commit(store: Store, requests: DataFrame, ruling: Ruling) -> None:
+    """Parts are sorted by their keys, so that the bounds of later batches skip most of them."""
     journal = requests.join(ruling.verdicts, "seq")
+    added = {
+        name: rows.drop("seq").sortWithinPartitions(*TABLES[name].key)
+        for name, rows in ruling.added.items()
+    }
     store.commit(
         append={
-            **{name: rows.drop("seq") for name, rows in ruling.added.items()},
-            "journal": journal,
+            **added,
+            "journal": journal.sortWithinPartitions("seq"),
             "quarantine": journal.where("reason IS NOT NULL").select(*requests.columns, "reason"),
         },
-        replace={
-            name: rows.where("until IS NULL").select(*TABLES[name].columns)
-            for name, rows in ruling.histories.items()
-        },
+        replace=ruling.survivors(),
     )
 
 

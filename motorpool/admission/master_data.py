@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Batch, Ruling
 from motorpool.admission.competition import all_or_nothing, first_per_claim, first_per_key
 from motorpool.admission.screening import look_up, require, screen, screen_keys, screen_values
 from motorpool.functions.lists import list_length, unpack
-from motorpool.operators.joins import join_summary, stack
-from motorpool.operators.reconcile import same_rows
+from motorpool.operators.claims import key_needs
+from motorpool.operators.joins import stack
 from motorpool.schema import (
     CAR_DETAILS,
     CAR_LISTS,
@@ -81,9 +81,8 @@ def _decide_family(
 
     A child from a list, which has a ``pos``, comes with its parent. A single child may need a
     parent from an earlier request, and may itself take a key from a later one that brings another
-    parent. So the single children without a parent are first guessed, and then read off the
-    ruling until the guess holds. A verdict depends only on earlier ones, so every pass gets
-    further through the batch and the result is that of deciding one by one. One pass is usual.
+    parent. Its need for that parent is decided together with the claims on keys, so one pass over
+    the batch is enough, however long such chains get.
     """
     today, key = batch.policy.today, list(parent.key)
     parents = screen(parents, parent, tables, today).select("seq", *parent.columns, "reason")
@@ -100,16 +99,10 @@ def _decide_family(
     if child.name not in batch.kinds:
         return all_or_nothing(rows, faults)
     waiting = children.where("waits AND reason IS NULL")
+    ruling = all_or_nothing(rows, faults, [key_needs(waiting, parent.name, key)])
 
-    def without_parent(new_parents: DataFrame) -> DataFrame:
-        births = new_parents.groupBy(*key).agg(F.min("seq").alias("since"))
-        early = join_summary(waiting, births, key, "left").where("since IS NULL OR since > seq")
-        return early.selectExpr("seq", f"'{'/'.join(key)} is not in {parent.name}' AS reason")
-
-    guess = without_parent(parents.where("reason IS NULL"))
-    while True:
-        ruling = all_or_nothing(rows, [*faults, guess])
-        found = without_parent(ruling.added[parent.name])
-        if same_rows(guess, found):
-            return ruling
-        guess = found
+    births = ruling.added[parent.name].selectExpr(*key, "seq AS since")
+    early = waiting.join(births, key, "left").where("since IS NULL OR since > seq")
+    orphans = early.selectExpr("seq", f"'{'/'.join(key)} is not in {parent.name}' AS orphaned")
+    explained = ruling.verdicts.join(orphans, "seq", "left")
+    return replace(ruling, verdicts=explained.selectExpr("seq", "nvl(orphaned, reason) AS reason"))

@@ -7,12 +7,15 @@ numbers to know whether a parent was there in time.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from motorpool.admission import master_data, rental_steps
 from motorpool.admission.batch import Batch, Decider, Ruling
 from motorpool.admission.staff import StaffChanges, decide_deletions
+from motorpool.operators.joins import stack
 from motorpool.operators.reconcile import same_rows
+from motorpool.scratch import materialize
 from motorpool.session import concurrently
 from motorpool.sources import Tables
 
@@ -53,6 +56,23 @@ def decide_in_order(batch: Batch, tables: Tables) -> Ruling:
     return Ruling.of_all([*roots, *reservations, *_staff_and_their_work(changes, batch, tables)])
 
 
+def decide_and_retry_returns(batch: Batch, tables: Tables) -> Ruling:
+    """Decide in order, then retry each ``return_car`` that overtook its handover in the batch."""
+    first = decide_in_order(batch, tables)
+    if not {"handover", "return_car"} <= batch.kinds:
+        return first
+    handovers = first.added["handover"].selectExpr("bid", "seq AS handed_over")
+    returns = batch.requests.where("kind = 'return_car'").join(handovers, "bid")
+    early = materialize(returns.where("seq < handed_over").drop("handed_over"))
+    retried = replace(batch, requests=early, kinds=frozenset({"return_car"}))
+    second = rental_steps.decide_returns(retried, first.outcome_of(tables))
+    return Ruling(
+        stack([first.verdicts.join(early, "seq", "left_anti"), second.verdicts]),
+        first.added | {"returned": stack(each.added["returned"] for each in (first, second))},
+        first.histories,
+    )
+
+
 def _run(stages: list[_Stage], batch: Batch, tables: Tables) -> tuple[list[Ruling], Tables]:
     rulings = []
     for stage in stages:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,17 @@ from pyspark.sql import functions as F
 from motorpool.admission.batch import Batch, Ruling, since_sql
 from motorpool.admission.competition import first_per_claim, first_per_key
 from motorpool.admission.screening import refuse, require, screen
-from motorpool.functions.dates import end_date, last_rental_day
+from motorpool.functions.dates import end_date
 from motorpool.functions.intervals import contains
-from motorpool.functions.money import balance
-from motorpool.operators.calendars import with_span
+from motorpool.functions.money import balance, too_large
+from motorpool.operators.calendars import with_booked_span, with_span, with_start_pages
 from motorpool.operators.claims import day_claims
-from motorpool.operators.joins import stack, with_key_in
-from motorpool.operators.overlaps import first_blocker
+from motorpool.operators.joins import stack
+from motorpool.operators.overlaps import blockers
 from motorpool.rentals import car_spans, driver_spans
-from motorpool.schema import ASSIGNS, BOOKINGS, CAR_MODELS, HANDOVER, HIRES, RETURNED, Table
+from motorpool.schema import ASSIGNS, BOOKINGS, CAR_MODELS, HANDOVER, HIRES, MONEY, RETURNED, Table
 from motorpool.scratch import materialize
+from motorpool.session import concurrently
 from motorpool.sources import Tables
 
 
@@ -38,10 +40,9 @@ def decide_assigns(batch: Batch, tables: Tables) -> Ruling:
         "the car is not of the booked model": other_model,
         "the car is parked at another location": "car_details_zip != bookings_zip",
     }
-    last_day = last_rental_day("bookings_sdate", "bookings_days")
-    wanted = _wanted(with_span(refuse(rows, faults), "bookings_sdate", last_day), ASSIGNS)
+    wanted = with_booked_span(refuse(rows, faults), prefix="bookings_")
     # With their size known, the assignments of a few cars find their bookings without a shuffle.
-    assigned = materialize(with_key_in(tables.assigns, wanted, ["plate"]))
+    assigned = materialize(batch.matching(tables.assigns, ["plate"], "assigns"))
     return _reserve(wanted, ASSIGNS, "plate", car_spans(tables.replacing(assigns=assigned)))
 
 
@@ -52,8 +53,8 @@ def decide_hires(batch: Batch, tables: Tables) -> Ruling:
     booked = ("bookings_sdate", end_date("bookings_sdate", "bookings_days"))
     rows = rows.withColumn("inside", contains(booked, ("fromdate", "todate")))
     rows = refuse(rows, {"the hire lies outside its booking": "NOT inside"})
-    wanted = _wanted(with_span(rows, "fromdate", "todate"), HIRES)
-    return _reserve(wanted, HIRES, "eid", with_key_in(driver_spans(tables), wanted, ["eid"]))
+    held = batch.matching(driver_spans(tables), ["eid"], "hires")
+    return _reserve(with_span(rows, "fromdate", "todate"), HIRES, "eid", held)
 
 
 def decide_handovers(batch: Batch, tables: Tables) -> Ruling:
@@ -82,24 +83,30 @@ def _settled(batch: Batch, tables: Tables) -> DataFrame:
     calls = require(batch.rows("return_car"), tables, BOOKINGS)
     calls = calls.withColumnsRenamed({"bookings_brand": "brand", "bookings_model": "model"})
     offered = ["ccnum"] if batch.policy.card_override else []
-    return require(calls, tables, CAR_MODELS).select(
+    cost = balance("car_models_daily", "bookings_days", "car_models_deposit")
+    priced = require(calls, tables, CAR_MODELS).withColumn("too_large", too_large(cost))
+    return refuse(priced, {"the cost is too large for a money column": "too_large"}).select(
         "seq",
         "bid",
         "eid",
         F.coalesce(*offered, "bookings_ccnum").alias("ccnum"),
-        balance("car_models_daily", "bookings_days", "car_models_deposit").alias("cost"),
+        cost.try_cast(MONEY).alias("cost"),
         "reason",
     )
 
 
-def _wanted(spans: DataFrame, table: Table) -> DataFrame:
-    return materialize(spans.select("seq", *table.columns, "first_day", "last_day", "reason"))
-
-
 def _reserve(wanted: DataFrame, table: Table, owner: str, held: DataFrame) -> Ruling:
     """Accept screened rows in order, as long as their days are free in their owner's calendar."""
-    held = held.withColumn("seq", F.expr(since_sql(held)))
-    blockers = first_blocker(wanted.where("reason IS NULL"), held, owner, "seq")
+    sides = (
+        wanted.select("seq", *table.columns, "first_day", "last_day", "reason"),
+        held.selectExpr(f"{since_sql(held)} AS seq", owner, "first_day", "last_day"),
+    )
+    (wanted, own_starts), (held, other_starts) = concurrently(
+        wanted.sparkSession, [partial(with_start_pages, spans) for spans in sides]
+    )
+    starts = own_starts | other_starts
+    blocked = blockers(wanted.where("reason IS NULL"), held, owner, "seq", starts)
     taken = {f"{owner} is taken on some of the days": "blocker < seq"}
-    wanted = materialize(refuse(wanted.join(blockers, "seq", "left"), taken))
-    return first_per_claim(wanted, table, day_claims(wanted.where("reason IS NULL"), owner))
+    wanted = materialize(refuse(wanted.join(blocked, "seq", "left"), taken))
+    claims = day_claims(wanted.where("reason IS NULL"), owner, own_starts)
+    return first_per_claim(wanted, table, claims)

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from motorpool.functions import ColumnOrName, as_column
 
+# The number of the last day that a date column can hold, in the year 5,881,580.
+LAST_DAY = 2**31 - 1
+
 _ONE_DAY = timedelta(days=1)
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -24,14 +27,23 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def end_day(start: ColumnOrName = "sdate", days: ColumnOrName = "days") -> Column:
+    """The number of the day on which a booking ends. It needs 64 bits, as ``days`` has no limit."""
+    return F.unix_date(start).cast("bigint") + as_column(days)
+
+
 def end_date(start: ColumnOrName = "sdate", days: ColumnOrName = "days") -> Column:
-    """The day on which a booking ends and its car is due back."""
-    return F.date_add(start, days)
+    """The day on which a booking ends and its car is due back.
+
+    Beyond the last date there is, it stays on that one, where ``date_add`` would wrap around.
+    """
+    day = end_day(start, days)
+    return F.date_from_unix_date(F.when(day > LAST_DAY, LAST_DAY).otherwise(day).cast("int"))
 
 
 def last_rental_day(start: ColumnOrName = "sdate", days: ColumnOrName = "days") -> Column:
     """The last day that a booking pays for, which is the day before it ends."""
-    return F.date_sub(end_date(start, days), 1)
+    return end_date(start, as_column(days).cast("bigint") - 1)
 
 
 def days_inclusive(first: ColumnOrName, last: ColumnOrName) -> Column:

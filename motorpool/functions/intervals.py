@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from motorpool.functions import ColumnOrName, as_column
+from motorpool.functions.dates import end_date
 
 Interval = tuple[ColumnOrName, ColumnOrName]
 
@@ -39,7 +40,7 @@ def overlaps_closed(one: Interval, other: Interval) -> Column:
 def overlaps_turnaround(held: Interval, wanted: Interval) -> Column:
     """Like :func:`overlaps`, with one more day after ``held`` to get the car ready again."""
     start, end = held
-    return overlaps((start, F.date_add(end, 1)), wanted)
+    return overlaps((start, end_date(end, F.lit(1))), wanted)
 
 
 def contains(outer: Interval, inner: Interval) -> Column:

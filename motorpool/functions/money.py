@@ -49,6 +49,17 @@ def balance(
 ) -> Column:
     """Rent minus deposit: what is owed at the return, or refunded if negative.
 
-    Null if a rate is unknown, or if the result is too large for a money column.
+    It is exact, so it may be too large for a money column. Null if a rate is unknown.
     """
-    return (as_column(daily) * as_column(days) - as_column(deposit)).try_cast(MONEY)
+    return (as_column(daily) * as_column(days) - as_column(deposit)).cast(TOTAL)
+
+
+def too_large(value: ColumnOrName) -> Column:
+    """Whether an amount is known but does not fit a money column."""
+    return F.isnotnull(value) & as_column(value).try_cast(MONEY).isNull()
+
+
+def as_money(value: ColumnOrName) -> Column:
+    """An amount as a money column. One that is too large fails the job; it is never null."""
+    complaint = F.raise_error(F.concat(F.lit(f"too large for {MONEY}: "), as_column(value)))
+    return F.when(too_large(value), complaint).otherwise(as_column(value).try_cast(MONEY))

@@ -7,18 +7,22 @@ that calendar first, so no step after the shuffle grows with a hot resource's ro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorpool.functions import ColumnOrName
-from motorpool.functions.dates import Period, day_number
+from motorpool.functions.dates import LAST_DAY, Period, day_number, end_day
 from motorpool.operators.joins import join_summary, stack
+from motorpool.scratch import measure
 
 # A calendar is cut into pages, and the days of one page are the bits of one integer mask.
 PAGE_DAYS = 32
 
+# A span of fewer days is simply put on all its pages.
+_LONG_SPAN = 4 * PAGE_DAYS
+
 # Day numbers beyond any date, for gaps that are open at one end.
 _DAWN = -(2**32)
 _DUSK = 2**32
@@ -31,9 +35,16 @@ def with_span(rows: DataFrame, first: ColumnOrName, last: ColumnOrName) -> DataF
     )
 
 
+def with_booked_span(rows: DataFrame, with_end_day: bool = False, prefix: str = "") -> DataFrame:
+    """Make each row the span of its ``days`` from ``sdate``. Both may have a ``prefix``."""
+    start, days = f"{prefix}sdate", f"{prefix}days"
+    last_day = end_day(start, days) - (0 if with_end_day else 1)
+    return rows.withColumns({"first_day": F.unix_date(start).cast("long"), "last_day": last_day})
+
+
 def date_sql(day: str) -> str:
-    """SQL for the date of a day number."""
-    return f"date_from_unix_date(int({day}))"
+    """SQL for the date of a day number, or for the last date there is if it lies beyond that."""
+    return f"date_from_unix_date(int(IF({day} > {LAST_DAY}, {LAST_DAY}, {day})))"
 
 
 def page_sql(day: str) -> str:
@@ -48,11 +59,24 @@ def mask_sql(first: str = "first_day", last: str = "last_day") -> str:
     return f"(shiftleft(2L, int({high})) - shiftleft(1L, int({low})))"
 
 
-def paged(spans: DataFrame) -> DataFrame:
-    """One row for each ``page`` that a span touches, with its days there as a ``mask``."""
-    pages = f"explode(sequence({page_sql('first_day')}, {page_sql('last_day')})) AS page"
-    touched = spans.where("first_day <= last_day").selectExpr("*", pages)
-    return touched.selectExpr("*", f"{mask_sql()} AS mask")
+def with_start_pages(spans: DataFrame) -> tuple[DataFrame, set[int]]:
+    """Materialize spans, and tell on which pages any of them starts: at most 12 for each year."""
+    table, pages = measure(spans, F.expr(f"collect_set({page_sql('first_day')})"))
+    return table, set(pages)
+
+
+def paged(spans: DataFrame, start_pages: Collection[int]) -> DataFrame:
+    """One row for each ``page`` that matters to a span, with its days there as a ``mask``.
+
+    Two spans that overlap do so on the day when the later one starts. So a long span, even one of
+    millions of years, is only put on ``start_pages``, which must hold the start of every span
+    that is compared.
+    """
+    first, last = page_sql("first_day"), page_sql("last_day")
+    listed = f"from_json('{sorted(start_pages)}', 'array<bigint>')"
+    pages = f"IF(last_day - first_day < {_LONG_SPAN}, sequence({first}, {last}), {listed})"
+    tried = spans.where("first_day <= last_day").selectExpr("*", f"explode({pages}) AS page")
+    return tried.where(f"page BETWEEN {first} AND {last}").selectExpr("*", f"{mask_sql()} AS mask")
 
 
 def contested(pieces: DataFrame, on: list[str]) -> DataFrame:

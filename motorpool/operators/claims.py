@@ -4,11 +4,13 @@ A *claim* is a row ``(seq, resource, mask)``: request ``seq`` needs the parts of
 that the bits of ``mask`` stand for, such as a key or some days of a calendar page. Taken in
 ``seq`` order, a request wins unless an earlier winner holds one of its parts. A loser holds
 nothing, so a verdict can depend on a chain of earlier ones and no single join finds it.
+
+A claim without bits is a *need*: its request loses unless an earlier winner holds the resource.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.operators.calendars import contested, paged
+from motorpool.operators.calendars import paged
 from motorpool.operators.groups import for_each_group, with_lane_and_chunk
 from motorpool.operators.joins import join_summary, stack
-from motorpool.scratch import materialize
+from motorpool.scratch import materialize, measure
 from motorpool.session import task_rows
 
 # A pass that leaves more than this share of the claims open has run into long chains.
@@ -32,9 +34,15 @@ def key_claims(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     return rows.selectExpr("seq", resource, "1L AS mask")
 
 
-def day_claims(spans: DataFrame, owner: str) -> DataFrame:
+def key_needs(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
+    """Each row's need that an earlier request has added its ``key`` to ``table``."""
+    return key_claims(rows, table, key).withColumn("mask", F.expr("0L"))
+
+
+def day_claims(spans: DataFrame, owner: str, start_pages: Collection[int]) -> DataFrame:
     """Each span's claims on the days in the calendar of its ``owner``."""
-    return paged(spans).selectExpr("seq", f"concat(page, ' of ', {owner}) AS resource", "mask")
+    resource = f"concat(page, ' of ', {owner}) AS resource"
+    return paged(spans, start_pages).selectExpr("seq", resource, "mask")
 
 
 def losers(claims: DataFrame) -> DataFrame:
@@ -48,31 +56,40 @@ def losers(claims: DataFrame) -> DataFrame:
     """
     limit = task_rows(claims.sparkSession)
     lost = []
-    disputed = _disputed(claims)
-    size, stalled = disputed.count(), False
+    (disputed, size), stalled = _disputed(claims), False
     while size > limit:
         won = materialize(_earliest_winners(disputed) if stalled else _unopposed(disputed))
         others = disputed.join(won, "seq", "left_anti")
-        held = won.groupBy("resource").agg(F.bit_or("mask").alias("held"))
-        beaten = join_summary(others, held, "resource").where("mask & held != 0")
+        resources = stack([others, won.selectExpr("*", "true AS won")]).where("mask != 0")
+        standing = resources.groupBy("resource").agg(
+            F.expr("bit_or(mask) FILTER (WHERE won) AS held"),
+            F.expr("min(seq) FILTER (WHERE won) AS held_since"),
+            F.min("seq").alias("claimed_since"),
+        )
+        others = join_summary(others, standing, "resource", "left")
+        beaten = others.where("mask & held != 0 OR mask = 0 AND (claimed_since < seq) IS NOT TRUE")
         lost.append(materialize(beaten.select("seq").distinct()))
-        disputed = _disputed(others.join(lost[-1], "seq", "left_anti"))
-        previous, size = size, disputed.count()
+        unmet = others.where("mask != 0 OR (held_since < seq) IS NOT TRUE")
+        previous, (disputed, size) = size, _disputed(unmet.join(lost[-1], "seq", "left_anti"))
         stalled = size > _STALLED_SHARE * previous
     return stack([*lost, disputed.groupBy().applyInArrow(_replay, "seq bigint")])
 
 
-def _disputed(claims: DataFrame) -> DataFrame:
-    return materialize(contested(claims, ["resource"]).select("seq", "resource", "mask"))
+def _disputed(claims: DataFrame) -> tuple[DataFrame, int]:
+    """The claims on resources that are needed or of which a part is claimed twice, and how many."""
+    in_doubt = "min(mask) = 0 OR sum(bit_count(mask)) > bit_count(bit_or(mask)) AS in_doubt"
+    resources = claims.groupBy("resource").agg(F.expr(in_doubt)).where("in_doubt")
+    disputed = join_summary(claims, resources, "resource").select("seq", "resource", "mask")
+    return measure(disputed, F.count("*"))
 
 
 def _unopposed(claims: DataFrame) -> DataFrame:
-    """The claims of the requests that come first for everything they need."""
+    """The claims of the requests that wait for nothing and come first for all that they claim."""
     rivals = claims.groupBy("resource", "mask").agg(F.min("seq"))
     rivals = rivals.toDF("rival_resource", "rival_mask", "rival_seq")
     earlier = F.expr("resource = rival_resource AND mask & rival_mask != 0 AND rival_seq < seq")
-    opposed = claims.join(rivals, earlier, "left_semi").select("seq")
-    return claims.join(opposed, "seq", "left_anti")
+    opposed = claims.join(rivals, earlier, "left_semi").union(claims.where("mask = 0"))
+    return claims.join(opposed.select("seq"), "seq", "left_anti")
 
 
 def _earliest_winners(claims: DataFrame) -> DataFrame:
@@ -89,10 +106,10 @@ def _replay(claims: pa.Table) -> pa.Table:
     held: dict[str, int] = {}
     lost = []
     for seq, request in groupby(rows, key=itemgetter(0)):
-        needs = [(resource, mask) for _, resource, mask in request]
-        if any(held.get(resource, 0) & mask for resource, mask in needs):
+        parts = [(resource, mask) for _, resource, mask in request]
+        if any(held.get(name, 0) & mask if mask else name not in held for name, mask in parts):
             lost.append(seq)
         else:
-            for resource, mask in needs:
+            for resource, mask in parts:
                 held[resource] = held.get(resource, 0) | mask
     return pa.table({"seq": pa.array(lost, pa.int64())})

@@ -6,10 +6,12 @@ calendar pages instead, and only :func:`overlapping_pairs`, whose result they ar
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.operators.calendars import contested, page_sql, paged
+from motorpool.operators.calendars import contested, page_sql, paged, with_start_pages
 from motorpool.scratch import materialize
 from motorpool.session import shuffle_partitions
 
@@ -21,7 +23,7 @@ _STARTS_HERE = f"page = {page_sql('first_day')}"
 
 def _on_disputed_pages(spans: DataFrame, resource: str, id_: str) -> DataFrame:
     """The pieces of spans on pages where some day is taken twice, which few pages are."""
-    pieces = paged(spans.select(id_, resource, "first_day", "last_day"))
+    pieces = paged(*with_start_pages(spans.select(id_, resource, "first_day", "last_day")))
     return materialize(contested(pieces, [resource, "page"]))
 
 
@@ -116,18 +118,22 @@ def overlapping_pairs(spans: DataFrame, resource: str, id_: str) -> DataFrame:
     )
 
 
-def first_blocker(wanted: DataFrame, held: DataFrame, resource: str, order: str) -> DataFrame:
-    """For each wanted span that overlaps a held one, the lowest ``order`` among those.
+def blockers(
+    wanted: DataFrame, held: DataFrame, resource: str, order: str, start_pages: Collection[int]
+) -> DataFrame:
+    """For each wanted span that overlaps held ones, the lowest and highest ``order`` among those.
+
+    Both sides have the column ``order``, which must be unique among the wanted spans. The result
+    has that column, ``blocker`` and ``last_blocker``. Held spans are summed up as shapes first.
 
-    Both sides have the column ``order``, which must be unique among the wanted spans. The
-    result has that column and ``blocker``. Held spans are summed up as shapes first.
+    Args:
+        start_pages: The pages on which the spans of either side start.
     """
-    on = [resource, "page"]
+    on, span = [resource, "page"], [order, resource, "first_day", "last_day"]
     shapes = (
-        paged(held.select(order, resource, "first_day", "last_day"))
+        paged(held.select(span), start_pages)
         .groupBy(*on, F.col("mask").alias("shape"))
-        .agg(F.min(order).alias("blocker"))
+        .agg(F.min(order).alias("low"), F.max(order).alias("high"))
     )
-    pieces = paged(wanted.select(order, resource, "first_day", "last_day"))
-    hits = pieces.join(shapes, on).where("mask & shape != 0")
-    return hits.groupBy(order).agg(F.min("blocker").alias("blocker"))
+    hits = paged(wanted.select(span), start_pages).join(shapes, on).where("mask & shape != 0")
+    return hits.groupBy(order).agg(F.expr("min(low) blocker"), F.expr("max(high) last_blocker"))

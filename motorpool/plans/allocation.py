@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.functions.dates import end_date, last_rental_day
+from motorpool.functions.dates import end_date
 from motorpool.functions.money import rent, total
 from motorpool.operators.availability import with_free_units
-from motorpool.operators.calendars import with_span
+from motorpool.operators.calendars import with_booked_span, with_start_pages
 from motorpool.operators.claims import day_claims, losers
 from motorpool.operators.first_fit import first_fit
 from motorpool.operators.joins import join_summary, with_key_in
-from motorpool.operators.overlaps import first_blocker
+from motorpool.operators.overlaps import blockers
 from motorpool.rentals import backlog, car_spans, driver_spans
 from motorpool.schema import MODEL, POOL
-from motorpool.scratch import materialize
+from motorpool.scratch import materialize, scratch_scope
 from motorpool.sources import Source, Tables, open_store, open_tables
 
 
@@ -28,7 +28,7 @@ def allocate(tables: Tables, closed: bool = False) -> DataFrame:
     Args:
         closed: Refuse back-to-back rentals on either side.
     """
-    wanted = with_span(backlog(tables), "sdate", end_date() if closed else last_rental_day())
+    wanted = with_booked_span(backlog(tables), with_end_day=closed)
     wanted = wanted.withColumn("hold_until", F.col("first_day") + F.col("days"))
     held = car_spans(tables, with_end_day=True)
     return first_fit(wanted, tables.car_details, held, POOL, "bid", "plate")
@@ -42,7 +42,8 @@ def auto_assign(
     Returns every booking that was waiting, with a null ``plate`` if no car was free.
     """
     store = open_store(spark, source, store_dir)
-    choices = materialize(allocate(store, closed).select("bid", "plate"))
+    with scratch_scope(spark) as keep:
+        choices = keep(allocate(store, closed).select("bid", "plate"))
     store.commit(append={"assigns": choices.where("plate IS NOT NULL")})
     return choices
 
@@ -57,10 +58,9 @@ def auto_assign_closed(
 def auto_assign_revenue_gain(spark: SparkSession, source: Source) -> DataFrame:
     """For each location, the rent that allocating the backlog wins and the rent without a car."""
     tables = open_tables(spark, source)
-    choices = allocate(tables).withColumn("days", F.expr("hold_until - first_day"))
-    per_car = choices.groupBy(*POOL, "plate").agg(
-        F.count("*").alias("n"), F.sum("days").alias("days")
-    )
+    with scratch_scope(spark) as keep:
+        sums = [F.count("*").alias("n"), F.expr("sum(hold_until - first_day) AS days")]
+        per_car = keep(allocate(tables).groupBy(*POOL, "plate").agg(*sums))
     served = F.isnotnull("plate")
     return (
         per_car.join(tables.car_models, MODEL, "left")
@@ -84,18 +84,22 @@ def repair_double_bookings(
     which is given as ``blocked_by``. The others are added to the table ``released_assigns``.
     """
     store = open_store(spark, source, store_dir)
-    rentals = materialize(car_spans(store).select("bid", "plate", "first_day", "last_day"))
-    claims = day_claims(rentals.withColumnRenamed("bid", "seq"), "plate")
-    lost = materialize(rentals.join(losers(claims).toDF("bid"), "bid", "left_semi"))
-    kept = with_key_in(rentals, lost, ["plate"]).join(lost, "bid", "left_anti")
-    blockers = first_blocker(lost, kept, "plate", "bid").withColumnRenamed("blocker", "blocked_by")
-    released = materialize(lost.select("bid", "plate").join(blockers, "bid"))
+    with scratch_scope(spark) as keep:
+        spans = car_spans(store).select("bid", "plate", "first_day", "last_day")
+        rentals, starts = with_start_pages(spans)
+        claims = day_claims(rentals.withColumnRenamed("bid", "seq"), "plate", starts)
+        lost = materialize(rentals.join(losers(claims).toDF("bid"), "bid", "left_semi"))
+        kept = with_key_in(rentals, lost, ["plate"]).join(lost, "bid", "left_anti")
+        judged = rentals.join(blockers(lost, kept, "plate", "bid", starts), "bid", "left")
+        verdicts = keep(
+            judged.selectExpr("bid", "plate", "blocker IS NULL AS kept", "blocker AS blocked_by")
+        )
+    released = verdicts.where("NOT kept").drop("kept")
     store.commit(
         append={"released_assigns": released},
         replace={"assigns": store.assigns.join(released, "bid", "left_anti")},
     )
-    verdicts = rentals.join(released.drop("plate"), "bid", "left")
-    return verdicts.selectExpr("bid", "plate", "blocked_by IS NULL AS kept", "blocked_by")
+    return verdicts
 
 
 def unassigned_bookings(spark: SparkSession, source: Source) -> DataFrame:
@@ -109,7 +113,7 @@ def unassigned_bookings(spark: SparkSession, source: Source) -> DataFrame:
 def free_cars_per_booking(spark: SparkSession, source: Source) -> DataFrame:
     """How many cars are free for each unassigned booking on its own, and the lowest plate."""
     tables = open_tables(spark, source)
-    wanted = with_span(backlog(tables), "sdate", last_rental_day())
+    wanted = with_booked_span(backlog(tables))
     wanted = materialize(wanted.select("bid", *POOL, "first_day", "last_day"))
     held = car_spans(tables, with_end_day=True)
     answers = with_free_units(wanted, tables.car_details, held, POOL, "plate")
@@ -120,7 +124,7 @@ def free_drivers_per_booking(spark: SparkSession, source: Source) -> DataFrame:
     """How many local drivers are free for all of each assigned booking that has no hire yet."""
     tables = open_tables(spark, source)
     assigned = tables.bookings.join(tables.assigns, "bid", "left_semi")
-    wanted = with_span(assigned.join(tables.hires, "bid", "left_anti"), "sdate", end_date())
+    wanted = with_booked_span(assigned.join(tables.hires, "bid", "left_anti"), with_end_day=True)
     wanted = materialize(wanted.select("bid", "zip", "first_day", "last_day"))
     licensed = tables.employees.join(tables.drivers, "eid", "left_semi")
     answers = with_free_units(wanted, licensed, driver_spans(tables), ["zip"], "eid")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from motorpool.functions import intervals
 from motorpool.functions.dates import end_date
-from motorpool.functions.money import balance
+from motorpool.functions.money import as_money, balance
 from motorpool.operators.calendars import date_sql
 from motorpool.operators.overlaps import overlap_counts, overlapping_pairs
 from motorpool.rentals import car_spans, driver_spans
-from motorpool.schema import MODEL, MONEY
+from motorpool.schema import MODEL
 from motorpool.sources import Source, open_tables
 from motorpool.sources.requests import of_kind, with_dates
 
@@ -115,7 +115,12 @@ def rule_return_cost(spark: SparkSession, source: Source) -> DataFrame:
     expected = terms.select("bid", balance().alias("expected_cost"))
     rows = tables.returned.drop("ccnum").join(expected, "bid", "left")
     wrong = rows.where("cost IS DISTINCT FROM expected_cost")
-    return wrong.withColumn("difference", F.expr(f"try_cast(cost - expected_cost AS {MONEY})"))
+    return wrong.withColumns(
+        {
+            "expected_cost": as_money("expected_cost"),
+            "difference": as_money(F.expr("cost - expected_cost")),
+        }
+    )
 
 
 def rule_scorecard(spark: SparkSession, source: Source) -> DataFrame:
@@ -144,7 +149,7 @@ def rule_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         "n_wrong_location": "plate IS NOT NULL AND NOT car_zip <=> zip",
         "n_wrong_employee": "eid IS NOT NULL AND NOT employee_zip <=> zip",
         "n_driver_clash": "driver_clash",
-        "n_hire_outside": "fromdate < sdate OR todate > date_add(sdate, days)",
+        "n_hire_outside": "fromdate < sdate OR datediff(todate, sdate) > days",
     }
     breaches["n_any"] = " OR ".join(f"({breach})" for breach in breaches.values())
     return rows.groupBy("zip").agg(

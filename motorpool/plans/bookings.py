@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.defaults import REPORT_PERIOD
-from motorpool.functions import intervals
-from motorpool.functions.dates import Period, end_date, lead_days
-from motorpool.functions.money import balance, rent, total
+from motorpool.functions.dates import Period, end_date, last_rental_day, lead_days
+from motorpool.functions.money import as_money, balance, rent, total
 from motorpool.operators.joins import not_in
 from motorpool.rentals import backlog, priced_rentals, still_out
 from motorpool.schema import MODEL, POOL
@@ -48,8 +47,7 @@ def bookings_in_period(
     spark: SparkSession, source: Source, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """The bookings that run on any day of a period, with or without a car."""
-    days = (F.lit(period.first), F.date_add(F.lit(period.last), 1))
-    running = intervals.overlaps(("sdate", end_date()), days)
+    running = period.touches("sdate", last_rental_day())
     return open_tables(spark, source).bookings.where(running).select("bid", "sdate", "days", "zip")
 
 
@@ -57,7 +55,7 @@ def bookings_inside_period(
     spark: SparkSession, source: Source, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """The bookings that both start and end in a period, so that no other period counts them."""
-    inside = intervals.contains((F.lit(period.first), F.lit(period.last)), ("sdate", end_date()))
+    inside = period.includes("sdate") & period.includes(end_date())
     return open_tables(spark, source).bookings.where(inside).select("bid", "sdate", "days", "zip")
 
 
@@ -108,7 +106,8 @@ def open_balances(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     rentals = tables.bookings.join(still_out(tables), "bid", "left_semi")
     terms = rentals.join(tables.car_models, MODEL)
-    return terms.select("bid", rent().alias("rent"), "deposit", balance().alias("balance"))
+    owed = as_money(balance()).alias("balance")
+    return terms.select("bid", rent().alias("rent"), "deposit", owed)
 
 
 def settlement_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from motorpool.defaults import REPORT_PERIOD
 from motorpool.functions.dates import Period, end_date, last_rental_day
-from motorpool.functions.intervals import overlaps_turnaround
 from motorpool.functions.money import amount
 from motorpool.operators.ranking import with_standing
 from motorpool.plans.allocation import free_cars_per_booking
@@ -35,8 +34,7 @@ def rentals_in_the_way(
 ) -> DataFrame:
     """The rentals that keep allocation from giving their car to a booking for a whole period."""
     tables = open_tables(spark, source)
-    wanted = (F.lit(period.first), F.date_add(F.lit(period.last), 1))
-    near = tables.bookings.where(overlaps_turnaround(("sdate", end_date()), wanted))
+    near = tables.bookings.where(period.touches("sdate", end_date()))
     rentals = near.join(tables.assigns, "bid")
     return rentals.select("bid", "plate", "sdate", end_date().alias("edate"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from motorpool.defaults import EXPORT_DATE
 from motorpool.functions.dates import end_date
-from motorpool.functions.money import balance
+from motorpool.functions.money import as_money, balance
 from motorpool.operators.ranking import with_position
 from motorpool.rentals import still_out
 from motorpool.schema import MODEL
@@ -71,6 +71,6 @@ def overdue_returns(spark: SparkSession, source: Source, as_of: date = EXPORT_DA
             "plate",
             "due_date",
             F.datediff(F.lit(as_of), "due_date").alias("days_overdue"),
-            balance().alias("balance"),
+            as_money(balance()).alias("balance"),
         )
     )

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from motorpool.defaults import BUSINESS_YEAR, PLANNING_HORIZON
 from motorpool.functions.dates import Period
-from motorpool.operators.calendars import busy_spans, clipped, daily_sums, date_sql, idle_spans
+from motorpool.operators.calendars import (
+    busy_spans,
+    clipped,
+    daily_sums,
+    date_sql,
+    idle_spans,
+    with_booked_span,
+)
 from motorpool.operators.groups import with_chunk
 from motorpool.operators.ranking import top_ranked
 from motorpool.rentals import car_spans, trips
@@ -65,9 +72,10 @@ def pool_peak_demand(spark: SparkSession, source: Source) -> DataFrame:
     Bookings are netted into one change per pool and day before they are sorted.
     """
     tables = open_tables(spark, source)
-    edges = "stack(2, sdate, 1, date_add(sdate, days), -1) AS (day, change)"
+    edges = "stack(2, first_day, 1, last_day + 1, -1) AS (day, change)"
     changes = (
-        tables.bookings.selectExpr(*POOL, edges)
+        with_booked_span(tables.bookings)
+        .selectExpr(*POOL, edges)
         .groupBy(*POOL, "day")
         .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS n_starting"))
     )
@@ -78,7 +86,7 @@ def pool_peak_demand(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.sum("n_starting").alias("n_bookings"),
             F.max("running").alias("peak"),
-            F.expr("min(struct(-running, day)).day AS peak_date"),
+            F.expr(date_sql("min(struct(-running, day)).day")).alias("peak_date"),
         )
     )
     supply = tables.car_details.groupBy(*POOL).agg(F.count("*").alias("n_cars"))
@@ -163,3 +171,8 @@ def pack_fleet_lists(
         *(f"coalesce(cars.{column}, array()) AS {name}" for column, name in CAR_LISTS.items()),
         *(f"coalesce({name}, 0) AS {name}" for name in part),
     )
+
+
+def pack_fleet_parts(spark: SparkSession, source: Source, cars_per_record: int = 50) -> DataFrame:
+    """Each model with its cars as parallel lists, in numbered parts of a bounded size."""
+    return pack_fleet_lists(spark, source, cars_per_record)

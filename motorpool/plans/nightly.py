@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Policy
 from motorpool.admission.journal import apply_requests
+from motorpool.admission.ordering import decide_and_retry_returns
 from motorpool.defaults import RUN_DATE
 from motorpool.functions.dates import Period
 from motorpool.operators.joins import stack
@@ -27,64 +28,56 @@ _OUTPUTS = {
     "top_locations": ("publish", "revenue < 0"),
 }
 
+# What a step appends to tables, and the tables that it replaces.
+_Changes = tuple[dict[str, DataFrame], dict[str, DataFrame]]
+
 
 def nightly_close(
     spark: SparkSession, source: Source, store_dir: str | None = None, today: date = RUN_DATE
 ) -> DataFrame:
-    """Close the day before ``today``: admit, allocate, settle, audit and publish.
+    """Close the day before ``today``: admit and settle, allocate, audit and publish.
+
+    Requests of all kinds are decided in their order of arrival. A return that overtook its handover
+    in the feed is then tried once more.
 
     Each step is one commit to the store. Started again after a stop, the close skips the steps
-    that are done and ends with the same tables. Returns are settled last, so one that overtook
-    its handover in the feed still goes through.
+    that are done and ends with the same tables. If new requests have come, all steps run again.
 
     Returns one row per ``step`` and ``subject``, with the number of rows that the store holds on
     it and how many of those need attention: rejected requests, bookings without a car,
     locations with breaches, overdue cars and losses.
     """
     store = open_store(spark, source, store_dir)
-    policy = Policy(today)
-    apply_requests(store, store.requests.where("kind != 'return_car'"), policy=policy)
-    _allocate(store, today)
-    apply_requests(store, store.requests, ["return_car"], policy)
-    _audit(store, today)
-    _publish(store, today)
+    apply_requests(store, store.requests, policy=Policy(today), decide=decide_and_retry_returns)
+    n_decided = store.journal.count()
+    for name, step in (("allocate", _allocate), ("audit", _audit), ("publish", _publish)):
+        job = f"close of {today}: {name}"
+        if not store.has_done(job, n_decided):
+            with scratch_scope(spark):
+                store.commit(*step(store, today), job=job, batch=n_decided)
     return _overview(store)
 
 
-def _allocate(store: Store, today: date) -> None:
-    if store.has_done("close: allocate", today.toordinal()):
-        return
-    with scratch_scope(store.spark):
-        choices = materialize(allocate(store).select("bid", "plate"))
-        store.commit(
-            append={"assigns": choices.where("plate IS NOT NULL")},
-            replace={"last_allocation": choices},
-            job="close: allocate",
-            batch=today.toordinal(),
-        )
+def _allocate(store: Store, today: date) -> _Changes:
+    choices = materialize(allocate(store).select("bid", "plate"))
+    return {"assigns": choices.where("plate IS NOT NULL")}, {"last_allocation": choices}
 
 
-def _audit(store: Store, today: date) -> None:
-    if store.has_done("close: audit", today.toordinal()):
-        return
-    findings = {
+def _audit(store: Store, today: date) -> _Changes:
+    return {}, {
         "rule_scorecard": audits.rule_scorecard(store.spark, store),
         "overdue_returns": desk.overdue_returns(store.spark, store, today),
     }
-    store.commit(replace=findings, job="close: audit", batch=today.toordinal())
 
 
-def _publish(store: Store, today: date) -> None:
-    if store.has_done("close: publish", today.toordinal()):
-        return
+def _publish(store: Store, today: date) -> _Changes:
     closed_day = today - timedelta(days=1)
     month = Period(closed_day.replace(day=1), closed_day)
-    reports = {
+    return {}, {
         "revenue_month_to_date": revenue.compute_revenue(store.spark, store, [month]),
         "location_revenue": revenue.revenue_per_location(store.spark, store, month),
         "top_locations": revenue.top_n_location(store.spark, store, period=month),
     }
-    store.commit(replace=reports, job="close: publish", batch=today.toordinal())
 
 
 def _overview(store: Store) -> DataFrame:

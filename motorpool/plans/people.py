@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from motorpool.defaults import REPORT_PERIOD
 from motorpool.functions.dates import Period, days_inclusive
-from motorpool.functions.intervals import overlaps_closed
 from motorpool.functions.money import STANDARD_TARIFF, Tariff, amount
 from motorpool.sources import Source, open_tables
 
@@ -38,9 +37,8 @@ def hires_in_period(
     spark: SparkSession, source: Source, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """The hires with a working day in a period."""
-    days = (F.lit(period.first), F.lit(period.last))
     hires = open_tables(spark, source).hires
-    return hires.where(overlaps_closed(("fromdate", "todate"), days)).drop("ccnum")
+    return hires.where(period.touches("fromdate", "todate")).drop("ccnum")
 
 
 def hire_fees(spark: SparkSession, source: Source, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:

@@ -114,11 +114,13 @@ def revenue_per_location(
     source: Source,
     period: Period = REPORT_PERIOD,
     tariff: Tariff = STANDARD_TARIFF,
+    zips: Sequence[int] | None = None,
 ) -> DataFrame:
-    """A period's net revenue for every location, idle ones included."""
+    """A period's net revenue for every location, or for those in ``zips``, idle ones included."""
     tables = open_tables(spark, source)
     earned = sum_parts(car_ledger(tables, [period], tariff), "zip")
-    return with_net_revenue(tables.locations.select("zip", "lname").join(earned, "zip", "left"))
+    chosen = tables.locations if zips is None else tables.locations.where(F.col("zip").isin(*zips))
+    return with_net_revenue(chosen.select("zip", "lname").join(earned, "zip", "left"))
 
 
 def top_n_location(

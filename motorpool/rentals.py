@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.functions.dates import end_date, last_rental_day
 from motorpool.functions.money import rent
-from motorpool.operators.calendars import with_span
+from motorpool.operators.calendars import with_booked_span, with_span
 from motorpool.operators.joins import stack
 from motorpool.schema import MODEL
 from motorpool.sources import Tables
@@ -30,7 +29,7 @@ def car_spans(tables: Tables, with_end_day: bool = False) -> DataFrame:
         with_end_day: Count the day on which the car comes back as held too.
     """
     rentals = tables.assigns.select("bid", "plate").join(tables.bookings, "bid")
-    return with_span(rentals, "sdate", end_date() if with_end_day else last_rental_day())
+    return with_booked_span(rentals, with_end_day)
 
 
 def driver_spans(tables: Tables) -> DataFrame:

@@ -70,6 +70,15 @@ class Business:
         chosen = [once[seq] for seq in sorted(once) if kinds is None or once[seq]["kind"] in kinds]
         return [request | self._attempt(request) for request in chosen]
 
+    def retry_early_returns(self, decided):
+        """The same verdicts, after another try for each return that came before its handover."""
+        handed = {r["bid"]: r["seq"] for r in decided if r["kind"] == "handover" and r["accepted"]}
+        for request in decided:
+            early = request["seq"] < handed.get(request["bid"], request["seq"])
+            if request["kind"] == "return_car" and early:
+                request |= self._attempt(request)
+        return decided
+
     def all(self, table, **values):
         index = self._indexes.get((table, *values))
         if index is None or index["of"] is not self.tables[table]:

@@ -5,12 +5,13 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from motorpool.functions import intervals
 from motorpool.functions.dates import Period, age_on, parse_date
 from motorpool.functions.lists import element, list_length, unpack
-from motorpool.functions.money import balance
+from motorpool.functions.money import as_money, balance
 from tests.support import assert_same_rows, day, frame, records
 
 
@@ -83,11 +84,13 @@ def test_age_counts_completed_years(spark):
     assert_same_rows(ages, cases)
 
 
-def test_balance_is_exact_and_never_overflows(spark):
+def test_balance_is_exact_and_never_goes_missing(spark):
     money = "decimal(18,2)"
     cases = [(Decimal("0.10"), 3, Decimal("0.30")), (Decimal(10**15), 1000, Decimal(1))]
     rows = frame(spark, f"daily {money}, days int, deposit {money}", cases)
-    assert_same_rows(rows.select(balance()), [(Decimal("0.00"),), (None,)])
+    assert_same_rows(rows.select(balance()), [(Decimal("0.00"),), (Decimal(10**18 - 1),)])
+    with pytest.raises(PySparkException, match="too large for decimal"):
+        rows.select(as_money(balance())).collect()
 
 
 def test_lists_are_counted_from_one_and_null_outside(spark):

@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from motorpool.operators import first_fit as first_fit_module
 from motorpool.operators.availability import with_free_units
 from motorpool.operators.claims import losers
 from motorpool.operators.components import components
@@ -107,6 +108,32 @@ def test_first_fit(spark, limit_task_rows, task_rows):
     assert_same_rows(placed, expected, ["id", "owner"])
 
 
+def test_no_task_grows_with_what_a_hot_pool_has_served(spark, limit_task_rows, monkeypatch):
+    limit_task_rows(100)
+    for_each_group = first_fit_module.for_each_group
+
+    def guarded(rows, group, function, schema):
+        def run(cell):
+            if cell.num_rows > 200:
+                raise MemoryError(f"a task got {cell.num_rows} rows")
+            return function(cell)
+
+        return for_each_group(rows, group, run, schema)
+
+    monkeypatch.setattr(first_fit_module, "for_each_group", guarded)
+    demands = [(turn, 0, turn % 10, turn % 10, turn % 10) for turn in range(1000)]
+    placed = first_fit(
+        frame(spark, SPANS.replace("owner", "pool") + ", hold_until bigint", demands),
+        frame(spark, "owner bigint, pool bigint", [(unit, 0) for unit in range(90)]),
+        frame(spark, SPANS, []),
+        ["pool"],
+        "id",
+        "owner",
+    )
+    expected = [(turn, turn // 10 if turn < 900 else None) for turn in range(1000)]
+    assert_same_rows(placed, expected, ["id", "owner"])
+
+
 def tangled_claims(dice):
     return [
         (seq, f"r{resource}", dice.randrange(1, 8))
@@ -120,19 +147,29 @@ def chained_claims(_):
     return [(seq, f"r{seq % 2}-{seq // 2 + side}", 1) for seq in range(80) for side in (0, 1)]
 
 
+def waiting_claims(dice):
+    """A third of the claims are needs."""
+    return [
+        (seq, f"r{resource}", dice.randrange(3))
+        for seq in range(70)
+        for resource in dice.sample(range(25), dice.randint(1, 2))
+    ]
+
+
 def hot_claims(dice):
     return [(seq, "hot", 3 << dice.randrange(30)) for seq in range(3000)]
 
 
 @pytest.mark.parametrize("task_rows", [10_000, 30])
-@pytest.mark.parametrize("make", [tangled_claims, chained_claims, hot_claims])
+@pytest.mark.parametrize("make", [tangled_claims, chained_claims, waiting_claims, hot_claims])
 def test_losers(spark, limit_task_rows, make, task_rows):
     limit_task_rows(task_rows)
     claims = make(random.Random(3))
     won, lost = [], []
     for seq in sorted({claim[0] for claim in claims}):
         own = [claim for claim in claims if claim[0] == seq]
-        if any(a[1] == b[1] and a[2] & b[2] for a in own for b in won):
+        unmet = {claim[1] for claim in own if not claim[2]} - {claim[1] for claim in won}
+        if unmet or any(a[1] == b[1] and a[2] & b[2] for a in own for b in won):
             lost.append((seq,))
         else:
             won += own

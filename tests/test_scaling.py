@@ -7,11 +7,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from motorpool.admission import batch
+from motorpool.admission.journal import apply_requests
 from motorpool.catalog import jobs
 from motorpool.plans import allocation, desk, exchange, fleet, intake, revenue
 from motorpool.schema import POOL
-from motorpool.sources import open_tables
-from tests.support import assert_same_rows, records
+from motorpool.sources import open_store, open_tables
+from tests.support import assert_same_rows, make_tables, numbered, records
 
 REPORTS = [
     "top_n_location",
@@ -85,6 +86,39 @@ def test_the_period_and_the_columns_reach_the_scans(spark, sample, configure):
     assert "TakeOrderedAndProject(limit=6" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "bound"),
+    [
+        ("bookings_in_period", "LessThanOrEqual(sdate,2024-01-31)"),
+        ("bookings_inside_period", "GreaterThanOrEqual(sdate,2024-01-15)"),
+        ("hires_in_period", "GreaterThanOrEqual(todate,2024-01-15)"),
+        ("rentals_in_the_way", "LessThanOrEqual(sdate,2024-01-31)"),
+        ("cars_free_in_period", "LessThanOrEqual(sdate,2024-01-31)"),
+    ],
+)
+def test_lookups_push_their_period_into_the_scan(spark, sample, configure, name, bound):
+    configure({"spark.sql.maxMetadataStringLength": 999})
+    assert bound in plan_of(jobs()[name](spark, sample))
+
+
+def test_a_batch_reads_only_its_own_stretch_of_the_history(spark, sample, configure, written_plans):
+    configure({"spark.sql.maxMetadataStringLength": 999})
+    store = open_store(spark, sample)
+    for start in (10, 20):
+        written_plans.clear()
+        calls = numbered("return_car", [{"bid": 7, "eid": 1}, {"bid": 9, "eid": 1}], start)
+        apply_requests(store, make_tables(spark, requests=calls).requests)
+    assert "GreaterThanOrEqual(seq,20), LessThanOrEqual(seq,21)" in written_plans[0]
+    bounded = r"(\w+)\.parquet.*GreaterThanOrEqual\(bid,7\), LessThanOrEqual\(bid,9\)"
+    assert set(re.findall(bounded, "".join(written_plans))) == {"bookings", "handover"}
+
+
+def test_long_keys_are_not_broadcast(spark, sample, nothing_is_small, written_plans, monkeypatch):
+    monkeypatch.setattr(batch, "_MAX_BROADCAST_BYTES", 100)
+    intake.admit_customers(spark, sample)
+    assert "Broadcast" not in "".join(written_plans)
+
+
 def test_a_hot_pool_is_split_over_tasks(spark, data_dir, configure, nothing_is_small):
     # In a smaller sample, the fixed size of each shuffle block would hide the skew.
     sample = open_tables(spark, data_dir / "sf0.1")

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from motorpool.plans import allocation, desk, exchange, intake, quality, summaries
 from motorpool.plans.nightly import nightly_close
-from motorpool.schema import REQUEST_KINDS, TABLES
+from motorpool.schema import TABLES
 from motorpool.scratch import materialize, scratch_scope
 from motorpool.sources import Store, open_store, open_tables
 from motorpool.sources import store as store_module
@@ -116,11 +116,10 @@ def test_the_nightly_close_resumes(spark, world, export, tmp_path, stop_at_commi
     assert_same_rows(nightly_close(spark, str(tmp_path)), overview)
 
     business = Business(world)
-    decided = business.replay({*REQUEST_KINDS, "?"} - {"return_car"})
+    decided = business.retry_early_returns(business.replay())
     plates = [row["plate"] for row in business.allocate()]
-    decided += business.replay(["return_car"])
     store = Store(spark, str(tmp_path))
-    assert store.version == 5
+    assert store.version == 4
     for name in TABLES:
         assert_same_rows(store[name], business.tables[name])
     counts = {row["subject"]: (row["n_rows"], row["n_flagged"]) for row in overview}
@@ -174,8 +173,9 @@ def test_allocating_again_assigns_nothing_more(spark, world, export, tmp_path):
 
 
 def test_scratch_tables_end_with_their_scope(spark):
-    with scratch_scope(spark):
+    with scratch_scope(spark) as keep:
+        kept = keep(spark.range(2))
         [file, *_] = materialize(spark.range(3)).inputFiles()
         path = Path(file.removeprefix("file:"))
         assert path.exists()
-    assert not path.exists()
+    assert not path.exists() and kept.count() == 2
