@@ -1,4 +1,4 @@
-"""Positions and ranks over a whole table, without passing it through one task.
+"""Positions, running totals and ranks over a whole table, without passing it through one task.
 
 Ranks here follow one tie rule: a row's rank is the number of rows whose value is at least its
 own. Ties take their last position, so 9, 9, 7 rank 2, 2, 3.
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorpool.functions import ColumnOrName
-from motorpool.scratch import checkpoint
+from motorpool.scratch import checkpoint, materialize
 
 
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "pos") -> DataFrame:
@@ -36,6 +36,28 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "p
     return ranges.join(F.broadcast(shifts), "_range").select(*rows.columns, position)
 
 
+def with_running_total(rows: DataFrame, value: str, group: str, order: Sequence[str]) -> DataFrame:
+    """Add the ``running_total`` of ``value`` within each non-null ``group``, in a unique ``order``.
+
+    A large group is spread over several ranges, each of which starts from the total of those before
+    it. ``rows`` is read twice, so pass a materialized table.
+    """
+    spread = rows.repartitionByRange(group, *order)
+    ranges = materialize(spread.withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only one group per range can have begun in an earlier one, which bounds the broadcast.
+    carried = materialize(
+        ranges.groupBy(group, "_range")
+        .agg(F.sum(value).alias("_sum"))
+        .select(group, "_range", F.sum("_sum").over(earlier).alias("_carried"))
+        .where("_carried IS NOT NULL")
+    )
+    so_far = F.sum(value).over(Window.partitionBy(group, "_range").orderBy(*order))
+    running = (so_far + F.coalesce("_carried", F.lit(0))).alias("running_total")
+    placed = ranges.join(F.broadcast(carried), [group, "_range"], "left")
+    return placed.select(*rows.columns, running)
+
+
 def with_standing(rows: DataFrame, value: str, tiebreak: Sequence[ColumnOrName]) -> DataFrame:
     """Rank all rows by a value that is never null, highest first.
 

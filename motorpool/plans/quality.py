@@ -19,7 +19,7 @@ from motorpool.functions.money import balance
 from motorpool.operators.joins import join_summary, stack, with_key_in
 from motorpool.operators.reconcile import compare_ordered, compare_unordered
 from motorpool.rentals import employee_ties
-from motorpool.schema import DATE_COLUMNS, MODEL, TABLES, Table
+from motorpool.schema import DATE_COLUMNS, MODEL, TABLES, Table, key_as_text
 from motorpool.scratch import materialize, scratch_scope
 from motorpool.session import concurrently
 from motorpool.sources import Source, Tables, open_store, open_tables
@@ -65,17 +65,15 @@ def check_row_predicate(spark: SparkSession, source: Source, today: date = RUN_D
     return _findings(incoming, tests).withColumnRenamed("finding", "column_name")
 
 
-def _key_as_text(key: Sequence[str]) -> str:
-    """SQL for a key as the texts ``key1`` and ``key2``, so that all tables fit one result."""
-    first, second = (*key, "''")[:2]
-    return f"string({first}) AS key1, string({second}) AS key2"
+def _key_fields(key: Sequence[str]) -> str:
+    return ", ".join(key_as_text(key))
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming rows whose primary key is missing, already stored, or shared among them."""
     tables = open_tables(spark, source)
     key = ["table_name", "key1", "key2"]
-    keys = {name: [f"struct({_key_as_text(table.key)})"] for name, table in TABLES.items()}
+    keys = {name: [f"struct({_key_fields(table.key)})"] for name, table in TABLES.items()}
     incoming = _findings(of_kind(tables.requests, *TABLES), keys)
     incoming = materialize(incoming.select("seq", "table_name", "finding.*"))
     incoming = incoming.withColumn("null_key", F.expr("key1 IS NULL OR key2 IS NULL"))
@@ -141,7 +139,7 @@ def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
             key = list(parent.key)
             pointers = _stored_and_incoming(tables, children, key).dropna(subset=key)
             missing = pointers.join(_stored_and_incoming(tables, [name], key), key, "left_anti")
-            finding = f"struct('{name}' AS parent_table, {_key_as_text(key)}) AS missing"
+            finding = f"struct('{name}' AS parent_table, {_key_fields(key)}) AS missing"
             orphans.append(missing.selectExpr("table_name", finding, "seq"))
     counts = _count_by_origin(stack(orphans), "table_name", "missing")
     return counts.select("table_name", "missing.*", "n_stored", "n_requests")

@@ -6,7 +6,7 @@ the admission of requests both derive their Spark expressions from these declara
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -249,3 +249,9 @@ def ddl(name: str) -> str:
 def request_columns(kinds: Iterable[str]) -> list[str]:
     """The columns that count for any of ``kinds``."""
     return list(dict.fromkeys(column for kind in kinds for column in REQUEST_KINDS[kind]))
+
+
+def key_as_text(key: Sequence[str], name: str = "key") -> list[str]:
+    """SQL for a key as the texts ``key1`` and ``key2``, so that all tables fit one result."""
+    first, second = (*key, "''")[:2]
+    return [f"string({first}) AS {name}1", f"string({second}) AS {name}2"]

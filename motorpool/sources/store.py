@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from motorpool.filesystem import absolute, count_files, escape_glob, publish_text, read_text
+from motorpool.operators.joins import stack
 from motorpool.schema import DECLARED_COLUMNS, ddl
 from motorpool.session import concurrently
 from motorpool.sources.database import DATABASE_PREFIX, Database
@@ -73,13 +74,16 @@ class Store(Tables):
         replace: Mapping[str, DataFrame] | None = None,
         job: str | None = None,
         batch: int = 0,
+        split_by: Mapping[str, str] | None = None,
     ) -> None:
         """Append to some tables and replace others, all or nothing.
 
         Args:
             job: Recorded together with the rows, for :meth:`has_done`.
             batch: How far ``job`` has come, if it commits more than once.
+            split_by: For new tables, a column whose values each get a folder of their own.
         """
+        self._state["split_by"] = self._state.get("split_by", {}) | dict(split_by or {})
         writes = {name: partial(self._append, name, rows) for name, rows in (append or {}).items()}
         writes |= {name: partial(self._write, name, rows) for name, rows in (replace or {}).items()}
         written = dict(zip(writes, concurrently(self.spark, writes.values())))
@@ -92,7 +96,7 @@ class Store(Tables):
         """Drop every table and the progress of every job, and start again from ``tables``."""
         writes = [partial(self._write, name, rows) for name, rows in tables.items()]
         written = dict(zip(tables, concurrently(self.spark, writes)))
-        self._publish(tables=written, progress={}, reset_at=self.version + 1)
+        self._publish(tables=written, progress={}, split_by={}, reset_at=self.version + 1)
 
     def _append(self, name: str, rows: DataFrame) -> dict:
         if not self.holds(name):
@@ -112,7 +116,9 @@ class Store(Tables):
     def _write(self, name: str, rows: DataFrame, n_appends: int = 0) -> dict:
         """Write a new part, and return the entry of a table that has only this part."""
         part = {"id": uuid.uuid4().hex, "appends": n_appends}
-        rows.write.parquet(self._part_folder(name, part))
+        column = self._split_column(name)
+        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+        writer.parquet(self._part_folder(name, part))
         schema = ddl(name) if name in DECLARED_COLUMNS else rows.schema.toDDL()
         return {"schema": schema, "parts": [part]}
 
@@ -130,7 +136,13 @@ class Store(Tables):
 
     def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
         folders = [escape_glob(self._part_folder(name, part)) for part in parts]
-        return self.spark.read.schema(self._state["tables"][name]["schema"]).parquet(*folders)
+        reader = self.spark.read.schema(self._state["tables"][name]["schema"])
+        if self._split_column(name):
+            return stack(map(reader.parquet, folders))
+        return reader.parquet(*folders)
+
+    def _split_column(self, name: str) -> str | None:
+        return self._state.get("split_by", {}).get(name)
 
     def _part_folder(self, name: str, part: dict) -> str:
         return f"{self.address}/tables/{name}/{part['id']}"
