@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from motorpool.session import shuffle_partitions
+from motorpool.session import set_default, shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -23,8 +23,7 @@ _OUTPUT_ROWS = 10_000
 
 def limit_batches(spark: SparkSession) -> None:
     """Keep batches small, unless the session has its own choice of their size."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    set_default(spark, _BATCH_SETTING, _BATCH_BYTES)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -89,7 +89,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .where(f"item.n_tokens >= {matching.min_item}")
         .withColumn("length", F.least("item.n_tokens", F.lit(matching.window)))
     )
-    windows = items.selectExpr("*", "explode(sequence(0, item.n_tokens - length)) AS at").selectExpr(
+    starts = items.selectExpr("*", "explode(sequence(0, item.n_tokens - length)) AS at")
+    windows = starts.selectExpr(
         "* EXCEPT (template)",
         "slice(template, at + 1, length) AS kinds",
         "explode(array(template, caseless)) AS template",
@@ -109,7 +110,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _likely_windows(docs: DataFrame, wanted: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """The windows of ``docs`` that pass a Bloom filter of the wanted keys; only they are shuffled."""
+    """The windows of ``docs`` that pass a Bloom filter of the wanted keys, and so get shuffled."""
     word = F.pmod(F.shiftright("key", 18), F.lit(_FILTER_WORDS)).alias("word")
     bloom = wanted.groupBy(word).agg(F.bit_or(_filter_bits()).alias("bits"))
 
@@ -143,8 +144,8 @@ def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
     """
     fillings = f"""transform(
         filter(arrays_zip(kinds, asked, found), slot -> slot.kinds IN ({NAME}, {UNIT})),
-        slot -> struct(rtrim('S', upper(slot.asked)) AS asked, rtrim('S', upper(slot.found)) AS found)
-    )"""
+        slot -> struct(
+            rtrim('S', upper(slot.asked)) AS asked, rtrim('S', upper(slot.found)) AS found))"""
     windows = hits.selectExpr(
         "identity",
         "item",

@@ -42,7 +42,8 @@ def features(text: bytes) -> np.ndarray:
 
 def _gaps(keys: np.ndarray) -> np.ndarray:
     """For each key, the bit length of the distance back to an equal one; 0 if there is none."""
-    ordered = np.sort(keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64))
+    places = np.arange(len(keys), dtype=np.uint64)
+    ordered = np.sort(keys.astype(np.uint64) << np.uint64(32) | places)
     gaps = ordered[1:] - ordered[:-1]
     return np.frexp(np.where(gaps < len(keys), gaps, 0))[1].astype(np.uint32)
 

@@ -3,7 +3,7 @@
 A byte is predicted from the longest context in which training saw it. Each longer context that was
 seen, but never before this byte, costs an escape. As in Moffat's method C, the escape counts as
 often as the context has distinct successors. Those successors are then excluded from the shorter
-context, since the byte is none of them. Below the empty context, all unseen bytes are equally likely.
+context, since the byte is none of them. Below the empty context, unseen bytes are equally likely.
 
 The trie is two tables, nodes and edges, so it can outgrow any machine and nothing is pruned.
 """
@@ -53,18 +53,20 @@ class PpmModel:
         with workspace(docs.sparkSession) as keep:
             paths = _paths(count_tokens(docs, _tokenizer(order)), order)
             edges = keep(paths.groupBy("depth", "context", "symbol").agg(F.sum("n").alias("n")))
-            shorter = edges.selectExpr("depth + 1 AS depth", "context AS parent", "symbol", "n AS m")
+            shorter = edges.selectExpr(
+                "depth + 1 AS depth", "context AS parent", "symbol", "n AS n_in_parent"
+            )
             nodes = (
                 edges.withColumn("parent", F.expr(_latest("context", "depth - 1")))
                 .join(shorter, ["depth", "parent", "symbol"], "left")
                 .groupBy("depth", "context")
-                .agg(F.sum("n"), F.count("*"), F.coalesce(F.sum("m"), F.count("*")))
+                .agg(F.sum("n"), F.count("*"), F.coalesce(F.sum("n_in_parent"), F.count("*")))
                 .toDF("depth", "context", "total", "distinct", "excludes")
             )
             return cls(order, edges, keep(nodes))
 
     def score(self, docs: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS) -> DataFrame:
-        """One row per row of ``docs``, with the log10 probability of its bytes and end as ``score``.
+        """A row for each of ``docs``; ``score`` is the log10 probability of its bytes and end.
 
         ``identity.doc_id`` names the row; null and repeated ids are passed on. ``n_tokens`` counts
         its symbols, and ``n_known`` those that needed no escape. Other columns are ignored.
@@ -119,7 +121,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
 
 
 def _paths(grams: DataFrame, order: int) -> DataFrame:
-    """Each gram ``token`` once per ``depth``, with its ``context`` there and its last ``symbol``."""
+    """Each gram ``token`` once per ``depth``, with its ``context`` there and its ``symbol``."""
     return grams.selectExpr("*", f"explode(sequence(0, {order})) AS depth").selectExpr(
         "*", f"{_latest('token >> 8', 'depth')} AS context", "token & 255 AS symbol"
     )

@@ -70,8 +70,9 @@ class QualityModel:
 
 
 def _count_votes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All that the label model needs of the corpus: at most 3 ** len(LABELLERS) counted patterns."""
-    voted = flat_map_rows(docs.select(utf8()), lambda text: [(votes(text),)], "votes array<tinyint>")
+    """All that the label model needs of a corpus: up to 3 ** len(LABELLERS) counted patterns."""
+    texts = docs.select(utf8())
+    voted = flat_map_rows(texts, lambda text: [(votes(text),)], "votes array<tinyint>")
     counted = sorted(voted.groupBy("votes").count().collect())
     patterns = np.array([row["votes"] for row in counted], int).reshape(-1, len(LABELLERS))
     return patterns, np.array([row["count"] for row in counted], float)

@@ -70,7 +70,7 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that the mix takes of each document, its source's target, and the shards it is in."""
+    """The words that the mix takes of each document, its source's target, and its shards."""
     plan = plan_mix(read_documents(spark, folder))
     # A document is drawn at most once per epoch, which bounds its list.
     drawn = plan.draws.groupBy("identity").agg(F.expr("sort_array(collect_list(shard)) AS shards"))

@@ -78,7 +78,7 @@ def _members(docs: DataFrame, shingle: int, max_distance: int, tile_rows: int) -
         signed = materialize(flat_map_rows(docs.select(identity(), utf8()), sign, schema))
         # Copies become one fingerprint before anything is replicated.
         distinct = materialize(signed.groupBy("fingerprint").agg(first_of("identity")))
-        spread = distinct.select("fingerprint").repartition(shuffle_partitions(spark), "fingerprint")
+        spread = distinct.drop("first").repartition(shuffle_partitions(spark), "fingerprint")
         labels = label_nodes(link_fingerprints(spread, max_distance, tile_rows))
         labelled = materialize(
             distinct.join(labels.toDF("fingerprint", "component"), "fingerprint", "left")

@@ -25,9 +25,9 @@ PASSAGES = {
     "a part": (" ".join(ORIGINAL.split()[5:20]), 1, False),
     "new slots": (QUESTION.format("Zoë", "1,250.5", "km", "Li", 3, "km", "Li", "Zoë"), 1, True),
     "new numbers in lower case": (ORIGINAL.replace("12", "7").lower(), 1, True),
-    "a name becomes two": (QUESTION.format("Eve", 5, "km", "Li", 3, "km", "Sam", "Ida"), None, False),
-    "two names become one": (QUESTION.format("Li", 5, "km", "Li", 3, "km", "Li", "Li"), None, False),
-    "a unit becomes two": (QUESTION.format("Eve", 5, "km", "Li", 3, "kg", "Li", "Eve"), None, False),
+    "split names": (QUESTION.format("Eve", 5, "km", "Li", 3, "km", "Sam", "Ida"), None, False),
+    "merged names": (QUESTION.format("Li", 5, "km", "Li", 3, "km", "Li", "Li"), None, False),
+    "a split unit": (QUESTION.format("Eve", 5, "km", "Li", 3, "kg", "Li", "Eve"), None, False),
     "slots of other types": (QUESTION.format(1, "Eve", 5, 2, "Li", 5, 2, 1), None, False),
     "a common phrase": ("have to walk each morning", None, False),
     "the same table": (TABLE, 2, False),
@@ -44,7 +44,8 @@ def benchmark(spark, items=BENCHMARK):
 def findings(spark):
     passages = enumerate(PASSAGES.values())
     rows = [(n, f"{prose(n, 50)} {passage} {prose(n + 99, 50)}") for n, (passage, *_) in passages]
-    return by_id(find_leaks(with_clashing_columns(corpus(spark, rows + odd_rows())), benchmark(spark)))
+    docs = with_clashing_columns(corpus(spark, rows + odd_rows()))
+    return by_id(find_leaks(docs, benchmark(spark)))
 
 
 @pytest.mark.parametrize("case", PASSAGES)

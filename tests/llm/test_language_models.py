@@ -67,7 +67,8 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, order, broadcast_token
     training = [prose(n, 80) for n in range(20)]
     unseen = [prose("new", 80), prose("new", 80)[::-1], "", "?!"]
     model, slow = PpmModel.train(corpus(spark, training), order), SlowPpm(training, order)
-    found = by_id(model.score(corpus(spark, unseen), broadcast_tokens).select("identity.*", "score"))
+    scored = model.score(corpus(spark, unseen), broadcast_tokens)
+    found = by_id(scored.select("identity.doc_id", "score"))
     scores = [found[n]["score"] for n in range(len(unseen))]
     assert scores == pytest.approx([slow.score(text) for text in unseen], rel=1e-9)
     assert order == 0 or scores[0] > scores[1] / 2

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from motorpool.llm import queries
 from motorpool.llm.hypergeometric import deal_quotas, hypergeometric
 from motorpool.llm.mixing import Recipe, mix_sources, plan_mix
-from tests.llm.corpora import corpus, odd_rows, prose, sample_rows, with_clashing_columns, write_corpus
+from tests.llm.corpora import (
+    corpus,
+    odd_rows,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_same_rows, records
 
 
@@ -44,7 +51,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, data_dir,
         assert abs(sum(row["taken"] for row in own) - target) <= max(r["size"] for r in own) / 2
         epochs = target / max(sizes[source], 1)
         for row in own:
-            assert row["taken"] in (row["size"] * math.floor(epochs), row["size"] * math.ceil(epochs))
+            assert row["taken"] in (row["size"] * int(epochs), row["size"] * math.ceil(epochs))
 
 
 def test_the_mix_is_shuffled_into_even_shards_alike_on_every_run(spark, configure):
@@ -68,7 +75,8 @@ def test_quantiles_are_those_of_the_exact_distribution(spark):
     chances = spark.range(1000).select(((F.col("id") + 0.5) / 1000).alias("chance"))
     for good, bad, draws in [(5, 9, 7), (30, 2, 20), (0, 4, 2), (3, 3, 6), (4000, 6000, 5000)]:
         urn = (F.lit(n).cast("bigint") for n in (good, bad, draws))
-        found = Counter(r[0] for r in chances.select(hypergeometric(*urn, F.col("chance"))).collect())
+        drawn = chances.select(hypergeometric(*urn, F.col("chance")))
+        found = Counter(row[0] for row in drawn.collect())
         for k, n in found.items():
             exact = math.comb(good, k) * math.comb(bad, draws - k) / math.comb(good + bad, draws)
             assert exact > 0 and abs(n - 1000 * exact) <= 1

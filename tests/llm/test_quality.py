@@ -38,7 +38,8 @@ def test_verdicts_agree_with_labels_that_training_never_reads(spark, data_dir):
 def test_a_small_sample_is_enough_for_held_out_documents(spark, data_dir):
     docs = read_documents(spark, data_dir / "sf0.01")
     model = QualityModel.train(docs.where("doc_id % 2 = 0"), max_examples=300)
-    assert_agrees_with_labels(by_id(model.classify(docs.where("doc_id % 2 = 1"))), data_dir / "sf0.01")
+    held_out = by_id(model.classify(docs.where("doc_id % 2 = 1")))
+    assert_agrees_with_labels(held_out, data_dir / "sf0.01")
 
 
 def test_a_clean_corpus_is_kept_whole(spark):

@@ -34,7 +34,7 @@ ALGORITHM = der(0x30, der(6, bytes.fromhex("2a864886f70d010101")), der(5))
 CIPHER = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")), der(0x30))
 KEYS = {
     "rsa_private_key": RSA,
-    "dsa_private_key": der(0x30, der(2, b"\0"), *(der(2, noise(n)) for n in (129, 21, 128, 128, 20))),
+    "dsa_private_key": der(0x30, der(2, b"\0"), *(der(2, noise(n)) for n in (65, 21, 64, 64, 20))),
     "ec_private_key": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8)))),
     "pkcs8_private_key": der(0x30, der(2, b"\0"), ALGORITHM, der(4, RSA)),
     "encrypted_private_key": der(0x30, CIPHER, der(4, noise(160))),
@@ -94,12 +94,14 @@ def test_look_alikes_are_not_reported(encoding):
     for _ in range(3000):
         bottomless = der(0x30, bottomless)
     cut_short = [key[:-3] for key in KEYS.values()]
-    for data in (noise(300), b"\x30" + noise(90), public, wrong_inner_length, bottomless, *cut_short):
+    random_bytes = [noise(300), b"\x30" + noise(90)]
+    for data in (*random_bytes, public, wrong_inner_length, bottomless, *cut_short):
         assert confirmed(f"see {ENCODINGS[encoding](data)} here") == []
 
 
 def test_each_key_of_a_list_is_reported():
-    lines = [b64(KEYS["ec_private_key"])] * 3 + [b64(noise(51)), b64(KEYS["ec_private_key"]), b64(RSA)]
+    small = b64(KEYS["ec_private_key"])
+    lines = [small, small, small, b64(noise(51)), small, b64(RSA)]
     assert [written for _, written in confirmed("\n".join(lines))] == lines[:3] + lines[4:]
 
 
@@ -112,10 +114,11 @@ def test_a_token_needs_a_header_that_fits_its_signature():
 
 
 def plain_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
-    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
-    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    for kind, pattern, shortest in ((1, "AKIA[A-Z0-9]+", 20), (2, "[0-9a-f]+", 24)):
+        matches = re.finditer(pattern, text)
+        found += [(m.start(), kind, m.end()) for m in matches if len(m[0]) >= shortest]
     return [f"{PATTERN_KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(found)]
 
 

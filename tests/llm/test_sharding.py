@@ -48,7 +48,8 @@ def test_written_shards_read_back_in_order(spark, tmp_path):
     write_shards(assign_shards(corpus(spark, texts), 4, -F.col("doc_id")), str(tmp_path / "out"))
     files = sorted(tmp_path.glob("out/shard=*/*.parquet"))
     assert len(files) == 4
-    assert [text for file in files for text in pq.read_table(file)["text"].to_pylist()] == texts[::-1]
+    read_back = [text for file in files for text in pq.read_table(file)["text"].to_pylist()]
+    assert read_back == texts[::-1]
 
 
 def test_odd_tables(spark):

@@ -49,7 +49,7 @@ def test_a_window_is_found_at_every_alignment_and_one_word_less_is_not(spark):
 
 def test_a_passage_is_found_when_an_earlier_document_has_all_its_anchors(spark):
     words = numbered_words("w", 50).split()
-    decoys = [f"{numbered_words(n, n)} {' '.join(words[:49])} | {' '.join(words[1:])}" for n in range(31)]
+    decoys = [" ".join([numbered_words(n, n), *words[:49], "|", *words[1:]]) for n in range(31)]
     assert_like_brute_force(spark, list(enumerate([*decoys, " ".join(words), " ".join(words)])), 50)
 
 
