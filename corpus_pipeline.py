@@ -27,7 +27,7 @@ N_SHARDS = 24
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, as it does null and blank texts."""
+    """Drop what a classifier trained on these documents rejects, null and blank texts too."""
     return QualityModel.train(docs).filter(docs)
 
 
