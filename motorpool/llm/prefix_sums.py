@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from motorpool.session import shuffle_partitions
 
+# The ranges travel as JSON, which by default would cut times to milliseconds.
+_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT = {"timestampFormat": f"{_TIME}XXXXX", "timestampNTZFormat": _TIME}
+
 
 @dataclass(frozen=True)
 class PrefixSums:
@@ -39,8 +43,8 @@ class PrefixSums:
         )
         entry = F.struct("part", "first", "size_before", "rows_before")
         table = totals.agg(F.sort_array(F.collect_list(entry)).alias("ranges"), F.sum("size"))
-        as_json, total_size = table.withColumn("ranges", F.to_json("ranges")).first()
-        ranges = F.from_json(F.lit(as_json), table.schema["ranges"].dataType)
+        as_json, total_size = table.withColumn("ranges", F.to_json("ranges", _EXACT)).first()
+        ranges = F.from_json(F.lit(as_json), table.schema["ranges"].dataType, _EXACT)
         return cls(ranges, n_ranges, total_size or 0)
 
     def apply(self, rows: DataFrame, *tiebreak: Column) -> DataFrame:

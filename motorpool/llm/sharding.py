@@ -27,17 +27,19 @@ def assign_shards(
     A row goes where its middle lies, so no shard misses its target by more than the largest row.
     Slots count from 0 without gaps. With very few or very large rows, some shards stay empty.
 
-    Rows that tie in ``order``, repeated ones too, each get a slot of their own, and nulls come
-    first. Columns that are named like the three new ones are replaced.
+    Nulls come first, ties are broken by a hash of the text, and repeated rows each get a slot of
+    their own. Columns that are named like the three new ones are replaced.
 
     Args:
-        order: ``doc_id`` by default. Rows that tie in it share a task.
+        order: ``doc_id`` by default.
         size: A positive number. By default the text's UTF-8 bytes, none if it is null, plus 8.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
+    order = F.col("doc_id") if order is None else order
+    tiebreak = F.xxhash64("text") if "text" in docs.columns else F.lit(0)
     rows = docs.select(
-        (F.col("doc_id") if order is None else order).alias("key"),
+        F.struct(order.alias("order"), tiebreak.alias("tiebreak")).alias("key"),
         (record_size() if size is None else size).alias("size"),
         F.struct("*").alias("row"),
     )
