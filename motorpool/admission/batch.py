@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.operators.joins import stack, with_key_in
-from motorpool.schema import TABLES, request_columns
+from motorpool.schema import REQUEST_KINDS, TABLES
 from motorpool.sources import Tables
 from motorpool.sources.requests import of_kind, with_dates
 from motorpool.sources.tables import empty_table
@@ -75,7 +75,7 @@ class Batch:
 
     def matching(self, stored: DataFrame, key: list[str], *kinds: str) -> DataFrame:
         """The stored rows whose ``key`` a request of some kinds names."""
-        named = of_kind(self.requests, *kinds).select(key)
+        named = stack(self.rows(kind).select(key) for kind in kinds)
         if self.is_small:
             return stored.join(F.broadcast(named), key, "left_semi")
         return with_key_in(stored, named, key)
@@ -89,12 +89,15 @@ class _FilteredByKey(Tables):
 
     def _read(self, name: str) -> DataFrame:
         rows, key = super()._read(name), list(TABLES[name].key)
-        if TABLES[name].unique or not set(key) <= set(request_columns(self._kinds)):
+        if TABLES[name].unique or not (kinds := self._kinds_with(key)):
             return rows
         if key == ["bid"]:
             # Unlike a join, bounds reach the scan, which then skips the files of other bookings.
             rows = rows.where(F.col("bid").between(*self._batch.bids))
-        return self._batch.matching(rows, key, *self._kinds) if self._batch.is_small else rows
+        return self._batch.matching(rows, key, *kinds) if self._batch.is_small else rows
+
+    def _kinds_with(self, key: list[str]) -> list[str]:
+        return [kind for kind in self._kinds if set(key) <= set(REQUEST_KINDS[kind])]
 
 
 @dataclass(frozen=True)

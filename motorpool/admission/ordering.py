@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from itertools import count
 
 from motorpool.admission import master_data, rental_steps
 from motorpool.admission.batch import Batch, Decider, Ruling
@@ -87,10 +88,12 @@ def _staff_and_their_work(changes: StaffChanges, batch: Batch, tables: Tables) -
     """Settle the one circle between tables: work needs an employee, and then ties them.
 
     Staff and work are decided in turn until the verdicts on staff stay the same. A verdict
-    depends only on earlier ones, so every turn is right for a longer stretch of the batch.
+    depends only on earlier ones, so every turn is right for a longer stretch of the batch. Two
+    turns are usual. If they do not settle it, there are long chains. Then just the work at stake
+    is replayed together with the staff, which follows each chain to its end inside one task.
     """
     staff = changes.decide(tables)
-    while True:
+    for turn in count(1):
         work, afterwards = _run(_WORK, batch, staff.applied_to(tables))
         if not work:
             return [staff]
@@ -99,3 +102,6 @@ def _staff_and_their_work(changes: StaffChanges, batch: Batch, tables: Tables) -
         if same_rows(*accepted):
             return [revised, *work]
         staff = revised
+        if turn == 2:
+            foresight = StaffChanges(batch, tables, rental_steps.possible_work(batch, tables))
+            staff = foresight.decide(tables)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Batch, Ruling, since_sql
 from motorpool.admission.competition import first_per_claim, first_per_key
-from motorpool.admission.screening import refuse, require, screen
+from motorpool.admission.screening import look_up, refuse, require, screen
 from motorpool.functions.dates import end_date
 from motorpool.functions.intervals import contains
 from motorpool.functions.money import balance, too_large
@@ -43,18 +43,23 @@ def decide_assigns(batch: Batch, tables: Tables) -> Ruling:
     wanted = with_booked_span(refuse(rows, faults), prefix="bookings_")
     # With their size known, the assignments of a few cars find their bookings without a shuffle.
     assigned = materialize(batch.matching(tables.assigns, ["plate"], "assigns"))
-    return _reserve(wanted, ASSIGNS, "plate", car_spans(tables.replacing(assigns=assigned)))
+    held = car_spans(tables.replacing(assigns=assigned))
+    return _reserve(*_screen_days(wanted, ASSIGNS, "plate", held), ASSIGNS, "plate")
 
 
 def decide_hires(batch: Batch, tables: Tables) -> Ruling:
     """A hire must lie within its booking and share no day with another hire of its ``eid``."""
+    return _reserve(*_screen_hires(batch, tables, HIRES), HIRES, "eid")
+
+
+def _screen_hires(batch: Batch, tables: Tables, table: Table) -> tuple[DataFrame, set[int]]:
     known = batch.named_in(tables, "hires")
-    rows = require(screen(batch.rows("hires"), HIRES, known, batch.policy.today), known, BOOKINGS)
+    rows = require(screen(batch.rows("hires"), table, known, batch.policy.today), known, BOOKINGS)
     booked = ("bookings_sdate", end_date("bookings_sdate", "bookings_days"))
     rows = rows.withColumn("inside", contains(booked, ("fromdate", "todate")))
     rows = refuse(rows, {"the hire lies outside its booking": "NOT inside"})
     held = batch.matching(driver_spans(tables), ["eid"], "hires")
-    return _reserve(with_span(rows, "fromdate", "todate"), HIRES, "eid", held)
+    return _screen_days(with_span(rows, "fromdate", "todate"), HIRES, "eid", held)
 
 
 def decide_handovers(batch: Batch, tables: Tables) -> Ruling:
@@ -68,16 +73,42 @@ def decide_handovers(batch: Batch, tables: Tables) -> Ruling:
 def decide_returns(batch: Batch, tables: Tables) -> Ruling:
     """Returns that were settled by hand, and those to be settled here at the booked rates."""
     known = batch.named_in(tables, "returned", "return_car")
-    rows = batch.rows("returned")
-    if "return_car" in batch.kinds:
-        rows = stack([rows, _settled(batch, known)])
-    ruling = first_per_key(screen(rows, RETURNED, known, batch.policy.today), RETURNED)
+    ruling = first_per_key(_screen_returns(batch, known, RETURNED), RETURNED)
     charges = ruling.added["returned"].selectExpr(
         "seq", "ccnum AS settled_ccnum", "cost AS settled_cost"
     )
     return replace(ruling, verdicts=ruling.verdicts.join(charges, "seq", "left"))
 
 
+def possible_work(batch: Batch, tables: Tables) -> DataFrame:
+    """The handovers, returns and hires that only their employee or one another can still stop."""
+    known = batch.named_in(tables, "handover", "returned", "return_car")
+    unstaffed = replace(HANDOVER, parents=(ASSIGNS, BOOKINGS))
+    handovers = screen(batch.rows("handover"), unstaffed, known, batch.policy.today)
+    returns = _screen_returns(batch, known, replace(RETURNED, parents=()))
+    hires, _ = _screen_hires(batch, tables, replace(HIRES, parents=(ASSIGNS,)))
+    by_table = {
+        "handover": handovers,
+        "returned": look_up(returns, known.handover, ["bid"], "handover"),
+        "hires": hires,
+    }
+    work = stack(rows.withColumn("table", F.lit(name)) for name, rows in by_table.items())
+    return work.where("reason IS NULL").selectExpr(
+        "seq",
+        "'work' AS record",
+        "eid",
+        "bookings_zip AS zip",
+        "struct(table, bid, first_day, last_day, handover_bid IS NOT NULL AS handed_over) AS work",
+    )
+
+
+def _screen_returns(batch: Batch, known: Tables, table: Table) -> DataFrame:
+    rows = batch.rows("returned")
+    if "return_car" in batch.kinds:
+        rows = stack([rows, _settled(batch, known)])
+    return screen(rows, table, known, batch.policy.today)
+
+
 def _settled(batch: Batch, tables: Tables) -> DataFrame:
     """The row of ``returned`` that each request to settle a return amounts to."""
     calls = require(batch.rows("return_car"), tables, BOOKINGS)
@@ -95,8 +126,10 @@ def _settled(batch: Batch, tables: Tables) -> DataFrame:
     )
 
 
-def _reserve(wanted: DataFrame, table: Table, owner: str, held: DataFrame) -> Ruling:
-    """Accept screened rows in order, as long as their days are free in their owner's calendar."""
+def _screen_days(
+    wanted: DataFrame, table: Table, owner: str, held: DataFrame
+) -> tuple[DataFrame, set[int]]:
+    """Refuse the spans whose ``owner`` is already held. Also returns the pages where they start."""
     sides = (
         wanted.select("seq", *table.columns, "first_day", "last_day", "reason"),
         held.selectExpr(f"{since_sql(held)} AS seq", owner, "first_day", "last_day"),
@@ -107,6 +140,10 @@ def _reserve(wanted: DataFrame, table: Table, owner: str, held: DataFrame) -> Ru
     starts = own_starts | other_starts
     blocked = blockers(wanted.where("reason IS NULL"), held, owner, "seq", starts)
     taken = {f"{owner} is taken on some of the days": "blocker < seq"}
-    wanted = materialize(refuse(wanted.join(blocked, "seq", "left"), taken))
-    claims = day_claims(wanted.where("reason IS NULL"), owner, own_starts)
+    return materialize(refuse(wanted.join(blocked, "seq", "left"), taken)), own_starts
+
+
+def _reserve(wanted: DataFrame, start_pages: set[int], table: Table, owner: str) -> Ruling:
+    """Accept screened spans in order, as long as their days are free in their owner's calendar."""
+    claims = day_claims(wanted.where("reason IS NULL"), owner, start_pages)
     return first_per_claim(wanted, table, claims)

@@ -8,13 +8,15 @@ from operator import itemgetter
 import pyarrow as pa
 
 # `record` says what a row is. Going in, it is a present row of `employees` or `drivers`, or a
-# step of a request: `employ`, `license`, `delete` or `rekey`. Coming out, it is a `verdict`, or
-# a row of either table that began or ended.
+# step of a request: `employ`, `license`, `delete`, `rekey` or `work`. Coming out, it is a
+# `verdict`, a row of either table that began or ended, or that work as it came.
 COLUMNS = [
     *("lane", "chunk", "record", "seq"),
     *("eid", "new_eid", "ename", "ephone", "zip", "pdvl", "since", "until"),
-    *("served", "hired", "reason", "outcome", "driver_changed"),
+    *("served", "hired", "reason", "outcome", "driver_changed", "work"),
 ]
+# Work adds a row to `table`. A return knows if its car was `handed_over` before the batch.
+WORK = "struct<table: string, bid: bigint, first_day: long, last_day: long, handed_over: boolean>"
 
 NO_SUCH_EMPLOYEE = "eid is not in employees"
 STILL_NEEDED = "a handover, return or hire refers to the employee"
@@ -24,14 +26,17 @@ def replay(records: pa.Table) -> pa.Table:
     """Apply the requests among ``records`` to the rows among them, in ``seq`` order."""
     rows = records.sort_by("seq", null_placement="at_start").to_pylist()
     roster = _Roster()
-    verdicts = []
+    results = []
     for seq, group in groupby(rows, key=itemgetter("seq")):
         steps = list(group)
         if seq is None:
             roster.load(steps)
+        elif steps[0]["record"] == "work":
+            roster.foresee(steps[0]["eid"], steps[0]["zip"], **steps[0]["work"])
+            results += steps
         else:
-            verdicts.append({**steps[0], "record": "verdict", **roster.apply(steps)})
-    return pa.Table.from_pylist([*verdicts, *roster.changed.values()], schema=records.schema)
+            results.append({**steps[0], "record": "verdict", **roster.apply(steps)})
+    return pa.Table.from_pylist([*results, *roster.changed.values()], schema=records.schema)
 
 
 class _Roster:
@@ -42,6 +47,9 @@ class _Roster:
         self.drivers: dict[int, dict] = {}
         self.licences: set[str] = set()
         self.changed: dict[int, dict] = {}
+        self.work_done: set[tuple[str, int]] = set()
+        self.served: set[int] = set()
+        self.hires: dict[int, list[tuple[int, int]]] = {}
 
     def load(self, rows: list[dict]) -> None:
         for row in rows:
@@ -60,6 +68,31 @@ class _Roster:
         acted = outcome in ("deleted", "updated")
         return {"outcome": outcome, "reason": reason, "driver_changed": acted and was_driver}
 
+    def foresee(
+        self,
+        eid: int,
+        booked_zip: int | None,
+        table: str,
+        bid: int,
+        first_day: int | None,
+        last_day: int | None,
+        handed_over: bool | None,
+    ) -> None:
+        """Note a handover, return or hire if it goes through, because it then ties its employee."""
+        if table == "hires":
+            clashes = (a <= last_day and first_day <= b for a, b in self.hires.get(eid, ()))
+            able = eid in self.drivers and not any(clashes)
+        elif table == "handover":
+            able = eid in self.employees and self.employees[eid]["zip"] == booked_zip
+        else:
+            able = eid in self.employees and (handed_over or ("handover", bid) in self.work_done)
+        if able and (table, bid) not in self.work_done:
+            self.work_done.add((table, bid))
+            if table == "hires":
+                self.hires.setdefault(eid, []).append((first_day, last_day))
+            else:
+                self.served.add(eid)
+
     def _add(self, steps: list[dict]) -> str | None:
         employed = [{**step, "record": "employees"} for step in steps if step["record"] == "employ"]
         licensed = [{**step, "record": "drivers"} for step in steps if step["record"] == "license"]
@@ -102,7 +135,9 @@ class _Roster:
         return "updated", None
 
     def _is_needed(self, step: dict) -> bool:
-        return bool(step["served"] or (step["hired"] and step["eid"] in self.drivers))
+        eid = step["eid"]
+        hired = step["hired"] or eid in self.hires
+        return bool(step["served"] or eid in self.served or (hired and eid in self.drivers))
 
     def _begin(self, rows: list[dict]) -> None:
         self.load(rows)

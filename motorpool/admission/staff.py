@@ -16,10 +16,10 @@ from motorpool.admission.batch import Batch, Ruling, since_sql
 from motorpool.admission.master_data import new_staff
 from motorpool.admission.screening import require, screen_values
 from motorpool.operators.groups import for_each_group, with_lane_and_chunk
-from motorpool.operators.joins import join_summary, stack
+from motorpool.operators.joins import join_summary, stack, with_key_in
 from motorpool.rentals import employee_ties
 from motorpool.schema import DRIVERS, EMPLOYEES
-from motorpool.scratch import materialize
+from motorpool.scratch import materialize, measure
 from motorpool.session import concurrently
 from motorpool.sources import Tables
 
@@ -27,6 +27,7 @@ _TASK = ["lane", "chunk"]
 _KEY = "concat('eid ', eid)"
 _NEW_KEY = "concat('eid ', new_eid)"
 _LICENCE = "concat('pdvl ', pdvl)"
+_BOOKING = "concat('bid ', work.bid)"
 
 
 def decide_deletions(batch: Batch, tables: Tables) -> Ruling:
@@ -58,9 +59,13 @@ class StaffChanges:
     A freed key can be taken again, so these requests have to be replayed in order. They are
     split into lanes that share no key or licence, and the lanes are replayed in parallel. A lane
     that is too large for one task is cut into chunks.
+
+    Args:
+        work: Handovers, returns and hires that are still undecided. Those that may tie an employee
+            who is to go are replayed too, to foresee whether they will. They get no verdict here.
     """
 
-    def __init__(self, batch: Batch, tables: Tables) -> None:
+    def __init__(self, batch: Batch, tables: Tables, work: DataFrame | None = None) -> None:
         self._stored = tables
         steps = materialize(_screened_steps(batch, tables))
         faulty = steps.where("reason IS NOT NULL")
@@ -68,49 +73,53 @@ class StaffChanges:
             *(F.min(column).alias(column) for column in ("reason", "outcome", "driver_changed"))
         )
         steps = steps.join(faulty, "seq", "left_anti")
+        if work is not None:
+            steps = materialize(stack([steps, _work_at_stake(work, steps, tables)]))
 
         # A stored licence comes free when its holder is deleted, so it ties the two requests.
         holders = steps.select("seq", "pdvl").join(tables.drivers, "pdvl")
-        resources = f"explode(array_compact(array({_KEY}, {_NEW_KEY}, {_LICENCE}))) AS resource"
-        touches = stack([steps, holders]).selectExpr("seq", resources)
+        resources = f"array_compact(array({_KEY}, {_NEW_KEY}, {_LICENCE}, {_BOOKING}))"
+        touches = stack([steps, holders]).selectExpr("seq", f"explode({resources}) AS resource")
         self._touches = with_lane_and_chunk(materialize(touches))
         self._steps = steps.join(self._touches.select("seq", *_TASK).distinct(), "seq")
 
     def decide(self, tables: Tables) -> Ruling:
         """Replay the requests, with the handovers, returns and hires of ``tables`` tying staff.
 
-        All chunks of a lane are tried at once against the current rows. Those up to the first
-        that changes anything saw the right rows, and the later ones are tried again. A flood of
-        futile requests for one key is thus settled in two passes.
+        Many chunks of a lane are tried at once against the current rows. Those up to the first that
+        changes anything saw the right rows, and the next pass tries twice as many as that. So a
+        flood of futile requests takes few passes, and a busy lane is not replayed over and over.
         """
         open_ends = ["CAST(NULL AS bigint) AS since", "CAST(NULL AS bigint) AS until"]
         histories = {
             name: self._stored[name].selectExpr("*", *open_ends)
             for name in ("employees", "drivers")
         }
-        steps, touches = _with_ties(self._steps, tables), self._touches
-        verdicts = [self._refused]
+        everything = steps, touches = _with_ties(self._steps, tables), self._touches
+        lanes = touches.groupBy("lane").agg(F.max("chunk").alias("last"))
+        lanes = lanes.selectExpr("*", "0L AS low", "last AS high")
+        verdicts, n_open = [self._refused], 0
         while True:
             records = stack([steps, _current_rows(histories, touches)]).select(roster.COLUMNS)
-            tried = materialize(for_each_group(records, _TASK, roster.replay, records.schema))
-            acting = tried.where("record != 'verdict'").groupBy("lane")
-            stale = (
-                join_summary(tried, acting.agg(F.min("chunk").alias("acting")), "lane")
-                .where("chunk > acting")
-                .select(_TASK)
-            )
-            finished = stale.isEmpty()
-            if not finished:
-                stale = materialize(stale.distinct())
-                tried = tried.join(stale, _TASK, "left_anti")
+            tried = for_each_group(records, _TASK, roster.replay, records.schema)
+            tried, chunked = measure(tried, F.expr("bool_or(chunk > 0)"))
+            if chunked or n_open:
+                acting = tried.where(F.col("record").isin(*histories)).groupBy("lane").min("chunk")
+                lanes = lanes.join(acting.toDF("lane", "acting"), "lane", "left")
+                lanes = lanes.withColumn("settled", F.coalesce("acting", "high"))
+                lanes, n_open = measure(lanes, F.expr("count_if(settled < last)"))
+                tried = tried.join(lanes, "lane").where("chunk <= settled")
             verdicts.append(tried.where("record = 'verdict'").select(self._refused.columns))
             histories = {name: _updated(rows, tried, name) for name, rows in histories.items()}
-            if finished:
+            if not n_open:
                 return Ruling(stack(verdicts), histories=histories)
-            remaining = [rows.join(stale, _TASK, "left_semi") for rows in (steps, touches)]
-            steps, touches, histories["employees"], histories["drivers"] = concurrently(
-                tables.spark,
-                [partial(materialize, rows) for rows in (*remaining, *histories.values())],
+            lanes = lanes.where("settled < last").selectExpr(
+                "lane", "last", "settled + 1 AS low", "settled + 2 * (settled - low + 1) AS high"
+            )
+            due = F.expr("chunk BETWEEN low AND high")
+            steps, touches = (rows.join(lanes, "lane").where(due) for rows in everything)
+            histories["employees"], histories["drivers"] = concurrently(
+                tables.spark, [partial(materialize, rows) for rows in histories.values()]
             )
 
 
@@ -136,12 +145,22 @@ def _screened_steps(batch: Batch, tables: Tables) -> DataFrame:
                 f"IF(eid IS NULL, '{roster.NO_SUCH_EMPLOYEE}', NULL) AS reason",
                 "IF(eid IS NULL, 'not_found', NULL) AS outcome",
                 "false AS driver_changed",
+                f"CAST(NULL AS {roster.WORK}) AS work",
             ),
             empty,
         ]
     )
 
 
+def _work_at_stake(work: DataFrame, steps: DataFrame, tables: Tables) -> DataFrame:
+    """All work on the bookings that someone wants to work on who might be deleted or re-keyed."""
+    changes = steps.where("record IN ('delete', 'rekey')")
+    named = changes.selectExpr("seq", "explode(array(eid, new_eid)) AS eid")
+    movable = _with_ties(named, tables).where("served IS NOT TRUE")
+    work = work.withColumn("bid", F.col("work.bid"))
+    return with_key_in(work, with_key_in(work, movable, ["eid"]), ["bid"])
+
+
 def _with_ties(steps: DataFrame, tables: Tables) -> DataFrame:
     """Add whether each step's eid has ``served`` at a desk or been ``hired`` before the step."""
     roles = {"handover": "served", "returned": "served", "hires": "hired"}

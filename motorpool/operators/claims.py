@@ -10,8 +10,8 @@ A claim without bits is a *need*: its request loses unless an earlier winner hol
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from itertools import groupby
+from collections.abc import Collection, Iterator, Sequence
+from itertools import count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -51,15 +51,21 @@ def losers(claims: DataFrame) -> DataFrame:
     Claims that nobody disputes are set aside first, which is most of them. While too many are
     left for one task, a pass finds requests that are sure to win and removes them along with
     all that they beat. Those are the requests without an earlier rival, which settles a hot
-    resource at once. Where that stalls on long chains, the earliest requests of each chain are
-    replayed instead. No task ever gets much more than ``spark.motorpool.taskRows`` claims.
+    resource at once. Once that stalls on long chains, they are split into independent lanes, whose
+    requests are replayed a chunk at a time. No task ever gets much more than
+    ``spark.motorpool.taskRows`` claims.
     """
     limit = task_rows(claims.sparkSession)
-    lost = []
-    (disputed, size), stalled = _disputed(claims), False
+    lost, chunks = [], None
+    disputed, size = _disputed(claims)
     while size > limit:
-        won = materialize(_earliest_winners(disputed) if stalled else _unopposed(disputed))
-        others = disputed.join(won, "seq", "left_anti")
+        if chunks is None:
+            decided = won = materialize(_unopposed(disputed))
+        else:
+            decided = disputed.join(next(chunks), "seq")
+            lost.append(materialize(for_each_group(decided, ["lane"], _replay, "seq bigint")))
+            won = materialize(decided.join(lost[-1], "seq", "left_anti"))
+        others = disputed.join(decided, "seq", "left_anti")
         resources = stack([others, won.selectExpr("*", "true AS won")]).where("mask != 0")
         standing = resources.groupBy("resource").agg(
             F.expr("bit_or(mask) FILTER (WHERE won) AS held"),
@@ -71,7 +77,8 @@ def losers(claims: DataFrame) -> DataFrame:
         lost.append(materialize(beaten.select("seq").distinct()))
         unmet = others.where("mask != 0 OR (held_since < seq) IS NOT TRUE")
         previous, (disputed, size) = size, _disputed(unmet.join(lost[-1], "seq", "left_anti"))
-        stalled = size > _STALLED_SHARE * previous
+        if chunks is None and size > _STALLED_SHARE * previous:
+            chunks = _chunks(disputed)
     return stack([*lost, disputed.groupBy().applyInArrow(_replay, "seq bigint")])
 
 
@@ -92,11 +99,11 @@ def _unopposed(claims: DataFrame) -> DataFrame:
     return claims.join(opposed.select("seq"), "seq", "left_anti")
 
 
-def _earliest_winners(claims: DataFrame) -> DataFrame:
-    """The claims of the winners among the earliest requests of each independent lane."""
-    earliest = with_lane_and_chunk(claims).where("chunk = 0")
-    beaten = for_each_group(earliest, ["lane"], _replay, "seq bigint")
-    return earliest.join(beaten, "seq", "left_anti")
+def _chunks(claims: DataFrame) -> Iterator[DataFrame]:
+    """The ``seq`` and ``lane`` of the requests in the first chunk of each lane, then the next."""
+    places = with_lane_and_chunk(claims)
+    for chunk in count():
+        yield places.where(f"chunk = {chunk}").select("seq", "lane").distinct()
 
 
 def _replay(claims: pa.Table) -> pa.Table:
