@@ -6,16 +6,14 @@ slots are filled consistently: who or what is the same in the item must be the s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.llm.templates import NAME, UNIT, template, window_hash, window_key, with_tokens
+from motorpool.llm.templates import NAME, UNIT, template, window, window_key, with_tokens
 from motorpool.llm.text import identity, packed, whole_text
 from motorpool.llm.workspace import workspace
-from motorpool.operators.joins import stack
 from motorpool.scratch import materialize
 
 # The most 64-bit words in the Bloom filter, which bounds its broadcast for any benchmark.
@@ -95,40 +93,32 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         "slice(template, at + 1, length) AS kinds",
         "explode(array(template, caseless)) AS template",
     )
-    keys = F.lit(None)
-    for length in range(min(matching.min_item, matching.window), matching.window + 1):
-        either = F.array(window_key(length), window_hash("hashes", length))
-        keys = F.when(F.col("length") == length, either).otherwise(keys)
     return windows.select(
-        F.explode(keys).alias("key"),
+        F.explode(F.array(window_key(), F.xxhash64(window("hashes")))).alias("key"),
         "item",
         F.col("at").alias("item_at"),
         "length",
         "kinds",
-        F.expr("slice(tokens, at + 1, length) AS asked"),
+        window("tokens").alias("asked"),
     ).distinct()
 
 
-def _likely_windows(docs: DataFrame, wanted: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _likely_windows(docs: DataFrame, wanted: DataFrame, lengths: list[int]) -> DataFrame:
     """The windows of ``docs`` that pass a Bloom filter of the wanted keys, and so get shuffled."""
-    word = F.pmod(F.shiftright("key", 18), F.lit(_FILTER_WORDS)).alias("word")
+    word = F.expr(f"(key >> 18) & {_FILTER_WORDS - 1} AS word")
     bloom = wanted.groupBy(word).agg(F.bit_or(_filter_bits()).alias("bits"))
-
-    templates = with_tokens(docs.select(identity(), "text"), whole_text()).withColumn(
-        "template", template()
-    )
-    windows = stack(
-        templates.selectExpr(
-            "*", f"explode(if(size(tokens) >= {n}, sequence(0, size(tokens) - {n}), NULL)) AS at"
-        )
-        .withColumn("key", window_key(n))
+    starts = "if(size(tokens) >= length, sequence(0, size(tokens) - length), NULL)"
+    return materialize(
+        with_tokens(docs.select(identity(), "text"), whole_text())
+        .withColumn("template", template())
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .withColumn("at", F.explode(F.expr(starts)))
+        .withColumn("key", window_key())
         .withColumn("word", word)
         .join(F.broadcast(bloom), "word")
         .where(F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits())
-        .selectExpr("identity", "at", "key", f"slice(tokens, at + 1, {n}) AS found")
-        for n in lengths
+        .select("identity", "at", "key", window("tokens").alias("found"))
     )
-    return materialize(windows)
 
 
 def _filter_bits() -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,23 +54,19 @@ def template(find_names: bool = True) -> Column:
     )
 
 
-def window_hash(codes: str, length: int) -> Column:
-    """The hash of ``length`` entries of the array ``codes``, from the position ``at``."""
-    return F.xxhash64(*_window(codes, length))
+def window(codes: str) -> Column:
+    """So many entries of the array ``codes`` as the column ``length`` says, from ``at`` on."""
+    return F.slice(codes, F.col("at") + 1, "length")
 
 
-def window_key(length: int) -> Column:
-    """What the window at ``at`` is matched by: its ``template``, if at least half is wording.
+def window_key() -> Column:
+    """What a :func:`window` is matched by: its ``template``, if at least half of that is wording.
 
     A window of mostly placeholders would fit any table of numbers, so it must match to the letter.
     """
-    n_slots = sum(code.between(NUMBER, UNIT).cast("int") for code in _window("template", length))
-    by_template = F.when(2 * n_slots <= length, window_hash("template", length))
-    return by_template.otherwise(window_hash("hashes", length))
-
-
-def _window(codes: str, length: int) -> list[Column]:
-    return [F.expr(f"get({codes}, at + {step})") for step in range(length)]
+    wording = reduce(F.array_remove, (NUMBER, NAME, UNIT), window("template"))
+    by_template = 2 * F.size(wording) >= F.col("length")
+    return F.xxhash64(F.when(by_template, window("template")).otherwise(window("hashes")))
 
 
 def _hashes(words: list[str]) -> str:
