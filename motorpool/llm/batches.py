@@ -17,7 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Tasks hold several 64-bit numbers for each byte of a batch, so Spark's 64 MB are too much.
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 _OUTPUT_ROWS = 10_000
 
 
@@ -27,9 +27,14 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` on small batches."""
+    """``mapInArrow`` on small batches. Workers are reused, so each task gives its memory back."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def flat_map_rows(
