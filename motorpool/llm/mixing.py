@@ -138,7 +138,10 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _take(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Lay each source's epochs end to end, and take the documents whose middle is on target."""
+    """Lay each source's epochs end to end, and take the documents that end within its target.
+
+    Of the others, the one that best fills what is left of the target is taken too, if it helps.
+    """
     offered = materialize(
         documents.where("size > 0")
         .join(sources.where("target > 0").select("source_no", "source_size", "target"), "source_no")
@@ -148,12 +151,22 @@ def _take(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame
     )
     lined_up = PrefixSums.measure(offered).apply(offered, F.col("identity"))
     starts = lined_up.groupBy("source_no").agg(F.min("size_before").alias("source_start"))
-    return (
+    placed = materialize(
         join_summary(lined_up, starts, "source_no")
         .withColumn("start", F.expr("size_before - source_start"))
-        .where("start + size / 2 <= target")
-        .selectExpr("identity", "epoch", "source_no", f"start DIV {recipe.block_words} AS block")
+        .select("identity", "epoch", "source_no", "start", "size", "target")
+    )
+    fits = F.expr("start + size <= target")
+    ends = placed.where(~fits).groupBy("source_no").agg(F.min("start").alias("end"))
+    fillers = (
+        join_summary(placed.where(~fits), ends, "source_no")
+        .where("end + size / 2 <= target")
+        .groupBy("source_no", "end")
+        .agg(F.expr("min(struct(abs(end + size - target), start, identity, epoch)) AS best"))
+        .selectExpr("best.identity", "best.epoch", "source_no", "end AS start")
     )
+    taken = placed.where(fits).select(fillers.columns).union(fillers)
+    return taken.withColumn("block", F.expr(f"start DIV {recipe.block_words}")).drop("start")
 
 
 def _deal_blocks(taken: DataFrame, recipe: Recipe) -> DataFrame:
