@@ -45,8 +45,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = texts_by_id(docs)
     cover = DifferenceCover(2 * window // 3)
     with workspace(docs.sparkSession) as keep:
-        diagonals = _diagonals(texts, window, cover)
-        extended = materialize(_extend(texts, diagonals, window, cover))
+        extended = materialize(_extend(texts, _seeds(texts, window, cover), window, cover))
         runs = keep(_settle(extended))
 
     def cut(doc_id: int, text: bytes, runs: list | None) -> Iterator[tuple]:
@@ -60,10 +59,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     return remaining.withColumn("text", F.col("text").cast("string"))
 
 
-def _diagonals(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
-    """The ``seeds`` of a document that lie at one ``shift`` from one ``excerpt`` of a ``leader``.
+def _seeds(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
+    """The ``seeds`` of each document whose anchors first occur in one ``excerpt`` of a ``leader``.
 
-    A seed is a later occurrence of an anchor. It is ``contested`` if there are further ones.
+    A seed is the anchor's place in both, and whether further occurrences contest it.
     """
     length = window - cover.period + 1
 
@@ -87,22 +86,13 @@ def _diagonals(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFra
         seeds = join_summary(shared, leaders, "anchor").where(
             "doc_id > first.doc_id OR (contested AND at > first.at)"
         )
-        diagonal = (
-            F.expr("first.doc_id AS leader"),
-            F.expr(f"int(first.at DIV {_EXCERPT_WORDS}) AS excerpt"),
-            F.expr("at - first.at AS shift"),
-        )
-        return keep(
-            seeds.groupBy("doc_id", *diagonal).agg(
-                F.expr("sort_array(collect_list(at)) AS seeds"),
-                F.expr("collect_list(if(contested, at, NULL)) AS contested"),
-            )
-        )
+        excerpt = F.expr(f"int(first.at DIV {_EXCERPT_WORDS}) AS excerpt")
+        by_excerpt = seeds.groupBy("doc_id", F.expr("first.doc_id AS leader"), excerpt)
+        listed = F.expr("collect_list(array(at, first.at, int(contested))) AS seeds")
+        return keep(by_excerpt.agg(listed))
 
 
-def _extend(
-    texts: DataFrame, diagonals: DataFrame, window: int, cover: DifferenceCover
-) -> DataFrame:
+def _extend(texts: DataFrame, seeds: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
     """Runs of windows that match a leader, and with a ``digest`` each window that is still open."""
     reach = cover.period - 1
 
@@ -113,51 +103,51 @@ def _extend(
             stop = (excerpt + 1) * _EXCERPT_WORDS - 1 + window
             yield leader, excerpt, start, b" ".join(words[start:stop])
 
-    def extend(doc_id: int, text: bytes, diagonals: list[dict]) -> Iterator[tuple]:
+    def extend(doc_id: int, text: bytes, excerpts: list[dict]) -> Iterator[tuple]:
         words = text.split()
-        matched, contested = np.zeros((2, len(words) - window + 1), bool)
-        for diagonal in diagonals:
-            theirs = diagonal["words"].split()
-            for start, stop in _matches(words, theirs, diagonal["offset"], diagonal["seeds"]):
-                matched[start : max(start, stop - window + 1)] = True
-            for seed in diagonal["contested"]:
-                contested[max(seed - reach, 0) : seed + 1] = True
-        changes = np.flatnonzero(np.diff(matched, prepend=False, append=False))
-        for start, stop in changes.reshape(-1, 2).tolist():
-            yield doc_id, start, stop - start, None
-        for start in np.flatnonzero(contested & ~matched).tolist():
+        matched, contested = (bytearray(len(words) - window + 1) for _ in range(2))
+        for excerpt in excerpts:
+            theirs = excerpt["words"].split()
+            for at, leader_at, is_contested in excerpt["seeds"]:
+                around = max(at - reach, 0), min(at + 1, len(matched))
+                if matched.find(0, *around) < 0:
+                    continue
+                if theirs:
+                    start, stop = _grow(words, at, theirs, leader_at - excerpt["start"])
+                    _mark(matched, start, stop - window + 1)
+                if is_contested:
+                    _mark(contested, *around)
+        for run in re.finditer(b"\1+", matched):
+            yield doc_id, run.start(), len(run[0]), None
+        for start in np.flatnonzero(np.greater(contested, matched)).tolist():
             content = b" ".join(words[start : start + window])
             yield doc_id, start, 1, blake2b(content, digest_size=16).digest()
 
-    wanted = diagonals.groupBy(F.col("leader").alias("doc_id")).agg(F.collect_set("excerpt"))
+    wanted = seeds.groupBy(F.col("leader").alias("doc_id")).agg(F.collect_set("excerpt"))
     schema = "leader bigint, excerpt int, start int, words binary"
     excerpts = materialize(flat_map_rows(texts.join(wanted, "doc_id"), lend, schema))
-    entry = """struct(
-        if(leader < doc_id, words, X'') AS words, start + shift AS offset, seeds, contested)"""
-    # A document has no more diagonals than anchors, which bounds its list.
-    listed = (
-        diagonals.join(excerpts, ["leader", "excerpt"])
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.expr(entry)).alias("diagonals"))
-    )
+    # A document cannot repeat itself. It has no more seeds than anchors, which bounds its list.
+    entry = F.expr("struct(if(leader < doc_id, words, X'') AS words, start, seeds)")
+    lent = seeds.join(excerpts, ["leader", "excerpt"]).groupBy("doc_id").agg(F.collect_list(entry))
     schema = "doc_id bigint, start bigint, n_windows bigint, digest binary"
-    return flat_map_rows(texts.join(listed, "doc_id"), extend, schema)
-
-
-def _matches(
-    words: Sequence[bytes], theirs: Sequence[bytes], offset: int, seeds: Sequence[int]
-) -> Iterator[Span]:
-    """Grow each seed both ways while ``words`` agree with ``theirs``, which begin at ``offset``."""
-    low, high = max(offset, 0), min(offset + len(theirs), len(words))
-    stop = low
-    for seed in seeds:
-        if stop <= seed < high:
-            start = stop = seed
-            while start > low and words[start - 1] == theirs[start - 1 - offset]:
-                start -= 1
-            while stop < high and words[stop] == theirs[stop - offset]:
-                stop += 1
-            yield start, stop
+    return flat_map_rows(texts.join(lent, "doc_id"), extend, schema)
+
+
+def _grow(words: Sequence[bytes], at: int, theirs: Sequence[bytes], their_at: int) -> Span:
+    """The longest stretch of ``words`` around ``at`` that agrees with that around ``their_at``."""
+    shift = at - their_at
+    low, high = max(shift, 0), min(shift + len(theirs), len(words))
+    start = stop = at
+    while start > low and words[start - 1] == theirs[start - 1 - shift]:
+        start -= 1
+    while stop < high and words[stop] == theirs[stop - shift]:
+        stop += 1
+    return start, stop
+
+
+def _mark(flags: bytearray, start: int, stop: int) -> None:
+    if start < stop:
+        flags[start:stop] = b"\1" * (stop - start)
 
 
 def _settle(extended: DataFrame) -> DataFrame:

@@ -60,6 +60,12 @@ def test_random_texts_in_which_most_things_collide(spark, window):
     assert_like_brute_force(spark, list(enumerate(texts)), window)
 
 
+def test_very_long_periodic_texts(spark):
+    docs = corpus(spark, ["over and again " * 100_000] * 3)
+    found = remove_repeated_passages(docs).selectExpr("doc_id", "length(text)")
+    assert_same_rows(found, [(0, 1_500_000), (1, 0), (2, 0)])
+
+
 def test_odd_tables(spark):
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "x\n\ny a\tb c z"), (3, "A b c")]
     found = remove_repeated_passages(with_clashing_columns(corpus(spark, rows)), 3)
