@@ -1,10 +1,13 @@
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from motorpool.session import TASK_ROWS_SETTING, build_session
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +75,42 @@ def configure(spark):
 def limit_task_rows(configure):
     """Make tasks so small that a few rows take the paths meant for huge groups."""
     return lambda rows: configure({TASK_ROWS_SETTING: rows})
+
+
+@pytest.fixture
+def nothing_is_small(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written during the test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.fixture
+def losing_executors(spark, configure):
+    """Make Spark forget all shuffle output again and again, as it does for a lost executor."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    finished = threading.Event()
+
+    def keep_losing():
+        # The losses end at some point, or a slow machine would never get between two of them.
+        for _ in range(24):
+            if finished.wait(0.5):
+                return
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    thread = threading.Thread(target=keep_losing)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -116,3 +116,8 @@ def assert_matches_sql(result, folder, statement):
         elif not pa.types.is_timestamp(ours.type):
             assert ours.type == theirs.type, ours.name
     assert_same_rows(actual, expected)
+
+
+def plan_of(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]

@@ -1,7 +1,5 @@
 """Results do not change when executors vanish in the middle of a job."""
 
-import threading
-
 import pytest
 
 from motorpool.catalog import plain_sql
@@ -9,26 +7,7 @@ from motorpool.plans import allocation, customers, desk, intake
 from tests.one_by_one import Business
 from tests.support import assert_matches_sql, assert_same_rows, read_export
 
-
-@pytest.fixture(autouse=True)
-def losing_executors(spark, configure):
-    """Make Spark forget all shuffle output again and again, as it does for a lost executor."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    finished = threading.Event()
-
-    def keep_losing():
-        # The losses end at some point, or a slow machine would never get between two of them.
-        for _ in range(24):
-            if finished.wait(0.5):
-                return
-            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-
-    thread = threading.Thread(target=keep_losing)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
+pytestmark = pytest.mark.usefixtures("losing_executors")
 
 
 @pytest.mark.parametrize("job", [desk.pickup_schedule, customers.linked_customer_accounts])

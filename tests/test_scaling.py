@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from motorpool.admission import batch
@@ -12,7 +11,7 @@ from motorpool.catalog import jobs
 from motorpool.plans import allocation, desk, exchange, fleet, intake, revenue
 from motorpool.schema import POOL
 from motorpool.sources import open_store, open_tables
-from tests.support import assert_same_rows, make_tables, numbered, records
+from tests.support import assert_same_rows, make_tables, numbered, plan_of, records
 
 REPORTS = [
     "top_n_location",
@@ -38,29 +37,6 @@ def sample(spark, data_dir):
     return open_tables(spark, data_dir / "sf0.01")
 
 
-@pytest.fixture
-def nothing_is_small(configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-
-
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of every table that is written during the test, intermediate ones included."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
-
-
-def plan_of(rows):
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_broadcast_product_or_python(spark, sample, nothing_is_small, written_plans, name):
     last_plan = plan_of(jobs()[name](spark, sample))
