@@ -12,7 +12,7 @@ from xxhash import xxh64_digest
 
 from motorpool.llm.anchor_points import link_fingerprints
 from motorpool.llm.batches import flat_map_rows
-from motorpool.llm.text import identity, packed, utf8
+from motorpool.llm.text import identity, identity_type, packed, utf8
 from motorpool.llm.workspace import workspace
 from motorpool.operators.components import label_nodes
 from motorpool.operators.joins import join_summary
@@ -74,7 +74,7 @@ def _members(docs: DataFrame, shingle: int, max_distance: int, tile_rows: int) -
         return F.expr(f"min(struct({column}.doc_id IS NULL, {column})).{column} AS first")
 
     with workspace(spark) as keep:
-        schema = "identity struct<doc_id: bigint, text_hash: bigint>, fingerprint bigint"
+        schema = f"identity {identity_type()}, fingerprint bigint"
         signed = materialize(flat_map_rows(docs.select(identity(), utf8()), sign, schema))
         # Copies become one fingerprint before anything is replicated.
         distinct = materialize(signed.groupBy("fingerprint").agg(first_of("identity")))

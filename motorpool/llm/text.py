@@ -29,9 +29,18 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(mapped)
 
 
+def identity_type(*more: str) -> str:
+    fields = ["doc_id: bigint", *(f"{name}: string" for name in more), "text_hash: bigint"]
+    return f"struct<{', '.join(fields)}>"
+
+
 def identity(*more: str) -> Column:
-    """A join key for a document that is never null, and tells apart rows that share an id."""
-    return F.struct("doc_id", *more, F.xxhash64("text").alias("text_hash")).alias("identity")
+    """A join key for a document that is never null, and tells apart rows that share an id.
+
+    It has exactly the type that it is read back with. A cast in the join would cost a shuffle.
+    """
+    key = F.struct("doc_id", *more, F.xxhash64("text"))
+    return key.cast(identity_type(*more)).alias("identity")
 
 
 def packed(docs: DataFrame, *more: str) -> DataFrame:

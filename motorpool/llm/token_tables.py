@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.llm.batches import Batches, map_batches
-from motorpool.llm.text import identity, utf8
+from motorpool.llm.text import identity, identity_type, utf8
 from motorpool.llm.workspace import workspace
 from motorpool.scratch import materialize
 
@@ -92,10 +92,9 @@ def sum_weights(
         frequent = spark.sparkContext.broadcast(
             (pd.Index(head["token"].to_numpy()), np.append(head["weight"], 0.0))
         )
-        schema = f"""identity struct<doc_id: bigint, text_hash: bigint>, n_tokens bigint,
-            n_known bigint, score double, rare array<{tokenizer.token_type}>"""
-        inputs = docs.selectExpr("bigint(doc_id) AS doc_id", "text").select(identity(), utf8())
-        looked_up = map_batches(inputs, look_up, schema)
+        schema = f"""identity {identity_type()}, n_tokens bigint, n_known bigint, score double,
+            rare array<{tokenizer.token_type}>"""
+        looked_up = map_batches(docs.select(identity(), utf8()), look_up, schema)
         rows = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
         frequent.unpersist()
 

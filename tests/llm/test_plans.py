@@ -5,6 +5,8 @@ import re
 import pytest
 
 from motorpool.llm import queries
+from motorpool.llm.mixing import mix_sources
+from motorpool.llm.simhash import drop_near_duplicates
 from motorpool.llm.substring_dedup import remove_repeated_passages
 from motorpool.llm.tables import read_documents
 from tests.support import assert_same_rows, plan_of, records
@@ -34,3 +36,11 @@ def test_losing_executors_changes_no_result(spark, data_dir, request, name):
     undisturbed = report()
     request.getfixturevalue("losing_executors")
     assert_same_rows(report(), undisturbed)
+
+
+@pytest.mark.parametrize("operator, n_shuffles", [(drop_near_duplicates, 1), (mix_sources, 2)])
+def test_texts_are_shuffled_no_more_than_needed(
+    spark, data_dir, nothing_is_small, operator, n_shuffles
+):
+    plan = plan_of(operator(read_documents(spark, data_dir / "sf0.001")))
+    assert plan.count("Exchange") == n_shuffles + 1  # The other one is of the verdicts.
