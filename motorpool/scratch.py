@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from motorpool.filesystem import absolute, escape_glob, locate
 
+_EVENT_SECONDS = 5
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -68,7 +71,14 @@ def measure(rows: DataFrame, *figures: Column) -> tuple:
     """:func:`materialize`, followed by some small aggregates that are taken in the same job."""
     observation = Observation()
     named = [figure.alias(f"figure_{number}") for number, figure in enumerate(figures)]
-    return materialize(rows.observe(observation, *named)), *observation.get.values()
+    table = materialize(rows.observe(observation, *named))
+    # The figures come with an event. A busy cluster may drop that, and ``get`` would wait for ever.
+    deadline = time.monotonic() + _EVENT_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return table, *observation.get.values()
+        time.sleep(0.005)
+    return table, *table.agg(*named).first()
 
 
 def materialize_by(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:

@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from motorpool import scratch
 from motorpool.plans import allocation, desk, exchange, intake, quality, summaries
 from motorpool.plans.nightly import nightly_close
 from motorpool.schema import TABLES
@@ -179,3 +181,11 @@ def test_scratch_tables_end_with_their_scope(spark):
         path = Path(file.removeprefix("file:"))
         assert path.exists()
     assert not path.exists() and kept.count() == 2
+
+
+@pytest.mark.parametrize("patience", [5, 0], ids=["observed", "counted again"])
+def test_a_scratch_table_is_measured_even_if_the_event_is_lost(spark, monkeypatch, patience):
+    monkeypatch.setattr(scratch, "_EVENT_SECONDS", patience)
+    for n_rows, highest in ((3, 2), (0, None)):
+        table, *figures = scratch.measure(spark.range(n_rows), F.count("*"), F.max("id"))
+        assert [table.count(), highest] == figures == [n_rows, highest]
