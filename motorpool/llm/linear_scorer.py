@@ -63,15 +63,16 @@ class LinearScorer:
         bias = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
         if not len(labels):
             return cls(np.zeros(N_FEATURES, np.float32), bias)
+        # Descent is on centred features, which are never formed, so as not to copy the examples.
         centre = examples.mean(axis=0)
-        centred = np.column_stack([examples - centre, np.ones(len(labels), np.float32)])
-        # The reciprocal of a bound on the curvature.
-        rate = 4 / max(1, float(np.vdot(centred, centred)) / len(labels) - 1)
+        variance = float(np.vdot(examples, examples) / len(labels) - centre @ centre)
+        rate = 4 / max(1, variance)  # The reciprocal of a bound on the curvature.
         fitted = ahead = np.append(np.zeros(N_FEATURES), bias).astype(np.float32)
         for step in range(_ITERATIONS):
-            errors = (_sigmoid(centred @ ahead) - labels).astype(np.float32)
-            previous = fitted
-            fitted = ahead - rate * (errors @ centred / len(labels) + _PENALTY * ahead)
+            log_odds = examples @ ahead[:-1] + (ahead[-1] - centre @ ahead[:-1])
+            errors = ((_sigmoid(log_odds) - labels) / len(labels)).astype(np.float32)
+            gradient = np.append(errors @ examples - errors.sum() * centre, errors.sum())
+            previous, fitted = fitted, ahead - rate * (gradient + _PENALTY * ahead)
             ahead = fitted + step / (step + 3) * (fitted - previous)
         return cls(fitted[:-1], float(fitted[-1] - fitted[:-1] @ centre))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.llm.batches import flat_map_rows, limit_batches
+from motorpool.llm.batches import flat_map_rows, joined_bytes, limit_batches
 from motorpool.llm.label_model import LabelModel
 from motorpool.llm.labellers import LABELLERS, votes
 from motorpool.llm.linear_scorer import N_FEATURES, LinearScorer, features
@@ -39,7 +39,7 @@ class QualityModel:
         If no rule objects to any document, the model keeps every text that has a word.
 
         Args:
-            max_examples: The size of the sample, which is drawn by hash. Each example takes 8 kB
+            max_examples: The size of the sample, which is drawn by hash. Each example takes 16 kB
                 in the process that fits the scorer.
         """
         patterns, counts = _count_votes(docs)
@@ -88,6 +88,6 @@ def _examples(docs: DataFrame, share: float, most: int) -> tuple[np.ndarray, np.
     drawn = docs.select(lot.alias("lot"), utf8()).where(F.col("lot") < share)
     described = flat_map_rows(drawn, describe, "lot double, votes array<tinyint>, features binary")
     sample = described.orderBy("lot").limit(most).toArrow()
-    vectors = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float16)
+    vectors = joined_bytes(sample["features"].combine_chunks())[0].view(np.float16)
     their_votes = np.array(sample["votes"].to_pylist(), int).reshape(-1, len(LABELLERS))
     return vectors.reshape(-1, N_FEATURES).astype(np.float32), their_votes
