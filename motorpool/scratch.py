@@ -88,6 +88,7 @@ def materialize_by(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
     """
     spark = rows.sparkSession
     name = f"motorpool_scratch_{uuid.uuid4().hex}"
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
     with _table_folder(spark) as folder:
         writer.saveAsTable(name, "parquet", path=absolute(spark, folder))
