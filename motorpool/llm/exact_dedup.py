@@ -7,10 +7,10 @@ digests are shuffled, and the summary guarantees that none of those can swamp a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorpool.llm.text import ascii_lower, whole_text, without_documents
+from motorpool.llm.text import ascii_lower, whole_text
 from motorpool.scratch import materialize
 from motorpool.session import shuffle_partitions
 
@@ -29,11 +29,7 @@ def mark_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
         counters: The size of the summary, which also bounds the rows that are broadcast. By
             default there are enough that no shuffled group exceeds an average partition.
     """
-    counters = counters or min(max(1024, 8 * shuffle_partitions(docs.sparkSession)), _MOST_COUNTERS)
-    digest = F.sha2(ascii_lower(whole_text()), 256).alias("text_sha256")
-    digests = materialize(docs.select("doc_id", digest))
-    winners = F.broadcast(materialize(_verified_winners(digests, counters)))
-
+    digests, winners = _digests_and_winners(docs, counters)
     heavy = digests.join(winners, "text_sha256")
     copies = Window.partitionBy("text_sha256")
     light = digests.join(winners, "text_sha256", "left_anti").withColumns(
@@ -45,8 +41,12 @@ def mark_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
-    """``docs`` without the ids that :func:`mark_copies` does not keep. Rows without an id stay."""
-    return without_documents(docs, mark_copies(docs, counters).where("NOT kept"))
+    """For each text, exactly one row that :func:`mark_copies` keeps, with all its columns."""
+    _, winners = _digests_and_winners(docs, counters)
+    rows = docs.select("doc_id", _digest(), F.struct("*").alias("row"))
+    unbeaten = rows.join(winners, "text_sha256", "left").where("doc_id <=> nvl(keep_id, doc_id)")
+    place = F.row_number().over(Window.partitionBy("text_sha256").orderBy(F.desc("doc_id")))
+    return unbeaten.withColumn("place", place).where("place = 1").select("row.*")
 
 
 def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
@@ -66,12 +66,22 @@ def frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
     )
 
 
-def _verified_winners(digests: DataFrame, counters: int) -> DataFrame:
-    """The summary only estimates, so its digests are counted again, combined in each task."""
+def _digest() -> Column:
+    return F.sha2(ascii_lower(whole_text()), 256).alias("text_sha256")
+
+
+def _digests_and_winners(docs: DataFrame, counters: int | None) -> tuple[DataFrame, DataFrame]:
+    """Every row's digest, and to broadcast, the ``keep_id`` and ``group_size`` of frequent ones.
+
+    The summary only estimates, so its digests are verified by an exact count.
+    """
+    counters = counters or min(max(1024, 8 * shuffle_partitions(docs.sparkSession)), _MOST_COUNTERS)
+    digests = materialize(docs.select("doc_id", _digest()))
     candidates = F.broadcast(materialize(frequent_digests(digests, counters)))
-    return (
+    winners = (
         digests.join(candidates, "text_sha256", "left_semi")
         .groupBy("text_sha256")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
+    return digests, F.broadcast(materialize(winners))

@@ -46,9 +46,3 @@ def identity(*more: str) -> Column:
 def packed(docs: DataFrame, *more: str) -> DataFrame:
     """Each document's :func:`identity`, and its columns out of the way in one named ``row``."""
     return docs.select(identity(*more), F.struct("*").alias("row"))
-
-
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, with their columns in order."""
-    listed = unwanted.select("doc_id").alias("unwanted")
-    return docs.alias("docs").join(listed, F.expr("docs.doc_id = unwanted.doc_id"), "left_anti")

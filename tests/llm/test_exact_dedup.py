@@ -18,6 +18,8 @@ def test_heavy_and_light_digests_get_the_same_verdicts_as_in_sql(spark, tmp_path
     expected = run_sql(folder, plain_sql(queries.exact_copies))
     assert_same_rows(queries.exact_copies(spark, folder), expected)
     assert_same_rows(mark_copies(corpus(spark, skewed_rows()), counters=24), expected)
+    kept = drop_copies(corpus(spark, skewed_rows()), counters=24)
+    assert_same_rows(kept, expected.filter(expected["kept"]), ["doc_id"])
 
 
 def test_the_sample_agrees_with_sql(spark, data_dir):
@@ -40,5 +42,6 @@ def test_odd_tables(spark):
     expected += [(2, 2, 2, True)] * 2 + [(3, 4, 2, False), (4, 4, 2, True)]
     assert_same_rows(mark_copies(docs).drop("text_sha256"), expected)
     kept = drop_copies(docs)
-    assert kept.columns == docs.columns and kept.count() == 6
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "A"), (2, "b"), (None, "c"), (4, "")])
     assert mark_copies(corpus(spark, [])).count() == 0
