@@ -91,9 +91,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs`` as often as :func:`plan_mix` takes them, each shard in shuffled order.
+    """The rows of ``docs`` as often as :func:`plan_mix` takes them, with their places.
 
-    Returns ``shard``, ``slot``, ``epoch`` and the ``document`` with all its columns.
+    Returns ``shard``, the shuffled ``slot`` in it, ``epoch`` and the ``document`` with all columns.
     """
     rows = packed(docs, "source").dropDuplicates(["identity"])
     drawn = rows.join(plan_mix(docs, recipe).draws, "identity")
