@@ -37,5 +37,7 @@ def plain_sql(job: Job) -> str | None:
     clarity instead of scale, and the tests hold the jobs to them.
     """
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
