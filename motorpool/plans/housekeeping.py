@@ -186,6 +186,7 @@ def archive_closed_rentals(
 
     The archive has a folder for each ``place``, the month in which its rentals ended. Returns the
     number of rows and the range of bookings in each table and place, where the others are live.
+    Other jobs see only the live tables, so an archived rental no longer holds its key or its car.
     """
     store = open_store(spark, source, store_dir)
     ended = store.bookings.where((F.col("sdate") < cutoff) & (end_date() < cutoff))
