@@ -36,7 +36,7 @@ def feed(*requests):
 
 
 def branch(spark, **rows):
-    """Location 1 has car p and the licensed employee 1; location 2 has employee 2. A day costs 10."""
+    """Location 1 has car p and licensed employee 1; location 2 has employee 2. A day costs 10."""
     usual = {
         "customers": [("a", date(1980, 1, 1), "street", None, "first", "last")],
         "locations": [(1, "here", "street"), (2, "there", "street")],
