@@ -15,6 +15,13 @@ _DEEPEST = 16
 
 # Object identifiers that begin the password-based ciphers of PKCS #5 and PKCS #12.
 _KEY_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+# The object identifier that begins the content types of PKCS #7, in which a key store is wrapped.
+_STORE_CONTENT = bytes.fromhex("2a864886f70d0107")
+
+# The bytes that can open the OpenPGP packet of a secret key (RFC 9580).
+_PGP_OPENINGS = (b"\x94", b"\x95", b"\x96", b"\xc5")
+# Its algorithms: RSA, ElGamal, DSA, and those on elliptic curves.
+_PGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
@@ -26,6 +33,8 @@ def private_key_kind(data: bytes) -> str | None:
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return _openssh_key(data[len(_OPENSSH_MAGIC) :])
+        if data.startswith(_PGP_OPENINGS):
+            return _pgp_key(data)
         return _der_key(data) if data[:1] == bytes([_SEQUENCE]) else None
     except ValueError:
         return None
@@ -65,6 +74,8 @@ def _der_key(data: bytes) -> str | None:
             return "pkcs8_private_key" if len(_elements(fields[2][1], 1)) == 1 else None
     if tags == [_SEQUENCE, _OCTETS] and _algorithm(fields[0]).startswith(_KEY_CIPHERS):
         return "encrypted_private_key"
+    if version == b"\3" and tags[1:] in ([_SEQUENCE], [_SEQUENCE] * 2):
+        return "pkcs12_key_store" if _algorithm(fields[1]).startswith(_STORE_CONTENT) else None
     return None
 
 
@@ -108,6 +119,35 @@ def _openssh_key(data: bytes) -> str | None:
     return "openssh_private_key" if complete else None
 
 
+def _pgp_key(data: bytes) -> str | None:
+    """A packet that opens with a version, a time and an algorithm; then names and signatures."""
+    key, at = _pgp_packet(data, 0)
+    while at < len(data):
+        _, at = _pgp_packet(data, at)
+    version, *_, algorithm = _take(key, 0, 6)
+    return "pgp_private_key" if version in (4, 5, 6) and algorithm in _PGP_ALGORITHMS else None
+
+
+def _pgp_packet(data: bytes, at: int) -> tuple[bytes, int]:
+    """The body and the end of a packet, whose length is in the legacy or in the current format."""
+    opening, first = _take(data, at, 2)
+    if not opening & 0x80:
+        raise ValueError("no packet begins here")
+    if not opening & 0x40:
+        width = 1 << (opening & 3)
+        length = int.from_bytes(_take(data, at + 1, width))
+    elif first < 192:
+        width, length = 1, first
+    elif first < 224:
+        width, length = 2, int.from_bytes(_take(data, at + 1, 2)) - (192 << 8) + 192
+    elif first == 255:
+        width, length = 5, int.from_bytes(_take(data, at + 2, 4))
+    else:
+        raise ValueError("the packets of a key are never sent in parts")
+    start = at + 1 + width
+    return _take(data, start, length), start + length
+
+
 def _take(data: bytes, at: int, length: int) -> bytes:
     if at + length > len(data):
         raise ValueError("a length points beyond the data")

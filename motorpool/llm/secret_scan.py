@@ -29,13 +29,19 @@ _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
 # Candidates. The look-behinds try each run once, which keeps the search linear.
 _TOKEN = re.compile(r"(e(?<![\w-]e)[wy][\w-]{8,}+)\.([\w-]*+)\.([\w-]{40,})", re.ASCII)
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----([^-]++)-----END \1-----")
+_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----((?:[^-]++|-(?!----))++)-----END \1-----")
 _ENCODED = re.compile(r"(?<![\w+/-])[\w+/-]{48,}+=?=?", re.ASCII)
 _NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+([\w+/-]++=?=?)", re.ASCII)
 _LAYOUT = re.compile(r"""\\[rn]|["']\s*+\+|[\s"',\\>#*=]""")
 _HEX_DIGITS = re.compile(r"(?:0x)?((?:[0-9a-fA-F]{2})++)")
 _URL_SAFE = str.maketrans("-_", "+/")
 
+# What armour holds besides its data: the header lines of PEM and OpenPGP, and a checksum.
+_ARMOUR_EXTRAS = re.compile(
+    r"(?:Proc-Type|DEK-Info|Version|Comment|Charset): [^\r\n\\]*+|=[A-Za-z0-9+/]{4}"
+)
+_CIPHER_BLOCK = re.compile(r"DEK-Info: [A-Z0-9-]++,([0-9A-Fa-f]{32}|[0-9A-Fa-f]{16})")
+
 # A key file inside an encoded setting inside an encoded file is three encodings deep.
 _MOST_ENCODINGS = 3
 
@@ -76,13 +82,22 @@ def _confirmed(text: str, encodings_left: int) -> Iterator[Secret]:
 
     unread = 0
     for block in _ARMOUR.finditer(text):
-        if kind := _encoded_kind(block[2], encodings_left):
+        if kind := _armoured_kind(*block.groups(), encodings_left):
             yield from _bare_keys(text, unread, block.start(), encodings_left)
             yield Secret(kind, *block.span())
             unread = block.end()
     yield from _bare_keys(text, unread, len(text), encodings_left)
 
 
+def _armoured_kind(label: str, body: str, encodings_left: int) -> str | None:
+    """An enciphered body cannot be parsed, but must be whole blocks of the size in its header."""
+    encoded = _ARMOUR_EXTRAS.sub("", body)
+    if label.endswith("PRIVATE KEY") and (block := _CIPHER_BLOCK.search(body)):
+        n_blocks, rest = divmod(len(_from_base64(_LAYOUT.sub("", encoded))), len(block[1]) // 2)
+        return "encrypted_private_key" if n_blocks and not rest else None
+    return _encoded_kind(encoded, encodings_left)
+
+
 def _bare_keys(text: str, at: int, stop: int, encodings_left: int) -> Iterator[Secret]:
     """Encoded runs without armour, on one line or wrapped at the width of their first line."""
     unwrapped_to = at

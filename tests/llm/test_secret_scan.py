@@ -32,12 +32,16 @@ def ssh_strings(*values):
 RSA = der(0x30, der(2, b"\0"), *(der(2, noise(n)) for n in (129, 3, 128, 65, 65, 64, 64, 64)))
 ALGORITHM = der(0x30, der(6, bytes.fromhex("2a864886f70d010101")), der(5))
 CIPHER = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")), der(0x30))
+CONTENT = der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), der(0xA0, der(4, noise(200))))
+PGP_KEY = b"\4" + noise(4) + b"\1" + noise(294)
 KEYS = {
     "rsa_private_key": RSA,
     "dsa_private_key": der(0x30, der(2, b"\0"), *(der(2, noise(n)) for n in (65, 21, 64, 64, 20))),
     "ec_private_key": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8)))),
     "pkcs8_private_key": der(0x30, der(2, b"\0"), ALGORITHM, der(4, RSA)),
     "encrypted_private_key": der(0x30, CIPHER, der(4, noise(160))),
+    "pkcs12_key_store": der(0x30, der(2, b"\3"), CONTENT, der(0x30, der(4, noise(8)))),
+    "pgp_private_key": b"\x95" + (300).to_bytes(2) + PGP_KEY + b"\xb4\6nobody",
     "openssh_private_key": b"openssh-key-v1\0"
     + ssh_strings(b"none", b"none", b"")
     + (1).to_bytes(4)
@@ -99,6 +103,29 @@ def test_look_alikes_are_not_reported(encoding):
         assert confirmed(f"see {ENCODINGS[encoding](data)} here") == []
 
 
+@pytest.mark.parametrize("length", [b"\xc0\x6c", b"\xff" + (300).to_bytes(4)])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n"])
+def test_pgp_armour_with_headers_and_a_checksum(length, line_end):
+    def block(opening):
+        data = wrapped(opening + length + PGP_KEY + b"\xcd\6nobody")
+        body = f"\nVersion: made-up 1.0\nComment: for a test\n\n{data}\n=AbCd\n"
+        label = "PGP PRIVATE KEY BLOCK"
+        return f"-----BEGIN {label}-----{body}-----END {label}-----".replace("\n", line_end)
+
+    secret, public = block(b"\xc5"), block(b"\xc6")
+    assert confirmed(f"{public} {secret}") == [("pgp_private_key", secret)]
+
+
+def test_an_enciphered_key_file_must_be_whole_blocks():
+    def block(n_bytes, label="RSA PRIVATE KEY"):
+        headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{noise(16).hex().upper()}"
+        body = f"\n{headers}\n\n{wrapped(noise(n_bytes))}\n"
+        return f"-----BEGIN {label}-----{body}-----END {label}-----"
+
+    assert confirmed(block(608)) == [("encrypted_private_key", block(608))]
+    assert confirmed(block(605) + block(0) + block(608, "MESSAGE")) == []
+
+
 def test_each_key_of_a_list_is_reported():
     small = b64(KEYS["ec_private_key"])
     lines = [small, small, small, b64(noise(51)), small, b64(RSA)]
@@ -142,6 +169,7 @@ def test_long_runs_take_linear_time():
     line = "A" * 64 + "\n"
     for text in ("ey" * 500_000, line * 20_000, "-----BEGIN A-----" * 50_000, prose(1, 50_000)):
         assert confirmed(text) == []
+    assert confirmed(("-----BEGIN A-----" + "a-" * 500) * 1000) == []
 
 
 def test_odd_tables(spark):
