@@ -2,6 +2,8 @@
 
 Both sides are reduced to templates, whose windows are joined by hash. A match counts only if its
 slots are filled consistently: who or what is the same in the item must be the same in the document.
+Documents with the same matching windows are judged once, so a passage that many documents and many
+items share is not paired up between them.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from motorpool.llm.templates import NAME, UNIT, template, window, window_key, with_tokens
 from motorpool.llm.text import identity, packed, whole_text
 from motorpool.llm.workspace import workspace
+from motorpool.operators.joins import join_summary, with_key_in
 from motorpool.scratch import materialize
 
 # The most 64-bit words in the Bloom filter, which bounds its broadcast for any benchmark.
@@ -44,12 +47,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     with equal texts count once. Rows with null or repeated ids are each judged by their own text,
     and other columns are ignored.
     """
-    best = "min(struct(-matched_tokens AS order, item_id, matched_tokens, reparameterised)) AS best"
-    found = _leaks(docs, benchmark, matching).groupBy("identity")
-    summary = found.agg(F.count("*").alias("n_items"), F.expr(best))
     return (
         docs.select(identity())
-        .join(summary, "identity", "left")
+        .join(_leaks(docs, benchmark, matching), "identity", "left")
         .selectExpr(
             "identity.doc_id",
             "n_items IS NOT NULL AS contaminated",
@@ -68,13 +68,18 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row for each document's ``identity`` and each item that it holds."""
+    """The ``identity`` of each document that holds items, with ``n_items`` and the ``best`` one."""
+    best = "min(struct(-matched_tokens AS order, item_id, matched_tokens, reparameterised)) AS best"
     with workspace(docs.sparkSession) as keep:
         wanted = materialize(_item_windows(benchmark, matching))
         # At most one length for each number up to the window's.
         lengths = wanted.agg(F.collect_set("length")).first()[0] or [matching.window]
-        hits = _likely_windows(docs, wanted, sorted(lengths)).join(wanted, "key")
-        return keep(_judge(hits, matching))
+        likely = _likely_windows(docs, wanted, sorted(lengths))
+        suspects = materialize(_excerpts(with_key_in(likely, wanted, ["key"])))
+        distinct = suspects.dropDuplicates(["excerpt"]).selectExpr("excerpt", "inline(windows)")
+        held = _judge(distinct.join(wanted, "key"), matching)
+        verdicts = held.groupBy("excerpt").agg(F.count("*").alias("n_items"), F.expr(best))
+        return keep(join_summary(suspects, verdicts, "excerpt").drop("excerpt", "windows"))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -125,6 +130,21 @@ def _filter_bits() -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, int((key >> {low}) & 63))" for low in (0, 6, 12)))
 
 
+def _excerpts(hits: DataFrame) -> DataFrame:
+    """Each document's matching ``windows``, placed from the first on. ``excerpt`` is their digest.
+
+    The length of a document bounds its list.
+    """
+    listed = F.expr("sort_array(collect_set(struct(at, key, found))) AS windows")
+    shifted = "transform(windows, w -> struct(w.at - windows[0].at AS at, w.key, w.found))"
+    return (
+        hits.groupBy("identity")
+        .agg(listed)
+        .withColumn("windows", F.expr(shifted))
+        .withColumn("excerpt", F.expr("unhex(sha2(to_json(windows), 256))"))
+    )
+
+
 def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
     """Check the slots of each alignment of an item, and add up the tokens that are matched.
 
@@ -137,14 +157,14 @@ def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
         slot -> struct(
             rtrim('S', upper(slot.asked)) AS asked, rtrim('S', upper(slot.found)) AS found))"""
     windows = hits.selectExpr(
-        "identity",
+        "excerpt",
         "item",
         "at - item_at AS shift",
         "sequence(item_at, item_at + length - 1) AS places",
         "upper(array_join(asked, ' ')) = upper(array_join(found, ' ')) AS verbatim",
         f"{fillings} AS fillings",
     )
-    alignments = windows.groupBy("identity", "item", "shift").agg(
+    alignments = windows.groupBy("excerpt", "item", "shift").agg(
         _union("places").alias("places"),
         _union("if(verbatim, places, NULL)").alias("copied"),
         _union("fillings").alias("fillings"),
@@ -152,14 +172,14 @@ def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
     consistent = """size(array_distinct(fillings.asked)) = size(fillings)
         AND size(array_distinct(fillings.found)) = size(fillings)"""
     return (
-        alignments.groupBy("identity", "item")
+        alignments.groupBy("excerpt", "item")
         .agg(
             F.size(_union(f"if({consistent}, places, copied)")).alias("matched_tokens"),
             F.size(_union("copied")).alias("copied_tokens"),
         )
         .where(f"matched_tokens >= least({matching.min_matched}, item.n_tokens)")
         .selectExpr(
-            "identity",
+            "excerpt",
             "item.item_id",
             "matched_tokens",
             "copied_tokens < matched_tokens AS reparameterised",

@@ -12,6 +12,12 @@ NUMBER, NAME, UNIT = 1, 2, 3
 # A number, a word, or one ideograph, kana, per cent or currency sign. Punctuation is skipped.
 _TOKEN = r"[\p{L}\p{M}&&[^぀-鿿]]++|[0-9]++(?:[.,][0-9]++)*+|[぀-鿿%\p{Sc}]"
 
+# Numbers that are written as one word.
+_NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion
+""".split()
 # Units of length, weight, volume, time, money and share, in the singular; plurals add an s.
 _UNITS = """
     millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile acre
@@ -25,7 +31,7 @@ _UNITS_WITHOUT_PLURAL = """
 # Words that often open a sentence, and so are no names for all their capital letter.
 _OPENERS = """
     a after an and as at before but by calculate compute each every find for from given he her his
-    how if in is it its let of on one she since so solve suppose that the their then there these
+    how if in is it its let of on she since so solve suppose that the their then there these
     they this to we what when where which while who why with you
 """.split()
 
@@ -46,6 +52,7 @@ def template(find_names: bool = True) -> Column:
     return F.expr(
         rf"""zip_with(tokens, hashes, (token, hash) -> CASE
             WHEN hash IN ({_hashes(units)}) THEN {UNIT}
+            WHEN hash IN ({_hashes(_NUMBER_WORDS)}) THEN {NUMBER}
             WHEN token BETWEEN 'a' AND '{{' THEN hash
             WHEN token BETWEEN '0' AND ':' THEN {NUMBER}
             WHEN {find_names} AND hash NOT IN ({_hashes(_OPENERS)})

@@ -2,7 +2,7 @@
 
 import pytest
 
-from motorpool.llm import queries
+from motorpool.llm import decontamination, queries
 from motorpool.llm.decontamination import drop_leaks, find_leaks
 from tests.llm.corpora import by_id, corpus, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -25,6 +25,8 @@ PASSAGES = {
     "a part": (" ".join(ORIGINAL.split()[5:20]), 1, False),
     "new slots": (QUESTION.format("Zoë", "1,250.5", "km", "Li", 3, "km", "Li", "Zoë"), 1, True),
     "new numbers in lower case": (ORIGINAL.replace("12", "7").lower(), 1, True),
+    "number words": (QUESTION.format("Eve", "nine", "km", "Li", "two", "km", "Li", "Eve"), 1, True),
+    "full names": (ORIGINAL.replace("Alice", "Mary Ann").replace("Bob", "Jo Li"), 1, True),
     "split names": (QUESTION.format("Eve", 5, "km", "Li", 3, "km", "Sam", "Ida"), None, False),
     "merged names": (QUESTION.format("Li", 5, "km", "Li", 3, "km", "Li", "Li"), None, False),
     "a split unit": (QUESTION.format("Eve", 5, "km", "Li", 3, "kg", "Li", "Eve"), None, False),
@@ -69,6 +71,23 @@ def test_the_sample_agrees_with_a_plain_search(spark, data_dir):
     assert_same_rows(queries.benchmark_leaks(spark, folder), expected, ["doc_id", "contaminated"])
 
 
+def test_a_passage_of_many_documents_meets_the_items_only_once(spark, monkeypatch):
+    preamble = "read this question with care and then mark which of four choices answers it best"
+    items = benchmark(spark, [(n, f"{preamble} {'q' * (n + 1)}") for n in range(20)])
+    judge, n_hits = decontamination._judge, []
+
+    def counting(hits, matching):
+        n_hits.append(hits.count())
+        return judge(hits, matching)
+
+    monkeypatch.setattr(decontamination, "_judge", counting)
+    docs = corpus(spark, [f"{prose(n, n)} {preamble} {prose(n + 500, 9)}" for n in range(200)])
+    expected = [(n, 20, 0, 15) for n in range(200)]
+    columns = ["doc_id", "n_items", "item_id", "matched_tokens"]
+    assert_same_rows(find_leaks(docs, items), expected, columns)
+    assert n_hits == [20 * 8]
+
+
 def test_odd_tables(spark):
     rows = [(None, ORIGINAL), (None, "clean"), (1, ORIGINAL), (1, ORIGINAL), (2, None), (2, None)]
     docs = with_clashing_columns(corpus(spark, rows))
