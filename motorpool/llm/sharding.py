@@ -27,8 +27,9 @@ def assign_shards(
     A row goes where its middle lies, so no shard misses its target by more than the largest row.
     Slots count from 0 without gaps. With very few or very large rows, some shards stay empty.
 
-    Nulls come first, ties are broken by a hash of the text, and repeated rows each get a slot of
-    their own. Columns that are named like the three new ones are replaced.
+    Nulls come first. Ties are broken by a hash of the id and the text, which also spreads a
+    frequent value of ``order`` over many tasks. Repeated rows each get a slot of their own. Columns
+    that are named like the three new ones are replaced.
 
     Args:
         order: ``doc_id`` by default.
@@ -37,7 +38,7 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     order = F.col("doc_id") if order is None else order
-    tiebreak = F.xxhash64("text") if "text" in docs.columns else F.lit(0)
+    tiebreak = F.xxhash64(F.lit(0), *(name for name in ("doc_id", "text") if name in docs.columns))
     rows = docs.select(
         F.struct(order.alias("order"), tiebreak.alias("tiebreak")).alias("key"),
         (record_size() if size is None else size).alias("size"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorpool.llm import queries
+from motorpool.llm.prefix_sums import PrefixSums
 from motorpool.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import corpus, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, records
@@ -52,6 +53,21 @@ def test_written_shards_read_back_in_order(spark, tmp_path):
     assert read_back == texts[::-1]
 
 
+def test_copies_that_tie_are_spread_over_the_ranges(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 4})
+    measure, n_ranges = PrefixSums.measure, []
+
+    def counting(sizes):
+        sums = measure(sizes)
+        n_ranges.append(sizes.select(F.size(sums.ranges)).first()[0])
+        return sums
+
+    monkeypatch.setattr(PrefixSums, "measure", counting)
+    found = assign_shards(corpus(spark, [(n, "same", "a") for n in range(80)]), 2, F.col("source"))
+    assert_same_rows(found.select("shard", "slot"), [divmod(n, 40) for n in range(80)])
+    assert n_ranges == [4]
+
+
 def test_odd_tables(spark):
     docs = with_clashing_columns(corpus(spark, [(1, "a"), (1, "a"), (None, "b"), (2, "c")]))
     found = assign_shards(docs, 2)
