@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 NUMBER, NAME, UNIT = 1, 2, 3
 
-# A number, a word, or one ideograph, kana, per cent or currency sign. Punctuation is skipped.
-_TOKEN = r"[\p{L}\p{M}&&[^぀-鿿]]++|[0-9]++(?:[.,][0-9]++)*+|[぀-鿿%\p{Sc}]"
+# A token is a word, a number, or one ideograph, kana, per cent or currency sign. Punctuation is
+# skipped. Unicode classes are slow, so a-z and the space after a token are consumed without them.
+_LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
+_TOKEN = rf"([a-z]+{_LETTER}*|{_LETTER}+|[0-9]++(?:[.,][0-9]++)*+|[぀-鿿%\p{{Sc}}]) ?"
 
 # Numbers that are written as one word.
 _NUMBER_WORDS = """
@@ -37,9 +39,12 @@ _OPENERS = """
 
 
 def with_tokens(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the ``tokens`` of ``text``, and the ``hashes`` of their case-folded spelling."""
-    tokens = rows.withColumn("tokens", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
-    return tokens.withColumn("hashes", F.expr("transform(tokens, t -> xxhash64(upper(t)))"))
+    """Add the ``tokens`` of ``text``, and the ``hashes`` of their case-folded spelling.
+
+    In a lambda, CRC-32 is much faster than XXH64, and 32 bits are enough for one token of a window.
+    """
+    tokens = rows.withColumn("tokens", F.regexp_extract_all(text, F.lit(_TOKEN), 1))
+    return tokens.withColumn("hashes", F.expr("transform(tokens, t -> crc32(upper(t)))"))
 
 
 def template(find_names: bool = True) -> Column:
@@ -77,4 +82,4 @@ def window_key() -> Column:
 
 
 def _hashes(words: list[str]) -> str:
-    return ", ".join(f"xxhash64('{word.upper()}')" for word in words)
+    return ", ".join(f"crc32('{word.upper()}')" for word in words)
