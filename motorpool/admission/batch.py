@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.operators.joins import stack, with_key_in
+from motorpool.operators.joins import in_list, stack, with_key_in
 from motorpool.schema import REQUEST_KINDS, TABLES
 from motorpool.sources import Tables
 from motorpool.sources.requests import of_kind, with_dates
@@ -22,6 +23,12 @@ BEFORE_ALL = -(2**63)
 _MAX_BROADCAST_KEYS = 1_000_000
 _MAX_BROADCAST_BYTES = 32 << 20
 
+# Keys that follow no order in time, so that bounds on them skip nothing. A batch hands them to the
+# scans as lists, if it has at most so many requests and bytes of text keys.
+_LISTED_KEYS = ("email", "plate", "eid")
+_MAX_LISTED_KEYS = 1000
+_MAX_LISTED_BYTES = 64 << 10
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -58,6 +65,13 @@ class Batch:
     def is_small(self) -> bool:
         return self.size <= _MAX_BROADCAST_KEYS and self.key_bytes <= _MAX_BROADCAST_BYTES
 
+    @cached_property
+    def _key_lists(self) -> dict[str, list]:
+        columns = [name for name in _LISTED_KEYS if name in self.requests.columns]
+        if self.size > _MAX_LISTED_KEYS or self.key_bytes > _MAX_LISTED_BYTES:
+            return {}
+        return dict(zip(columns, self.requests.agg(*map(F.collect_set, columns)).first()))
+
     def rows(self, kind: str) -> DataFrame:
         """``seq`` and the typed columns of the requests of one kind."""
         requests = self.requests
@@ -76,6 +90,10 @@ class Batch:
     def matching(self, stored: DataFrame, key: list[str], *kinds: str) -> DataFrame:
         """The stored rows whose ``key`` a request of some kinds names."""
         named = stack(self.rows(kind).select(key) for kind in kinds)
+        for column in key:
+            if column in _LISTED_KEYS and (values := self._key_lists.get(column)):
+                # Parquet skips the row groups whose statistics or dictionary rule out all of them.
+                stored = stored.where(in_list(column, values))
         if self.is_small:
             return stored.join(F.broadcast(named), key, "left_semi")
         return with_key_in(stored, named, key)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +36,12 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
 
 
+def in_list(column: str, values: Collection[int | str]) -> Column:
+    """Like ``isin`` with at least one value, but without a call to the JVM for each of them."""
+    literals = (f"string(X'{v.encode().hex()}')" if isinstance(v, str) else f"{v}L" for v in values)
+    return F.expr(f"{column} IN ({', '.join(literals)})")
+
+
 def not_in(rows: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """SQL's ``column NOT IN (values)``, including what it does with nulls.
 

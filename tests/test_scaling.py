@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from motorpool.admission import batch
 from motorpool.admission.journal import apply_requests
 from motorpool.catalog import jobs
+from motorpool.operators.joins import in_list
 from motorpool.plans import allocation, desk, exchange, fleet, intake, revenue
 from motorpool.schema import POOL
 from motorpool.sources import open_store, open_tables
-from tests.support import assert_same_rows, make_tables, numbered, plan_of, records
+from tests.support import assert_same_rows, frame, make_tables, numbered, plan_of, records
 
 REPORTS = [
     "top_n_location",
@@ -89,6 +90,28 @@ def test_a_batch_reads_only_its_own_stretch_of_the_history(spark, sample, config
     assert set(re.findall(bounded, "".join(written_plans))) == {"bookings", "handover"}
 
 
+def test_a_few_requests_list_their_keys(spark, sample, configure, written_plans, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": 999})
+    few = sample.replacing(requests=sample.requests.where("seq % 5 = 0"))
+    listed = records(intake.admit_assigns(spark, few))
+    scans = r"(\w+)\.parquet.*PushedFilters: .*In\(plate, "
+    assert set(re.findall(scans, "".join(written_plans))) == {"assigns", "car_details"}
+
+    written_plans.clear()
+    monkeypatch.setattr(batch, "_MAX_LISTED_KEYS", 10)
+    assert_same_rows(intake.admit_assigns(spark, few), listed)
+    assert not re.search(scans, "".join(written_plans))
+
+
+@pytest.mark.parametrize(
+    ("type_", "keys"),
+    [("string", ["a", "A ", "", "it's \\ ${x}", "é😀\0"]), ("bigint", [0, -(2**63), 2**63 - 1])],
+)
+def test_listed_keys_are_taken_to_the_letter(spark, type_, keys):
+    rows = [(key,) for key in keys]
+    assert_same_rows(frame(spark, f"key {type_}", rows).where(in_list("key", keys[1:])), rows[1:])
+
+
 def test_long_keys_are_not_broadcast(spark, sample, nothing_is_small, written_plans, monkeypatch):
     monkeypatch.setattr(batch, "_MAX_BROADCAST_BYTES", 100)
     intake.admit_customers(spark, sample)
