@@ -68,7 +68,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The ``identity`` of each document that holds items, with ``n_items`` and the ``best`` one."""
+    """The ``identity`` of each document that holds items, its ``n_items`` and the ``best``."""
     best = "min(struct(-matched_tokens AS order, item_id, matched_tokens, reparameterised)) AS best"
     with workspace(docs.sparkSession) as keep:
         wanted = materialize(_item_windows(benchmark, matching))
