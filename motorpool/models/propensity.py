@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,10 +90,11 @@ def _score(examples: DataFrame, cutoff: date) -> DataFrame:
     described = examples
     for key in ("email", "zip"):
         described = _with_habit(described, examples.where("trains"), key, base_rate)
-    described = described.withColumns({"features": _feature_vector(), "y": F.expr("int(label)")})
+    features = array_to_vector(F.array(*_feature_values()))
+    described = described.withColumns({"features": features, "y": F.expr("int(label)")})
     learner = LogisticRegression(labelCol="y", regParam=0.001, maxIter=30, tol=1e-4)
-    scored = learner.fit(described.where("trains")).transform(described.where("NOT trains"))
-    return scored.select("bid", "label", vector_to_array("probability")[1].alias("score"))
+    model = learner.fit(described.where("trains"))
+    return described.where("NOT trains").select("bid", "label", _probability(model).alias("score"))
 
 
 def _with_habit(rows: DataFrame, training: DataFrame, key: str, base_rate: float) -> DataFrame:
@@ -110,6 +111,11 @@ def _with_habit(rows: DataFrame, training: DataFrame, key: str, base_rate: float
     return known.withColumn(f"habit_of_{key}", F.expr(habit)).drop("n_seen", "excess")
 
 
-def _feature_vector() -> Column:
-    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in _FEATURES)
-    return array_to_vector(F.expr(f"array({values})"))
+def _feature_values() -> list[Column]:
+    return [F.expr(f"coalesce(double({feature}), 0D)") for feature in _FEATURES]
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as a column expression, so that only its weights travel to the tasks."""
+    terms = (value * float(weight) for value, weight in zip(_feature_values(), model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from motorpool.filesystem import absolute, escape_glob, locate
 
-_EVENT_SECONDS = 5
-
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -68,17 +65,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def measure(rows: DataFrame, *figures: Column) -> tuple:
-    """:func:`materialize`, followed by some small aggregates that are taken in the same job."""
-    observation = Observation()
-    named = [figure.alias(f"figure_{number}") for number, figure in enumerate(figures)]
-    table = materialize(rows.observe(observation, *named))
-    # The figures come with an event. A busy cluster may drop that, and ``get`` would wait for ever.
-    deadline = time.monotonic() + _EVENT_SECONDS
-    while time.monotonic() < deadline:
-        if observation._jo.future().isCompleted():
-            return table, *observation.get.values()
-        time.sleep(0.005)
-    return table, *table.agg(*named).first()
+    """:func:`materialize`, followed by some small aggregates of the written table.
+
+    An ``Observation`` would save that scan, but it leaves the session unfit to be serialised, and
+    with it every ML model whose training summary holds the session.
+    """
+    table = materialize(rows)
+    return table, *table.agg(*figures).collect()[0]
 
 
 def materialize_by(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:

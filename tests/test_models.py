@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from motorpool.defaults import FORECAST_HISTORY, LAST_QUARTER_START
@@ -14,6 +16,7 @@ from motorpool.models.recommendations import recommend_car_models
 from motorpool.models.segments import segment_customers
 from motorpool.plans.customers import approx_distinct_customers
 from motorpool.plans.fleet import fleet_drift
+from motorpool.plans.intake import admit_bookings
 from motorpool.sources import open_tables
 from tests.support import assert_same_rows, day, make_tables, read_export, records, write_export
 from tests.worlds import random_world
@@ -46,6 +49,15 @@ def test_predictions_rank_well_without_seeing_outcomes(spark, sample, job, outco
     assert again == pytest.approx(dict(zip(scored.bid, scored.score)), abs=1e-9)
 
 
+def test_models_can_be_applied_after_requests_were_admitted(spark, sample):
+    assert admit_bookings(spark, sample).count()
+    assert predict_driver_hire(spark, sample).count() and predict_no_show(spark, sample).count()
+    examples = spark.range(20).select(
+        array_to_vector(F.array("id")).alias("features"), F.expr("int(id > 9) AS label")
+    )
+    assert LogisticRegression(maxIter=2).fit(examples).transform(examples).collect()
+
+
 def test_the_forecast_beats_each_locations_mean(spark, sample, rows):
     history = FORECAST_HISTORY
     past = Counter(row["zip"] for row in rows["bookings"] if row["sdate"] <= history.last)

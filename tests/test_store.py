@@ -183,9 +183,7 @@ def test_scratch_tables_end_with_their_scope(spark):
     assert not path.exists() and kept.count() == 2
 
 
-@pytest.mark.parametrize("patience", [5, 0], ids=["observed", "counted again"])
-def test_a_scratch_table_is_measured_even_if_the_event_is_lost(spark, monkeypatch, patience):
-    monkeypatch.setattr(scratch, "_EVENT_SECONDS", patience)
+def test_a_scratch_table_is_measured(spark):
     for n_rows, highest in ((3, 2), (0, None)):
         table, *figures = scratch.measure(spark.range(n_rows), F.count("*"), F.max("id"))
         assert [table.count(), highest] == figures == [n_rows, highest]
