@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -48,14 +48,43 @@ def flat_map_rows(
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            inputs = zip(*(column.to_pylist() for column in batch.columns))
-            outputs = (output for values in inputs for output in function(*values))
-            while some := list(islice(outputs, _OUTPUT_ROWS)):
-                yield pa.record_batch(list(map(pa.array, zip(*some), fields.types)), schema=fields)
+            yield from _packed(chain.from_iterable(starmap(function, _tuples(batch))), fields)
 
     return map_batches(rows, apply, schema)
 
 
+def flat_map_groups(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Column,
+    function: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``function`` yields for the values of each ``key`` and the rest of its rows.
+
+    Those arrive as a stream in ``order``, so a task holds only what ``function`` keeps of them.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def outputs(batches: Batches) -> Iterator[tuple]:
+        inputs = chain.from_iterable(map(_tuples, batches))
+        for values, group in groupby(inputs, lambda row: row[: len(key)]):
+            yield from function(values, (row[len(key) :] for row in group))
+
+    others = [name for name in rows.columns if name not in key]
+    grouped = rows.repartition(*key).sortWithinPartitions(*key, order).select(*key, *others)
+    return map_batches(grouped, lambda batches: _packed(outputs(batches), fields), schema)
+
+
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _packed(rows: Iterator[tuple], fields: pa.Schema) -> Batches:
+    while some := list(islice(rows, _OUTPUT_ROWS)):
+        yield pa.record_batch(list(map(pa.array, zip(*some), fields.types)), schema=fields)
+
+
 def map_whole_groups(
     rows: DataFrame, key: str, function: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:

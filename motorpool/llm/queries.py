@@ -1,17 +1,24 @@
-"""Each corpus operator with its production parameters, as a report on every document.
+"""Each corpus operator with its production parameters, as a report on its whole table.
 
-All take a session and the folder that holds ``documents.parquet``. Where an operator returns
-texts, its report has their sizes and digests instead, so that two runs are cheap to compare.
+Those on documents take a session and the folder that holds ``documents.parquet``. Where an operator
+returns texts, its report has their sizes and digests instead, so that two runs are cheap to
+compare.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorpool.llm.batches import flat_map_groups
+from motorpool.llm.conversation_trie import prefix_trie
 from motorpool.llm.decontamination import find_leaks
 from motorpool.llm.exact_dedup import mark_copies
 from motorpool.llm.mixing import plan_mix
+from motorpool.llm.pii import PLAIN_KINDS, find_personal_data
 from motorpool.llm.ppm import PpmModel
 from motorpool.llm.quality import QualityModel
 from motorpool.llm.secret_scan import PATTERN_KINDS, scan_secrets
@@ -26,27 +33,38 @@ from motorpool.scratch import materialize
 
 N_SHARDS = 24
 
+_ID_RANGE_BITS = 14
 _HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
 _N_REMOVED = "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed"
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain ones."""
+    secrets = scan_secrets(read_documents(spark, folder))
+    return _span_report(secrets, "secrets", PATTERN_KINDS, "n_confirmed")
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data, in the form of :func:`secret_report`."""
+    findings = find_personal_data(read_documents(spark, folder))
+    return _span_report(findings, "findings", PLAIN_KINDS, "n_further")
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
 
-    def of_kind(*kinds: str) -> Column:
-        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+def _span_report(rows: DataFrame, spans: str, kinds: Sequence[str], n_others: str) -> DataFrame:
+    def listed(some: Column) -> Column:
+        entries = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
 
-    plain = of_kind(*PATTERN_KINDS)
-    return scan_secrets(read_documents(spark, folder)).select(
+    def of_kind(*wanted: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*wanted))
+
+    plain = of_kind(*kinds)
+    return rows.select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(plain), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-        (F.size("secrets") - F.size(plain)).cast("bigint").alias("n_confirmed"),
+        listed(F.col(spans)).alias("spans"),
+        (F.size(spans) - F.size(plain)).cast("bigint").alias(n_others),
     )
 
 
@@ -151,3 +169,26 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
             "bits_per_byte",
         )
     )
+
+
+def trie_report(conversations: DataFrame) -> DataFrame:
+    """Each node of the prefix trie, with a digest of the ids of the conversations that end there.
+
+    ``ends_sha256`` is that of the ids in ascending order, joined by commas. They are listed in
+    parallel, one range of ids at a time, and the lists of a node are streamed through the hash.
+    """
+
+    def digest(node: tuple, lists: Iterator[tuple]) -> Iterator[tuple]:
+        state = hashlib.sha256()
+        for place, (_, ids) in enumerate(lists):
+            state.update(f",{ids}".encode() if place else ids.encode())
+        yield *node, state.hexdigest()
+
+    trie = prefix_trie(conversations)
+    lists = trie.ends.groupBy("node", F.shiftright("conv_id", _ID_RANGE_BITS).alias("range")).agg(
+        F.expr("array_join(sort_array(collect_list(conv_id)), ',') AS ids")
+    )
+    ends = flat_map_groups(lists, ["node"], F.col("range"), digest, "node binary, ends string")
+    return trie.nodes.join(ends, "node", "left").selectExpr(
+        "* EXCEPT (node, parent, ends)", "coalesce(ends, sha2('', 256)) AS ends_sha256"
+    )

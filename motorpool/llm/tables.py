@@ -17,5 +17,15 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "benchmark")
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """``vec_id``, ``embedding`` and the class ``label`` of each vector."""
+    return _read(spark, folder, "embeddings")
+
+
+def read_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """``conv_id``, ``turn``, ``role`` and ``text`` of each turn of each conversation."""
+    return _read(spark, folder, "conversations")
+
+
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{escape_glob(str(folder))}/{table}.parquet")
