@@ -1,26 +1,42 @@
 """Finding benchmark items in a corpus, also with other numbers, names or units filled in.
 
-Both sides are reduced to templates, whose windows are joined by hash. A match counts only if its
-slots are filled consistently: who or what is the same in the item must be the same in the document.
-Documents with the same matching windows are judged once, so a passage that many documents and many
-items share is not paired up between them.
+Both sides are read to the letter and as templates, and the windows of either reading are joined by
+hash. A match of templates counts only if its slots are filled consistently: who or what is the same
+in the item must be the same in the document, and what differs must differ.
+
+A passage that many documents and many items share is not paired up between them. Documents with the
+same matching windows are one *excerpt*, and items with the same common windows are one *family*. An
+excerpt meets a single item only where they share a window that few items have.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorpool.llm.templates import NAME, UNIT, template, window, window_key, with_tokens
+from motorpool.llm import templates
+from motorpool.llm.templates import fillers, token_kinds, with_template, with_tokens
 from motorpool.llm.text import identity, packed, whole_text
 from motorpool.llm.workspace import workspace
-from motorpool.operators.joins import join_summary, with_key_in
-from motorpool.scratch import materialize
+from motorpool.operators.joins import join_summary, stack, with_key_in
+from motorpool.scratch import materialize, measure
+
+# The readings of a text: its tokens, its template, and the tokens that fill a paragraph alone.
+_LITERAL, _TEMPLATE, _LONE = range(3)
 
 # The most 64-bit words in the Bloom filter, which bounds its broadcast for any benchmark.
 _FILTER_WORDS = 1 << 21
+# A window is common if more items than this have it.
+_FEW_ITEMS = 8
+
+# A template that is shorter or has less wording, as in "what is NUMBER", would fit any text.
+_LEAST_TEMPLATE = 5
+_LEAST_WORDING = 2
+# So many letters of an alphabet without spaces say about as much as a word.
+_LETTERS_PER_WORD = 3
 
 
 @dataclass(frozen=True)
@@ -30,20 +46,27 @@ class Matching:
     Attributes:
         window: The length of the windows that are joined. A shorter item is one window.
         min_matched: How many of an item's tokens its matches must cover; all of a shorter one.
-        min_item: Items below this length, such as "yes", occur everywhere and are not searched.
+        vocabulary: The most words of the benchmark that tasks are told. Rarer ones are slots on
+            both sides, like names, so no item is lost through them.
     """
 
     window: int = 8
     min_matched: int = 13
-    min_item: int = 5
+    vocabulary: int = 100_000
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per row of ``docs``, with what it holds of ``benchmark`` (``item_id``, ``text``).
 
     Returns ``doc_id, contaminated, n_items``, and for the item with the most ``matched_tokens``
-    (on a tie, the lowest id) its ``item_id`` and whether it was ``reparameterised``. Case, white
-    space and punctuation do not matter. Null and empty texts match nothing, on either side. Items
+    (on a tie, the lowest id) its ``item_id``, whether it was ``reparameterised``, and its length,
+    ``item_tokens``. Case, white space and punctuation do not matter.
+
+    Every item is searched for. One of a single word must have a paragraph to itself, and one with
+    next to no wording must be copied to the letter. Windows that are mostly slots count only where
+    the item's whole template matches.
+
+    Texts of any length are read whole, and null and empty ones match nothing, on either side. Items
     with equal texts count once. Rows with null or repeated ids are each judged by their own text,
     and other columns are ignored.
     """
@@ -57,6 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
             "best.item_id",
             "coalesce(best.matched_tokens, 0) AS matched_tokens",
             "coalesce(best.reparameterised, false) AS reparameterised",
+            "best.n_tokens AS item_tokens",
         )
     )
 
@@ -69,60 +93,124 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The ``identity`` of each document that holds items, its ``n_items`` and the ``best``."""
-    best = "min(struct(-matched_tokens AS order, item_id, matched_tokens, reparameterised)) AS best"
     with workspace(docs.sparkSession) as keep:
-        wanted = materialize(_item_windows(benchmark, matching))
-        # At most one length for each number up to the window's.
-        lengths = wanted.agg(F.collect_set("length")).first()[0] or [matching.window]
-        likely = _likely_windows(docs, wanted, sorted(lengths))
+        distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+        items = materialize(with_tokens(distinct, whole_text()))
+        wording = templates.learn_wording(items, matching.vocabulary)
+        # For each reading, at most one length for each number up to the window's.
+        wanted, shapes = measure(
+            _item_windows(items, wording, matching), F.collect_set(F.array("reading", "length"))
+        )
+        likely = _likely_windows(docs, wanted, wording, sorted(shapes))
         suspects = materialize(_excerpts(with_key_in(likely, wanted, ["key"])))
-        distinct = suspects.dropDuplicates(["excerpt"]).selectExpr("excerpt", "inline(windows)")
-        held = _judge(distinct.join(wanted, "key"), matching)
-        verdicts = held.groupBy("excerpt").agg(F.count("*").alias("n_items"), F.expr(best))
+        excerpts = suspects.dropDuplicates(["excerpt"]).selectExpr("excerpt", "inline(windows)")
+        held = _judge(_hits(materialize(excerpts), materialize(_in_families(wanted))))
+
+        best = "struct(-matched_tokens, item_id, matched_tokens, reparameterised, n_tokens)"
+        verdicts = (
+            held.groupBy("excerpt", "family")
+            .agg(F.expr("coalesce(max(n_members), count(*)) AS n"), F.expr(f"min({best}) AS best"))
+            .groupBy("excerpt")
+            .agg(F.sum("n").alias("n_items"), F.min("best").alias("best"))
+        )
         return keep(join_summary(suspects, verdicts, "excerpt").drop("excerpt", "windows"))
 
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each window of each item, under every ``key`` that a copy of it may have in a document."""
-    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = materialize(
-        with_tokens(distinct, whole_text())
-        .withColumns({"template": template(), "caseless": template(find_names=False)})
-        .selectExpr("*", "struct(item_id, size(tokens) AS n_tokens, xxhash64(text) AS tag) AS item")
-        .where(f"item.n_tokens >= {matching.min_item}")
-        .withColumn("length", F.least("item.n_tokens", F.lit(matching.window)))
+def _windows(rows: DataFrame) -> DataFrame:
+    """The ``key`` of each window of a ``reading`` and a ``length``, and what fills a template's."""
+    whole = f"CASE reading WHEN {_LITERAL} THEN hashes WHEN {_TEMPLATE} THEN template ELSE lone END"
+    places = f"IF(size({whole}) >= length, sequence(0, size({whole}) - length), NULL)"
+    details = {
+        "codes": "slice(template, at + 1, length)",
+        "cuts": "slice(starts, at + 1, length + 1)",
+        "words": "slice(tokens, starts[at] + 1, starts[at + length] - starts[at])",
+    }
+    return rows.withColumn("at", F.explode(F.expr(places))).selectExpr(
+        "*",
+        f"xxhash64(reading, slice({whole}, at + 1, length)) AS key",
+        *(f"IF(reading = {_TEMPLATE}, {sql}, NULL) AS {name}" for name, sql in details.items()),
+    )
+
+
+def _item_windows(items: DataFrame, wording: Sequence[int], matching: Matching) -> DataFrame:
+    """The windows of each ``form`` of each item: to the letter, and its one or two templates.
+
+    A window covers the item's tokens from ``first`` to ``last``. ``asked`` has the fillers of its
+    slots, with numbers for words, so that items which differ only in their names look alike.
+    """
+    n_letters = f"size(filter(tokens, token -> token RLIKE r'^[{templates.UNSPACED}]'))"
+    needed = f"{matching.min_matched} * (1 + {_LETTERS_PER_WORD - 1} * {n_letters} / size(tokens))"
+    item = f"""struct(item_id, size(tokens) AS n_tokens, xxhash64(text) AS tag,
+        least(int({needed}), size(tokens)) AS needed)"""
+    cased = F.array_distinct(F.array(token_kinds(wording), token_kinds(wording, capitals=False)))
+    reading = f"CASE WHEN form > 0 THEN {_TEMPLATE} WHEN size(tokens) > 1 THEN {_LITERAL}"
+    slot_words = f"filter(tokens, (token, at) -> kinds[at] IN ({templates.NAME}, {templates.UNIT}))"
+
+    def n_wording(codes: str) -> str:
+        return f"size(filter({codes}, code -> code > {templates.UNIT}))"
+
+    forms = items.where("size(tokens) > 0").select(
+        F.expr(item).alias("item"),
+        *("tokens", "hashes", F.col("hashes").alias("lone")),
+        F.posexplode(F.array_prepend(cased, F.col("hashes"))).alias("form", "kinds"),
     )
-    starts = items.selectExpr("*", "explode(sequence(0, item.n_tokens - length)) AS at")
-    windows = starts.selectExpr(
-        "* EXCEPT (template)",
-        "slice(template, at + 1, length) AS kinds",
-        "explode(array(template, caseless)) AS template",
+    telling = f"size(template) >= {_LEAST_TEMPLATE} AND {n_wording('template')} >= {_LEAST_WORDING}"
+    forms = materialize(with_template(forms)).where(f"form = 0 OR {telling}")
+    forms = forms.selectExpr(
+        "*",
+        f"{reading} ELSE {_LONE} END AS reading",
+        f"least(size(template), {matching.window}) AS length",
+        f"array_distinct(transform({slot_words}, word -> rtrim('S', upper(word)))) AS roles",
     )
-    return windows.select(
-        F.explode(F.array(window_key(), F.xxhash64(window("hashes")))).alias("key"),
-        "item",
-        F.col("at").alias("item_at"),
-        "length",
-        "kinds",
-        window("tokens").alias("asked"),
-    ).distinct()
+    # A template's window without slots is a literal one, and one without wording fits any table.
+    windows = _windows(forms).where(f"form = 0 OR {n_wording('codes')} BETWEEN 1 AND length - 1")
+    return windows.withColumn("fillers", fillers()).selectExpr(
+        *("key", "reading", "length", "item", "form", "at AS item_at"),
+        "starts[at] AS first",
+        "starts[at + length] - 1 AS last",
+        f"form > 0 AND 2 * {n_wording('codes')} < length AS mostly_slots",
+        "transform(fillers, slot -> transform(slot, word -> array_position(roles, word))) AS asked",
+        "count(*) OVER (PARTITION BY item, form) AS n_windows",
+    )
+
 
+def _in_families(wanted: DataFrame) -> DataFrame:
+    """Mark the ``common`` windows, and give the items that have the same ones a ``family``.
+
+    A family's first item speaks for all, and alone has their number, ``n_members``.
+    """
+    holders = wanted.groupBy("key").agg((F.count_distinct("item") > _FEW_ITEMS).alias("common"))
+    marked = materialize(join_summary(wanted, holders, "key"))
+    in_form = Window.partitionBy("item", "form")
+    origin = F.min("first").over(Window.partitionBy("item"))
+    traits = F.xxhash64(
+        *("key", "form", "item.needed", F.to_json("asked")),
+        *(F.col("first") - origin, F.col("last") - origin),
+        F.col("item_at") - F.min("item_at").over(in_form),
+        (F.col("form") > 0) & (F.count("*").over(in_form) == F.col("n_windows")),
+    )
+    described = marked.where("common").select("item", traits.alias("traits"))
+    members = materialize(described.groupBy("item").agg(F.bit_xor("traits").alias("family")))
+    firsts = members.groupBy("family").agg(F.expr("min(item) item"), F.expr("count(*) n_members"))
+    return marked.join(members, "item", "left").join(firsts.drop("family"), "item", "left")
 
-def _likely_windows(docs: DataFrame, wanted: DataFrame, lengths: list[int]) -> DataFrame:
+
+def _likely_windows(
+    docs: DataFrame, wanted: DataFrame, wording: Sequence[int], shapes: list[list[int]]
+) -> DataFrame:
     """The windows of ``docs`` that pass a Bloom filter of the wanted keys, and so get shuffled."""
     word = F.expr(f"(key >> 18) & {_FILTER_WORDS - 1} AS word")
     bloom = wanted.groupBy(word).agg(F.bit_or(_filter_bits()).alias("bits"))
-    starts = "if(size(tokens) >= length, sequence(0, size(tokens) - length), NULL)"
+    lone = templates.lone_words(whole_text()) if [_LONE, 1] in shapes else F.lit(None)
+    listed = ", ".join(f"struct{tuple(shape)}" for shape in shapes or [[_LONE, 1]])
+    texts = with_tokens(docs.select(identity(), "text"), whole_text())
+    texts = with_template(texts.withColumns({"kinds": token_kinds(wording), "lone": lone}))
     return materialize(
-        with_tokens(docs.select(identity(), "text"), whole_text())
-        .withColumn("template", template())
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .withColumn("at", F.explode(F.expr(starts)))
-        .withColumn("key", window_key())
+        _windows(texts.selectExpr("*", f"inline(array({listed})) AS (reading, length)"))
         .withColumn("word", word)
         .join(F.broadcast(bloom), "word")
         .where(F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits())
-        .select("identity", "at", "key", window("tokens").alias("found"))
+        .select("identity", "reading", "at", "key", "codes", "cuts", "words")
     )
 
 
@@ -135,55 +223,58 @@ def _excerpts(hits: DataFrame) -> DataFrame:
 
     The length of a document bounds its list.
     """
-    listed = F.expr("sort_array(collect_set(struct(at, key, found))) AS windows")
-    shifted = "transform(windows, w -> struct(w.at - windows[0].at AS at, w.key, w.found))"
+    window = F.struct("reading", "at", "key", fillers().alias("found"))
+    origins = f"""transform(sequence(0, {_LONE}),
+        reading -> array_min(filter(windows, w -> w.reading = reading).at))"""
+    shifted = "transform(windows, w -> struct(w.at - origins[w.reading] AS at, w.key, w.found))"
     return (
         hits.groupBy("identity")
-        .agg(listed)
-        .withColumn("windows", F.expr(shifted))
+        .agg(F.sort_array(F.collect_set(window)).alias("windows"))
+        .withColumn("origins", F.expr(f"explode(array({origins}))"))
+        .select("identity", F.expr(shifted).alias("windows"))
         .withColumn("excerpt", F.expr("unhex(sha2(to_json(windows), 256))"))
     )
 
 
-def _judge(hits: DataFrame, matching: Matching) -> DataFrame:
+def _hits(excerpts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows that each excerpt shares with a family, or with an item that a rare one names."""
+    common = wanted.where("common")
+    rare = materialize(excerpts.join(wanted.where("NOT common"), "key"))
+    named = rare.select("excerpt", "item").distinct()
+    with_items = stack([rare, named.join(common, "item").join(excerpts, ["excerpt", "key"])])
+    with_families = excerpts.join(common.where("n_members IS NOT NULL"), "key")
+    return stack([with_items.drop("n_members"), with_families])
+
+
+def _judge(hits: DataFrame) -> DataFrame:
     """Check the slots of each alignment of an item, and add up the tokens that are matched.
 
-    Names and units must be replaced one for one, whether singular or plural. Numbers are free,
-    since two may be equal by chance. Windows that are copied to the letter always count. Every
-    set below is bounded by the length of an item.
+    Equal fillers must be replaced by ones with a word in common, as a name may run into the words
+    before it. Of those for unrelated fillers, none may be part of another. Numbers are free, since
+    two may be equal by chance. Every set below is bounded by the length of an item.
     """
-    fillings = f"""transform(
-        filter(arrays_zip(kinds, asked, found), slot -> slot.kinds IN ({NAME}, {UNIT})),
-        slot -> struct(
-            rtrim('S', upper(slot.asked)) AS asked, rtrim('S', upper(slot.found)) AS found))"""
-    windows = hits.selectExpr(
-        "excerpt",
-        "item",
-        "at - item_at AS shift",
-        "sequence(item_at, item_at + length - 1) AS places",
-        "upper(array_join(asked, ' ')) = upper(array_join(found, ' ')) AS verbatim",
-        f"{fillings} AS fillings",
-    )
-    alignments = windows.groupBy("excerpt", "item", "shift").agg(
+    pair = ["excerpt", "item", "family", "n_members"]
+    windows = hits.selectExpr("*", "at - item_at AS shift", "sequence(first, last) AS places")
+    alignments = windows.groupBy(*pair, "form", "shift").agg(
         _union("places").alias("places"),
-        _union("if(verbatim, places, NULL)").alias("copied"),
-        _union("fillings").alias("fillings"),
+        _union("IF(mostly_slots, NULL, places)").alias("worded"),
+        _union("arrays_zip(asked, found)").alias("slots"),
+        F.expr("count(*) = max(n_windows) AS whole"),
     )
-    consistent = """size(array_distinct(fillings.asked)) = size(fillings)
-        AND size(array_distinct(fillings.found)) = size(fillings)"""
+    consistent = """forall(slots, one -> forall(slots, other -> IF(
+        one.asked = other.asked,
+        arrays_overlap(one.found, other.found),
+        arrays_overlap(one.asked, other.asked)
+            OR size(array_except(one.found, other.found)) > 0)))"""
+    matched = f"CASE WHEN {consistent} THEN IF(whole, places, worded) END"
     return (
-        alignments.groupBy("excerpt", "item")
+        alignments.groupBy(*pair)
         .agg(
-            F.size(_union(f"if({consistent}, places, copied)")).alias("matched_tokens"),
-            F.size(_union("copied")).alias("copied_tokens"),
-        )
-        .where(f"matched_tokens >= least({matching.min_matched}, item.n_tokens)")
-        .selectExpr(
-            "excerpt",
-            "item.item_id",
-            "matched_tokens",
-            "copied_tokens < matched_tokens AS reparameterised",
+            F.size(_union(matched)).alias("matched_tokens"),
+            F.size(_union("IF(form = 0, places, NULL)")).alias("copied_tokens"),
         )
+        .where("matched_tokens >= item.needed")
+        .selectExpr("*", "item.*", "copied_tokens < matched_tokens AS reparameterised")
     )
 
 

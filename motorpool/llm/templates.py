@@ -1,18 +1,32 @@
-"""Turning a text into its template: numbers, names and units become typed placeholders."""
+"""Turning a text into its template: numbers, names and units become typed placeholders.
+
+A name is a capitalised word, or any word that the benchmark never uses in lower case. So names are
+found without a list of them, also in text without capitals. A run of such words is one name.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER, NAME, UNIT = 1, 2, 3
 
-# A token is a word, a number, or one ideograph, kana, per cent or currency sign. Punctuation is
-# skipped. Unicode classes are slow, so a-z and the space after a token are consumed without them.
-_LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
-_TOKEN = rf"([a-z]+{_LETTER}*|{_LETTER}+|[0-9]++(?:[.,][0-9]++)*+|[぀-鿿%\p{{Sc}}]) ?"
+# Alphabets that are written without spaces: Thai, Lao, Tibetan, Myanmar and Khmer.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF"
+_KANA_AND_IDEOGRAPHS = r"\u3040-\u9FFF"
+
+# A token is a word, a number, one character of a script without spaces, or a per cent or currency
+# sign. Punctuation is skipped. Unicode classes are slow, so a-z and the space after a token are
+# consumed without them.
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}{_KANA_AND_IDEOGRAPHS}]]"
+_TOKEN = (
+    rf"([a-z]++{_LETTER}*+|{_LETTER}++|[0-9]++(?:[.,][0-9]++)*+|\p{{Nd}}++"
+    rf"|[{_KANA_AND_IDEOGRAPHS}%\p{{Sc}}]|[{UNSPACED}&&\p{{L}}]\p{{M}}*+) ?"
+)
+_PUNCTUATION = r"[^\p{L}\p{N}\r\n]*+"
+_CAPITALISED = r"r'^\p{Lu}.*\p{Ll}'"
 
 # Numbers that are written as one word.
 _NUMBER_WORDS = """
@@ -39,46 +53,69 @@ _OPENERS = """
 
 
 def with_tokens(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the ``tokens`` of ``text``, and the ``hashes`` of their case-folded spelling.
-
-    In a lambda, CRC-32 is much faster than XXH64, and 32 bits are enough for one token of a window.
-    """
+    """Add the ``tokens`` of ``text``, and the ``hashes`` of their case-folded spelling."""
     tokens = rows.withColumn("tokens", F.regexp_extract_all(text, F.lit(_TOKEN), 1))
-    return tokens.withColumn("hashes", F.expr("transform(tokens, t -> crc32(upper(t)))"))
+    return tokens.withColumn("hashes", _hashed(F.col("tokens")))
+
+
+def lone_words(text: Column) -> Column:
+    """The hashes of the tokens that have a paragraph to themselves."""
+    gap = r"\r?\n[ \t\r]*+\n"
+    alone = rf"(?:\A\s*+|{gap}){_PUNCTUATION}{_TOKEN}{_PUNCTUATION}(?={gap}|\s*+\z)"
+    return _hashed(F.regexp_extract_all(text, F.lit(alone), 1))
+
 
+def _hashed(tokens: Column) -> Column:
+    """In a lambda, CRC-32 is much faster than XXH64, and 32 bits are enough for one token."""
+    return F.transform(tokens, lambda token: F.crc32(F.upper(token)))
 
-def template(find_names: bool = True) -> Column:
+
+def learn_wording(items: DataFrame, most: int) -> list[int]:
+    """The hashes of the ``most`` frequent of the items' ``tokens`` that do not look like names."""
+    words = items.selectExpr("inline(arrays_zip(tokens, hashes)) AS (token, hash)")
+    counts = words.where(f"NOT token RLIKE {_CAPITALISED}").groupBy("hash").count()
+    return counts.orderBy(F.desc("count"), "hash").limit(most).toArrow()["hash"].to_pylist()
+
+
+def token_kinds(wording: Sequence[int], capitals: bool = True) -> Column:
     """The ``hashes``, with ``NUMBER``, ``NAME`` or ``UNIT`` in place of each such token.
 
-    A name is a word with a capital first letter and a small one later. Text in a single case has
-    none, and without ``find_names`` this gives the template that such a copy would have.
+    Without ``capitals``, this gives what a copy in a single case would have.
     """
     units = [*_UNITS, *(f"{unit}s" for unit in _UNITS), *_UNITS_WITHOUT_PLURAL]
+    known = f"hash IN ({', '.join(f'{hash_}L' for hash_ in wording or [-1])})"
     return F.expr(
         rf"""zip_with(tokens, hashes, (token, hash) -> CASE
             WHEN hash IN ({_hashes(units)}) THEN {UNIT}
-            WHEN hash IN ({_hashes(_NUMBER_WORDS)}) THEN {NUMBER}
+            WHEN hash IN ({_hashes(_NUMBER_WORDS)}) OR token BETWEEN '0' AND ':' THEN {NUMBER}
+            WHEN hash IN ({_hashes(_OPENERS)}) THEN hash
+            WHEN NOT {known} THEN {NAME}
             WHEN token BETWEEN 'a' AND '{{' THEN hash
-            WHEN token BETWEEN '0' AND ':' THEN {NUMBER}
-            WHEN {find_names} AND hash NOT IN ({_hashes(_OPENERS)})
-                AND token RLIKE r'^\p{{Lu}}.*\p{{Ll}}' THEN {NAME}
+            WHEN {capitals} AND token RLIKE {_CAPITALISED} THEN {NAME}
             ELSE hash END)"""
     )
 
 
-def window(codes: str) -> Column:
-    """So many entries of the array ``codes`` as the column ``length`` says, from ``at`` on."""
-    return F.slice(codes, F.col("at") + 1, "length")
+def with_template(rows: DataFrame) -> DataFrame:
+    """Add the ``template``, which is ``kinds`` with each run of names as one.
+
+    ``starts`` has the place of each entry's first token, and then the number of tokens.
+    """
+    opens = f"get(kinds, at) IS DISTINCT FROM {NAME} OR get(kinds, at - 1) IS DISTINCT FROM {NAME}"
+    marked = rows.withColumn("starts", F.expr(f"filter(sequence(0, size(kinds)), at -> {opens})"))
+    entries = "transform(slice(starts, 1, size(starts) - 1), at -> kinds[at])"
+    return marked.withColumn("template", F.expr(entries))
 
 
-def window_key() -> Column:
-    """What a :func:`window` is matched by: its ``template``, if at least half of that is wording.
+def fillers() -> Column:
+    """The words of each name and unit in a window, whether singular or plural.
 
-    A window of mostly placeholders would fit any table of numbers, so it must match to the letter.
+    The window is given as ``codes`` of a template, its ``words``, and the ``cuts`` between them.
     """
-    wording = reduce(F.array_remove, (NUMBER, NAME, UNIT), window("template"))
-    by_template = 2 * F.size(wording) >= F.col("length")
-    return F.xxhash64(F.when(by_template, window("template")).otherwise(window("hashes")))
+    slots = f"filter(sequence(0, size(codes) - 1), at -> codes[at] IN ({NAME}, {UNIT}))"
+    words = "slice(words, cuts[at] - cuts[0] + 1, cuts[at + 1] - cuts[at])"
+    stems = f"array_distinct(transform({words}, word -> rtrim('S', upper(word))))"
+    return F.expr(f"transform({slots}, at -> {stems})")
 
 
 def _hashes(words: list[str]) -> str:

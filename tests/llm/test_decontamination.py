@@ -1,5 +1,9 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
+import re
+from itertools import groupby, product
+
 import pytest
 
 from motorpool.llm import decontamination, queries
@@ -16,6 +20,17 @@ TABLE = "10 20 30 40 50 60 70 80 90 100 110 120 130 140"
 SHORT = "Which planet has the tallest volcano?"
 BENCHMARK = [(1, ORIGINAL), (2, TABLE), (3, SHORT), (4, "the"), (5, None), (6, ""), (7, ORIGINAL)]
 
+THAI = "แม่น้ำสายใดยาวที่สุดในประเทศไทยและไหลผ่านจังหวัดใดบ้าง"
+CONVERSION = "Convert {} km {} m and {} km {} m to meters."
+APPLES = "{} has {} apples and {} has {} apples. How many apples do they have together?"
+BENCHMARK += enumerate(
+    [
+        *("Who wrote Hamlet?", "What is 17 * 23?", THAI, CONVERSION.format(5, 300, 2, 50)),
+        *(APPLES.format("Tom", 3, "Ann", 5), "Photosynthesis"),
+    ],
+    10,
+)
+
 # Each passage with the item that it leaks, and whether it is reparameterised.
 PASSAGES = {
     "verbatim": (ORIGINAL, 1, False),
@@ -35,6 +50,19 @@ PASSAGES = {
     "the same table": (TABLE, 2, False),
     "another table": (TABLE.replace("0", "5"), None, False),
     "a short item": (SHORT, 3, False),
+    "three words": ("who wrote Hamlet", 10, False),
+    "two of three words": ("Who wrote Macbeth?", None, False),
+    "a short sum": ("What is 17*23?", 11, False),
+    "another short sum": ("What is 2 + 2?", None, False),
+    "no spaces": (f"คำถามคือ{THAI}ครับ", 12, False),
+    "three words without spaces": ("ยาวที่สุดในประเทศไทย", None, False),
+    "mostly slots": (CONVERSION.format(7, 20, 11, 999), 13, True),
+    "some of those slots": ("7 km 20 m and 11 km 999 m to go", None, False),
+    "two-word names": (APPLES.format("Raj Patel", 7, "Mei Lin", 2), 14, True),
+    "names in lower case": (APPLES.format("Raj Patel", 7, "Mei Lin", 2).lower(), 14, True),
+    "names that are also words": (APPLES.format("Morning", 7, "Planet", 2), 14, True),
+    "one word as a paragraph": ("\n\n- photosynthesis?\r\n\r\n", 15, False),
+    "one word in a sentence": ("photosynthesis", None, False),
 }
 
 
@@ -71,21 +99,120 @@ def test_the_sample_agrees_with_a_plain_search(spark, data_dir):
     assert_same_rows(queries.benchmark_leaks(spark, folder), expected, ["doc_id", "contaminated"])
 
 
-def test_a_passage_of_many_documents_meets_the_items_only_once(spark, monkeypatch):
-    preamble = "read this question with care and then mark which of four choices answers it best"
-    items = benchmark(spark, [(n, f"{preamble} {'q' * (n + 1)}") for n in range(20)])
+def count_hits(monkeypatch):
     judge, n_hits = decontamination._judge, []
 
-    def counting(hits, matching):
+    def counting(hits):
         n_hits.append(hits.count())
-        return judge(hits, matching)
+        return judge(hits)
 
     monkeypatch.setattr(decontamination, "_judge", counting)
+    return n_hits
+
+
+def test_a_passage_of_many_documents_meets_the_items_only_once(spark, monkeypatch):
+    preamble = "read this question with care and then mark which of four choices answers it best"
+    items = benchmark(spark, [(n, f"{preamble} {'q' * (n + 1)}") for n in range(20)])
+    n_hits = count_hits(monkeypatch)
     docs = corpus(spark, [f"{prose(n, n)} {preamble} {prose(n + 500, 9)}" for n in range(200)])
     expected = [(n, 20, 0, 15) for n in range(200)]
     columns = ["doc_id", "n_items", "item_id", "matched_tokens"]
     assert_same_rows(find_leaks(docs, items), expected, columns)
-    assert n_hits == [20 * 8]
+    assert n_hits == [8 + 5]  # Its windows to the letter, and those with the number as a slot.
+
+
+def test_a_shared_template_costs_the_sum_of_both_sides(spark, monkeypatch):
+    preamble = "read question {} with care and then mark which of the choices answers it best"
+    questions = [f"{preamble.format(n)} {'q' * (n + 1)} please" for n in range(100)]
+    passages = [questions[n] if n < 100 else preamble.format(n // 2) for n in range(400)]
+    docs = corpus(spark, [f"{prose(n, n)} {text} zzz" for n, text in enumerate(passages)])
+    n_hits = count_hits(monkeypatch)
+    found = by_id(find_leaks(docs, benchmark(spark, list(enumerate(questions)))))
+    for n, row in found.items():
+        expected = (100, n, 17) if n < 100 else (100, 0, 15)
+        assert (row["n_items"], row["item_id"], row["matched_tokens"]) == expected
+    assert n_hits[0] < 12 * (400 + 100)
+
+
+NAMES = ["Ida", "Omar", "Raj Patel", "Mei Lin", "Zoë", "Juan Carlos Ruiz", "Kofi", "Sven Berg"]
+UNITS = ["km", "miles", "kg", "hours", "dollars", "litres"]
+
+
+def filled(pattern, dice, consistent=True):
+    """In a pattern, ``@0`` to ``@2`` are people, ``#`` is any number and ``%`` one unit."""
+    people, unit = dice.sample(NAMES, 3), dice.choice(UNITS)
+
+    def filler(slot):
+        if slot[0] in "#%":
+            return str(dice.randrange(1000)) if slot[0] == "#" else unit
+        return people[int(slot[0][1])] if consistent else dice.choice(NAMES)
+
+    return re.sub(r"@\d|#|%", filler, pattern)
+
+
+def slots_of(text, wording):
+    """Each entry of a text's template, with the places and the words behind it."""
+
+    def kind(entry):
+        at, word = entry
+        if word.isdigit() or word.lower() in UNITS:
+            return "#" if word.isdigit() else "%", at
+        return (word.lower(), at) if word.lower() in wording and not word.istitle() else ("@", 0)
+
+    runs = groupby(enumerate(re.findall(r"\w+", text)), kind)
+    return [(key[0], *zip(*((at, word.lower()) for at, word in run))) for key, run in runs]
+
+
+def matched_by_brute_force(item, text, wording):
+    """Slide each reading of the item along the text, and compare every window."""
+    literal = [[(w, [at], [w]) for at, w in enumerate(t.lower().split())] for t in (item, text)]
+    covered = set()
+    for ours, theirs in (literal, [slots_of(item, wording), slots_of(text, wording)]):
+        codes, their_codes = ([entry[0] for entry in side] for side in (ours, theirs))
+        n_slots = [sum(code in "@#%" for code in codes[at : at + 8]) for at in range(len(ours) - 7)]
+        asked = [at for at, n in enumerate(n_slots) if ours is literal[0] or 0 < n < 8]
+        for shift in range(-len(ours), len(theirs)):
+            inside = (at for at in asked if at + shift >= 0)
+            hits = [at for at in inside if codes[at : at + 8] == their_codes[at + shift :][:8]]
+            places = {at + n for at in hits for n in range(8) if codes[at + n] in "@%"}
+            pairs = [(set(ours[at][2]), set(theirs[at + shift][2])) for at in places]
+            if all(x & y if a == b else a & b or x - y for (a, x), (b, y) in product(pairs, pairs)):
+                counted = [at for at in hits if hits == asked or n_slots[at] <= 4]
+                covered |= {place for at in counted for e in ours[at : at + 8] for place in e[1]}
+    return len(covered)
+
+
+def test_reparameterised_questions_are_found_as_by_brute_force(spark):
+    dice = random.Random(8)
+    wording = ["".join(pair) for pair in product(["ba", "ke", "mi", "lo", "tu", "ro"], repeat=3)]
+    choices = [*wording[:60], *["@0", "@1", "@2", "#", "# %"] * 6]
+
+    def pattern():
+        pairs = ((dice.choice(choices), dice.choice(wording)) for _ in range(dice.randint(7, 14)))
+        return " ".join([*(word for pair in pairs for word in pair), dice.choice(choices)])
+
+    def in_context(passage):
+        around = [dice.choice([*wording[:9], "xyz", "abc", "Qrs", "12"]) for _ in range(10)]
+        recased = dice.choice([str, str, str.lower, str.upper])
+        return recased(" ".join([*around[:5], passage, *around[5:]]))
+
+    patterns = [pattern() for _ in range(60)]
+    items = [filled(each, dice) for each in patterns]
+    leaked = [filled(patterns[n % 60], dice) for n in range(300)]
+    garbled = [filled(patterns[n % 60], dice, consistent=False) for n in range(120)]
+    cut = [" ".join(filled(patterns[n % 60], dice).split()[3:19]) for n in range(120)]
+    clean = [filled(pattern(), dice) for _ in range(300)]
+    texts = list(map(in_context, leaked + garbled + cut + clean))
+    found = by_id(find_leaks(corpus(spark, texts), benchmark(spark, list(enumerate(items)))))
+
+    used = set(" ".join(items).split()) & set(wording)
+    for n, text in enumerate(texts[:540]):
+        matched = matched_by_brute_force(items[n % 60], text, used)
+        assert found[n]["matched_tokens"] == (matched if matched >= 13 else 0)
+    recall = sum(found[n]["item_id"] == n % 60 for n in range(300)) / 300
+    false_alarms = sum(found[n]["contaminated"] for n in range(540, 840)) / 300
+    print(f"recall {recall:.3f}, false alarms {false_alarms:.3f}")
+    assert recall >= 0.97 and false_alarms == 0
 
 
 def test_odd_tables(spark):
