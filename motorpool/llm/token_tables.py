@@ -1,6 +1,6 @@
 """Counting the tokens of a corpus, and adding up a weight for each token of each document.
 
-A vocabulary grows with the corpus, so only a bounded number of its most frequent tokens is
+A vocabulary grows with the corpus, so only a bounded number of its most frequent short tokens is
 broadcast. They make up nearly all of any text. The rest are weighed exactly by a join.
 """
 
@@ -21,6 +21,9 @@ from motorpool.llm.workspace import workspace
 from motorpool.scratch import materialize
 
 BROADCAST_TOKENS = 500_000
+# Text without spaces is one word of any length. Leaving those to the join bounds the broadcast's
+# bytes as well as its entries.
+BROADCAST_TOKEN_BYTES = 32
 _COUNTS_IN_A_TASK = 1 << 20
 
 
@@ -122,7 +125,9 @@ def _combined(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` tokens, cut at a level of frequency so that nothing has to be sorted."""
+    """At most ``limit`` short tokens, cut at a level of frequency so that nothing is sorted."""
+    if dict(counts.dtypes)["token"] == "binary":
+        counts = counts.where(F.length("token") <= BROADCAST_TOKEN_BYTES)
     level = F.expr("int(4 * log2(n))").alias("level")
     histogram = counts.groupBy(level).count()  # At most 252 levels.
     too_many = histogram.selectExpr("level", "sum(count) OVER (ORDER BY level DESC) AS above")

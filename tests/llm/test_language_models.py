@@ -1,4 +1,5 @@
 import math
+import pickle
 import zlib
 from collections import Counter, defaultdict
 
@@ -74,6 +75,28 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, order, broadcast_token
     assert order == 0 or scores[0] > scores[1] / 2
 
 
+def test_long_words_are_joined_instead_of_broadcast(spark, monkeypatch):
+    broadcast, sizes = spark.sparkContext.broadcast, []
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    docs = corpus(spark, [f"see {str(n // 2) * 20_000}" for n in range(100)])
+    scores = [row["score"] for row in records(UnigramModel.train(docs).score(docs))]
+    assert scores == pytest.approx([math.log10(101 * 3 * 101 / (300 + 52 + 1) ** 3)] * 100)
+    assert sizes and max(sizes) < 2000
+
+
+def test_the_report_has_each_repeat_and_each_row_without_an_id(spark, tmp_path):
+    rows = [(None, "a b"), (None, "c"), (1, "a"), (1, "a"), (1, "d e f")]
+    report = queries.language_model_scores(spark, write_corpus(tmp_path, rows))
+    held_out = zlib.crc32(b"1") % 7 == 2
+    expected = [(key, held_out and key == 1, len(text.split()) + 1) for key, text in rows]
+    assert_same_rows(report, expected, ["doc_id", "held_out", "n_tokens"])
+
+
 def test_the_textbook_example_of_exclusion(spark):
     """After "ra" only c was seen. Escaping from there takes c out of the successors of "a"."""
     model = PpmModel.train(corpus(spark, ["abracadabrac"]), order=2)
