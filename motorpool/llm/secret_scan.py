@@ -42,9 +42,6 @@ _ARMOUR_EXTRAS = re.compile(
 )
 _CIPHER_BLOCK = re.compile(r"DEK-Info: [A-Z0-9-]++,([0-9A-Fa-f]{32}|[0-9A-Fa-f]{16})")
 
-# A key file inside an encoded setting inside an encoded file is three encodings deep.
-_MOST_ENCODINGS = 3
-
 
 class Secret(NamedTuple):
     kind: str
@@ -56,8 +53,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``, repeated ones too: ``doc_id`` and its ``secrets``.
 
     Each secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points. They are sorted
-    by start, with the kinds of ``PATTERN_KINDS`` first, and those of different kinds may overlap.
-    A null or empty text has none, a null id is passed on, and other columns are ignored.
+    by start, with the kinds of ``PATTERN_KINDS`` first, and those of different kinds may overlap. A
+    null or empty text has none, a null id is passed on, and other columns are ignored. Texts of any
+    length are read whole. ASN.1 that is nested over 16 levels deep is taken for no key.
     """
 
     def scan(doc_id: int, text: bytes) -> Iterator[tuple]:
@@ -71,10 +69,10 @@ def find_secrets(text: str) -> list[Secret]:
     assignments = (m for m in _ASSIGNMENT.finditer(text) if len(m[2]) >= _SHORTEST_VALUE)
     matches = zip(PATTERN_KINDS, (assignments, _ACCESS_KEY.finditer(text), _HEX_RUN.finditer(text)))
     plain = [Secret(kind, *match.span()) for kind, found in matches for match in found]
-    return sorted([*plain, *_confirmed(text, _MOST_ENCODINGS)], key=lambda secret: secret.start)
+    return sorted([*plain, *_confirmed(text)], key=lambda secret: secret.start)
 
 
-def _confirmed(text: str, encodings_left: int) -> Iterator[Secret]:
+def _confirmed(text: str) -> Iterator[Secret]:
     for token in _TOKEN.finditer(text):
         header, payload, signature = map(_from_base64, token.groups())
         if (payload or not token[2]) and is_signed_token(header, signature):
@@ -82,23 +80,23 @@ def _confirmed(text: str, encodings_left: int) -> Iterator[Secret]:
 
     unread = 0
     for block in _ARMOUR.finditer(text):
-        if kind := _armoured_kind(*block.groups(), encodings_left):
-            yield from _bare_keys(text, unread, block.start(), encodings_left)
+        if kind := _armoured_kind(*block.groups()):
+            yield from _bare_keys(text, unread, block.start())
             yield Secret(kind, *block.span())
             unread = block.end()
-    yield from _bare_keys(text, unread, len(text), encodings_left)
+    yield from _bare_keys(text, unread, len(text))
 
 
-def _armoured_kind(label: str, body: str, encodings_left: int) -> str | None:
+def _armoured_kind(label: str, body: str) -> str | None:
     """An enciphered body cannot be parsed, but must be whole blocks of the size in its header."""
     encoded = _ARMOUR_EXTRAS.sub("", body)
     if label.endswith("PRIVATE KEY") and (block := _CIPHER_BLOCK.search(body)):
         n_blocks, rest = divmod(len(_from_base64(_LAYOUT.sub("", encoded))), len(block[1]) // 2)
         return "encrypted_private_key" if n_blocks and not rest else None
-    return _encoded_kind(encoded, encodings_left)
+    return private_key_kind(_decoded(encoded))
 
 
-def _bare_keys(text: str, at: int, stop: int, encodings_left: int) -> Iterator[Secret]:
+def _bare_keys(text: str, at: int, stop: int) -> Iterator[Secret]:
     """Encoded runs without armour, on one line or wrapped at the width of their first line."""
     unwrapped_to = at
     while run := _ENCODED.search(text, at, stop):
@@ -107,11 +105,23 @@ def _bare_keys(text: str, at: int, stop: int, encodings_left: int) -> Iterator[S
         if start >= unwrapped_to:
             unwrapped_to, with_remainder = _wrapped_ends(run)
             ends += [unwrapped_to, with_remainder]
-        for end in dict.fromkeys(ends):
-            if kind := _encoded_kind(text[start:end], encodings_left):
-                yield Secret(kind, start, end)
-                at = end
-                break
+        if found := _encoded_key({end: _decoded(text[start:end]) for end in sorted(set(ends))}):
+            kind, at = found
+            yield Secret(kind, start, at)
+
+
+def _encoded_key(readings: dict[int, bytes]) -> tuple[str, int] | None:
+    """The kind of key in a run and its end, given the run's bytes for each end that it may have.
+
+    The longest reading that is text is searched in turn. That can go to any depth, since each
+    decoding leaves at most three quarters of the text.
+    """
+    for end, data in readings.items():
+        if kind := private_key_kind(data):
+            return kind, end
+    end = max((end for end, data in readings.items() if data and data.isascii()), default=None)
+    inner = end and next(_confirmed(readings[end].decode()), None)
+    return (inner.kind, end) if inner else None
 
 
 def _wrapped_ends(run: re.Match) -> tuple[int, int]:
@@ -124,15 +134,10 @@ def _wrapped_ends(run: re.Match) -> tuple[int, int]:
     return end, end
 
 
-def _encoded_kind(candidate: str, encodings_left: int) -> str | None:
+def _decoded(candidate: str) -> bytes:
     candidate = _LAYOUT.sub("", candidate)
     digits = _HEX_DIGITS.fullmatch(candidate)
-    data = bytes.fromhex(digits[1]) if digits else _from_base64(candidate)
-    if kind := private_key_kind(data):
-        return kind
-    if encodings_left > 1 and data.isascii():
-        return next((inner.kind for inner in _confirmed(data.decode(), encodings_left - 1)), None)
-    return None
+    return bytes.fromhex(digits[1]) if digits else _from_base64(candidate)
 
 
 def _from_base64(unpadded: str) -> bytes:

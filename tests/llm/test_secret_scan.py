@@ -90,6 +90,13 @@ def test_keys_are_confirmed_in_every_encoding(encoding, after):
         assert confirmed(f"é😀 k={written}{after}") == [(kind, written)]
 
 
+def test_encodings_are_undone_to_any_depth():
+    for kind, data in [next(iter(KEYS.items())), (None, b"no key " * 30)]:
+        for _ in range(20):
+            data = wrapped(data).encode()
+        assert confirmed(data.decode()) == ([(kind, data.decode())] if kind else [])
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_look_alikes_are_not_reported(encoding):
     public = der(0x30, ALGORITHM, der(3, noise(140)))
