@@ -2,6 +2,9 @@
 
 Each labeller has its own rates of voting bad, abstaining and voting good, on bad documents and on
 good ones. A single accuracy would not do, since most rules can only ever vote one way.
+
+The prior expects a bad document to draw objections. So a corpus in which nothing draws any is not
+split in two by its harmless differences.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ _MOST_ITERATIONS = 200
 class LabelModel:
     """Classes are numbered bad 0 and good 1, and votes are -1, 0 or 1.
 
+    Any other value stands for a labeller that was not asked, and is left out of the likelihood.
+
     Attributes:
         shares: The share of each class among the documents.
         rates: By labeller, class and vote + 1, the probability of that vote.
@@ -29,9 +34,14 @@ class LabelModel:
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """Expectation-maximisation on distinct rows of votes, starting from their majority."""
-        cast = np.eye(3)[patterns + 1]
-        good = (1 + np.sign(patterns.sum(axis=1))) / 2
+        """Expectation-maximisation on distinct rows of votes, starting from their majority.
+
+        A row on which all labellers abstain says nothing about them, and has no weight.
+        """
+        cast = _one_hot(patterns)
+        against, _, in_favour = cast.sum(axis=1).T
+        counts = counts * (against + in_favour > 0)
+        good = (1 + np.sign(in_favour - against)) / 2
         for _ in range(_MOST_ITERATIONS):
             members = counts[:, None] * np.column_stack([1 - good, good])
             tallies = np.einsum("pc,plv->lcv", members, cast) + _PRIOR_VOTES
@@ -43,16 +53,17 @@ class LabelModel:
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """For each row of votes, the probability that its document is good.
-
-        One that no rule objects to is good. Otherwise even a clean corpus would be split in two.
-        """
-        likelihoods = self.rates[np.arange(len(self.rates)), :, votes + 1].prod(axis=1)
+        """For each row of votes, the probability that its document is good."""
+        likelihoods = np.exp(np.einsum("plv,lcv->pc", _one_hot(votes), np.log(self.rates)))
         bad, good = (self.shares * likelihoods).T
-        return np.where((votes < 0).any(axis=1), good / (bad + good), 1.0)
+        return good / (bad + good)
 
     @property
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it votes."""
         joint = self.rates * self.shares[:, None]
         return (joint[:, 0, 0] + joint[:, 1, 2]) / joint[:, :, [0, 2]].sum(axis=(1, 2))
+
+
+def _one_hot(votes: np.ndarray) -> np.ndarray:
+    return (votes[:, :, None] == [-1, 0, 1]).astype(float)

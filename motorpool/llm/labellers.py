@@ -5,11 +5,14 @@ Lacking one defect does not make a text good, so only signs of prose earn a good
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Callable
 from operator import eq
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
+# The vote of a rule for which the text is too short. Unlike abstaining, it says nothing.
+UNASKED = 2
 
 # The most frequent function words of English, German, French and Spanish.
 _FUNCTION_WORDS = frozenset(
@@ -23,6 +26,7 @@ _FUNCTION_WORDS = frozenset(
 _LOWER, _UPPER = string.ascii_lowercase.encode(), string.ascii_uppercase.encode()
 _SYMBOLS = b"!#$%&*+<=>@\\^_`{|}~"
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
+_PLAIN_WORD = re.compile(rb"(?<!\S)[A-Za-z\x80-\xff][a-z\x80-\xff]*+[.,?:;]?(?!\S)")
 
 Labeller = Callable[[bytes, list[bytes]], int]
 
@@ -30,7 +34,7 @@ Labeller = Callable[[bytes, list[bytes]], int]
 def votes(text: bytes) -> list[int]:
     """The vote of each of ``LABELLERS`` on a whole UTF-8 text."""
     words = text.lower().split()
-    return [labeller(text, words) if len(words) >= n else ABSTAIN for labeller, n in LABELLERS]
+    return [labeller(text, words) if len(words) >= n else UNASKED for labeller, n in LABELLERS]
 
 
 def _vote(good: bool = False, bad: bool = False) -> int:
@@ -88,6 +92,12 @@ def sentences(text: bytes, words: list[bytes]) -> int:
     return _vote(good=len(words) / 60 <= len(endings) <= len(set(words)) / 3)
 
 
+def plain_spelling(text: bytes, words: list[bytes]) -> int:
+    """Even a few words show whether most are spelled like words, and differ from each other."""
+    varied = len(set(words)) >= min(0.6 * len(words), 4 * len(words) ** 0.5)
+    return _vote(good=varied and len(_PLAIN_WORD.findall(text)) >= 0.5 * len(words))
+
+
 # Each rule with the fewest words on which it votes.
 LABELLERS: tuple[tuple[Labeller, int], ...] = (
     (shouting, 5),
@@ -99,4 +109,5 @@ LABELLERS: tuple[tuple[Labeller, int], ...] = (
     (repeated_phrases, 10),
     (vocabulary, 10),
     (sentences, 10),
+    (plain_spelling, 1),
 )

@@ -41,7 +41,7 @@ def features(text: bytes) -> np.ndarray:
 
 
 def _gaps(keys: np.ndarray) -> np.ndarray:
-    """For each key, the bit length of the distance back to an equal one; 0 if there is none."""
+    """For each key but the first, the bit length of the distance back to an equal one, or 0."""
     places = np.arange(len(keys), dtype=np.uint64)
     ordered = np.sort(keys.astype(np.uint64) << np.uint64(32) | places)
     gaps = ordered[1:] - ordered[:-1]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from motorpool.llm.batches import flat_map_rows, joined_bytes, limit_batches
 from motorpool.llm.label_model import LabelModel
-from motorpool.llm.labellers import LABELLERS, votes
+from motorpool.llm.labellers import BAD, GOOD, LABELLERS, votes
 from motorpool.llm.linear_scorer import N_FEATURES, LinearScorer, features
 from motorpool.llm.text import utf8
 
@@ -36,7 +36,8 @@ class QualityModel:
     def train(cls, docs: DataFrame, max_examples: int = 8000) -> QualityModel:
         """Fit the label model on all of ``docs``, and the scorer on a sample of them.
 
-        If no rule objects to any document, the model keeps every text that has a word.
+        Texts on which no rule votes teach nothing. If no rule objects to any document, the model
+        keeps every text that has a word.
 
         Args:
             max_examples: The size of the sample, which is drawn by hash. Each example takes 16 kB
@@ -70,7 +71,7 @@ class QualityModel:
 
 
 def _count_votes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All that the label model needs of a corpus: up to 3 ** len(LABELLERS) counted patterns."""
+    """All that the label model needs of a corpus: up to 4 ** len(LABELLERS) counted patterns."""
     texts = docs.select(utf8())
     voted = flat_map_rows(texts, lambda text: [(votes(text),)], "votes array<tinyint>")
     counted = sorted(voted.groupBy("votes").count().collect())
@@ -79,10 +80,11 @@ def _count_votes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _examples(docs: DataFrame, share: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features and the votes of about ``share`` of the documents."""
+    """The features and the votes of about ``share`` of the documents that have a vote."""
 
     def describe(lot: float, text: bytes) -> Iterator[tuple]:
-        yield lot, votes(text), features(text).astype(np.float16).tobytes()
+        if {GOOD, BAD}.intersection(cast := votes(text)):
+            yield lot, cast, features(text).astype(np.float16).tobytes()
 
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
     drawn = docs.select(lot.alias("lot"), utf8()).where(F.col("lot") < share)

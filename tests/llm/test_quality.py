@@ -1,8 +1,15 @@
+import math
+import re
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from motorpool.llm import queries
 from motorpool.llm.label_model import LabelModel
+from motorpool.llm.labellers import UNASKED
+from motorpool.llm.linear_scorer import N_FEATURES, LinearScorer, features
 from motorpool.llm.quality import QualityModel
 from motorpool.llm.tables import read_documents
 from tests.llm.corpora import by_id, corpus, prose, sample_rows, with_clashing_columns
@@ -22,6 +29,59 @@ def test_accuracies_are_recovered_without_labels():
     assert np.mean((model.posterior(votes) > 0.5) == good) > np.mean((votes.sum(1) >= 0) == good)
 
 
+def test_the_label_model_agrees_with_a_plain_version():
+    rng = np.random.default_rng(1)
+    votes = np.where(rng.random((300, 4)) < 0.5, rng.choice([1, -1], (300, 1)), 0)
+    votes = np.where(rng.random((300, 4)) < 0.15, rng.choice([-1, 1, UNASKED], (300, 4)), votes)
+    rows = [row for row in votes.tolist() if 1 in row or -1 in row]
+    good = [(1 + np.sign(row.count(1) - row.count(-1))) / 2 for row in rows]
+
+    def joint(weights, prior):
+        tallies = [dict(prior) for _ in range(4)]
+        for row, weight in zip(rows, weights):
+            for tally, vote in zip(tallies, row):
+                tally.update({vote: tally[vote] + weight} if vote in tally else {})
+        share = (sum(weights) + 1) / (len(rows) + 2)
+        rates = [{vote: n / sum(tally.values()) for vote, n in tally.items()} for tally in tallies]
+        return [share * math.prod(r.get(vote, 1) for r, vote in zip(rates, row)) for row in rows]
+
+    for _ in range(200):
+        if_bad = joint([1 - p for p in good], {-1: 1, 0: 1, 1: 0.1})
+        good = [g / (g + b) for g, b in zip(joint(good, {-1: 0.1, 0: 1, 1: 1}), if_bad)]
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(np.array(rows)) == pytest.approx(good, abs=1e-5)
+    assert max(good) < 1
+
+
+def test_features_agree_with_a_plain_version():
+    def gaps(keys):
+        last = {}
+        for at, key in enumerate(keys):
+            if at:
+                yield (at - last.get(key, at)).bit_length()
+            last[key] = at
+
+    text = f"{prose(1, 300)} WIN!! 42 la la".encode()
+    words = [zlib.crc32(word) for word in text.lower().split()]
+    shape = re.sub(rb"[A-Z]", b"A", re.sub(rb"\d", b"0", re.sub(rb"[a-z\x80-\xff]", b"a", text)))
+    trigrams = [int.from_bytes(shape[n : n + 3].ljust(3), "little") << 8 for n in range(len(shape))]
+    length = [len(words).bit_length() // 2]
+    expected = np.zeros(N_FEATURES)
+    for n, keys in enumerate([words, trigrams, gaps(words), gaps(zip(words, words[1:])), length]):
+        slots = Counter((key + 64 * n) * 0x9E3779B1 % 2**32 * N_FEATURES >> 32 for key in keys)
+        for slot, count in slots.items():
+            expected[slot] += math.sqrt(count / slots.total())
+    assert features(text) == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_scorer_recovers_the_weights_behind_soft_labels():
+    rng = np.random.default_rng(2)
+    examples, weights = np.zeros((500, N_FEATURES), np.float32), rng.normal(size=5)
+    examples[:, :5] = rng.random((500, 5))
+    scorer = LinearScorer.fit(examples, 1 / (1 + np.exp(0.5 - examples[:, :5] @ weights)))
+    assert [*scorer.weights[:5], scorer.bias] == pytest.approx([*weights, -0.5], abs=0.05)
+
+
 def assert_agrees_with_labels(verdicts, folder):
     labels = [row for row in sample_rows(folder, "labels") if row["doc_id"] in verdicts]
     kept = [[verdicts[r["doc_id"]]["keep"] for r in labels if r["quality"] == q] for q in (0, 1)]
