@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from motorpool.llm.text import utf8
 from motorpool.llm.workspace import releasing_shuffles
+from motorpool.operators.ranking import with_position
 from motorpool.scratch import materialize_by
 from motorpool.session import shuffle_partitions
 
@@ -18,13 +19,25 @@ Span = tuple[int, int]
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
-    """One row of ``bytes`` for each ``doc_id``, laid out so that findings can be joined to them.
+    """The ``bytes`` of each distinct row with an id, laid out for joining findings to them.
 
-    This is the only time that whole texts are shuffled.
+    ``doc_id`` is unique and in the order of ``own_id``, the one that the row came with. Unless one
+    of those has several texts, this is the only time that whole texts are shuffled.
     """
-    named = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(utf8()).alias("bytes"))
+    n_buckets = shuffle_partitions(docs.sparkSession)
+    named = docs.where("doc_id IS NOT NULL").select("doc_id", utf8().alias("bytes"))
+    distinct = (
+        named.repartition(n_buckets, "doc_id")
+        .groupBy("doc_id", F.xxhash64("bytes").alias("text_hash"))
+        .agg(F.max("bytes").alias("bytes"), F.max("doc_id").alias("own_id"))
+    )
     with releasing_shuffles(docs.sparkSession):
-        return materialize_by(named, "doc_id", shuffle_partitions(docs.sparkSession))
+        texts = materialize_by(distinct, "doc_id", n_buckets)
+        if texts.groupBy("doc_id").count().agg(F.max("count")).first()[0] not in (None, 1):
+            key = ["own_id", "text_hash"]
+            numbers = with_position(texts.select(key), key, "doc_id")
+            texts = materialize_by(texts.drop("doc_id").join(numbers, key), "doc_id", n_buckets)
+    return texts.select("doc_id", "bytes", "own_id")
 
 
 def with_runs(docs: DataFrame, texts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -33,8 +46,9 @@ def with_runs(docs: DataFrame, texts: DataFrame, runs: DataFrame) -> DataFrame:
     A run is ``n_windows`` consecutive windows from ``start``, so a text's length bounds its list.
     """
     listed = runs.groupBy("doc_id").agg(F.expr("collect_list(array(start, n_windows)) AS runs"))
+    named = texts.join(listed, "doc_id", "left").selectExpr("own_id AS doc_id", "bytes", "runs")
     unnamed = docs.where("doc_id IS NULL").select("doc_id", utf8().alias("bytes"))
-    return texts.join(listed, "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
+    return named.unionByName(unnamed, allowMissingColumns=True)
 
 
 def covered_spans(runs: Iterable[Sequence[int]] | None, window: int) -> list[Span]:

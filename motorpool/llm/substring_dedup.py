@@ -37,12 +37,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Returns ``doc_id, n_words``, the maximal removed ``spans`` in words and the remaining ``text``,
     whose words keep the white space after them. Repeats within one document do not count, and a
-    null text is empty. Rows that repeat an id are one document, with the greatest of their texts.
-    Rows without an id pass unchanged, and other columns are ignored.
+    null text is empty. Texts of any length are read whole. Repeated rows are one document;
+    different texts with one id are each a document, in the order of their hashes. Rows without an
+    id pass unchanged, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    texts = texts_by_id(docs)
+    stored = texts_by_id(docs)
+    texts = stored.drop("own_id")
     cover = DifferenceCover(2 * window // 3)
     with workspace(docs.sparkSession) as keep:
         extended = materialize(_extend(texts, _seeds(texts, window, cover), window, cover))
@@ -55,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         yield doc_id, n_words, spans, text
 
     schema = f"doc_id bigint, n_words bigint, spans {SPANS}, text binary"
-    remaining = flat_map_rows(with_runs(docs, texts, runs), cut, schema)
+    remaining = flat_map_rows(with_runs(docs, stored, runs), cut, schema)
     return remaining.withColumn("text", F.col("text").cast("string"))
 
 

@@ -38,10 +38,11 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Cut out each byte under a ``window`` that also starts anywhere else, first copies included.
 
-    Returns ``doc_id, n_bytes``, the maximal removed ``spans`` and the ``kept`` bytes, which may
-    end inside a character. Texts are UTF-8, and null is empty. Windows may overlap or lie in the
-    same document, but never cross documents. Rows that repeat an id are one document, with the
-    greatest of their texts. Rows without an id pass unchanged, and other columns are ignored.
+    Returns ``doc_id, n_bytes``, the maximal removed ``spans`` and the ``kept`` bytes, which may end
+    inside a character. Texts are UTF-8, and null is empty. Windows may overlap or lie in the same
+    document, but never cross documents. Texts of any length are read whole. Repeated rows are one
+    document, and different texts with one id are each a document. Rows without an id pass
+    unchanged, and other columns are ignored.
 
     Args:
         group_bytes: The most text that one anchor may send to a task. Beyond that, its pieces are

@@ -1,3 +1,6 @@
+import hashlib
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from motorpool.catalog import plain_sql
@@ -22,6 +25,18 @@ def test_heavy_and_light_digests_get_the_same_verdicts_as_in_sql(spark, tmp_path
     assert_same_rows(kept, expected.filter(expected["kept"]), ["doc_id"])
 
 
+def test_verdicts_agree_with_grouping_in_plain_python(spark):
+    groups = defaultdict(list)
+    for doc_id, text, *_ in skewed_rows():
+        groups[hashlib.sha256((text or "").encode().lower()).hexdigest()].append(doc_id)
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), digest)
+        for digest, ids in groups.items()
+        for doc_id in ids
+    ]
+    assert_same_rows(mark_copies(corpus(spark, skewed_rows()), counters=24), expected)
+
+
 def test_the_sample_agrees_with_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
     expected = run_sql(folder, plain_sql(queries.exact_copies))

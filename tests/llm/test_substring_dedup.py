@@ -72,3 +72,9 @@ def test_odd_tables(spark):
     expected = [(1, "a b c"), (None, "a b c"), (2, "x\n\ny z"), (3, "A b c")]
     assert_same_rows(found.select("doc_id", "text"), expected)
     assert remove_repeated_passages(corpus(spark, [])).count() == 0
+
+
+def test_each_text_of_a_repeated_id_is_a_document(spark):
+    rows = [(7, "a b c"), (7, "d e f"), (7, "d e f"), (9, "a b c x d e f"), (-1, "y")]
+    found = remove_repeated_passages(corpus(spark, rows), 3).select("doc_id", "text")
+    assert_same_rows(found, [(7, "a b c"), (7, "d e f"), (9, "x "), (-1, "y")])
