@@ -4,53 +4,68 @@
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder. All but
 the last return the columns that they were given, whatever their names, and an empty table stays
-empty. The operators say how they treat null and repeated rows.
+empty. Texts of any length are read and passed on whole.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from motorpool.llm.decontamination import drop_leaks
-from motorpool.llm.mixing import mix_sources
+from motorpool.llm.mixing import Recipe, mix_sources
 from motorpool.llm.quality import QualityModel
-from motorpool.llm.sharding import assign_shards, write_shards
+from motorpool.llm.sharding import shard_as_stored, write_shards
 from motorpool.llm.simhash import drop_near_duplicates
 from motorpool.llm.tables import read_benchmark, read_documents
 from motorpool.llm.workspace import workspace
 from motorpool.session import build_session
 
 N_SHARDS = 24
+RECIPE = Recipe()
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, null and blank texts too."""
+    """Drop what a classifier trained on these documents rejects, null and blank texts too.
+
+    Only the text decides, so repeated rows stay or go together, with or without an id.
+    """
     return QualityModel.train(docs).filter(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near copies and repeated rows."""
+    """Keep one row, that with the smallest id, of each group of near copies and repeated rows.
+
+    Null, empty and blank texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none.
+
+    Only the text decides, so repeated rows stay or go together, with or without an id.
+    """
     return drop_leaks(docs, read_benchmark(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that its source reaches its weight."""
-    return mix_sources(docs).select("document.*")
+    """Take each document up to twice, under its own id, so that its source reaches its weight.
+
+    The rows come in the shuffled order of the mix. Null is a source and an id like any other, texts
+    without words are never taken, and repeated rows are one document.
+    """
+    return mix_sources(docs, RECIPE).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot``, in a shuffled order that parts a document's repeats."""
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    order = F.xxhash64("doc_id", "text", F.row_number().over(copies))
-    return assign_shards(docs, N_SHARDS, order)
+    """Add ``size``, ``shard`` and ``slot`` in the order that the rows have, which is the mix's.
+
+    Every row gets a slot of its own, also a repeated one or one with nulls. Columns that are named
+    like the three new ones are replaced.
+    """
+    return shard_as_stored(docs, N_SHARDS)
 
 
 STAGES = [
@@ -64,11 +79,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        # A stage's input lies in its workspace, and so is released once its result is written.
         with workspace(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+            return keep(stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
 
 
 def main() -> None:

@@ -3,51 +3,66 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Beyond so many standard deviations, probabilities vanish in double precision.
 _DEVIATIONS = 9
 _LEVELS_PER_STAGE = 6
+_SMALLEST_GROUP = 256
 
 
-def deal_quotas(spark: SparkSession, quotas: Sequence[int], n_shards: int, seed: int) -> DataFrame:
-    """Which items of each colour every shard takes: ``shard, colour, first, n``.
+def deal_quotas(quotas: DataFrame, shard_items: int, seed: int) -> DataFrame:
+    """Which items of each colour every shard takes: ``shard, colour, first, n``, and ``n_shards``.
 
-    Items are numbered through from 0, colour after colour, and ``quotas`` says how many each
-    colour has. Every item is dealt once, shards differ by at most one item, and their colours are
+    Each ``colour`` of ``quotas``, a number from 0, has ``n`` items from ``first`` on. Every item is
+    dealt once, shards have at most ``shard_items`` and differ by at most one, and their colours are
     distributed as if all items had been shuffled. A node of the tree is a range of shards with the
     items that it holds. It draws the share of its left half, and the right half gets the rest.
+
+    So that no row holds all colours, a node has a row for each group of them. Each of its rows
+    makes the same draw among the groups, and then draws its own group's share among its colours.
     """
-    total = sum(quotas)
-    nodes = spark.range(1, numPartitions=1).select(
-        F.lit(0).alias("low"),
-        F.lit(n_shards).alias("high"),
-        _longs(quotas).alias("counts"),
-        _longs([0, *accumulate(quotas)][:-1]).alias("firsts"),
-    )
+    n_colours = (quotas.agg(F.max("colour")).first()[0] or 0) + 1
+    group = F.expr(f"int(colour DIV {max(_SMALLEST_GROUP, math.isqrt(n_colours))}) AS group")
+    counted = dict(quotas.groupBy(group).sum("n").collect())
+    totals = [counted.get(number, 0) for number in range(max(counted, default=0) + 1)]
+    n_shards = max(1, math.ceil(sum(totals) / shard_items))
+    members = F.expr("sort_array(collect_list(struct(colour, first, n))) AS members")
+    nodes = quotas.groupBy(group).agg(members).withColumn("totals", _longs(totals))
+    nodes = nodes.selectExpr("0 AS low", f"{n_shards} AS high", "*")
 
     def items_before(shard: str) -> Column:
-        return F.expr(f"CAST({shard} AS DECIMAL(10)) * {total} DIV {n_shards}")
+        return F.expr(f"CAST({shard} AS DECIMAL(10)) * {sum(totals)} DIV {n_shards}")
 
+    def child(low: str, high: str, total: str, first: str, n: str) -> str:
+        member = f"named_struct('colour', m.colour, 'first', {first}, 'n', {n})"
+        return f"""named_struct('low', {low}, 'high', {high},
+            'totals', zip_with(totals, by_group, (n, gone) -> {total}),
+            'members', filter(zip_with(members, drawn, (m, gone) -> {member}), m -> m.n > 0))"""
+
+    left = child("low", "middle", "gone", "m.first", "gone")
+    right = child("middle", "high", "n - gone", "m.first + gone", "m.n - gone")
     for level in range((n_shards - 1).bit_length()):
         if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("low")
-        nodes = nodes.withColumn("middle", F.expr("int((low + high + 1) DIV 2)"))
+            nodes = nodes.repartition("low", "group")
+        lot = F.xxhash64(F.lit(seed), "low", "high")
         n_left = items_before("middle") - items_before("low")
-        drawn = draw_colours(F.col("counts"), n_left, F.xxhash64(F.lit(seed), "low", "high"))
-        children = """inline(array(
-            named_struct('low', low, 'high', middle, 'counts', drawn, 'firsts', firsts),
-            named_struct(
-                'low', middle, 'high', high,
-                'counts', zip_with(counts, drawn, (n, gone) -> n - gone),
-                'firsts', zip_with(firsts, drawn, (first, gone) -> first + gone))))"""
-        nodes = nodes.withColumn("drawn", drawn).selectExpr(children).where("low < high")
-    leaves = nodes.selectExpr("low AS shard", "firsts", "posexplode(counts) AS (colour, n)")
-    return leaves.where("n > 0").selectExpr("shard", "colour", "firsts[colour] AS first", "n")
+        by_group = draw_colours(F.col("totals"), n_left, lot) if totals[1:] else F.array(n_left)
+        own_lot = F.xxhash64(F.lit(seed), "low", "high", "group")
+        drawn = draw_colours(F.col("members.n"), F.expr("by_group[group]"), own_lot)
+        nodes = (
+            nodes.withColumn("middle", F.expr("int((low + high + 1) DIV 2)"))
+            .withColumn("by_group", by_group)
+            .withColumn("drawn", drawn)
+            .selectExpr("group", f"inline(array({left}, {right}))")
+            .where("size(members) > 0")
+        )
+    leaves = nodes.selectExpr("low AS shard", "inline(members)", f"{n_shards} AS n_shards")
+    return leaves.where("n > 0")
 
 
 def draw_colours(counts: Column, n_draws: Column, seed: Column) -> Column:

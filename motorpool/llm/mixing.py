@@ -8,7 +8,6 @@ own. All choices are hashes of the seed and the data, so reruns and retried task
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,10 +20,7 @@ from motorpool.llm.text import identity, packed, words
 from motorpool.llm.workspace import workspace
 from motorpool.operators.joins import join_summary
 from motorpool.scratch import materialize
-
-# A node of the tree holds a count per source. Beyond so many, sources share a colour; as a colour's
-# blocks are permuted together, their shares of a shard are distributed just the same.
-_MOST_COLOURS = 256
+from motorpool.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -62,7 +58,8 @@ class MixPlan:
     Attributes:
         documents: ``identity``, ``size`` in words and ``source_no`` of each distinct document.
         sources: ``source_no, source, weight, source_size, target``.
-        draws: ``identity, epoch, shard`` for each time that a document is taken.
+        draws: ``identity, epoch, shard, slot`` for each time that a document is taken, and as
+            ``progress`` how far through the mix that is, from 0 to below 1.
     """
 
     documents: DataFrame
@@ -71,7 +68,7 @@ class MixPlan:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
-    """Decide how often, and in which shards, each of ``docs`` is taken.
+    """Decide how often, and at which places, each of ``docs`` is taken.
 
     Documents are never cut, so a source misses its target by at most half a document. Null is a
     source and an id like any other. Null and empty texts have no words and are never taken. Rows
@@ -86,22 +83,30 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
         documents = keep(sizes.join(numbers, F.expr("identity.source <=> source")).drop("source"))
         taken = materialize(_take(documents, sources, recipe))
         blocks = _deal_blocks(taken, recipe)
-        draws = taken.join(blocks, ["source_no", "block"]).select("identity", "epoch", "shard")
-        return MixPlan(documents, sources, keep(draws))
+        dealt = taken.join(blocks, ["source_no", "block"])
+        return MixPlan(documents, sources, keep(_shuffled(dealt, recipe)))
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs`` as often as :func:`plan_mix` takes them, with their places.
+    """The rows of ``docs`` as often as :func:`plan_mix` takes them, in the order of the mix.
 
     Returns ``shard``, the shuffled ``slot`` in it, ``epoch`` and the ``document`` with all columns.
+    The partitions are in that order too, and so are the files if they are written.
     """
     rows = packed(docs, "source").dropDuplicates(["identity"])
     drawn = rows.join(plan_mix(docs, recipe).draws, "identity")
-    shuffled = Window.partitionBy("shard").orderBy(
-        _lot(recipe, "slot", "identity", "epoch"), "identity", "epoch"
-    )
-    slot = F.row_number().over(shuffled).cast("bigint") - 1
-    return drawn.select("shard", slot.alias("slot"), "epoch", F.col("row").alias("document"))
+    n_parts = shuffle_partitions(docs.sparkSession)
+    spread = drawn.repartitionById(n_parts, (F.col("progress") * n_parts).cast("int"))
+    in_order = spread.sortWithinPartitions("shard", "slot")
+    return in_order.select("shard", "slot", "epoch", F.col("row").alias("document"))
+
+
+def _shuffled(dealt: DataFrame, recipe: Recipe) -> DataFrame:
+    shard = Window.partitionBy("shard")
+    by_lot = shard.orderBy(_lot(recipe, "slot", "identity", "epoch"), "identity", "epoch")
+    slots = dealt.withColumn("slot", F.row_number().over(by_lot).cast("bigint") - 1)
+    progress = (F.col("shard") + F.col("slot") / F.count("*").over(shard)) / F.col("n_shards")
+    return slots.select("identity", "epoch", "shard", "slot", progress.alias("progress"))
 
 
 def _lot(recipe: Recipe, purpose: str, *columns: str) -> Column:
@@ -170,15 +175,13 @@ def _take(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame
 
 
 def _deal_blocks(taken: DataFrame, recipe: Recipe) -> DataFrame:
-    """The ``shard`` of each ``source_no`` and ``block``."""
+    """The ``shard`` of each ``source_no`` and ``block``, out of ``n_shards``."""
     blocks = taken.select("source_no", "block").distinct()
-    blocks = blocks.withColumn("colour", F.col("source_no") % _MOST_COLOURS)
     lot = _lot(recipe, "block", "source_no", "block").alias("lot")
-    permuted = _numbered(blocks, F.struct("colour", lot, "source_no", "block"), "item")
-
-    counted = dict(permuted.groupBy("colour").count().collect())
-    quotas = [counted[colour] for colour in sorted(counted)]
-    n_shards = max(1, math.ceil(sum(quotas) / recipe.shard_blocks))
-    shares = deal_quotas(taken.sparkSession, quotas, n_shards, recipe.seed)
-    items = shares.selectExpr("shard", "explode(sequence(first, first + n - 1)) AS item")
-    return permuted.join(materialize(items), "item").select("source_no", "block", "shard")
+    permuted = _numbered(blocks, F.struct("source_no", lot, "block"), "item")
+    quotas = permuted.groupBy(F.col("source_no").alias("colour")).agg(
+        F.min("item").alias("first"), F.count("*").alias("n")
+    )
+    shares = deal_quotas(quotas, recipe.shard_blocks, recipe.seed)
+    items = shares.selectExpr("shard", "n_shards", "explode(sequence(first, first + n - 1)) item")
+    return permuted.join(materialize(items), "item").drop("item")

@@ -88,22 +88,25 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that the mix takes of each document, its source's target, and its shards."""
+    """The words that the mix takes of each document, its source's target, and where it stands.
+
+    ``places`` lists those as ``shard:slot``. Repeated rows are one document, with one row here.
+    """
     plan = plan_mix(read_documents(spark, folder))
     # A document is drawn at most once per epoch, which bounds its list.
-    drawn = plan.draws.groupBy("identity").agg(F.expr("sort_array(collect_list(shard)) AS shards"))
+    listed = F.expr("sort_array(collect_list(struct(shard, slot))) AS places")
     return (
-        plan.documents.join(drawn, "identity", "left")
+        plan.documents.join(plan.draws.groupBy("identity").agg(listed), "identity", "left")
         .join(plan.sources, "source_no")
-        .withColumn("shards", F.coalesce("shards", F.array()))
+        .withColumn("places", F.coalesce("places", F.array()))
         .selectExpr(
             "identity.doc_id",
             "size",
             "source_size",
             "target",
-            "size * array_size(shards) AS taken",
+            "size * array_size(places) AS taken",
             "source",
-            "array_join(shards, ',') AS shards",
+            "array_join(transform(places, at -> concat(at.shard, ':', at.slot)), ',') AS places",
         )
     )
 
@@ -148,6 +151,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Both learn from all but the seventh of the documents that is ``held_out``, by the CRC-32 of its
     id. ``score`` and ``bits_per_byte`` are the byte model's; the other figures are the unigrams'.
+    Each repeat of a row is learnt from and reported, and a row without an id is never held out.
     """
     docs = read_documents(spark, folder)
     training = docs.where(f"NOT {_HELD_OUT}")

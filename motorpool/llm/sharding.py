@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +64,25 @@ def assign_shards(
     return placed.select(row.alias("row")).select("row.*")
 
 
+def shard_as_stored(docs: DataFrame, n_shards: int) -> DataFrame:
+    """:func:`assign_shards` in the order in which the rows lie in their numbered Parquet files.
+
+    Rows that do not come straight from such files are first written, in the order that they have.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        docs = materialize(docs)
+    place = docs.metadataColumn("_metadata")
+    name = place["file_name"]
+    order = F.struct(F.length(name).alias("digits"), name.alias("file"), place["row_index"])
+    return assign_shards(docs, n_shards, order)
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write each shard as one Parquet file in slot order, under a ``folder`` that is new."""
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write each shard to ``shard=<n>`` in a new ``folder``, as files that are numbered in order.
+
+    Many tasks share a large shard. An empty table gives an empty folder.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(folder)

@@ -1,9 +1,12 @@
 import math
 import statistics
 from collections import Counter
+from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from motorpool.llm import queries
 from motorpool.llm.hypergeometric import deal_quotas, hypergeometric
@@ -16,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, frame, records
 
 
 def slow_targets(sizes):
@@ -36,10 +39,12 @@ def slow_targets(sizes):
 
 def test_each_source_comes_within_half_a_document_of_its_target(spark, data_dir, tmp_path):
     rows = [(r["doc_id"], r["text"], r["source"]) for r in sample_rows(data_dir / "sf0.01")]
-    rows += [*odd_rows(), (3000, "", "wordless")]
-    report = records(queries.mix_report(spark, write_corpus(tmp_path, rows)))
+    rows += [*odd_rows(), (3000, "", "wordless"), (None, "no id", "a")]
+    report = records(queries.mix_report(spark, write_corpus(tmp_path, rows + rows[:9])))
+    places = [place for row in report for place in row["places"].split(",") if place]
+    assert sorted(places) == sorted(f"0:{slot}" for slot in range(len(places)))
     words = {doc_id: len((text or "").encode().split()) for doc_id, text, _ in rows}
-    assert sorted((row["doc_id"], row["size"]) for row in report) == sorted(words.items())
+    assert_same_rows(report, list(words.items()), ["doc_id", "size"])
 
     sizes = Counter()
     for doc_id, _, source in rows:
@@ -59,6 +64,7 @@ def test_the_mix_is_shuffled_into_even_shards_alike_on_every_run(spark, configur
     recipe = Recipe(weights=[600] + [1] * 300, block_words=10, shard_blocks=100)
     mixed = mix_sources(corpus(spark, rows), recipe).select("shard", "slot", "epoch", "document.*")
     mixed = records(mixed)
+    assert mixed == sorted(mixed, key=lambda row: (row["shard"], row["slot"]))
     assert {(row["doc_id"], row["text"], row["source"]) for row in mixed} == set(rows)
     assert len({(row["doc_id"], row["epoch"]) for row in mixed}) == len(mixed)
     for shard in range(math.ceil(len(mixed) / 100)):
@@ -82,9 +88,40 @@ def test_quantiles_are_those_of_the_exact_distribution(spark):
             assert exact > 0 and abs(n - 1000 * exact) <= 1
 
 
-def test_the_tree_deals_every_item_once_as_a_shuffle_would(spark):
-    quotas = [10_000, 0, 19_999, 1]
-    shares = records(deal_quotas(spark, quotas, 300, seed=1))
+def quota_table(spark, quotas):
+    rows = list(zip(range(len(quotas)), accumulate([0, *quotas]), quotas))
+    return frame(spark, "colour bigint, first bigint, n bigint", rows)
+
+
+def deal_by_brute_force(counts, low, high, per_shard, seed):
+    """The same tree with exact probabilities. Spark seeds each number's hash with the last."""
+    if high - low == 1:
+        return [(low, colour, n) for colour, n in counts.items()]
+    middle, lot, left = (low + high + 1) // 2, 42, {}
+    for number in (seed, low, high, 0):
+        lot = xxh64_intdigest(number.to_bytes(4, "little"), lot)
+    lot = xxh64_intdigest(lot.to_bytes(8, "little"), 42)
+    draws, others = (middle - low) * per_shard, sum(counts.values())
+    for place, (colour, n) in enumerate(counts.items()):
+        chance = Fraction(xxh64_intdigest(place.to_bytes(4, "little"), lot), 2**64)
+        others -= n
+        ways = accumulate(math.comb(n, k) * math.comb(others, draws - k) for k in range(draws + 1))
+        left[colour] = sum(so_far <= chance * math.comb(n + others, draws) for so_far in ways)
+        draws -= left[colour]
+    halves = (+Counter(left), low, middle), (Counter(counts) - Counter(left), middle, high)
+    return [row for half in halves for row in deal_by_brute_force(*half, per_shard, seed)]
+
+
+def test_the_tree_makes_the_draws_of_exact_arithmetic(spark):
+    quotas = [400, 3, 0, 250, 47]
+    expected = deal_by_brute_force(+Counter(dict(enumerate(quotas))), 0, 7, 100, seed=5)
+    shares = deal_quotas(quota_table(spark, quotas).where("n > 0"), 100, seed=5)
+    assert_same_rows(shares, expected, ["shard", "colour", "n"])
+
+
+@pytest.mark.parametrize("others", [[0, 19_999, 1], [25] * 800], ids=["one group", "four groups"])
+def test_the_tree_deals_every_item_once_as_a_shuffle_would(spark, others):
+    shares = records(deal_quotas(quota_table(spark, [10_000, *others]), 100, seed=1))
     items = [item for row in shares for item in range(row["first"], row["first"] + row["n"])]
     assert sorted(items) == list(range(30_000))
     assert all(sum(row["n"] for row in shares if row["shard"] == s) == 100 for s in range(300))

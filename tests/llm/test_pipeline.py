@@ -1,8 +1,12 @@
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 import corpus_pipeline
+from motorpool.llm.mixing import Recipe, mix_sources
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns, write_corpus
-from tests.support import records
+from tests.support import assert_same_rows, records
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
@@ -44,3 +48,45 @@ def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert result.columns == ["doc_id", "text", "source", "size", "shard", "slot"]
     assert result.count() == 0
+
+
+def test_the_shards_hold_the_documents_in_the_order_of_the_mix(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n, 40), f"source {n % 3}") for n in range(120)]
+    folder, inputs, orders = write_corpus(tmp_path, rows), [], []
+
+    def shard(spark, docs, folder):
+        inputs.extend(Path(file.removeprefix("file:")) for file in docs.inputFiles())
+        return corpus_pipeline.shard(spark, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[3], ("shard", shard)])
+    for seed in (1, 2):
+        recipe = Recipe(block_words=100, shard_blocks=20, seed=seed)
+        monkeypatch.setattr(corpus_pipeline, "RECIPE", recipe)
+        mixed = mix_sources(corpus(spark, rows), recipe).select("shard", "slot", "document.doc_id")
+        for result in (mixed, corpus_pipeline.run(spark, folder)):
+            orders.append(result.orderBy("shard", "slot").select("doc_id").collect())
+    assert orders[0] == orders[1] != orders[2] == orders[3]
+    assert len(inputs) > 2 and not any(file.exists() for file in inputs)
+
+
+LONG = prose("long", 40_000)
+ODD = [(1, None, "a"), (2, "", None), (3, LONG, "a"), *[(4, prose(4, 80), None)] * 2]
+ODD.append((None, prose(5, 80), "b"))
+KEPT_IDS = {
+    "quality_classifier": [3, 4, 4, None],
+    "simhash_near_dedup": [1, 3, 4, None],
+    "decontamination": [1, 2, 3, 4, 4, None],
+    "source_mixing": [3, 4, 4, None, None],
+    "sharding": [1, 2, 3, 4, 4, None],
+}
+
+
+@pytest.mark.parametrize("name", KEPT_IDS)
+def test_each_stage_alone_copes_with_odd_rows(spark, tmp_path, name):
+    docs = with_clashing_columns(corpus(spark, ODD)).selectExpr("*", "'mine' AS _metadata")
+    folder = write_corpus(tmp_path, ODD, [prose("item", 30)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert result.columns == docs.columns
+    by_id = {row[0]: (*row, "mine") for row in ODD}
+    expected = [by_id[doc_id] for doc_id in KEPT_IDS[name]]
+    assert_same_rows(result.select("doc_id", "text", "source", "key"), expected)

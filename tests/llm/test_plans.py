@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from motorpool.llm import queries
+from motorpool.llm.conversation_trie import digest_conversations
+from motorpool.llm.hard_negatives import mine_hard_negatives
 from motorpool.llm.mixing import mix_sources
+from motorpool.llm.sharding import shard_as_stored
 from motorpool.llm.simhash import drop_near_duplicates
 from motorpool.llm.substring_dedup import remove_repeated_passages
-from motorpool.llm.tables import read_documents
+from motorpool.llm.tables import read_documents, read_embeddings, read_turns
 from tests.support import assert_same_rows, plan_of, records
 
 
@@ -44,3 +48,21 @@ def test_texts_are_shuffled_no_more_than_needed(
 ):
     plan = plan_of(operator(read_documents(spark, data_dir / "sf0.001")))
     assert plan.count("Exchange") == n_shuffles + 1  # The other one is of the verdicts.
+
+
+def test_sharding_in_stored_order_shuffles_the_texts_once(spark, data_dir):
+    plan = plan_of(shard_as_stored(read_documents(spark, data_dir / "sf0.001"), 5))
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+
+
+def test_losing_executors_changes_neither_negatives_nor_the_trie(spark, data_dir, request):
+    def results():
+        folder = data_dir / "sf0.1"
+        mined = mine_hard_negatives(read_embeddings(spark, folder), F.expr("vec_id % 100 = 0"))
+        nodes = queries.trie_report(digest_conversations(read_turns(spark, folder)))
+        return records(mined), records(nodes)
+
+    undisturbed = results()
+    request.getfixturevalue("losing_executors")
+    for actual, expected in zip(results(), undisturbed):
+        assert_same_rows(actual, expected)

@@ -18,6 +18,8 @@ LEADING_COLUMNS = {
     "quality_scores": "score double, keep boolean",
     "repeated_passages": "n_words long, n_removed long, kept_sha256 string",
     "mix_report": "size long, source_size long, target double, taken long",
+    "personal_data_report": """n_email long, n_ip long, n_card long, n_phone long,
+        base_sha256 string, spans string""",
     "near_duplicates": "fingerprint string, component_id long",
 }
 

@@ -44,11 +44,13 @@ def test_shards_do_not_depend_on_the_partitions(spark, configure, n_shards, part
     assert_same_rows(found, list(one_by_one(rows, n_shards)))
 
 
-def test_written_shards_read_back_in_order(spark, tmp_path):
+def test_shards_are_written_by_many_tasks_and_read_back_in_order(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 12})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [prose(n, 30) for n in range(50)]
     write_shards(assign_shards(corpus(spark, texts), 4, -F.col("doc_id")), str(tmp_path / "out"))
     files = sorted(tmp_path.glob("out/shard=*/*.parquet"))
-    assert len(files) == 4
+    assert len({file.parent for file in files}) == 4 and len(files) >= 12
     read_back = [text for file in files for text in pq.read_table(file)["text"].to_pylist()]
     assert read_back == texts[::-1]
 
@@ -68,10 +70,12 @@ def test_copies_that_tie_are_spread_over_the_ranges(spark, configure, monkeypatc
     assert n_ranges == [4]
 
 
-def test_odd_tables(spark):
+def test_odd_tables(spark, tmp_path):
     docs = with_clashing_columns(corpus(spark, [(1, "a"), (1, "a"), (None, "b"), (2, "c")]))
     found = assign_shards(docs, 2)
     assert found.columns == docs.columns
     expected = [(None, 0, 0, "mine"), (1, 0, 1, "mine"), (1, 1, 0, "mine"), (2, 1, 1, "mine")]
     assert_same_rows(found.select("doc_id", "shard", "slot", "key"), expected)
     assert assign_shards(corpus(spark, []), 3).count() == 0
+    write_shards(assign_shards(corpus(spark, []), 3), str(tmp_path / "out"))
+    assert (tmp_path / "out").exists() and not list(tmp_path.glob("out/shard=*"))
