@@ -9,11 +9,11 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorpool.operators.groups import for_each_group, oversized_groups, with_chunk
-from motorpool.operators.joins import stack
+from motorpool.operators.joins import join_summary, stack
 from motorpool.scratch import materialize, measure
 from motorpool.session import task_rows
 
@@ -27,8 +27,9 @@ def first_fit(
     """Each demand with the ``unit`` that it gets, or null if none is free.
 
     Pools share no units, so each is allocated by one ordered pass and all of them in parallel.
-    A pool with more than ``spark.motorpool.taskRows`` demands or holdings is spread over many
-    tasks by :func:`_wavefront`, with the same result.
+    A pool with more than ``spark.motorpool.taskRows`` demands or holdings is cut at the days that
+    no demand spans, into stretches that run side by side. One that is still too large is spread
+    over many tasks by :func:`_wavefront`. Neither changes the result.
 
     Args:
         demands: Spans with the ``pool`` columns, a unique ``turn`` that gives their order, and
@@ -43,14 +44,53 @@ def first_fit(
     rows = materialize(rows.withColumn("is_demand", F.isnotnull("turn")))
 
     limit = task_rows(rows.sparkSession)
-    large = oversized_groups(rows, [*pool, "is_demand"], limit).select(pool)
+    ordinary, large = _by_size(rows, pool, limit)
+    placed = [_fit_each(ordinary, pool)]
+    if large is not None:
+        stretch = [*pool, "stretch"]
+        ordinary, large = _by_size(materialize(_in_stretches(large, pool, limit)), stretch, limit)
+        placed.append(_fit_each(ordinary, stretch))
+        if large is not None:
+            placed += _wavefront(large, stretch, limit)
+    renamed = stack(placed).withColumnsRenamed({"turn": turn, "unit": unit})
+    return renamed.select(*demands.columns, unit)
+
+
+def _by_size(rows: DataFrame, group: list[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of the others if there are any."""
+    large = oversized_groups(rows, [*group, "is_demand"], limit).select(group)
     if large.isEmpty():
-        placed = _fit_each(rows, pool)
-    else:
-        large = materialize(large)
-        ordinary = _fit_each(rows.join(large, pool, "left_anti"), pool)
-        placed = stack([ordinary, *_wavefront(rows.join(large, pool, "left_semi"), pool, limit)])
-    return placed.withColumnsRenamed({"turn": turn, "unit": unit}).select(*demands.columns, unit)
+        return rows, None
+    large = materialize(large)
+    return rows.join(large, group, "left_anti"), rows.join(large, group, "left_semi")
+
+
+def _in_stretches(rows: DataFrame, pool: list[str], limit: int) -> DataFrame:
+    """Give each demand its ``stretch``, and each stretch all units and the holdings that touch it.
+
+    Demands on either side of a gap cannot affect each other. Short stretches are merged until they
+    fill half a task, so that the units are not copied more often than it pays. The windows and the
+    lists see one row per start day of a pool.
+    """
+    days = rows.where("is_demand").groupBy(*pool, "first_day")
+    reach = F.max(F.greatest("first_day", "last_day", "hold_until"))
+    days = days.agg(reach.alias("reach"), F.count("*").alias("n"))
+    by_day = Window.partitionBy(*pool).orderBy("first_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    after_gap = F.col("first_day") > F.max("reach").over(earlier)
+    stretches = (
+        days.withColumn("n_before", F.when(after_gap, F.sum("n").over(earlier)).otherwise(0))
+        .withColumn("stretch", F.floor(F.max("n_before").over(by_day) * 2 / limit))
+        .groupBy(*pool, "stretch")
+        .agg(F.min("first_day").alias("first"), F.max("reach").alias("last"))
+        .groupBy(*pool)
+        .agg(F.expr("collect_list(struct(stretch, first, last)) AS stretches"))
+    )
+    units = rows.where("NOT is_demand").select(*pool, "unit", "is_demand").distinct()
+    everything = stack([rows.where("first_day IS NOT NULL"), units])
+    touches = "first_day <= s.last AND greatest(first_day, hold_until) >= s.first"
+    own = F.expr(f"explode(filter(stretches, s -> first_day IS NULL OR {touches}).stretch)")
+    return join_summary(everything, stretches, pool).withColumn("stretch", own).drop("stretches")
 
 
 def _wavefront(rows: DataFrame, pool: list[str], limit: int) -> list[DataFrame]:

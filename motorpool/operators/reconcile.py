@@ -5,13 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions import ColumnOrName
+from motorpool.operators.joins import stack
 from motorpool.operators.ranking import with_position
 from motorpool.session import concurrently
 
+# Rows are compared one by one only in those of so many buckets whose digests differ.
+_BUCKETS = 1 << 14
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of a table's rows, whatever their order."""
+    sums = rows.agg(*(F.sum(_row_hash(rows, seed).cast("decimal(20)")) for seed in (1, 2))).first()
+    return "".join(f"{int(total or 0) % 2**64:016x}" for total in sums)
+
+
+def _row_hash(rows: DataFrame, seed: int) -> Column:
+    """Spark's hash skips nulls, so it is also told where they stand, in nested values too."""
+    nested = (F.to_json(name) for name, type_ in rows.dtypes if "<" in type_)
+    return F.xxhash64(F.lit(seed), *map(F.isnull, rows.columns), *nested, *rows.columns)
+
 
 def _places(actual: DataFrame, expected: DataFrame) -> list[str]:
     if len(actual.columns) != len(expected.columns):
@@ -28,24 +44,32 @@ def _with_verdict(counts: DataFrame, bodies_differ: str) -> DataFrame:
     return counts.withColumn("verdict", F.expr(verdict))
 
 
-def compare_unordered(actual: DataFrame, expected: DataFrame) -> DataFrame:
+def compare_unordered(
+    actual: DataFrame, expected: DataFrame, n_buckets: int = _BUCKETS
+) -> DataFrame:
     """One row that says whether two tables have the same length and the same set of rows.
 
     ``only_actual`` and ``only_expected`` count the distinct rows that the other side lacks. How
     often a row repeats matters only through the lengths ``n_actual`` and ``n_expected``.
+
+    A first scan adds up the hashes of each side's rows in ``n_buckets``, which bounds its shuffle
+    and a broadcast. A second scan shuffles only the rows of the buckets whose sums differ.
     """
     places = _places(actual, expected)
     both = actual.toDF(*places).withColumn("is_actual", F.lit(True))
     both = both.union(expected.toDF(*places).withColumn("is_actual", F.lit(False)))
-    per_row = both.groupBy(*places).agg(
-        F.expr("count_if(is_actual) AS in_actual"),
-        F.expr("count_if(NOT is_actual) AS in_expected"),
-    )
-    counts = per_row.selectExpr(
-        "coalesce(sum(in_actual), 0) AS n_actual",
-        "coalesce(sum(in_expected), 0) AS n_expected",
-        "count_if(in_expected = 0) AS only_actual",
-        "count_if(in_actual = 0) AS only_expected",
+    values = both.drop("is_actual")
+    both = both.withColumn("bucket", F.pmod(_row_hash(values, 0), F.lit(n_buckets)))
+    signed = _row_hash(values, 1).cast("decimal(20)") * F.expr("IF(is_actual, 1Y, -1Y)")
+    sides = [F.expr("count_if(is_actual) n_actual"), F.expr("count_if(NOT is_actual) n_expected")]
+    buckets = both.groupBy("bucket").agg(*sides, F.sum(signed).alias("balance"))
+    agrees = F.expr("balance = 0 AND n_actual = n_expected")
+    suspects = both.join(F.broadcast(buckets.where(~agrees)), "bucket", "left_semi")
+    counts = stack([buckets.where(agrees), suspects.groupBy(*places).agg(*sides)]).selectExpr(
+        "coalesce(sum(n_actual), 0) AS n_actual",
+        "coalesce(sum(n_expected), 0) AS n_expected",
+        "count_if(n_expected = 0) AS only_actual",
+        "count_if(n_actual = 0) AS only_expected",
     )
     return _with_verdict(counts, "only_actual + only_expected > 0")
 

@@ -1,6 +1,7 @@
 """The distributed operators agree with brute force, also on the paths meant for huge groups."""
 
 import random
+import re
 from datetime import UTC, datetime, timedelta
 from itertools import permutations
 
@@ -108,7 +109,10 @@ def test_first_fit(spark, limit_task_rows, task_rows):
     assert_same_rows(placed, expected, ["id", "owner"])
 
 
-def test_no_task_grows_with_what_a_hot_pool_has_served(spark, limit_task_rows, monkeypatch):
+@pytest.mark.parametrize("spanning", [[], [(1000, 0, 0, 9, 9)]], ids=["with gaps", "without"])
+def test_no_task_grows_with_what_a_hot_pool_has_served(
+    spark, limit_task_rows, monkeypatch, spanning
+):
     limit_task_rows(100)
     for_each_group = first_fit_module.for_each_group
 
@@ -121,7 +125,7 @@ def test_no_task_grows_with_what_a_hot_pool_has_served(spark, limit_task_rows, m
         return for_each_group(rows, group, run, schema)
 
     monkeypatch.setattr(first_fit_module, "for_each_group", guarded)
-    demands = [(turn, 0, turn % 10, turn % 10, turn % 10) for turn in range(1000)]
+    demands = [(turn, 0, turn % 10, turn % 10, turn % 10) for turn in range(1000)] + spanning
     placed = first_fit(
         frame(spark, SPANS.replace("owner", "pool") + ", hold_until bigint", demands),
         frame(spark, "owner bigint, pool bigint", [(unit, 0) for unit in range(90)]),
@@ -130,10 +134,26 @@ def test_no_task_grows_with_what_a_hot_pool_has_served(spark, limit_task_rows, m
         "id",
         "owner",
     )
-    expected = [(turn, turn // 10 if turn < 900 else None) for turn in range(1000)]
+    expected = [(turn, turn // 10 if turn < 900 else None) for turn in range(len(demands))]
     assert_same_rows(placed, expected, ["id", "owner"])
 
 
+def test_a_hot_pool_is_cut_at_the_days_that_no_demand_spans(spark, limit_task_rows, monkeypatch):
+    dice = random.Random(6)
+    starts = [10 * dice.randrange(30) + dice.randrange(6) for _ in range(900)]
+    ends = [start + dice.randrange(4) for start in starts]
+    demands = [(turn, 0, *span, span[1] + 1) for turn, span in enumerate(zip(starts, ends))]
+    tables = (
+        frame(spark, SPANS.replace("owner", "pool") + ", hold_until bigint", demands),
+        frame(spark, "owner bigint, pool bigint", [(unit, 0) for unit in range(12)]),
+        frame(spark, SPANS, random_spans(dice, 25, 12)),
+    )
+    in_one_pass = first_fit(*tables, ["pool"], "id", "owner").collect()
+    limit_task_rows(100)
+    monkeypatch.delattr(first_fit_module, "_wavefront")
+    assert_same_rows(first_fit(*tables, ["pool"], "id", "owner"), in_one_pass)
+
+
 def tangled_claims(dice):
     return [
         (seq, f"r{resource}", dice.randrange(1, 8))
@@ -237,6 +257,24 @@ def test_reconciliation_ignores_column_names(spark, actual, expected, unordered,
     assert_same_rows(compare_ordered(actual, expected, ["a"], ["b"]), [ordered])
 
 
+@pytest.mark.parametrize("n_buckets", [1, 7, 1 << 14])
+def test_bucket_digests_miss_no_difference(spark, n_buckets):
+    shared = [(n % 50, None, [n]) for n in range(300)] * 2
+    actual = [*shared, (1, None, None), (5, 5, [None, 1]), (6, 6, []), (6, 6, [])]
+    expected = [*shared, (None, 1, None), (5, 5, [1, None]), *shared[:2]]
+    sides = (frame(spark, "a int, b int, c array<int>", rows) for rows in (actual, expected))
+    assert_same_rows(compare_unordered(*sides, n_buckets), [(604, 604, 3, 2, "Mismatch body")])
+
+
+def test_only_the_rows_of_differing_buckets_are_shuffled(spark):
+    rows = spark.range(200_000, numPartitions=2)
+    compared = compare_unordered(rows, rows.where("id != 77"), n_buckets=1000)
+    assert_same_rows(compared.collect(), [(200_000, 199_999, 1, 0, "Mismatch length")])
+    plan = spark._jvm.PythonSQLUtils.explainString(compared._jdf.queryExecution(), "formatted")
+    shuffled = list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)))
+    assert shuffled and max(shuffled) <= 4000
+
+
 def random_times(dice, n):
     start = datetime(2024, 7, 1, tzinfo=UTC)
     return [
