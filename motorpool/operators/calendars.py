@@ -65,6 +65,11 @@ def with_start_pages(spans: DataFrame) -> tuple[DataFrame, set[int]]:
     return table, set(pages)
 
 
+def pages_of(rows: DataFrame, start: str) -> set[int]:
+    """The pages of a column of dates, for which a scan reads nothing else."""
+    return set(rows.agg(F.expr(f"collect_set({page_sql(f'unix_date({start})')})")).first()[0])
+
+
 def paged(spans: DataFrame, start_pages: Collection[int]) -> DataFrame:
     """One row for each ``page`` that matters to a span, with its days there as a ``mask``.
 

@@ -21,21 +21,31 @@ _SPANS_PER_SHARD = 512
 _STARTS_HERE = f"page = {page_sql('first_day')}"
 
 
-def _on_disputed_pages(spans: DataFrame, resource: str, id_: str) -> DataFrame:
+def _on_disputed_pages(
+    spans: DataFrame, resource: str, id_: str, start_pages: Collection[int] | None
+) -> DataFrame:
     """The pieces of spans on pages where some day is taken twice, which few pages are."""
-    pieces = paged(*with_start_pages(spans.select(id_, resource, "first_day", "last_day")))
-    return materialize(contested(pieces, [resource, "page"]))
+    spans = spans.select(id_, resource, "first_day", "last_day")
+    if start_pages is None:
+        spans, start_pages = with_start_pages(spans)
+    return materialize(contested(paged(spans, start_pages), [resource, "page"]))
 
 
-def overlap_counts(spans: DataFrame, resource: str, id_: str) -> DataFrame:
+def overlap_counts(
+    spans: DataFrame, resource: str, id_: str, start_pages: Collection[int] | None = None
+) -> DataFrame:
     """The spans that overlap others, with ``n_overlaps`` and the lowest id, ``first_overlap``.
 
     Spans with the same days on a page are summed up as one shape, and only shapes are compared.
     A page has at most 528 of them. Each span then reads its answer off its own shape, so its
     cost does not depend on how many others it overlaps.
+
+    Args:
+        start_pages: Pages that include the start of every span. Without them, the spans are first
+            written out to find those.
     """
     on = [resource, "page"]
-    pieces = _on_disputed_pages(spans, resource, id_)
+    pieces = _on_disputed_pages(spans, resource, id_, start_pages)
     shapes = pieces.groupBy(*on, "mask").agg(
         F.count("*").alias("n_spans"),
         F.expr(f"count_if({_STARTS_HERE}) AS n_starting"),
@@ -80,14 +90,16 @@ def overlap_counts(spans: DataFrame, resource: str, id_: str) -> DataFrame:
     )
 
 
-def overlapping_pairs(spans: DataFrame, resource: str, id_: str) -> DataFrame:
+def overlapping_pairs(
+    spans: DataFrame, resource: str, id_: str, start_pages: Collection[int] | None = None
+) -> DataFrame:
     """Each two overlapping spans once, as ``low_id``, ``high_id`` and the span they share.
 
     A span is only compared with those on the page where it starts. A page is short, so a fixed
     share of the comparisons are hits and the work follows the size of the result. Crowded
     pages are salted into shards.
     """
-    pieces = _on_disputed_pages(spans, resource, id_).withColumn(
+    pieces = _on_disputed_pages(spans, resource, id_, start_pages).withColumn(
         "n_shards", F.expr(f"ceil(n_contenders / {_SPANS_PER_SHARD})")
     )
     running = pieces.selectExpr(

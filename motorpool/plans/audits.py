@@ -8,19 +8,28 @@ from pyspark.sql import functions as F
 from motorpool.functions import intervals
 from motorpool.functions.dates import end_date
 from motorpool.functions.money import as_money, balance
-from motorpool.operators.calendars import date_sql
+from motorpool.operators.calendars import date_sql, pages_of
 from motorpool.operators.overlaps import overlap_counts, overlapping_pairs
 from motorpool.rentals import car_spans, driver_spans
 from motorpool.schema import MODEL
-from motorpool.sources import Source, open_tables
+from motorpool.sources import Source, Tables, open_tables
 from motorpool.sources.requests import of_kind, with_dates
 
 _CLASHES = ["n_overlaps AS n_clashes", "first_overlap AS first_clash_bid"]
 
 
+def _rentals(tables: Tables, closed: bool = False) -> tuple[DataFrame, str, str, set[int]]:
+    """The rentals of cars, as the operators on overlaps take them."""
+    return car_spans(tables, closed), "plate", "bid", pages_of(tables.bookings, "sdate")
+
+
+def _hires(tables: Tables) -> tuple[DataFrame, str, str, set[int]]:
+    return driver_spans(tables), "eid", "bid", pages_of(tables.hires, "fromdate")
+
+
 def rule_driver_double_booking(spark: SparkSession, source: Source) -> DataFrame:
     """Hires that share a day with another hire of the same employee, end days included."""
-    clashes = overlap_counts(driver_spans(open_tables(spark, source)), "eid", "bid")
+    clashes = overlap_counts(*_hires(open_tables(spark, source)))
     dates = [f"{date_sql('first_day')} AS fromdate", f"{date_sql('last_day')} AS todate"]
     return clashes.selectExpr("bid", "eid", *dates, *_CLASHES)
 
@@ -31,10 +40,10 @@ def rule_car_double_booking(spark: SparkSession, source: Source, closed: bool =
     Args:
         closed: Also count a rental that starts on the day another ends.
     """
-    spans = car_spans(open_tables(spark, source), with_end_day=closed)
+    clashes = overlap_counts(*_rentals(open_tables(spark, source), closed))
     end_day = "last_day" if closed else "last_day + 1"
     dates = [f"{date_sql('first_day')} AS sdate", f"{date_sql(end_day)} AS edate"]
-    return overlap_counts(spans, "plate", "bid").selectExpr("bid", "plate", *dates, *_CLASHES)
+    return clashes.selectExpr("bid", "plate", *dates, *_CLASHES)
 
 
 def rule_car_double_booking_closed(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,8 +51,8 @@ def rule_car_double_booking_closed(spark: SparkSession, source: Source) -> DataF
     return rule_car_double_booking(spark, source, closed=True)
 
 
-def _conflict_pairs(spans: DataFrame, resource: str) -> DataFrame:
-    return overlapping_pairs(spans, resource, "bid").selectExpr(
+def _conflict_pairs(spans: DataFrame, resource: str, id_: str, pages: set[int]) -> DataFrame:
+    return overlapping_pairs(spans, resource, id_, pages).selectExpr(
         "low_id AS bid_a",
         "high_id AS bid_b",
         resource,
@@ -54,12 +63,12 @@ def _conflict_pairs(spans: DataFrame, resource: str) -> DataFrame:
 
 def car_conflict_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Each two bookings that hold one car at the same time, with the days in dispute."""
-    return _conflict_pairs(car_spans(open_tables(spark, source)), "plate")
+    return _conflict_pairs(*_rentals(open_tables(spark, source)))
 
 
 def driver_conflict_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Each two bookings that hired one employee for the same day, with the days in dispute."""
-    return _conflict_pairs(driver_spans(open_tables(spark, source)), "eid")
+    return _conflict_pairs(*_hires(open_tables(spark, source)))
 
 
 def rule_car_model(spark: SparkSession, source: Source) -> DataFrame:
@@ -130,8 +139,8 @@ def rule_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         "plate", "brand AS car_brand", "model AS car_model", "zip AS car_zip"
     )
     staff = tables.employees.selectExpr("eid", "zip AS employee_zip")
-    car_clashes = overlap_counts(car_spans(tables), "plate", "bid")
-    driver_clashes = overlap_counts(driver_spans(tables), "eid", "bid")
+    car_clashes = overlap_counts(*_rentals(tables))
+    driver_clashes = overlap_counts(*_hires(tables))
     # Everything is keyed by bid before it meets the bookings, so those are shuffled once.
     details = [
         tables.assigns.join(cars, "plate", "left"),
