@@ -39,7 +39,7 @@ def pickups_in_period(
     spark: SparkSession, source: Source, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """The bookings that start in a period."""
-    bookings = open_tables(spark, source).bookings
+    bookings = open_tables(spark, source).near(period).bookings
     return bookings.where(period.includes("sdate")).select("bid", "sdate", *POOL)
 
 
@@ -48,7 +48,8 @@ def bookings_in_period(
 ) -> DataFrame:
     """The bookings that run on any day of a period, with or without a car."""
     running = period.touches("sdate", last_rental_day())
-    return open_tables(spark, source).bookings.where(running).select("bid", "sdate", "days", "zip")
+    bookings = open_tables(spark, source).near(period).bookings
+    return bookings.where(running).select("bid", "sdate", "days", "zip")
 
 
 def bookings_inside_period(
@@ -56,7 +57,8 @@ def bookings_inside_period(
 ) -> DataFrame:
     """The bookings that both start and end in a period, so that no other period counts them."""
     inside = period.includes("sdate") & period.includes(end_date())
-    return open_tables(spark, source).bookings.where(inside).select("bid", "sdate", "days", "zip")
+    bookings = open_tables(spark, source).near(period).bookings
+    return bookings.where(inside).select("bid", "sdate", "days", "zip")
 
 
 def returns_due_per_day(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,7 +23,7 @@ def unused_cars(spark: SparkSession, source: Source) -> DataFrame:
 
 def cars_in_use(spark: SparkSession, source: Source, period: Period = REPORT_PERIOD) -> DataFrame:
     """One row with a period's rentals of known cars, and exactly how many cars those are."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).near(period)
     running = tables.bookings.where(period.touches("sdate", last_rental_day()))
     rentals = tables.assigns.join(running, "bid").join(tables.car_details, "plate", "left_semi")
     return rentals.agg(F.count("*").alias("n_rentals"), F.count_distinct("plate").alias("n_cars"))
@@ -33,7 +33,7 @@ def rentals_in_the_way(
     spark: SparkSession, source: Source, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """The rentals that keep allocation from giving their car to a booking for a whole period."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).near(period)
     near = tables.bookings.where(period.touches("sdate", end_date()))
     rentals = near.join(tables.assigns, "bid")
     return rentals.select("bid", "plate", "sdate", end_date().alias("edate"))

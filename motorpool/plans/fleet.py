@@ -30,7 +30,7 @@ def daily_fleet_occupancy(
     spark: SparkSession, source: Source, period: Period = PLANNING_HORIZON
 ) -> DataFrame:
     """For each location with cars and each day, how many of those cars are out on rent."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).near(period)
     cars = tables.car_details.select("plate", "zip")
     sizes = cars.groupBy("zip").agg(F.count("*").alias("n_cars"))
     out = busy_spans(clipped(car_spans(tables), period), ["plate"]).join(cars, "plate")
@@ -45,7 +45,7 @@ def car_utilization(
     spark: SparkSession, source: Source, period: Period = BUSINESS_YEAR
 ) -> DataFrame:
     """The share of a period in which each car was rented, and its longest idle stretch."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).near(period)
     cars = tables.car_details.select("plate")
     gaps = clipped(idle_spans(cars, clipped(car_spans(tables), period), "plate"), period)
     idle = (

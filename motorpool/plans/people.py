@@ -37,7 +37,7 @@ def hires_in_period(
     spark: SparkSession, source: Source, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """The hires with a working day in a period."""
-    hires = open_tables(spark, source).hires
+    hires = open_tables(spark, source).near(period).hires
     return hires.where(period.touches("fromdate", "todate")).drop("ccnum")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.defaults import PLANNING_HORIZON, REPORT_PERIOD, STATEMENT_PERIODS
-from motorpool.functions.dates import Period, days_inclusive, last_rental_day
+from motorpool.functions.dates import Period, day_number, days_inclusive, last_rental_day
 from motorpool.functions.money import STANDARD_TARIFF, Tariff, amount, rent
 from motorpool.operators.calendars import busy_spans, daily_sums
 from motorpool.operators.joins import stack
@@ -57,6 +57,7 @@ def car_ledger(
     hires without a known car stay in rows whose ``zip`` is null.
     """
     extent = Period(min(p.first for p in periods), max(p.last for p in periods))
+    tables = tables.near(*periods)
     nothing, hire_days = F.lit(None).cast("int"), days_inclusive("fromdate", "todate")
     rentals = tables.bookings.select("bid", "sdate", last_rental_day(), "days", nothing)
     hires = tables.hires.select("bid", "fromdate", "todate", nothing, hire_days)
@@ -186,7 +187,8 @@ def rolling_revenue(
     span on the calendar instead of one row per window. A car's spans are merged first, so the
     car is paid for once.
     """
-    tables = open_tables(spark, source)
+    reach = (day_number(period.first) - window_days, day_number(period.last))
+    tables = open_tables(spark, source).near_days([reach])
     lingering = F.col("last_day") + (window_days - 1)
     cars = tables.car_details.join(tables.car_models, MODEL, "left").select("plate", "daily")
     rentals = car_spans(tables).withColumn("last_day", lingering).join(cars, "plate")
@@ -212,7 +214,7 @@ def booking_revenue(
     spark: SparkSession, source: Source, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """The bookings behind a period's rent, each priced at the rate of its assigned car."""
-    rentals = priced_rentals(open_tables(spark, source))
+    rentals = priced_rentals(open_tables(spark, source).near(period))
     counting = rentals.where(period.touches("sdate", last_rental_day()))
     return counting.select("bid", "sdate", "days", "plate", "zip", *MODEL, "daily", "amount")
 
@@ -224,7 +226,7 @@ def driver_revenue(
     tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
     """Hires, days and fees in a period, for everyone who holds a licence or was hired in it."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).near(period)
     days = days_inclusive("fromdate", "todate")
     worked = (
         tables.hires.where(period.touches("fromdate", "todate"))

@@ -9,10 +9,10 @@ from pyspark.sql import SparkSession
 from motorpool.scratch import new_folder
 from motorpool.session import split_hot_keys
 from motorpool.sources.database import Database
-from motorpool.sources.store import Store, open_address
+from motorpool.sources.store import Patch, Store, open_address
 from motorpool.sources.tables import Export, Tables
 
-__all__ = ["Database", "Export", "Source", "Store", "Tables", "open_store", "open_tables"]
+__all__ = ["Database", "Export", "Patch", "Source", "Store", "Tables", "open_store", "open_tables"]
 
 # What every job takes as its input: the folder of an export or of a store, `database:<name>` for a
 # database in the session's catalog, or DataFrames.

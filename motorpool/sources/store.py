@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorpool.filesystem import absolute, count_files, escape_glob, publish_text, read_text
-from motorpool.operators.joins import stack
-from motorpool.schema import DECLARED_COLUMNS, ddl
+from motorpool.operators.joins import in_list, stack
+from motorpool.schema import DECLARED_COLUMNS, TABLES, ddl
 from motorpool.session import concurrently
 from motorpool.sources.database import DATABASE_PREFIX, Database
+from motorpool.sources.months import MONTH_COLUMNS, in_any_month, with_months
 from motorpool.sources.tables import Export, Tables
 
 # Whenever a table ends in this many parts made of equally many appends, they are written again
@@ -21,6 +24,18 @@ from motorpool.sources.tables import Export, Tables
 _PARTS_PER_MERGE = 16
 
 
+class Patch(NamedTuple):
+    """A change to a few rows of a rental table, for which only their files are written again.
+
+    Attributes:
+        keys: The primary keys of the stored rows that change or go, each once.
+        apply: Takes some rows that include those, and returns the rows that replace them all.
+    """
+
+    keys: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+
+
 def open_address(spark: SparkSession, address: str) -> Tables:
     """The database, store or export at ``address``."""
     if address.startswith(DATABASE_PREFIX):
@@ -64,6 +79,23 @@ class Store(Tables):
         """Whether ``job`` has committed this batch, or a later one."""
         return self._state["progress"].get(job, -1) >= batch
 
+    def is_current(self, name: str) -> bool:
+        """Whether a derived table is there, and nothing that it was derived from has changed."""
+        sources = self._state["tables"].get(name, {}).get("sources")
+        return bool(sources) and sources == {source: self.revision(source) for source in sources}
+
+    def revision(self, name: str) -> str | None:
+        if not self.holds(name):
+            return super().revision(name)
+        return self._state["tables"][name]["parts"][-1]["id"]
+
+    def by_month(self, name: str) -> DataFrame:
+        if not self.holds(name):
+            return super().by_month(name)
+        if self._folder_columns(name) != MONTH_COLUMNS:
+            return in_any_month(self[name])
+        return self._scan(name, self._state["tables"][name]["parts"]).drop("_file")
+
     def checkpoint_folder(self, job: str) -> str:
         """Where a streaming job that writes to this store keeps its offsets and state."""
         return f"{self.address}/checkpoints/{self._state['reset_at']}/{job}"
@@ -75,22 +107,36 @@ class Store(Tables):
         job: str | None = None,
         batch: int = 0,
         split_by: Mapping[str, str] | None = None,
+        patch: Mapping[str, Patch] | None = None,
+        by_month: Collection[str] = (),
+        derived: Mapping[str, Collection[str]] | None = None,
     ) -> None:
-        """Append to some tables and replace others, all or nothing.
+        """Append to some tables, and replace or patch others, all or nothing.
 
         Args:
             job: Recorded together with the rows, for :meth:`has_done`.
             batch: How far ``job`` has come, if it commits more than once.
             split_by: For new tables, a column whose values each get a folder of their own.
+            by_month: Replaced tables that are filed by month from now on.
+            derived: For written tables, those that they reflect, for :meth:`is_current`.
         """
-        self._state["split_by"] = self._state.get("split_by", {}) | dict(split_by or {})
+        before = self._state
+        self._state = before | {
+            "split_by": before.get("split_by", {}) | dict(split_by or {}),
+            "by_month": sorted({*before.get("by_month", ()), *by_month}),
+        }
         writes = {name: partial(self._append, name, rows) for name, rows in (append or {}).items()}
         writes |= {name: partial(self._write, name, rows) for name, rows in (replace or {}).items()}
-        written = dict(zip(writes, concurrently(self.spark, writes.values())))
-        self._publish(
-            tables=self._state["tables"] | written,
-            progress=self._state["progress"] | ({job: batch} if job else {}),
-        )
+        writes |= {name: partial(self._patch, name, edit) for name, edit in (patch or {}).items()}
+        try:
+            written = dict(zip(writes, concurrently(self.spark, writes.values())))
+            self._state["tables"] = before["tables"] | written
+            for name, sources in (derived or {}).items():
+                written[name]["sources"] = {source: self.revision(source) for source in sources}
+            self._publish(progress=before["progress"] | ({job: batch} if job else {}))
+        except BaseException:
+            self._state = before
+            raise
 
     def reset(self, tables: Mapping[str, DataFrame]) -> None:
         """Drop every table and the progress of every job, and start again from ``tables``."""
@@ -99,11 +145,30 @@ class Store(Tables):
         self._publish(tables=written, progress={}, split_by={}, reset_at=self.version + 1)
 
     def _append(self, name: str, rows: DataFrame) -> dict:
+        if self.holds(name):
+            return self._extend(name, self._state["tables"][name]["parts"], rows)
+        if name in DECLARED_COLUMNS:
+            rows = self[name].unionByName(rows, allowMissingColumns=True)
+        return self._write(name, rows)
+
+    def _patch(self, name: str, patch: Patch) -> dict:
+        """Retire the files that hold the keys. Once those are most files, start afresh instead."""
         if not self.holds(name):
-            if name in DECLARED_COLUMNS:
-                rows = self[name].unionByName(rows, allowMissingColumns=True)
-            return self._write(name, rows)
+            return self._write(name, patch.apply(self[name]))
         parts = self._state["tables"][name]["parts"]
+        stored = self._scan(name, parts)
+        affected = stored.join(patch.keys, list(TABLES[name].key), "left_semi")
+        files = sorted(file for [file] in affected.select("_file").distinct().collect())
+        if 2 * len([*files, *_retired(parts)]) > len(stored.inputFiles()):
+            return self._write(name, patch.apply(self[name]))
+        old = stored.where(in_list("_file", files) if files else "false").select(self[name].columns)
+        thinned = [
+            part | {"retired": _retired([part]) + [f for f in files if f.startswith(part["id"])]}
+            for part in parts
+        ]
+        return self._extend(name, thinned, patch.apply(old).sortWithinPartitions(*TABLES[name].key))
+
+    def _extend(self, name: str, parts: list[dict], rows: DataFrame) -> dict:
         kept, n_appends, run = parts, 1, _PARTS_PER_MERGE - 1
         while [part["appends"] for part in kept[-run:]] == [n_appends] * run:
             kept, n_appends = kept[:-run], n_appends * _PARTS_PER_MERGE
@@ -116,10 +181,11 @@ class Store(Tables):
     def _write(self, name: str, rows: DataFrame, n_appends: int = 0) -> dict:
         """Write a new part, and return the entry of a table that has only this part."""
         part = {"id": uuid.uuid4().hex, "appends": n_appends}
-        column = self._split_column(name)
-        writer = rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
-        writer.parquet(self._part_folder(name, part))
         schema = ddl(name) if name in DECLARED_COLUMNS else rows.schema.toDDL()
+        if columns := self._folder_columns(name):
+            filed = with_months(rows, name) if columns == MONTH_COLUMNS else rows
+            rows = filed.hint("rebalance", *columns).sortWithinPartitions(*columns, rows.columns[0])
+        rows.write.partitionBy(*columns).parquet(self._part_folder(name, part))
         return {"schema": schema, "parts": [part]}
 
     def _publish(self, **changes: object) -> None:
@@ -135,17 +201,32 @@ class Store(Tables):
         return self._read_parts(name, self._state["tables"][name]["parts"])
 
     def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
-        folders = [escape_glob(self._part_folder(name, part)) for part in parts]
-        reader = self.spark.read.schema(self._state["tables"][name]["schema"])
-        if self._split_column(name):
-            return stack(map(reader.parquet, folders))
-        return reader.parquet(*folders)
+        hidden = MONTH_COLUMNS if self._folder_columns(name) == MONTH_COLUMNS else []
+        return self._scan(name, parts).drop("_file", *hidden)
 
-    def _split_column(self, name: str) -> str | None:
-        return self._state.get("split_by", {}).get(name)
+    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
+        """Rows with their folders' columns and their ``_file``. Filters on these skip files."""
+        folders = [escape_glob(self._part_folder(name, part)) for part in parts]
+        schema, columns = self._state["tables"][name]["schema"], self._folder_columns(name)
+        if columns == MONTH_COLUMNS:
+            schema += "".join(f", {column} int" for column in columns)
+        reader = self.spark.read.schema(schema)
+        scans = map(reader.parquet, folders) if columns else [reader.parquet(*folders)]
+        file = F.substring_index("_metadata.file_path", "/", -2 - len(columns))
+        rows = stack(scan.withColumn("_file", file) for scan in scans)
+        return rows.where(~in_list("_file", retired)) if (retired := _retired(parts)) else rows
+
+    def _folder_columns(self, name: str) -> list[str]:
+        if name in self._state.get("by_month", ()):
+            return MONTH_COLUMNS
+        return [column] if (column := self._state.get("split_by", {}).get(name)) else []
 
     def _part_folder(self, name: str, part: dict) -> str:
         return f"{self.address}/tables/{name}/{part['id']}"
 
     def _commit_file(self, version: int) -> str:
         return f"{self.address}/commits/{version:010d}.json"
+
+
+def _retired(parts: list[dict]) -> list[str]:
+    return [file for part in parts for file in part.get("retired", ())]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motorpool.filesystem import absolute, escape_glob
+from motorpool.functions.dates import Period, day_number
+from motorpool.functions.ranges import Range
 from motorpool.schema import DECLARED_COLUMNS, TABLES, ddl
+from motorpool.sources.months import DATED_TABLES, MONTH_COLUMNS, in_any_month, may_touch_sql
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -36,6 +39,7 @@ class Tables:
     ) -> None:
         self.spark = spark
         self._frames = dict(frames or {})
+        self._given = frozenset(self._frames)
         self._base = base
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -52,6 +56,26 @@ class Tables:
         """The same tables, with some of them swapped for other DataFrames."""
         return Tables(self.spark, frames, base=self)
 
+    def near(self, *periods: Period) -> Tables:
+        """The same tables, less the months of bookings and hires that touch none of the periods."""
+        return self.near_days([(day_number(each.first), day_number(each.last)) for each in periods])
+
+    def near_days(self, days: Sequence[Range]) -> Tables:
+        """Like :meth:`near`, for several ranges of day numbers."""
+        return _NearDays(self, days)
+
+    def by_month(self, name: str) -> DataFrame:
+        """A dated table with the months of ``motorpool.sources.months``."""
+        if self._base is None or name in self._given:
+            return in_any_month(self[name])
+        return self._base.by_month(name)
+
+    def revision(self, name: str) -> str | None:
+        """Text that changes whenever a job changes the table."""
+        if self._base is None or name in self._given:
+            return self.address
+        return self._base.revision(name)
+
     def _read(self, name: str) -> DataFrame:
         if self._base is not None:
             return self._base[name]
@@ -60,6 +84,17 @@ class Tables:
         return empty_table(self.spark, name)
 
 
+class _NearDays(Tables):
+    def __init__(self, tables: Tables, days: Sequence[Range]) -> None:
+        super().__init__(tables.spark, base=tables)
+        self._wanted = " OR ".join(may_touch_sql(first, last) for first, last in days) or "false"
+
+    def _read(self, name: str) -> DataFrame:
+        if name not in DATED_TABLES:
+            return super()._read(name)
+        return self.by_month(name).where(self._wanted).drop(*MONTH_COLUMNS)
+
+
 class Export(Tables):
     """A read-only folder with the rental tables and the requests, each as ``<name>.parquet``."""
 
