@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motorpool.defaults import REPORT_PERIOD
+from motorpool.defaults import REPORT_PERIOD, STATEMENT_PERIODS
 from motorpool.functions.dates import Period
 from motorpool.operators.joins import stack
 from motorpool.schema import TABLES
@@ -14,6 +15,7 @@ from motorpool.scratch import new_folder
 from motorpool.sources import Source, open_store, open_tables
 from motorpool.sources.csv_files import read_csv, write_csv
 from motorpool.sources.database import write_database
+from motorpool.sources.months import MONTH_COLUMNS
 from motorpool.sources.sql import run_query
 
 _MODEL_DEMAND = """
@@ -25,6 +27,14 @@ _MODEL_DEMAND = """
     GROUP BY brand, model, capacity
 """
 
+_LOCATION_STANDINGS = """
+    SELECT :period_start AS period_start, :period_end AS period_end, zip, lname,
+        revenue_per_location(zip, :period_start, :period_end) AS revenue,
+        compute_revenue(:period_start, :period_end) AS total_revenue,
+        rank AS top_rank
+    FROM locations LEFT JOIN top_n_location(:n, :period_start, :period_end) USING (lname)
+"""
+
 
 def read_table(spark: SparkSession, source: Source, table: str = "bookings") -> DataFrame:
     """One whole table of an export or a store."""
@@ -62,6 +72,17 @@ def create_tables(spark: SparkSession, source: Source, store_dir: str | None = N
     return profile_tables(spark, store)
 
 
+def file_by_month(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
+    """Keep a store's bookings and hires in folders by month, so that reports skip other months.
+
+    Later jobs keep to that layout. Returns the number of rows in each folder.
+    """
+    store, names = open_store(spark, source, store_dir), ("bookings", "hires")
+    store.commit(replace={name: store[name] for name in names}, by_month=names)
+    rows = stack(store.by_month(name).withColumn("table_name", F.lit(name)) for name in names)
+    return rows.groupBy("table_name", *MONTH_COLUMNS).agg(F.count("*").alias("n_rows"))
+
+
 def create_database(
     spark: SparkSession, source: Source, name: str, folder: str, n_buckets: int
 ) -> DataFrame:
@@ -87,10 +108,33 @@ def export_csv(
 
 
 def sql(spark: SparkSession, source: Source, text: str, values: Sequence[str] = ()) -> DataFrame:
-    """Run any Spark SQL over the tables, with ``values`` bound to its question marks."""
+    """Run any Spark SQL over the tables, with ``values`` bound to its question marks.
+
+    It may call ``compute_revenue(start, end)`` and ``revenue_per_location(zip, start, end)`` as
+    values, and read ``top_n_location(n, start, end)`` as a table.
+    """
     return run_query(open_tables(spark, source), text, values)
 
 
+def sql_reports(
+    spark: SparkSession,
+    source: Source,
+    periods: Sequence[Period] = STATEMENT_PERIODS[:3],
+    tops: Sequence[int] = (5, 400, 500),
+) -> DataFrame:
+    """Each location's revenue beside the total and its rank, by a query that calls the reports.
+
+    Args:
+        tops: For each period, the last rank that is shown.
+    """
+    tables = open_tables(spark, source)
+    bindings = (
+        {"n": n, "period_start": period.start, "period_end": period.end}
+        for period, n in zip(periods, tops, strict=True)
+    )
+    return stack(run_query(tables, _LOCATION_STANDINGS, values) for values in bindings)
+
+
 def model_demand(
     spark: SparkSession,
     source: Source,

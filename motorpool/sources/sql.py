@@ -10,21 +10,27 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorpool.functions.money import STANDARD_TARIFF, Tariff
 from motorpool.schema import DECLARED_COLUMNS
+from motorpool.sources.sql_reports import REPORTS, register_reports
 from motorpool.sources.tables import Tables
 
-# Views and variables belong to the session, and must stay put until a query is analysed.
+# Views, functions and variables belong to the session, and must stay put during an analysis.
 _naming = threading.Lock()
 
 
 def run_query(
-    tables: Tables, text: str, values: Mapping[str, Any] | Sequence[Any] = ()
+    tables: Tables,
+    text: str,
+    values: Mapping[str, Any] | Sequence[Any] = (),
+    tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
     """Run ``text`` with ``values`` bound to its ``:name`` or ``?`` markers.
 
     Values never become part of the text, so no quote in them can change the query. Lists are
     bound as arrays and may hold ``None``. Each table whose name occurs in the text is made a
-    temporary view first; the others need not exist.
+    temporary view first; the others need not exist. The text may also call the revenue reports of
+    :func:`~motorpool.sources.sql_reports.register_reports`.
     """
     spark = tables.spark
     words = set(re.findall(r"\w+", text.lower()))
@@ -33,6 +39,8 @@ def run_query(
     with _naming:
         for name in words.intersection(DECLARED_COLUMNS):
             tables[name].createOrReplaceTempView(name)
+        if reports := words.intersection(REPORTS):
+            register_reports(tables, tariff, reports)
         bound = [_bindable(spark, value, place) for place, value in enumerate(plain)]
         return spark.sql(text, dict(zip(values, bound)) if named else bound)
 

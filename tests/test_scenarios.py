@@ -12,6 +12,7 @@ from motorpool.functions.money import Tariff
 from motorpool.plans import allocation, intake, revenue
 from motorpool.schema import BOOKINGS
 from motorpool.sources import Store
+from motorpool.sources.sql import run_query
 from tests.support import assert_same_rows, day, make_tables, numbered, records
 
 A, B, C = 123456, 118203, 119200
@@ -383,6 +384,8 @@ def test_net_revenue_of_periods(spark, business):
     periods = [Period(start, end) for start, end, _ in expected]
     result = revenue.compute_revenue(spark, tables, periods)
     assert_same_rows(result, expected, ["period_start", "period_end", "revenue"])
+    for start, end, net in expected:
+        assert_same_rows(run_query(tables, "SELECT compute_revenue(?, ?)", [start, end]), [(net,)])
     shorter = revenue.revenue_end_exclusive(spark, tables, periods[-1:])
     assert_same_rows(shorter, [(2900,)], ["revenue"])
     dearer = revenue.compute_revenue(spark, tables, periods[-1:], Tariff.parse("12.5,0.01"))
@@ -411,8 +414,11 @@ def test_top_locations(spark, business, period, ranking):
         ],
     )
     for n in (1, 2, 3, 4):
-        rows = records(revenue.top_n_location(spark, tables, n, Period.parse(period)))
-        assert [tuple(row.values()) for row in rows] == [row for row in ranking if row[2] <= n]
+        as_job = revenue.top_n_location(spark, tables, n, Period.parse(period))
+        values = [n, *period.split("..")]
+        in_sql = run_query(tables, "SELECT * FROM top_n_location(?, ?, ?)", values)
+        for rows in map(records, (as_job, in_sql)):
+            assert [tuple(row.values()) for row in rows] == [row for row in ranking if row[2] <= n]
 
 
 def test_an_idle_location_outranks_one_that_loses_money(spark, business):
