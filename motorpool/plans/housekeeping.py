@@ -1,7 +1,7 @@
 """Deleting, re-keying and archiving stored rows, so that no row ever loses its parent.
 
-Each job is one commit. Employees are different, as their licence follows them; they are deleted
-and re-keyed by requests.
+Each job is one commit, which writes again only the files that hold a changed row. Employees are
+different, as their licence follows them; they are deleted and re-keyed by requests.
 """
 
 from __future__ import annotations
@@ -11,21 +11,25 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.defaults import EXPORT_DATE, LAST_QUARTER_START
+from motorpool.defaults import EXPORT_DATE, LAST_MONTH_START, LAST_QUARTER_START
 from motorpool.filesystem import escape_glob
 from motorpool.functions.dates import end_date
 from motorpool.operators.components import label_nodes
 from motorpool.operators.joins import join_summary, stack
+from motorpool.operators.reconcile import fingerprint
 from motorpool.schema import TABLES, Table, key_as_text
 from motorpool.scratch import materialize, measure, scratch_scope
-from motorpool.session import concurrently
-from motorpool.sources import Source, Store, Tables, open_store
+from motorpool.sources import Patch, Source, Store, Tables, open_store
 
 # Children come before their parents.
-RESTRICTED_TABLES = ("assigns", "bookings", "car_details", "customers", "car_models", "locations")
+RECORD_TABLES = ("returned", "handover", "hires", "drivers")
+RESTRICTED_TABLES = (
+    *RECORD_TABLES,
+    *("assigns", "bookings", "car_details", "customers", "car_models", "locations"),
+)
 RENTAL_TABLES = ("bookings", "assigns", "handover", "returned", "hires")
 
 
@@ -49,6 +53,29 @@ def restricted_delete(
     return delete_rows(store, targets | every_row)
 
 
+def withdraw_records(
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None = None,
+    cutoff: date = LAST_MONTH_START,
+) -> DataFrame:
+    """Remove the returns, handovers and hires from before ``cutoff``, and all unused licences.
+
+    A handover stays while it has a return, and a licence while it has hires. Whoever loses a
+    licence stays an employee. Returns each target with its ``n_references`` and whether it was
+    ``deleted``.
+    """
+    store = open_store(spark, source, store_dir)
+    targets = {
+        "returned": store.bookings.where(end_date() < cutoff),
+        "handover": store.bookings.where(F.col("sdate") < cutoff),
+        "hires": store.hires.where(F.col("todate") < cutoff),
+        "drivers": store.drivers,
+    }
+    report = delete_rows(store, targets)
+    return report.selectExpr("table_name", "bigint(key1) AS row_key", "n_references", "deleted")
+
+
 def delete_keys(
     spark: SparkSession, source: Source, table: str, keys_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -62,19 +89,22 @@ def delete_rows(store: Store, targets: Mapping[str, DataFrame]) -> DataFrame:
 
     Children go first, so a booking can go together with its assignment. Unknown keys are ignored.
     """
-    tables, remaining, reports = store, {}, []
+    tables, patches, reports = store, {}, []
     for table in _restricted(targets):
         key = list(table.key)
         named = tables[table.name].select(key).join(targets[table.name], key, "left_semi")
         judged = materialize(_with_references(named, table, tables))
-        gone = judged.where("n_references = 0")
-        remaining[table.name] = tables[table.name].join(gone, key, "left_anti")
-        tables = store.replacing(**remaining)
+        patches[table.name] = _removal(judged.where("n_references = 0").select(key))
+        tables = tables.replacing(**{table.name: patches[table.name].apply(tables[table.name])})
         reports.append(_report(judged, table, "n_references", "n_references = 0 AS deleted"))
-    store.commit(replace=remaining)
+    store.commit(patch=patches)
     return stack(reports)
 
 
+def _removal(keys: DataFrame) -> Patch:
+    return Patch(keys, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+
+
 def restricted_rekey(
     spark: SparkSession, source: Source, store_dir: str | None = None
 ) -> DataFrame:
@@ -91,52 +121,109 @@ def restricted_rekey(
 
 
 def change_keys(
-    spark: SparkSession, source: Source, table: str, changes_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    changes_dir: str,
+    store_dir: str | None = None,
+    label: str = "",
 ) -> DataFrame:
-    """Re-key rows as some Parquet files list, by columns such as plate and new_plate."""
+    """Re-key rows as some Parquet files list, by columns such as plate and new_plate.
+
+    The same changes are made only once, unless they are given a new ``label``.
+    """
     changes = spark.read.parquet(escape_glob(changes_dir))
-    return rekey_rows(open_store(spark, source, store_dir), {table: changes})
+    return rekey_rows(open_store(spark, source, store_dir), {table: changes}, label)
+
+
+def refile_records(store: Store, corrections: DataFrame, label: str = "") -> DataFrame:
+    """Move returns, handovers and hires to other bookings, and licences to other employees.
+
+    Takes and returns ``table_name``, ``old_key`` and ``new_key``, and adds the ``outcome`` of
+    :func:`rekey_rows`. Business rules are not checked; the audits find what a move has broken.
+    """
+    others = corrections.where(~F.col("table_name").isin(*RECORD_TABLES).eqNullSafe(True))
+    if stray := others.select("table_name").first():
+        raise ValueError(f"{stray[0]} is none of {RECORD_TABLES}")
+    changes = {}
+    for name in RECORD_TABLES:
+        [key] = TABLES[name].key
+        own = corrections.where(F.col("table_name") == name)
+        changes[name] = own.selectExpr(f"old_key AS {key}", f"new_key AS new_{key}")
+    return rekey_rows(store, changes, label).selectExpr(
+        "table_name", "bigint(key1) AS old_key", "bigint(new_key1) AS new_key", "outcome"
+    )
 
 
-def rekey_rows(store: Store, changes: Mapping[str, DataFrame]) -> DataFrame:
-    """Give rows of the named tables new keys, one after the other in the order of their old keys.
+def rekey_rows(store: Store, changes: Mapping[str, DataFrame], label: str = "") -> DataFrame:
+    """Give rows of the named tables new keys: children first, and in the order of their old keys.
 
     A change has the table's key columns, and each again as ``new_<column>``. Its ``outcome`` is
     unchanged, incomplete if the new key has a null, restricted if a row refers to the old key,
-    taken if another row has the new key by then, or else updated. Unknown keys are ignored, and
-    of several changes to one row, that to the lowest key counts.
+    taken if another row has the new key by then, no_parent if the key is also a reference and would
+    lead nowhere, or else updated. Unknown keys are ignored, and of several changes to one row, that
+    to the lowest key counts.
+
+    Made twice, changes could move a row twice. So the store remembers them by their fingerprint and
+    ``label``, and a rerun only returns the first report.
     """
-    tables = _restricted(changes)
-    with scratch_scope(store.spark) as keep:
+    with scratch_scope(store.spark):
+        wishes = [(table, _wishes(changes[table.name], table)) for table in _restricted(changes)]
+        asked = stack(_change_report(rows, table) for table, rows in wishes)
+        job = f"rekey_{fingerprint(asked.withColumn('label', F.lit(label)))}"
+        if not store.has_done(job):
+            tables, patches, reports = store, {}, []
+            for table, rows in wishes:
+                judged = materialize(_judge_changes(rows, table, tables))
+                moves = judged.where("outcome = 'updated'").select(*table.key, "new")
+                patches[table.name] = Patch(moves, partial(_moved, moves, table))
+                tables = tables.replacing(**{table.name: _moved(moves, table, tables[table.name])})
+                reports.append(_change_report(judged, table, "outcome"))
+            store.commit(replace={job: stack(reports)}, patch=patches, job=job)
+    return store[job]
 
-        def judge(table: Table) -> DataFrame:
-            return keep(_judge_changes(changes[table.name], table, store))
 
-        verdicts = concurrently(store.spark, [partial(judge, table) for table in tables])
-    rekeyed, reports = {}, []
-    for table, judged in zip(tables, verdicts):
-        key = list(table.key)
-        rows = store[table.name].join(judged.where("outcome = 'updated'"), key, "left")
-        rows = rows.withColumns({column: F.coalesce(f"new.{column}", column) for column in key})
-        rekeyed[table.name] = rows.select(*table.columns)
-        new_key = key_as_text([f"new.{column}" for column in key], "new_key")
-        reports.append(_report(judged, table, *new_key, "outcome"))
-    store.commit(replace=rekeyed)
-    return stack(reports)
+def _wishes(changes: DataFrame, table: Table) -> DataFrame:
+    """Each old key with its ``new`` one."""
+
+    def key(prefix: str) -> list[Column]:
+        return [F.col(prefix + name).cast(table.columns[name]).alias(name) for name in table.key]
+
+    return materialize(changes.groupBy(key("")).agg(F.min(F.struct(key("new_"))).alias("new")))
+
+
+def _moved(moves: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
+    new_key = {column: F.coalesce(f"new.{column}", column) for column in table.key}
+    return rows.join(moves, list(table.key), "left").withColumns(new_key).select(*table.columns)
+
+
+def _change_report(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
+    new_key = key_as_text([f"new.{column}" for column in table.key], "new_key")
+    return _report(rows, table, *new_key, *columns)
 
 
-def _judge_changes(changes: DataFrame, table: Table, tables: Tables) -> DataFrame:
+def _judge_changes(wishes: DataFrame, table: Table, tables: Tables) -> DataFrame:
     key = list(table.key)
     stored = tables[table.name].select(*key, F.struct(*key).alias("old"))
-    new = F.struct(*(F.col(f"new_{name}").cast(table.columns[name]).alias(name) for name in key))
-    asked = stored.join(changes.groupBy(*key).agg(F.min(new).alias("new")), key)
+    asked = _with_references(stored.join(wishes, key), table, tables)
+    parent = next((parent for parent in table.parents if parent.key == table.key), None)
+    if parent:
+        homes = tables[parent.name].select(F.struct(*key).alias("new"))
+        asked = asked.join(homes.withColumn("has_parent", F.lit(True)), "new", "left")
     incomplete = " OR ".join(f"new.{column} IS NULL" for column in key)
     early = f"""CASE WHEN new = old THEN 'unchanged' WHEN {incomplete} THEN 'incomplete'
         WHEN n_references > 0 THEN 'restricted' END AS outcome"""
-    asked = materialize(_with_references(asked, table, tables).selectExpr("*", early))
-    moved = _movers(asked.where("outcome IS NULL"), stored).selectExpr("old", "true AS moved")
-    outcome = F.expr("coalesce(outcome, IF(moved, 'updated', 'taken'))")
-    return asked.join(moved, "old", "left").withColumn("outcome", outcome)
+    asked = materialize(asked.selectExpr("*", early))
+    hopeful = asked.where("outcome IS NULL" + (" AND has_parent" if parent else ""))
+    moved = materialize(_movers(hopeful, stored).selectExpr("old", "true AS moved"))
+    judged, refusal = asked.join(moved, "old", "left"), "'taken'"
+    if parent:
+        # A key without a parent is taken all the same, as long as an orphan has it.
+        holders = stored.join(moved, "old", "left").selectExpr("old new", "moved IS NULL AS stays")
+        judged = judged.join(holders, "new", "left")
+        refusal = "IF(has_parent OR stays OR NOT stays AND new > old, 'taken', 'no_parent')"
+    outcome = f"coalesce(outcome, IF(moved, 'updated', {refusal}))"
+    return judged.withColumn("outcome", F.expr(outcome))
 
 
 def _movers(asked: DataFrame, stored: DataFrame) -> DataFrame:
@@ -167,6 +254,8 @@ def _with_references(rows: DataFrame, table: Table, tables: Tables) -> DataFrame
     """Add ``n_references``, the number of rows that point to each row's key in ``table``."""
     key = list(table.key)
     children = [child for child in TABLES.values() if table in child.parents]
+    if not children:
+        return rows.selectExpr("*", "0L AS n_references")
     pointers = stack(tables[child.name].select(key) for child in children)
     counts = pointers.groupBy(*key).agg(F.count("*").alias("n_references"))
     return join_summary(rows, counts, key, "left").fillna({"n_references": 0})
@@ -197,8 +286,8 @@ def archive_closed_rentals(
         month = F.date_format(end_date(), "yyyy-MM")
         closed = materialize(ended.select("bid", month.alias("place")))
         archived = {f"archived_{name}": store[name].join(closed, "bid") for name in RENTAL_TABLES}
-        live = {name: store[name].join(closed, "bid", "left_anti") for name in RENTAL_TABLES}
-        store.commit(archived, live, split_by=dict.fromkeys(archived, "place"))
+        live = dict.fromkeys(RENTAL_TABLES, _removal(closed.select("bid")))
+        store.commit(archived, patch=live, split_by=dict.fromkeys(archived, "place"))
     rows = stack(
         store[prefix + name].selectExpr(f"'{name}' AS table_name", place, "bid")
         for name in RENTAL_TABLES

@@ -227,3 +227,21 @@ class Business:
                 blocked_by = min(blockers, default=None)
                 verdicts.append((row["bid"], row["plate"], not blockers, blocked_by))
         return verdicts
+
+
+def refile_one_by_one(world, corrections):
+    """Change the keys in ``world``, and yield each correction with its outcome."""
+    parents = {"returned": "handover", "handover": "assigns", "hires": "assigns"}
+    children = {"handover": "returned", "drivers": "hires"}
+    for name in ("returned", "handover", "hires", "drivers"):
+        [key] = TABLES[name].key
+        rows = {row[key]: row for row in world[name]}
+        referred = {row[key] for row in world.get(children.get(name), [])}
+        homes = {row[key] for row in world[parents.get(name, "employees")]}
+        for _, old, new in sorted(each for each in corrections if each[0] == name):
+            faults = [old in referred, new in rows, new not in homes, True]
+            outcome = ["restricted", "taken", "no_parent", "updated"][faults.index(True)]
+            if outcome == "updated":
+                rows[new] = rows.pop(old)
+                rows[new][key] = new
+            yield name, old, new, outcome

@@ -12,8 +12,8 @@ from motorpool.plans.dry_run import broken_rules
 from motorpool.plans.migration import load_under_rules
 from motorpool.schema import TABLES
 from motorpool.sources import Store, open_store
-from tests.branch import august, booking, branch, car
-from tests.one_by_one import Business, Refused, end_of, pool_of
+from tests.branch import august, booking, branch, car, hire
+from tests.one_by_one import Business, Refused, end_of, pool_of, refile_one_by_one
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -60,9 +60,63 @@ def test_freed_keys_can_be_taken_in_chains(spark):
         expected.append((str(old), outcome))
     store = open_store(spark, tables)
     asked = frame(spark, "zip bigint, new_zip bigint", [*changes.items(), (999, 1000)])
-    report = housekeeping.rekey_rows(store, {"locations": asked})
-    assert_same_rows(report, expected, ["key1", "outcome"])
-    assert_same_rows(store.locations.select("zip", "lname"), list(names.items()))
+    for rerun in (asked, asked.orderBy("new_zip")):
+        report = housekeeping.rekey_rows(store, {"locations": rerun})
+        assert_same_rows(report, expected, ["key1", "outcome"])
+        assert_same_rows(store.locations.select("zip", "lname"), list(names.items()))
+    assert store.version == 1
+
+
+def test_the_same_changes_are_made_again_only_under_a_new_label(spark):
+    store = open_store(spark, branch(spark, car_details=[car("A"), car("B")]))
+    asked = frame(spark, "plate string, new_plate string", [("A", "B"), ("B", "C")])
+    for label, plates in (("", "AC"), ("", "AC"), ("once more", "BC")):
+        housekeeping.rekey_rows(store, {"car_details": asked}, label)
+        assert_same_rows(store.car_details.select("plate"), list(zip(plates)))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_records_are_refiled_as_one_by_one(spark, tmp_path, seed):
+    dice = random.Random(seed)
+
+    def some(share):
+        return [key for key in range(300) if dice.random() < share]
+
+    world = {
+        "assigns": [{"bid": bid, "plate": "p"} for bid in some(0.8)],
+        "handover": [{"bid": bid, "eid": bid} for bid in some(0.6)],
+        "returned": [{"bid": bid, "eid": bid} for bid in some(0.4)],
+        "hires": [hire(bid, dice.randrange(150), 1, 2) for bid in some(0.5)],
+        "employees": [{"eid": eid} for eid in some(0.8)],
+        "drivers": [{"eid": eid, "pdvl": str(eid)} for eid in some(0.6)],
+    }
+    corrections = [
+        (name, old, old + dice.choice([-3, -1, -1, -1, 2]))
+        for name in housekeeping.RECORD_TABLES
+        for old in (row[TABLES[name].key[0]] for row in world[name])
+    ]
+    export, folder = write_export(tmp_path / "export", world), tmp_path / "store"
+    asked = frame(spark, "table_name string, old_key bigint, new_key bigint", corrections)
+    expected = list(refile_one_by_one(world, corrections))
+    assert len({row[3] for row in expected}) == 4
+    for _ in range(2):
+        store = open_store(spark, export, folder)
+        assert_same_rows(housekeeping.refile_records(store, asked), expected)
+        for name in housekeeping.RECORD_TABLES:
+            assert_same_rows(store[name], world[name], list(TABLES[name].columns))
+    with pytest.raises(ValueError, match="assigns"):
+        housekeeping.refile_records(store, asked.replace("hires", "assigns"))
+
+
+def test_withdrawing_twice_removes_just_the_reported_rows(spark, data_dir, tmp_path):
+    export = data_dir / "sf0.001"
+    report = housekeeping.withdraw_records(spark, export, str(tmp_path))
+    gone = set(map(tuple, report.where("deleted").select("table_name", "row_key").collect()))
+    housekeeping.withdraw_records(spark, export, str(tmp_path))
+    store, world = Store(spark, str(tmp_path)), read_export(export)
+    for name in (*housekeeping.RECORD_TABLES, "employees"):
+        [key] = TABLES[name].key
+        assert_same_rows(store[name], [row for row in world[name] if (name, row[key]) not in gone])
 
 
 def test_archiving_in_steps_loses_and_repeats_nothing(spark, data_dir, tmp_path):
