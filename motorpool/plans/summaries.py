@@ -1,25 +1,38 @@
-"""A monthly summary of rent that is kept current without pricing old bookings again."""
+"""A monthly summary of rent that is kept current without pricing old bookings again.
+
+Counts of different cars cannot be added up, so the summary also keeps the cars themselves, as
+bitmaps. Those merge exactly, with new bookings as well as over months and locations.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.defaults import LAST_QUARTER_START
+from motorpool.defaults import BUSINESS_QUARTERS, BUSINESS_YEAR, LAST_QUARTER_START
+from motorpool.functions.dates import Period
+from motorpool.functions.money import STANDARD_TARIFF, Tariff, amount
 from motorpool.operators.joins import stack
+from motorpool.operators.ranking import with_position
 from motorpool.rentals import priced_rentals
 from motorpool.scratch import materialize, measure, scratch_scope
 from motorpool.sources import Source, Store, open_store
 
 SUMMARY = "monthly_rent"
-# The cars that the summary has counted. A distinct count cannot be merged without them.
-COUNTED_CARS = "monthly_rent_cars"
+# For each row of the summary and each ``bucket`` of car numbers, the bitmap of its ``cars``.
+CAR_BITMAPS = "monthly_rent_bitmaps"
+# The ``car_no`` of each plate. Numbers have no gaps, and a location's cars start out side by side.
+CAR_NUMBERS = "monthly_rent_car_numbers"
 # The bookings that it has counted. No date tells these, as bookings and their cars can come late.
 COUNTED_BOOKINGS = "monthly_rent_bookings"
+# A summary from before the bitmaps has a row for each car and month instead.
+_LISTED_CARS = "monthly_rent_cars"
 
 _ROW = ["zip", "month_start"]
+_SUMS = ["n_bookings", "booking_revenue"]
 
 
 def merge_bookings(store: Store, bookings: DataFrame) -> None:
@@ -35,30 +48,50 @@ def merge_bookings(store: Store, bookings: DataFrame) -> None:
         priced = priced_rentals(store.replacing(bookings=bookings))
         dated = priced.withColumn("month_start", F.trunc("sdate", "month"))
         rentals, n_rentals = measure(dated.select("bid", *_ROW, "plate", "amount"), F.count("*"))
-        if not is_first and not n_rentals:
+        if store.holds(CAR_BITMAPS) and not n_rentals:
             return
-        new_cars = rentals.select(*_ROW, "plate").distinct()
-        earlier, action = [], "'unchanged'"
-        if not is_first:
-            counted_cars = store[COUNTED_CARS]
-            new_cars = materialize(new_cars.join(counted_cars, new_cars.columns, "left_anti"))
-            earlier = [store[SUMMARY]]
-            action = """CASE count(plate)
-                WHEN count(*) THEN 'inserted' WHEN 0 THEN 'unchanged' ELSE 'updated' END"""
-        additions = [
+        new_numbers, bitmaps = _with_cars(store, rentals.select(*_ROW, "plate").distinct())
+        action = """CASE WHEN count(merge_action) = 0 THEN 'inserted'
+            WHEN count(plate) = 0 THEN 'unchanged' ELSE 'updated' END"""
+        pieces = [
             rentals.selectExpr(*_ROW, "plate", "1L AS n_bookings", "amount AS booking_revenue"),
-            new_cars.selectExpr("*", "1L AS n_cars"),
+            bitmaps.selectExpr(*_ROW, "bitmap_count(cars) AS n_cars"),
+            *([] if is_first else [store[SUMMARY].drop("n_cars")]),
         ]
         summary = (
-            stack([*additions, *earlier])
+            stack(pieces)
             .groupBy(*_ROW)
             .agg(
-                *(F.sum(name).alias(name) for name in ("n_bookings", "booking_revenue", "n_cars")),
-                F.expr(action).alias("merge_action"),
+                *(F.sum(name).alias(name) for name in (*_SUMS, "n_cars")),
+                F.expr("'unchanged'" if is_first else action).alias("merge_action"),
             )
         )
-        counted = {COUNTED_CARS: new_cars, COUNTED_BOOKINGS: rentals.select("bid")}
-        store.commit(append=counted, replace={SUMMARY: summary})
+        counted = {CAR_NUMBERS: new_numbers, COUNTED_BOOKINGS: rentals.select("bid")}
+        store.commit(append=counted, replace={SUMMARY: summary, CAR_BITMAPS: bitmaps})
+
+
+def _with_cars(store: Store, used: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Numbers for the plates that have none yet, and the bitmaps with the ``used`` cars added."""
+    is_first = not store.holds(CAR_BITMAPS)
+    if is_first and store.holds(_LISTED_CARS):
+        used = stack([used, store[_LISTED_CARS]])
+    plates, n_known = used.groupBy("plate").agg(F.min("zip").alias("zip")), 0
+    if not is_first:
+        plates = plates.join(store[CAR_NUMBERS], "plate", "left_anti")
+        n_known = store[CAR_NUMBERS].count()
+    new = with_position(plates, ["zip", "plate"]).selectExpr("plate", f"pos + {n_known} AS car_no")
+    bitmaps = (
+        used.join(new if is_first else stack([new, store[CAR_NUMBERS]]), "plate")
+        .groupBy(*_ROW, F.expr("bitmap_bucket_number(car_no) AS bucket"))
+        .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(car_no)) AS cars"))
+    )
+    if not is_first:
+        bitmaps = _united(stack([bitmaps, store[CAR_BITMAPS]]), _ROW)
+    return new, materialize(bitmaps)
+
+
+def _united(bitmaps: DataFrame, key: Sequence[str]) -> DataFrame:
+    return bitmaps.groupBy(*key, "bucket").agg(F.bitmap_or_agg("cars").alias("cars"))
 
 
 def refresh_monthly_revenue(
@@ -77,3 +110,38 @@ def refresh_monthly_revenue(
         merge_bookings(store, store.bookings.where(F.col("bdate") < newer_from))
     merge_bookings(store, store.bookings)
     return store[SUMMARY]
+
+
+def rent_over_months(
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None = None,
+    periods: Sequence[Period] = (*BUSINESS_QUARTERS, BUSINESS_YEAR),
+    tariff: Tariff = STANDARD_TARIFF,
+) -> DataFrame:
+    """Rent, different cars and their cost for the rentals that start in any run of whole months.
+
+    There is a row for each period and location with such rentals, and one with a null ``zip`` for
+    the whole business. Only the monthly summary is read; a store that has none first gets one.
+    """
+    store = open_store(spark, source, store_dir)
+    if not store.holds(CAR_BITMAPS):
+        merge_bookings(store, store.bookings)
+    runs = {(months[0].first, months[-1].last) for months in map(Period.months, periods)}
+    bounds = ", ".join(f"struct(DATE '{first}', DATE '{last}')" for first, last in sorted(runs))
+    key = ["period_start", "period_end", "zip"]
+
+    def spread(months: DataFrame) -> DataFrame:
+        return (
+            months.selectExpr("*", f"inline(array({bounds})) AS (period_start, period_end)")
+            .where("month_start BETWEEN period_start AND period_end")
+            .withColumn("zip", F.expr("explode(array(zip, NULL))"))
+        )
+
+    cars = _united(spread(store[CAR_BITMAPS]), key).selectExpr(*key, "bitmap_count(cars) n_cars")
+    return (
+        stack([spread(store[SUMMARY]).select(*key, *_SUMS), cars])
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in (*_SUMS, "n_cars")))
+        .withColumn("fleet_cost", amount(F.col("n_cars") * tariff.car_cost))
+    )
