@@ -10,9 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorpool.functions.ranges import Range, covering_ranges, meets_sql
 from motorpool.operators.joins import in_list, stack, with_key_in
-from motorpool.schema import REQUEST_KINDS, TABLES
-from motorpool.sources import Tables
+from motorpool.schema import REQUEST_KINDS, TABLES, Table
+from motorpool.sources import Patch, Tables
 from motorpool.sources.requests import of_kind, with_dates
 from motorpool.sources.tables import empty_table
 
@@ -52,6 +53,7 @@ class Batch:
         key_bytes: The length of all their keys that are text.
         bids: The lowest and the highest ``bid`` among them.
         kinds: The known kinds among them.
+        calendars: The stored calendars that are up to date.
     """
 
     requests: DataFrame
@@ -60,6 +62,7 @@ class Batch:
     bids: tuple[int | None, int | None]
     kinds: frozenset[str]
     policy: Policy
+    calendars: frozenset[str] = frozenset()
 
     @property
     def is_small(self) -> bool:
@@ -72,6 +75,16 @@ class Batch:
             return {}
         return dict(zip(columns, self.requests.agg(*map(F.collect_set, columns)).first()))
 
+    @cached_property
+    def bid_ranges(self) -> list[Range]:
+        """Where the bookings lie. A request for an old one does not ask for all since then."""
+        if "bid" not in self.requests.columns or self.bids[0] is None:
+            return []
+        if not self.is_small:
+            return [self.bids]
+        bids = self.requests.select("bid").dropna().toArrow()["bid"].to_numpy()
+        return covering_ranges(bids, bids)
+
     def rows(self, kind: str) -> DataFrame:
         """``seq`` and the typed columns of the requests of one kind."""
         requests = self.requests
@@ -111,7 +124,7 @@ class _FilteredByKey(Tables):
             return rows
         if key == ["bid"]:
             # Unlike a join, bounds reach the scan, which then skips the files of other bookings.
-            rows = rows.where(F.col("bid").between(*self._batch.bids))
+            rows = rows.where(meets_sql("bid", "bid", self._batch.bid_ranges))
         return self._batch.matching(rows, key, *kinds) if self._batch.is_small else rows
 
     def _kinds_with(self, key: list[str]) -> list[str]:
@@ -163,6 +176,17 @@ class Ruling:
             for name, rows in self.histories.items()
         }
 
+    def patches(self) -> dict[str, Patch]:
+        """The same as :meth:`survivors`, as changes to the stored tables."""
+        return {name: _as_patch(rows, TABLES[name]) for name, rows in self.histories.items()}
+
+
+def _as_patch(history: DataFrame, table: Table) -> Patch:
+    key, was_stored = list(table.key), f"{since_sql(history)} = {BEFORE_ALL}L"
+    ended = history.where(f"{was_stored} AND until IS NOT NULL").select(key)
+    begun = history.where(f"NOT {was_stored} AND until IS NULL").select(*table.columns)
+    return Patch(ended, lambda rows: begun.unionByName(rows.join(ended, key, "left_anti")))
+
 
 Decider = Callable[[Batch, Tables], Ruling]
 

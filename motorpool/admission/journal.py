@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Batch, Decider, Policy, Ruling
+from motorpool.admission.calendars import Calendar, current_calendars, new_entries
 from motorpool.admission.ordering import decide_in_order
 from motorpool.operators.joins import in_range_of, with_key_in
 from motorpool.schema import REQUEST_KINDS, TABLES
@@ -45,15 +46,17 @@ def apply_requests(
             F.collect_set(F.when(known, F.col("kind"))),
             F.bool_or(~known),
         )
-        rulings = []
+        rulings, entries = [], {}
         if present:
             figures = (size, key_bytes, tuple(bids), frozenset(present))
-            rulings.append(decide(Batch(fresh, *figures, policy or Policy()), store))
+            batch = Batch(fresh, *figures, policy or Policy(), current_calendars(store))
+            rulings.append(decide(batch, store))
+            entries = new_entries(batch, rulings[0], store)
         if any_unknown:
             unknown = fresh.where(~known)
             rulings.append(Ruling(unknown.selectExpr("seq", "'unknown kind' AS reason")))
         if rulings:
-            _commit(store, fresh, Ruling.of_all(rulings))
+            _commit(store, fresh, Ruling.of_all(rulings), entries)
 
 
 def _unseen(store: Store, requests: DataFrame, kinds: Collection[str] | None) -> DataFrame:
@@ -65,7 +68,9 @@ def _unseen(store: Store, requests: DataFrame, kinds: Collection[str] | None) ->
     return each_once(requests, kinds).join(seen, "seq", "left_anti")
 
 
-def _commit(store: Store, requests: DataFrame, ruling: Ruling) -> None:
+def _commit(
+    store: Store, requests: DataFrame, ruling: Ruling, entries: dict[Calendar, DataFrame]
+) -> None:
     """Parts are sorted by their keys, so that the bounds of later batches skip most of them."""
     journal = requests.join(ruling.verdicts, "seq")
     added = {
@@ -75,10 +80,12 @@ def _commit(store: Store, requests: DataFrame, ruling: Ruling) -> None:
     store.commit(
         append={
             **added,
+            **{calendar.name: rows for calendar, rows in entries.items()},
             "journal": journal.sortWithinPartitions("seq"),
             "quarantine": journal.where("reason IS NOT NULL").select(*requests.columns, "reason"),
         },
-        replace=ruling.survivors(),
+        patch=ruling.patches(),
+        derived={calendar.name: calendar.sources for calendar in entries},
     )
 
 

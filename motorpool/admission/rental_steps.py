@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -9,19 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Batch, Ruling, since_sql
+from motorpool.admission.calendars import CARS, DRIVERS
 from motorpool.admission.competition import first_per_claim, first_per_key
 from motorpool.admission.screening import look_up, refuse, require, screen
 from motorpool.functions.dates import end_date
 from motorpool.functions.intervals import contains
 from motorpool.functions.money import balance, too_large
-from motorpool.operators.calendars import with_booked_span, with_span, with_start_pages
+from motorpool.functions.ranges import Range, covering_ranges, meets_sql
+from motorpool.operators.calendars import page_sql, with_booked_span, with_span, with_start_pages
 from motorpool.operators.claims import day_claims
 from motorpool.operators.joins import stack
 from motorpool.operators.overlaps import blockers
 from motorpool.rentals import car_spans, driver_spans
 from motorpool.schema import ASSIGNS, BOOKINGS, CAR_MODELS, HANDOVER, HIRES, MONEY, RETURNED, Table
 from motorpool.scratch import materialize
-from motorpool.session import concurrently
 from motorpool.sources import Tables
 
 
@@ -41,12 +43,30 @@ def decide_assigns(batch: Batch, tables: Tables) -> Ruling:
         "the car is parked at another location": "car_details_zip != bookings_zip",
     }
     wanted = with_booked_span(refuse(rows, faults), prefix="bookings_")
-    # With their size known, the assignments of a few cars find their bookings without a shuffle.
-    assigned = materialize(batch.matching(tables.assigns, ["plate"], "assigns"))
-    held = car_spans(tables.replacing(assigns=assigned))
+    held = partial(_held_cars, batch, tables)
     return _reserve(*_screen_days(wanted, ASSIGNS, "plate", held), ASSIGNS, "plate")
 
 
+def _held_cars(batch: Batch, tables: Tables, days: list[Range]) -> DataFrame:
+    near = tables.near_days(days)
+    if CARS.name not in batch.calendars:
+        # With their size known, a few cars' assignments find their bookings without a shuffle.
+        assigned = materialize(batch.matching(tables.assigns, ["plate"], "assigns"))
+        return car_spans(near.replacing(assigns=assigned))
+    held = [near[CARS.name]]
+    if "since" in tables.bookings.columns:
+        # A stored assignment that had lost its booking may have got one in this batch.
+        booked = tables.bookings.where("since IS NOT NULL")
+        held.append(car_spans(batch.named_in(tables, "bookings").replacing(bookings=booked)))
+    return batch.matching(stack(held), ["plate"], "assigns")
+
+
+def _held_drivers(batch: Batch, tables: Tables, days: list[Range]) -> DataFrame:
+    near = tables.near_days(days)
+    held = near[DRIVERS.name] if DRIVERS.name in batch.calendars else driver_spans(near)
+    return batch.matching(held, ["eid"], "hires")
+
+
 def decide_hires(batch: Batch, tables: Tables) -> Ruling:
     """A hire must lie within its booking and share no day with another hire of its ``eid``."""
     return _reserve(*_screen_hires(batch, tables, HIRES), HIRES, "eid")
@@ -58,7 +78,7 @@ def _screen_hires(batch: Batch, tables: Tables, table: Table) -> tuple[DataFrame
     booked = ("bookings_sdate", end_date("bookings_sdate", "bookings_days"))
     rows = rows.withColumn("inside", contains(booked, ("fromdate", "todate")))
     rows = refuse(rows, {"the hire lies outside its booking": "NOT inside"})
-    held = batch.matching(driver_spans(tables), ["eid"], "hires")
+    held = partial(_held_drivers, batch, tables)
     return _screen_days(with_span(rows, "fromdate", "todate"), HIRES, "eid", held)
 
 
@@ -127,15 +147,22 @@ def _settled(batch: Batch, tables: Tables) -> DataFrame:
 
 
 def _screen_days(
-    wanted: DataFrame, table: Table, owner: str, held: DataFrame
+    wanted: DataFrame, table: Table, owner: str, held_on: Callable[[list[Range]], DataFrame]
 ) -> tuple[DataFrame, set[int]]:
-    """Refuse the spans whose ``owner`` is already held. Also returns the pages where they start."""
-    sides = (
-        wanted.select("seq", *table.columns, "first_day", "last_day", "reason"),
-        held.selectExpr(f"{since_sql(held)} AS seq", owner, "first_day", "last_day"),
-    )
-    (wanted, own_starts), (held, other_starts) = concurrently(
-        wanted.sparkSession, [partial(with_start_pages, spans) for spans in sides]
+    """Refuse the spans whose ``owner`` is already held. Also returns the pages where they start.
+
+    Args:
+        held_on: Gives at least those held spans that touch some ranges of days.
+    """
+    wanted = materialize(wanted.select("seq", *table.columns, "first_day", "last_day", "reason"))
+    by_page = wanted.where("reason IS NULL").groupBy(F.expr(page_sql("first_day")))
+    # At most 12 rows for each year.
+    asked = by_page.agg(F.min("first_day"), F.max("last_day")).toArrow()
+    pages, firsts, lasts = (column.to_pylist() for column in asked.columns)
+    own_starts, days = set(pages), covering_ranges(firsts, lasts)
+    held = held_on(days).where(meets_sql("first_day", "last_day", days))
+    held, other_starts = with_start_pages(
+        held.selectExpr(f"{since_sql(held)} AS seq", owner, "first_day", "last_day")
     )
     starts = own_starts | other_starts
     blocked = blockers(wanted.where("reason IS NULL"), held, owner, "seq", starts)

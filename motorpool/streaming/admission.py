@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from motorpool.admission.batch import Policy
+from motorpool.admission.calendars import keep_calendars
 from motorpool.admission.journal import apply_requests, verdicts
 from motorpool.schema import TABLES
 from motorpool.sources import Store
@@ -24,16 +25,20 @@ def admit_continuously(
 ) -> StreamingQuery:
     """Decide each batch of requests against the store, by the same rules as the batch jobs.
 
-    What must be remembered is already in the store: the accepted rows, and the journal that
-    exposes a repeated delivery. So there is no second copy of it in streaming state, and as long
-    as batches come in ascending ``seq``, their boundaries do not change any verdict.
+    What must be remembered is already in the store: the accepted rows, the calendars of cars and
+    drivers, and the journal that exposes a repeated delivery. So there is no second copy of it in
+    streaming state, and as long as batches come in ascending ``seq``, their boundaries do not
+    change any verdict.
     """
     job = "-".join(["admit", *sorted(kinds or ["all"])])
     if kinds is not None:
         requests = of_kind(requests, *kinds)
-    return for_each_batch(
-        requests, store, job, lambda batch, _: apply_requests(store, batch, kinds, policy), every
-    )
+
+    def admit(batch: DataFrame, _: int) -> None:
+        keep_calendars(store, kinds)
+        apply_requests(store, batch, kinds, policy)
+
+    return for_each_batch(requests, store, job, admit, every)
 
 
 def admitted_rows(store: Store, table: str, kind: str | None = None) -> DataFrame:
