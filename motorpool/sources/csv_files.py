@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.filesystem import escape_glob, file_names, replacing
+from motorpool.sources.records import Quoting, decoded_uri, read_records
 
 # Office programs keep a lock file with this prefix beside each open document.
 LOCK_FILE_PREFIX = "~$"
@@ -15,6 +17,10 @@ LOCK_FILE_PREFIX = "~$"
 # Quotes are doubled instead of escaped with a backslash, and spaces belong to the cell.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_QUOTED = '"(?:[^"]++|"")*+"'
+_CELL = f'(?:{_QUOTED}|(?!"))[^,]*+'
+_WHOLE_CELLS = re.compile(f"{_CELL}(?:,{_CELL})*+")
+
 
 def write_csv(
     rows: DataFrame, folder: str, header: bool | Sequence[str] = False, line_ending: str = "\n"
@@ -61,14 +67,62 @@ def read_csv(
         header: Skip the first record of each file.
         line_ending: What ends a record. By default the first line break of each file decides,
             and quoted line breaks of that sort are read as ``\\n``. Name it to keep them as is.
-        multiline: Allow line breaks in quoted cells. Each file is then read by one task, so
-            turn this off for huge files that have none.
+        multiline: Allow line breaks in quoted cells. If any file is then too large for one task,
+            :func:`read_large_csv` takes over. Turning this off is faster still.
     """
+    if multiline and _has_large_files(spark, path):
+        return read_large_csv(spark, path, columns, header, line_ending)
     schema = ", ".join(f"`{column}` string" for column in columns)
     reader = _reader(spark, schema, header, line_ending, multiline)
     return reader.csv(escape_glob(path)).fillna("")
 
 
+def read_large_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    header: bool = False,
+    line_ending: str | None = None,
+) -> DataFrame:
+    """The same cells as :func:`read_csv`, with many tasks for each file.
+
+    Spark itself gives a whole file to one task if its cells may hold line breaks. Without a
+    ``line_ending``, records end in ``\\n`` or ``\\r\\n``.
+    """
+    separator = (line_ending or "\n")[-1]
+    records = read_records(spark, [path], Quoting(separator, 2, _quote_parity, frozenset([1])))
+    text = F.col("text")
+    if line_ending != separator:
+        bare = F.left(text, F.length(text) - 1)
+        unified = bare if line_ending else F.replace(bare, F.lit("\r\n"), F.lit("\n"))
+        text = F.when(text.endswith("\r"), unified).otherwise(text)
+    records = records.where((text != "") & (F.col("line") > int(header)))
+    cells = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_CELL})"), 1)
+    complaint = F.format_string("MALFORMED record in line %d of %s", "line", "file")
+    sound = ~F.col("unclosed") & (F.size("cells") == len(columns))
+    checked = F.when(sound, F.col("cells")).otherwise(F.raise_error(complaint))
+    rows = records.withColumn("cells", cells).select(checked.alias("cells"))
+    return rows.select([_unquoted(rows["cells"][n]).alias(name) for n, name in enumerate(columns)])
+
+
+def _quote_parity(inside: int, line: str) -> int:
+    """Whether a quoted cell is open after a line. A quote inside a bare cell is plain text."""
+    if '"' not in line:
+        return inside
+    return int(_WHOLE_CELLS.fullmatch('"' * inside + line) is None)
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(cell)
+
+
+def _has_large_files(spark: SparkSession, path: str) -> bool:
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = spark.read.format("binaryFile").load(escape_glob(path)).select("length")
+    return not files.where(f"length > {split_bytes}").isEmpty()
+
+
 def choose_files(
     spark: SparkSession, folder: str, extension: str = "", fragment: str = ""
 ) -> list[str]:
@@ -104,6 +158,4 @@ def scan_drop_folder(
         raise ValueError(f"Spark cannot read these files until they are renamed: {hidden}")
     reader = _reader(spark, schema, header, None, multiline)
     records = reader.csv([escape_glob(f"{folder}/{name}") for name in names])
-    # The name comes as part of a URI, where a plus sign stands for itself.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return records.withColumn("file_name", F.url_decode(encoded))
+    return records.withColumn("file_name", decoded_uri(F.col("_metadata.file_name")))

@@ -1,6 +1,7 @@
 """Files and queries go in and out without changing a character."""
 
 import csv
+import random
 from datetime import date
 
 import pytest
@@ -9,9 +10,15 @@ from pyspark.errors import PySparkException
 
 from motorpool.sources import Store
 from motorpool.sources.bulk import append_rows
-from motorpool.sources.csv_files import choose_files, read_csv, scan_drop_folder, write_csv
+from motorpool.sources.csv_files import (
+    choose_files,
+    read_csv,
+    read_large_csv,
+    scan_drop_folder,
+    write_csv,
+)
 from motorpool.sources.sql import run_query
-from tests.support import assert_same_rows, frame, make_tables
+from tests.support import assert_same_rows, frame, make_tables, records
 
 # Awkward cells, made up for these tests.
 PLAIN = ["#a", " a ", "\t", "a\\", "NULL", "", "🚗", "x" * 20_000]
@@ -45,6 +52,32 @@ def test_files_of_other_tools_are_read_as_plain_text(spark, tmp_path):
         read_csv(spark, str(tmp_path / "in.csv"), ["a"]).collect()
 
 
+@pytest.mark.parametrize("ending, named", [("\n", True), ("\r\n", True), ("\r\n", False)])
+def test_many_tasks_read_a_large_file_as_one_does(spark, tmp_path, configure, ending, named):
+    dice = random.Random(2)
+    cells = [*PLAIN[:-1], *QUOTED, '"\n"\n,"', "\n\n"]
+    rows = [(str(number), *dice.choices(cells, k=2)) for number in range(3000)]
+    rows[1000] = ("1000", '7,"looks","like a record"\n' * 900, "x" * 20_000)
+    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=ending).writerows([("n", f"two{ending}lines", "b"), *rows])
+        file.write(f'{ending}last,5" disk,end')
+    arguments = spark, str(tmp_path / "in.csv"), ["n", "a", "b"], True, ending if named else None
+    by_one_task = records(read_csv(*arguments))
+    configure({"spark.sql.files.maxPartitionBytes": 8000})
+    by_many = read_csv(*arguments)
+    assert len(by_many.inputFiles()) > 10
+    assert_same_rows(by_many, by_one_task)
+    if named:
+        assert_same_rows(by_many, [*rows, ("last", '5" disk', "end")])
+
+
+@pytest.mark.parametrize("broken", ["a,b,c", "a", 'a,"b'])
+def test_a_broken_record_of_a_large_file_is_located(spark, tmp_path, broken):
+    (tmp_path / "in.csv").write_text(f'a,"b\nb"\n{broken}\na,b\n')
+    with pytest.raises(PySparkException, match="line 3 of .*in.csv"):
+        read_large_csv(spark, str(tmp_path), ["a", "b"]).collect()
+
+
 def test_only_the_chosen_files_of_a_drop_folder_are_read(spark, tmp_path):
     folder = tmp_path / "drop_2024"
     wanted = ["a_2024.csv", "b [1] 100%+é_2024.csv"]
