@@ -158,7 +158,10 @@ def _best_rows(
     # A window holds at most k rows from each task.
     best_first = Window.partitionBy("window").orderBy(F.desc("score"), "vec_id")
     shortlisted = map_batches(rows, scan, "window bigint, vec_id bigint, score bigint")
-    return shortlisted.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {k}")
+    ranked = shortlisted.withColumn("rank", F.row_number().over(best_first))
+    best = materialize(ranked.where(f"rank <= {k}"))
+    wave.destroy()
+    return best
 
 
 def _blocks(batches: Batches, anchors: Vectors, mining: Mining) -> Iterator[Block]:
