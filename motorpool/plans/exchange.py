@@ -28,11 +28,15 @@ _MODEL_DEMAND = """
 """
 
 _LOCATION_STANDINGS = """
-    SELECT :period_start AS period_start, :period_end AS period_end, zip, lname,
-        revenue_per_location(zip, :period_start, :period_end) AS revenue,
-        compute_revenue(:period_start, :period_end) AS total_revenue,
-        rank AS top_rank
-    FROM locations LEFT JOIN top_n_location(:n, :period_start, :period_end) USING (lname)
+    SELECT :period_start AS period_start, :period_end AS period_end, zip, lname, revenue,
+        total_revenue, rank AS top_rank
+    FROM (
+        SELECT zip, lname,
+            revenue_per_location(zip, :period_start, :period_end) AS revenue,
+            compute_revenue(:period_start, :period_end) AS total_revenue
+        FROM locations)
+    LEFT JOIN (SELECT DISTINCT * FROM top_n_location(:n, :period_start, :period_end))
+        USING (lname, revenue)
 """
 
 

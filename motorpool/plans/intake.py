@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Policy
+from motorpool.admission.calendars import CARS, DRIVERS, keep_calendars
 from motorpool.admission.journal import apply_requests, verdicts
 from motorpool.admission.upserts import decide_customer_upserts
 from motorpool.defaults import RUN_DATE
@@ -36,6 +37,26 @@ def _apply(
     return verdicts(store, kinds)
 
 
+def build_calendars(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
+    """Give a store calendars of its cars and drivers, so that admission skips other months.
+
+    Streams do this themselves. Returns the spans, owners and days of each calendar by start month.
+    """
+    store = open_store(spark, source, store_dir)
+    keep_calendars(store)
+    spans = stack(
+        store.by_month(each.name).selectExpr(
+            f"'{each.name}' AS calendar", f"string({each.owner}) AS owner", "*"
+        )
+        for each in (CARS, DRIVERS)
+    )
+    return spans.groupBy("calendar", "start_month").agg(
+        F.count("*").alias("n_spans"),
+        F.count_distinct("owner").alias("n_owners"),
+        F.expr("sum(last_day - first_day + 1) AS n_days"),
+    )
+
+
 def admit_customers(
     spark: SparkSession, source: Source, store_dir: str | None = None, today: date = RUN_DATE
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The revenue reports as SQL functions, for use inside any query.
 
 They are written in SQL, so Spark plans each call together with the query around it. A call with a
-column as its location becomes one aggregation and a join, not a query for each row.
+column as its location becomes one aggregation and a join, not a query for each row. Constant
+periods reach the scans. Periods from a column are each held against all rentals, so keep those few.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions.dates import days_inclusive, last_rental_day
-from motorpool.functions.money import Tariff, amount, rent
+from motorpool.functions.money import STANDARD_TARIFF, Tariff, amount, rent
 from motorpool.schema import MODEL, TOTAL
 from motorpool.sources.months import MONTH_COLUMNS, may_touch_sql
 from motorpool.sources.tables import Tables
@@ -28,7 +29,9 @@ _EARNINGS = f"""motorpool_earnings
         AND {may_touch_sql(f"unix_date({_FIRST})", f"unix_date({_LAST})")}"""
 
 
-def register_reports(tables: Tables, tariff: Tariff, names: Collection[str] = REPORTS) -> None:
+def register_reports(
+    tables: Tables, tariff: Tariff = STANDARD_TARIFF, names: Collection[str] = REPORTS
+) -> None:
     """Define these functions on ``tables`` for the rest of the session, or until the next call.
 
     - ``compute_revenue(period_start, period_end)``: the net revenue of the whole business.
@@ -42,13 +45,16 @@ def register_reports(tables: Tables, tariff: Tariff, names: Collection[str] = RE
         "compute_revenue": f"({_PERIOD}) RETURNS {TOTAL} RETURN SELECT {net} FROM {_EARNINGS}",
         "revenue_per_location": f"""(location_zip BIGINT, {_PERIOD}) RETURNS {TOTAL}
             RETURN coalesce((SELECT max(net) FROM {by_zip} WHERE zip = location_zip), 0)""",
-        # The ranking sees one row per location, however many rentals there are.
+        # The best n + 1 locations decide the first n ranks, and each task passes on only as many.
         "top_n_location": f"""(n INT, {_PERIOD})
             RETURNS TABLE (lname STRING, revenue {TOTAL}, rank INT)
             RETURN SELECT * FROM (
-                SELECT lname, coalesce(net, 0) AS revenue,
-                    int(count(*) OVER (ORDER BY coalesce(net, 0) DESC)) AS rank
-                FROM motorpool_locations LEFT JOIN {by_zip} USING (zip))
+                SELECT lname, revenue, int(count(*) OVER (ORDER BY revenue DESC)) AS rank
+                FROM (
+                    SELECT lname, coalesce(net, 0) AS revenue,
+                        row_number() OVER (ORDER BY coalesce(net, 0) DESC) AS place
+                    FROM motorpool_locations LEFT JOIN {by_zip} USING (zip))
+                WHERE place <= coalesce(try_add(n, 1), n))
             WHERE rank <= n
             ORDER BY rank, lname""",
     }
@@ -59,7 +65,7 @@ def register_reports(tables: Tables, tariff: Tariff, names: Collection[str] = RE
 
 
 def _earnings(tables: Tables, tariff: Tariff) -> DataFrame:
-    """Each booking and hire with its days, its ``amount``, and the ``zip`` and ``used_car``."""
+    """Each rental and hire with its days, its ``amount``, and the ``zip`` and ``used_car``."""
     nothing, hire_days = F.lit(None).cast("int"), days_inclusive("fromdate", "todate")
     rentals = tables.by_month("bookings").select(
         "bid", *MONTH_COLUMNS, "sdate", last_rental_day(), "days", nothing
@@ -71,6 +77,7 @@ def _earnings(tables: Tables, tariff: Tariff) -> DataFrame:
         rentals.union(hires)
         .toDF("bid", *MONTH_COLUMNS, "first", "last", "days", "hire_days")
         .join(tables.assigns, "bid", "left")
+        .where("plate IS NOT NULL OR hire_days IS NOT NULL")
         .join(tables.car_details.join(tables.car_models, MODEL, "left"), "plate", "left")
         .select(
             *MONTH_COLUMNS,
