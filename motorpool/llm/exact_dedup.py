@@ -21,9 +21,10 @@ _MERGE_TASKS = 64
 def mark_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
-    Texts are equal if they are identical after lower-casing A-Z, and a null text is empty. Of
-    equal texts, the largest ``doc_id`` is kept. A null id loses against any other. Repeated rows
-    each count in ``group_size`` and get the same verdict. Other columns are ignored.
+    Texts are equal if they are identical after lower-casing A-Z, and a null text is empty. Of equal
+    texts, the largest ``doc_id`` is kept. A null id loses against any other. Repeated rows each
+    count in ``group_size`` and get the same verdict. Texts of any length are hashed whole, and
+    other columns are ignored.
 
     Args:
         counters: The size of the summary, which also bounds the rows that are broadcast. By

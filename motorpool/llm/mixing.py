@@ -70,10 +70,10 @@ class MixPlan:
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
     """Decide how often, and at which places, each of ``docs`` is taken.
 
-    Documents are never cut, so a source misses its target by at most half a document. Null is a
-    source and an id like any other. Null and empty texts have no words and are never taken. Rows
-    that agree in ``doc_id``, ``source`` and ``text`` are one document. An empty table gives an
-    empty plan.
+    Documents are never cut, however long they are, so a source misses its target by at most half a
+    document. Null is a source and an id like any other. Null and empty texts have no words and are
+    never taken. Rows that agree in ``doc_id``, ``source`` and ``text`` are one document. An empty
+    table gives an empty plan.
     """
     with workspace(docs.sparkSession) as keep:
         size = F.size(words()).cast("bigint").alias("size")

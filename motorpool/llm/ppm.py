@@ -69,7 +69,8 @@ class PpmModel:
         """A row for each of ``docs``; ``score`` is the log10 probability of its bytes and end.
 
         ``identity.doc_id`` names the row; null and repeated ids are passed on. ``n_tokens`` counts
-        its symbols, and ``n_known`` those that needed no escape. Other columns are ignored.
+        its symbols, and ``n_known`` those that needed no escape. Texts of any length are scored
+        whole, and other columns are ignored.
         """
         grams = self.edges.where(f"depth = {self.order}")
         counts = grams.selectExpr("shiftleft(context, 8) | symbol AS token", "n")

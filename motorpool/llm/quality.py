@@ -24,7 +24,7 @@ from motorpool.llm.text import utf8
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Scores a text from 0 to 1. Null, empty and blank texts score 0.
+    """Scores a whole text, of any length, from 0 to 1. Null, empty and blank texts score 0.
 
     Only ``text`` decides, so repeated rows get the same verdict, and null ids do not matter.
     """

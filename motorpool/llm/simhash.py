@@ -31,7 +31,7 @@ def near_duplicate_groups(
     Fingerprints are linked if at most ``max_distance`` bits differ, and a component is named by
     the smallest id that its links reach. Null, empty and blank texts have the fingerprint 0 and are
     linked like any other. Repeated rows get the same answer. Rows without an id link too, but name
-    no component. Other columns are ignored.
+    no component. Texts of any length are read whole, and other columns are ignored.
     """
     members = _members(docs, shingle, max_distance, tile_rows)
     return members.selectExpr("identity.doc_id", "fingerprint", "first.doc_id AS component_id")
