@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions import ColumnOrName
-from motorpool.operators.joins import stack
+from motorpool.operators.joins import in_list
 from motorpool.operators.ranking import with_position
 from motorpool.session import concurrently
 
@@ -53,7 +53,7 @@ def compare_unordered(
     often a row repeats matters only through the lengths ``n_actual`` and ``n_expected``.
 
     A first scan adds up the hashes of each side's rows in ``n_buckets``, which bounds its shuffle
-    and a broadcast. A second scan shuffles only the rows of the buckets whose sums differ.
+    and its result. A second scan shuffles only the rows of the buckets whose sums differ.
     """
     places = _places(actual, expected)
     both = actual.toDF(*places).withColumn("is_actual", F.lit(True))
@@ -63,11 +63,16 @@ def compare_unordered(
     signed = _row_hash(values, 1).cast("decimal(20)") * F.expr("IF(is_actual, 1Y, -1Y)")
     sides = [F.expr("count_if(is_actual) n_actual"), F.expr("count_if(NOT is_actual) n_expected")]
     buckets = both.groupBy("bucket").agg(*sides, F.sum(signed).alias("balance"))
-    agrees = F.expr("balance = 0 AND n_actual = n_expected")
-    suspects = both.join(F.broadcast(buckets.where(~agrees)), "bucket", "left_semi")
-    counts = stack([buckets.where(agrees), suspects.groupBy(*places).agg(*sides)]).selectExpr(
-        "coalesce(sum(n_actual), 0) AS n_actual",
-        "coalesce(sum(n_expected), 0) AS n_expected",
+    n_actual, n_expected, differing = buckets.selectExpr(
+        "sum(n_actual)",
+        "sum(n_expected)",
+        "collect_list(IF(balance = 0 AND n_actual = n_expected, NULL, bucket))",
+    ).collect()[0]
+    suspects = both.where(in_list("bucket", differing) if differing else "false")
+    per_row = suspects.groupBy(*places).agg(*sides)
+    counts = per_row.selectExpr(
+        f"{n_actual or 0}L AS n_actual",
+        f"{n_expected or 0}L AS n_expected",
         "count_if(n_expected = 0) AS only_actual",
         "count_if(n_actual = 0) AS only_expected",
     )

@@ -214,7 +214,8 @@ def reconcile_unordered(spark: SparkSession, source: Source) -> DataFrame:
         ),
         "assigned_brand": (rentals.select("brand"), rentals.select("booked_brand")),
     }
-    return _named({name: compare_unordered(*pair) for name, pair in pairs.items()})
+    rows = concurrently(spark, [partial(compare_unordered, *pair) for pair in pairs.values()])
+    return _named(dict(zip(pairs, rows)))
 
 
 def reconcile_ordered(spark: SparkSession, source: Source) -> DataFrame:

@@ -272,7 +272,7 @@ def test_only_the_rows_of_differing_buckets_are_shuffled(spark):
     assert_same_rows(compared.collect(), [(200_000, 199_999, 1, 0, "Mismatch length")])
     plan = spark._jvm.PythonSQLUtils.explainString(compared._jdf.queryExecution(), "formatted")
     shuffled = list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)))
-    assert shuffled and max(shuffled) <= 4000
+    assert shuffled and max(shuffled) <= 1000
 
 
 def random_times(dice, n):
