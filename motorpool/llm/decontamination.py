@@ -30,7 +30,7 @@ _LITERAL, _TEMPLATE, _LONE = range(3)
 # The most 64-bit words in the Bloom filter, which bounds its broadcast for any benchmark.
 _FILTER_WORDS = 1 << 21
 # A window is common if more items than this have it.
-_FEW_ITEMS = 8
+_FEW_ITEMS = 4
 
 # A template that is shorter or has less wording, as in "what is NUMBER", would fit any text.
 _LEAST_TEMPLATE = 5
@@ -64,7 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Every item is searched for. One of a single word must have a paragraph to itself, and one with
     next to no wording must be copied to the letter. Windows that are mostly slots count only where
-    the item's whole template matches.
+    the item's whole template matches. Of many items with one template, a document that has no rare
+    window of any gets the first, as reparameterised.
 
     Texts of any length are read whole, and null and empty ones match nothing, on either side. Items
     with equal texts count once. Rows with null or repeated ids are each judged by their own text,
@@ -175,12 +176,22 @@ def _item_windows(items: DataFrame, wording: Sequence[int], matching: Matching)
 
 
 def _in_families(wanted: DataFrame) -> DataFrame:
-    """Mark the ``common`` windows, and give the items that have the same ones a ``family``.
+    """Mark the ``common`` windows, and give items with the same ``typical`` ones a ``family``.
 
-    A family's first item speaks for all, and alone has their number, ``n_members``.
+    A common window is typical unless it is one of several fillings of a template's window. So items
+    that were made from one template stay together, even if they have few values to choose from. A
+    family's first item speaks for all, and alone has their number, ``n_members``.
     """
-    holders = wanted.groupBy("key").agg((F.count_distinct("item") > _FEW_ITEMS).alias("common"))
-    marked = materialize(join_summary(wanted, holders, "key"))
+    holders = wanted.groupBy("key").agg(F.count_distinct("item").alias("n_holders"))
+    worded = F.expr("IF(form > 0 AND NOT mostly_slots, struct(last, n_holders), NULL)")
+    filling = "form = 0 AND around.last >= last AND around.n_holders > n_holders"
+    marked = materialize(
+        join_summary(wanted, holders, "key")
+        .withColumn("around", F.max(worded).over(Window.partitionBy("item").orderBy("first")))
+        .withColumn("common", F.col("n_holders") > _FEW_ITEMS)
+        .withColumn("typical", F.expr(f"common AND ({filling}) IS NOT TRUE"))
+        .drop("around")
+    )
     in_form = Window.partitionBy("item", "form")
     origin = F.min("first").over(Window.partitionBy("item"))
     traits = F.xxhash64(
@@ -189,7 +200,7 @@ def _in_families(wanted: DataFrame) -> DataFrame:
         F.col("item_at") - F.min("item_at").over(in_form),
         (F.col("form") > 0) & (F.count("*").over(in_form) == F.col("n_windows")),
     )
-    described = marked.where("common").select("item", traits.alias("traits"))
+    described = marked.where("typical").select("item", traits.alias("traits"))
     members = materialize(described.groupBy("item").agg(F.bit_xor("traits").alias("family")))
     firsts = members.groupBy("family").agg(F.expr("min(item) item"), F.expr("count(*) n_members"))
     return marked.join(members, "item", "left").join(firsts.drop("family"), "item", "left")
@@ -242,7 +253,7 @@ def _hits(excerpts: DataFrame, wanted: DataFrame) -> DataFrame:
     rare = materialize(excerpts.join(wanted.where("NOT common"), "key"))
     named = rare.select("excerpt", "item").distinct()
     with_items = stack([rare, named.join(common, "item").join(excerpts, ["excerpt", "key"])])
-    with_families = excerpts.join(common.where("n_members IS NOT NULL"), "key")
+    with_families = excerpts.join(common.where("typical AND n_members IS NOT NULL"), "key")
     return stack([with_items.drop("n_members"), with_families])
 
 

@@ -150,6 +150,22 @@ def filled(pattern, dice, consistent=True):
     return re.sub(r"@\d|#|%", filler, pattern)
 
 
+def test_the_work_does_not_grow_with_the_items_of_one_template(spark, monkeypatch):
+    dice = random.Random(9)
+
+    def question(people):
+        (one, other), (far, near) = dice.sample(people, 2), dice.choices(range(5), k=2)
+        return QUESTION.format(one, far, "km", other, near, "km", other, one)
+
+    docs = corpus(spark, [f"{prose(n, 9)} {question([*NAMES, 'Eve'])}" for n in range(100)])
+    n_hits = count_hits(monkeypatch)
+    for n_drawn in (100, 3000):
+        items = sorted({question(["Ida", "Omar", "Zoë", "Kofi", "Li"]) for _ in range(n_drawn)})
+        found = find_leaks(docs, benchmark(spark, list(enumerate(items))))
+        assert_same_rows(found, [(len(items),)] * 100, ["n_items"])
+    assert len(items) > 490 and n_hits[1] < 1.5 * n_hits[0] < 100 * 100 * 3
+
+
 def slots_of(text, wording):
     """Each entry of a text's template, with the places and the words behind it."""
 
