@@ -82,11 +82,14 @@ KEPT_IDS = {
 
 
 @pytest.mark.parametrize("name", KEPT_IDS)
-def test_each_stage_alone_copes_with_odd_rows(spark, tmp_path, name):
-    docs = with_clashing_columns(corpus(spark, ODD)).selectExpr("*", "'mine' AS _metadata")
-    folder = write_corpus(tmp_path, ODD, [prose("item", 30)])
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
-    assert result.columns == docs.columns
-    by_id = {row[0]: (*row, "mine") for row in ODD}
-    expected = [by_id[doc_id] for doc_id in KEPT_IDS[name]]
-    assert_same_rows(result.select("doc_id", "text", "source", "key"), expected)
+def test_each_stage_alone_copes_with_odd_rows(spark, tmp_path, side_by_side, request, name):
+    folder, by_id = write_corpus(tmp_path, ODD, [prose("item", 30)]), {row[0]: row for row in ODD}
+
+    def check(name):
+        docs = with_clashing_columns(corpus(spark, ODD)).selectExpr("*", "'mine' AS _metadata")
+        result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+        assert result.columns == docs.columns
+        expected = [(*by_id[doc_id], "mine") for doc_id in KEPT_IDS[name]]
+        assert_same_rows(result.select("doc_id", "text", "source", "key"), expected)
+
+    side_by_side(request, check)
