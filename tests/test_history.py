@@ -36,13 +36,18 @@ def by_month(spark, data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [*PERIOD_REPORTS, "compute_revenue", "rolling_revenue"])
-def test_reports_skip_the_months_on_both_sides(spark, data_dir, by_month, configure, name):
+def test_reports_skip_the_months_on_both_sides(
+    spark, data_dir, by_month, configure, side_by_side, request, name
+):
     configure({"spark.sql.maxMetadataStringLength": 999})
-    report = jobs()[name](spark, by_month)
-    if name in PERIOD_REPORTS:
-        bounds = r"PartitionFilters: \[[^\]]*start_month#\d+ <= 202401\), \(end_month#\d+ >= 202401"
-        assert re.search(bounds, plan_of(report))
-    assert_same_rows(report, jobs()[name](spark, data_dir / "sf0.01"))
+    bounds = r"PartitionFilters: \[[^\]]*start_month#\d+ <= 202401\), \(end_month#\d+ >= 202401"
+
+    def check(name):
+        report = jobs()[name](spark, by_month)
+        assert name not in PERIOD_REPORTS or re.search(bounds, plan_of(report))
+        assert_same_rows(report, jobs()[name](spark, data_dir / "sf0.01"))
+
+    side_by_side(request, check)
 
 
 def test_sql_calls_skip_them_too(spark, by_month, configure):
@@ -189,6 +194,21 @@ def test_cars_of_any_months_come_from_the_summary_alone(spark, data_dir):
     assert_same_rows(merged, summaries.rent_over_months(spark, export))
 
 
+def test_a_summary_with_listed_cars_gets_its_bitmaps(spark):
+    rentals = {"bookings": [booking(1, 1, 1), booking(2, 5, 1)], "assigns": [(1, "p"), (2, "p")]}
+    store = open_store(spark, branch(spark, **rentals))
+    row = "1L zip, DATE '2024-08-01' month_start"
+    figures = "2L n_bookings, 30.00BD booking_revenue, 2L n_cars, 'unchanged' merge_action"
+    earlier = {
+        summaries.SUMMARY: f"{row}, {figures}",
+        summaries.COUNTED_BOOKINGS: "explode(array(0L, 1L)) bid",
+        "monthly_rent_cars": f"{row}, explode(array('p', 'sold')) plate",
+    }
+    store.commit(replace={name: spark.sql(f"SELECT {values}") for name, values in earlier.items()})
+    merged = summaries.refresh_monthly_revenue(spark, store)
+    assert_same_rows(merged.drop("zip", "month_start"), [(3, 40, 2, "updated")])
+
+
 def test_more_cars_than_one_bitmap_holds_are_counted_exactly(spark):
     one = branch(spark, bookings=[booking(0, 1, 1)])
     many = "explode(sequence(1L, 70000L))"
