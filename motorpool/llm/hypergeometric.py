@@ -16,7 +16,7 @@ _SMALLEST_GROUP = 256
 
 
 def deal_quotas(quotas: DataFrame, shard_items: int, seed: int) -> DataFrame:
-    """Which items of each colour every shard takes: ``shard, colour, first, n``, and ``n_shards``.
+    """Which items of each colour every shard takes: ``shard, colour, first, n``.
 
     Each ``colour`` of ``quotas``, a number from 0, has ``n`` items from ``first`` on. Every item is
     dealt once, shards have at most ``shard_items`` and differ by at most one, and their colours are
@@ -61,8 +61,7 @@ def deal_quotas(quotas: DataFrame, shard_items: int, seed: int) -> DataFrame:
             .selectExpr("group", f"inline(array({left}, {right}))")
             .where("size(members) > 0")
         )
-    leaves = nodes.selectExpr("low AS shard", "inline(members)", f"{n_shards} AS n_shards")
-    return leaves.where("n > 0")
+    return nodes.selectExpr("low AS shard", "inline(members)").where("n > 0")
 
 
 def draw_colours(counts: Column, n_draws: Column, seed: Column) -> Column:

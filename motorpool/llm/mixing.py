@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.llm.hypergeometric import deal_quotas
@@ -34,7 +34,7 @@ class Recipe:
         max_epochs: How often a document may be taken. What a source cannot supply for that reason
             is shared among the others by weight.
         block_words: The size of the blocks that are dealt.
-        shard_blocks: The most blocks in a shard, which bounds what one task shuffles.
+        shard_blocks: The most blocks in a shard.
     """
 
     weights: Sequence[float] = (3, 1, 2)
@@ -58,8 +58,8 @@ class MixPlan:
     Attributes:
         documents: ``identity``, ``size`` in words and ``source_no`` of each distinct document.
         sources: ``source_no, source, weight, source_size, target``.
-        draws: ``identity, epoch, shard, slot`` for each time that a document is taken, and as
-            ``progress`` how far through the mix that is, from 0 to below 1.
+        draws: ``identity, epoch, shard, slot`` for each time that a document is taken, and its
+            ``position`` in the whole mix.
     """
 
     documents: DataFrame
@@ -83,7 +83,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> MixPlan:
         documents = keep(sizes.join(numbers, F.expr("identity.source <=> source")).drop("source"))
         taken = materialize(_take(documents, sources, recipe))
         blocks = _deal_blocks(taken, recipe)
-        dealt = taken.join(blocks, ["source_no", "block"])
+        dealt = taken.join(blocks, ["source_no", "block"]).select("identity", "epoch", "shard")
         return MixPlan(documents, sources, keep(_shuffled(dealt, recipe)))
 
 
@@ -94,19 +94,22 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     The partitions are in that order too, and so are the files if they are written.
     """
     rows = packed(docs, "source").dropDuplicates(["identity"])
-    drawn = rows.join(plan_mix(docs, recipe).draws, "identity")
+    draws = plan_mix(docs, recipe).draws
     n_parts = shuffle_partitions(docs.sparkSession)
-    spread = drawn.repartitionById(n_parts, (F.col("progress") * n_parts).cast("int"))
+    part = F.expr(f"int(position * {n_parts} DIV {max(draws.count(), 1)})")
+    spread = rows.join(draws, "identity").repartitionById(n_parts, part)
     in_order = spread.sortWithinPartitions("shard", "slot")
     return in_order.select("shard", "slot", "epoch", F.col("row").alias("document"))
 
 
 def _shuffled(dealt: DataFrame, recipe: Recipe) -> DataFrame:
-    shard = Window.partitionBy("shard")
-    by_lot = shard.orderBy(_lot(recipe, "slot", "identity", "epoch"), "identity", "epoch")
-    slots = dealt.withColumn("slot", F.row_number().over(by_lot).cast("bigint") - 1)
-    progress = (F.col("shard") + F.col("slot") / F.count("*").over(shard)) / F.col("n_shards")
-    return slots.select("identity", "epoch", "shard", "slot", progress.alias("progress"))
+    """Permute each shard on its own, by drawing lots. Many tasks can share even one shard."""
+    lots = (_lot(recipe, name, "identity", "epoch").alias(name) for name in ("slot", "tie"))
+    placed = _numbered(dealt, F.struct("shard", *lots), "position")
+    starts = placed.groupBy("shard").agg(F.min("position").alias("start"))
+    return join_summary(placed, starts, "shard").selectExpr(
+        "identity", "epoch", "shard", "position - start AS slot", "position"
+    )
 
 
 def _lot(recipe: Recipe, purpose: str, *columns: str) -> Column:
@@ -175,7 +178,7 @@ def _take(documents: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame
 
 
 def _deal_blocks(taken: DataFrame, recipe: Recipe) -> DataFrame:
-    """The ``shard`` of each ``source_no`` and ``block``, out of ``n_shards``."""
+    """The ``shard`` of each ``source_no`` and ``block``."""
     blocks = taken.select("source_no", "block").distinct()
     lot = _lot(recipe, "block", "source_no", "block").alias("lot")
     permuted = _numbered(blocks, F.struct("source_no", lot, "block"), "item")
@@ -183,5 +186,5 @@ def _deal_blocks(taken: DataFrame, recipe: Recipe) -> DataFrame:
         F.min("item").alias("first"), F.count("*").alias("n")
     )
     shares = deal_quotas(quotas, recipe.shard_blocks, recipe.seed)
-    items = shares.selectExpr("shard", "n_shards", "explode(sequence(first, first + n - 1)) item")
+    items = shares.selectExpr("shard", "explode(sequence(first, first + n - 1)) AS item")
     return permuted.join(materialize(items), "item").drop("item")
