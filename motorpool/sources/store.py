@@ -52,8 +52,9 @@ class Store(Tables):
 
     Every write goes to a new *part*, the folder ``tables/<name>/<id>``. It counts once a small
     numbered file in ``commits`` lists it, so a job that stops halfway has changed nothing, and a
-    DataFrame keeps showing the rows that its table had when it was taken. Nothing is ever
-    deleted. One job writes to a store at a time; a second one fails at its commit.
+    DataFrame keeps showing the rows that its table had when it was taken. Nothing is ever deleted;
+    a commit only lists the files that a patch has retired. One job writes to a store at a time; a
+    second one fails at its commit.
 
     A table that was never written is read from ``base``, and copied from there by the first
     append. ``base`` itself is never changed. The store remembers its address.
