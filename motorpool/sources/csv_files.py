@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.filesystem import escape_glob, file_names, replacing
+from motorpool.operators.joins import stack
 from motorpool.sources.records import Quoting, decoded_uri, read_records
 
 # Office programs keep a lock file with this prefix beside each open document.
@@ -70,7 +71,7 @@ def read_csv(
         multiline: Allow line breaks in quoted cells. If any file is then too large for one task,
             :func:`read_large_csv` takes over. Turning this off is faster still.
     """
-    if multiline and _has_large_files(spark, path):
+    if multiline and not _large_files(spark, [path]).isEmpty():
         return read_large_csv(spark, path, columns, header, line_ending)
     schema = ", ".join(f"`{column}` string" for column in columns)
     reader = _reader(spark, schema, header, line_ending, multiline)
@@ -89,20 +90,31 @@ def read_large_csv(
     Spark itself gives a whole file to one task if its cells may hold line breaks. Without a
     ``line_ending``, records end in ``\\n`` or ``\\r\\n``.
     """
+    cells = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",({_CELL})"), 1)
+    records = _records(spark, [path], header, line_ending).withColumn("cells", cells)
+    checked = _or_malformed(F.col("cells"), F.size("cells") == len(columns))
+    rows = records.select(checked.alias("cells"))
+    return rows.select([_unquoted(rows["cells"][n]).alias(name) for n, name in enumerate(columns)])
+
+
+def _records(
+    spark: SparkSession, paths: Sequence[str], header: bool, line_ending: str | None
+) -> DataFrame:
+    """The records of some files without their line endings, and without headers or empty lines."""
     separator = (line_ending or "\n")[-1]
-    records = read_records(spark, [path], Quoting(separator, 2, _quote_parity, frozenset([1])))
+    records = read_records(spark, paths, Quoting(separator, 2, _quote_parity, frozenset([1])))
     text = F.col("text")
     if line_ending != separator:
         bare = F.left(text, F.length(text) - 1)
         unified = bare if line_ending else F.replace(bare, F.lit("\r\n"), F.lit("\n"))
         text = F.when(text.endswith("\r"), unified).otherwise(text)
-    records = records.where((text != "") & (F.col("line") > int(header)))
-    cells = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_CELL})"), 1)
+    return records.withColumn("text", text).where(f"text != '' AND line > {int(header)}")
+
+
+def _or_malformed(value: Column, fits: Column) -> Column:
+    """A value read from a record. One that is cut off or does not fit fails with its place."""
     complaint = F.format_string("MALFORMED record in line %d of %s", "line", "file")
-    sound = ~F.col("unclosed") & (F.size("cells") == len(columns))
-    checked = F.when(sound, F.col("cells")).otherwise(F.raise_error(complaint))
-    rows = records.withColumn("cells", cells).select(checked.alias("cells"))
-    return rows.select([_unquoted(rows["cells"][n]).alias(name) for n, name in enumerate(columns)])
+    return F.when(~F.col("unclosed") & fits, value).otherwise(F.raise_error(complaint))
 
 
 def _quote_parity(inside: int, line: str) -> int:
@@ -117,10 +129,15 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(cell)
 
 
-def _has_large_files(spark: SparkSession, path: str) -> bool:
+def _large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The names of the files that are too large for one task. No file is opened."""
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    files = spark.read.format("binaryFile").load(escape_glob(path)).select("length")
-    return not files.where(f"length > {split_bytes}").isEmpty()
+    files = spark.read.format("binaryFile").load([escape_glob(path) for path in paths])
+    return files.where(f"length > {split_bytes}").select(_file_name())
+
+
+def _file_name() -> Column:
+    return decoded_uri(F.col("_metadata.file_name"))
 
 
 def choose_files(
@@ -151,11 +168,29 @@ def scan_drop_folder(
 
     A record that does not fit ``schema`` fails the job. So does a chosen file whose name starts
     with ``_`` or ``.``, because Spark would skip it without a word.
+
+    Args:
+        multiline: Allow line breaks in quoted cells. The files that are too large for one task
+            are then cut into records by many, and the others are read directly.
     """
     names = choose_files(spark, folder, extension, fragment)
     hidden = [name for name in names if name.startswith(("_", "."))]
     if hidden:
         raise ValueError(f"Spark cannot read these files until they are renamed: {hidden}")
+    paths, large = {name: f"{folder}/{name}" for name in names}, []
+    if multiline and paths:
+        large = [paths.pop(name) for [name] in _large_files(spark, list(paths.values())).collect()]
     reader = _reader(spark, schema, header, None, multiline)
-    records = reader.csv([escape_glob(f"{folder}/{name}") for name in names])
-    return records.withColumn("file_name", decoded_uri(F.col("_metadata.file_name")))
+    rows = reader.csv([escape_glob(path) for path in paths.values()])
+    rows = rows.withColumn("file_name", _file_name())
+    return stack([rows, _scan_in_splits(spark, large, schema, header)]) if large else rows
+
+
+def _scan_in_splits(
+    spark: SparkSession, paths: Sequence[str], schema: str, header: bool
+) -> DataFrame:
+    """Records are parsed by Spark's own CSV parser, so a file's size changes none of its values."""
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST"}
+    row = _or_malformed(F.from_csv("text", schema, options), F.lit(True))
+    parsed = _records(spark, paths, header, None).select(row.alias("row"), "file")
+    return parsed.select("row.*", F.substring_index("file", "/", -1).alias("file_name"))

@@ -95,6 +95,38 @@ def test_only_the_chosen_files_of_a_drop_folder_are_read(spark, tmp_path):
         scan_drop_folder(spark, str(folder), "n int", "csv", "_2024")
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_many_tasks_read_the_large_files_of_a_drop_folder(spark, tmp_path, configure, ending):
+    dice = random.Random(3)
+    texts, days, amounts = [*PLAIN[:-1], *QUOTED], ["2024-02-29", ""], ["-1.50", "7", ""]
+    sizes = {"b [1] 100%+é.csv": 2500, "large.csv": 1500, "small.csv": 20, "empty.csv": 0}
+    for name, size in sizes.items():
+        rows = [(n, *map(dice.choice, (texts, days, amounts))) for n in range(size)]
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=ending).writerows(["abcd", *rows])
+    schema = "line int, text string, file date, row decimal(18,2)"
+
+    def scan(fragment=""):
+        return scan_drop_folder(spark, str(tmp_path), schema, "csv", fragment, True, True)
+
+    by_one_task_each = records(scan())
+    assert len(by_one_task_each) == sum(sizes.values())
+    configure({"spark.sql.files.maxPartitionBytes": 8000})
+    by_many = scan()
+    read_directly = {file.split("/")[-1] for file in by_many.inputFiles() if file.endswith(".csv")}
+    assert read_directly == {"small.csv", "empty.csv"} and len(by_many.inputFiles()) > 10
+    assert_same_rows(by_many, by_one_task_each)
+    assert scan("nothing").isEmpty()
+
+
+@pytest.mark.parametrize("broken", ["1,b,c", "x,b", '1,"b'])
+def test_a_broken_record_of_a_large_drop_fails_the_scan(spark, tmp_path, configure, broken):
+    (tmp_path / "in.csv").write_text('1,"b\nb"\n' * 1500 + f"{broken}\n2,b\n")
+    configure({"spark.sql.files.maxPartitionBytes": 8000})
+    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED"):
+        scan_drop_folder(spark, str(tmp_path), "n int, b string", multiline=True).collect()
+
+
 def test_rows_are_appended_by_position_or_by_name(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     unnamed = frame(spark, "a string, b string, c string, d string", [("1", " 007", None, "9")])
