@@ -2,24 +2,26 @@
 
 Without these, each batch would have to find its cars' days by joining all assignments to all
 bookings. A calendar is filed by month and sorted by its owner, so a batch reads only the months
-that it asks for, and commits the days that it gave away together with its verdicts.
+that it asks for, and commits the days that it gave away together with its verdicts. Allocation and
+housekeeping do the same with the days that they take, move or set free.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from motorpool.admission.batch import Batch, Ruling
 from motorpool.operators.joins import stack
 from motorpool.rentals import car_spans, driver_spans
-from motorpool.sources import Store, Tables
+from motorpool.scratch import materialize, scratch_scope
+from motorpool.sources import Patch, Store, Tables
 
 
 class Calendar(NamedTuple):
-    """A table with a row for each span of days in which an ``owner`` is taken.
+    """A table with a row for each booking, ``bid``, and the span in which it takes an ``owner``.
 
     Attributes:
         kind: The requests that ask for days in it.
@@ -33,7 +35,7 @@ class Calendar(NamedTuple):
     spans: Callable[[Tables], DataFrame]
 
     def rows(self, tables: Tables) -> DataFrame:
-        return self.spans(tables).select(self.owner, "first_day", "last_day")
+        return self.spans(tables).select(self.owner, "first_day", "last_day", "bid")
 
 
 CARS = Calendar("car_calendar", "assigns", "plate", ("assigns", "bookings"), car_spans)
@@ -43,8 +45,8 @@ DRIVERS = Calendar("driver_calendar", "hires", "eid", ("hires",), driver_spans)
 def keep_calendars(store: Store, kinds: Collection[str] | None = None) -> None:
     """Write the calendars that some kinds of request need, unless they are up to date.
 
-    Admission keeps them so from then on. Any other change to their tables puts them out of use
-    until this is called again.
+    Admission and :func:`commit_changes` keep them so from then on. Any other change to their
+    tables, such as a bulk load, puts them out of use until this is called again.
     """
     needed = [each for each in (CARS, DRIVERS) if kinds is None or each.kind in kinds]
     if stale := [calendar for calendar in needed if not store.is_current(calendar.name)]:
@@ -59,6 +61,64 @@ def current_calendars(store: Store) -> frozenset[str]:
     return frozenset(each.name for each in (CARS, DRIVERS) if store.is_current(each.name))
 
 
+def taken_cars(tables: Tables, with_end_day: bool = False) -> DataFrame:
+    """The rows of the cars' calendar: the stored ones if they are up to date, which saves a join.
+
+    Args:
+        with_end_day: Count the day on which the car comes back as taken too.
+    """
+    spans = tables[CARS.name] if tables.is_current(CARS.name) else CARS.rows(tables)
+    return spans.withColumn("last_day", spans["last_day"] + 1) if with_end_day else spans
+
+
+def commit_changes(
+    store: Store,
+    append: Mapping[str, DataFrame] | None = None,
+    replace: Mapping[str, DataFrame] | None = None,
+    patch: Mapping[str, Patch] | None = None,
+    **options: Any,
+) -> None:
+    """Like :meth:`Store.commit`, but the same commit carries the changes into the calendars.
+
+    Only the entries of the changed bookings are derived again. A calendar that is out of date
+    stays so, and one whose table is replaced whole goes out of date.
+    """
+    append, patch, derived = dict(append or {}), dict(patch or {}), {}
+    with scratch_scope(store.spark):
+        for calendar in (CARS, DRIVERS):
+            changed = {*append, *patch}.intersection(calendar.sources)
+            replaced = set(replace or ()).intersection(calendar.sources)
+            if replaced or not changed or not store.is_current(calendar.name):
+                continue
+            entries = materialize(_changed_entries(calendar, store, append, patch))
+            if gone := [patch[name].keys.select("bid") for name in changed if name in patch]:
+                patch[calendar.name] = Patch.removing(materialize(stack(gone).distinct()), entries)
+            else:
+                append[calendar.name] = entries
+            derived[calendar.name] = calendar.sources
+        store.commit(append, replace, patch=patch, derived=derived, **options)
+
+
+def _changed_entries(
+    calendar: Calendar, store: Store, append: Mapping[str, DataFrame], patch: Mapping[str, Patch]
+) -> DataFrame:
+    """The entries, after the changes, of the bookings that get a new row in any of the sources."""
+    after, written = {name: store[name] for name in calendar.sources}, []
+    for name in calendar.sources:
+        if name in patch:
+            old = store[name].join(patch[name].keys, "bid", "left_semi")
+            written.append(patch[name].apply(old))
+            after[name] = patch[name].apply(store[name])
+        elif name in append:
+            written.append(append[name])
+            after[name] = stack([store[name], append[name]])
+    bids = materialize(stack(rows.select("bid") for rows in written))
+    if bids.isEmpty():
+        return calendar.rows(Tables(store.spark))
+    narrowed = {name: rows.join(bids, "bid", "left_semi") for name, rows in after.items()}
+    return calendar.rows(store.replacing(**narrowed))
+
+
 def new_entries(batch: Batch, ruling: Ruling, tables: Tables) -> dict[Calendar, DataFrame]:
     """What the rows that a ruling adds to ``tables`` add to the batch's calendars.
 

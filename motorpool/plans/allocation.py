@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorpool.admission.calendars import commit_changes, taken_cars
 from motorpool.functions.dates import end_date
 from motorpool.functions.money import rent, total
 from motorpool.operators.availability import with_free_units
@@ -13,10 +14,10 @@ from motorpool.operators.claims import day_claims, losers
 from motorpool.operators.first_fit import first_fit
 from motorpool.operators.joins import join_summary, with_key_in
 from motorpool.operators.overlaps import blockers
-from motorpool.rentals import backlog, car_spans, driver_spans
+from motorpool.rentals import backlog, driver_spans
 from motorpool.schema import MODEL, POOL
 from motorpool.scratch import materialize, scratch_scope
-from motorpool.sources import Source, Tables, open_store, open_tables
+from motorpool.sources import Patch, Source, Tables, open_store, open_tables
 
 
 def allocate(tables: Tables, closed: bool = False) -> DataFrame:
@@ -30,7 +31,7 @@ def allocate(tables: Tables, closed: bool = False) -> DataFrame:
     """
     wanted = with_booked_span(backlog(tables), with_end_day=closed)
     wanted = wanted.withColumn("hold_until", F.col("first_day") + F.col("days"))
-    held = car_spans(tables, with_end_day=True)
+    held = taken_cars(tables, with_end_day=True)
     return first_fit(wanted, tables.car_details, held, POOL, "bid", "plate")
 
 
@@ -44,7 +45,7 @@ def auto_assign(
     store = open_store(spark, source, store_dir)
     with scratch_scope(spark) as keep:
         choices = keep(allocate(store, closed).select("bid", "plate"))
-    store.commit(append={"assigns": choices.where("plate IS NOT NULL")})
+    commit_changes(store, append={"assigns": choices.where("plate IS NOT NULL")})
     return choices
 
 
@@ -85,8 +86,7 @@ def repair_double_bookings(
     """
     store = open_store(spark, source, store_dir)
     with scratch_scope(spark) as keep:
-        spans = car_spans(store).select("bid", "plate", "first_day", "last_day")
-        rentals, starts = with_start_pages(spans)
+        rentals, starts = with_start_pages(taken_cars(store))
         claims = day_claims(rentals.withColumnRenamed("bid", "seq"), "plate", starts)
         lost = materialize(rentals.join(losers(claims).toDF("bid"), "bid", "left_semi"))
         kept = with_key_in(rentals, lost, ["plate"]).join(lost, "bid", "left_anti")
@@ -95,9 +95,10 @@ def repair_double_bookings(
             judged.selectExpr("bid", "plate", "blocker IS NULL AS kept", "blocker AS blocked_by")
         )
     released = verdicts.where("NOT kept").drop("kept")
-    store.commit(
+    commit_changes(
+        store,
         append={"released_assigns": released},
-        replace={"assigns": store.assigns.join(released, "bid", "left_anti")},
+        patch={"assigns": Patch.removing(released.select("bid"))},
     )
     return verdicts
 
@@ -115,7 +116,7 @@ def free_cars_per_booking(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     wanted = with_booked_span(backlog(tables))
     wanted = materialize(wanted.select("bid", *POOL, "first_day", "last_day"))
-    held = car_spans(tables, with_end_day=True)
+    held = taken_cars(tables, with_end_day=True)
     answers = with_free_units(wanted, tables.car_details, held, POOL, "plate")
     return answers.selectExpr("bid", "n_free", "first_free AS first_plate")
 

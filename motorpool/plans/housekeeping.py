@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorpool.admission.calendars import commit_changes
 from motorpool.defaults import EXPORT_DATE, LAST_MONTH_START, LAST_QUARTER_START
 from motorpool.filesystem import escape_glob
 from motorpool.functions.dates import end_date
@@ -94,17 +95,13 @@ def delete_rows(store: Store, targets: Mapping[str, DataFrame]) -> DataFrame:
         key = list(table.key)
         named = tables[table.name].select(key).join(targets[table.name], key, "left_semi")
         judged = materialize(_with_references(named, table, tables))
-        patches[table.name] = _removal(judged.where("n_references = 0").select(key))
+        patches[table.name] = Patch.removing(judged.where("n_references = 0").select(key))
         tables = tables.replacing(**{table.name: patches[table.name].apply(tables[table.name])})
         reports.append(_report(judged, table, "n_references", "n_references = 0 AS deleted"))
-    store.commit(patch=patches)
+    commit_changes(store, patch=patches)
     return stack(reports)
 
 
-def _removal(keys: DataFrame) -> Patch:
-    return Patch(keys, lambda rows: rows.join(keys, keys.columns, "left_anti"))
-
-
 def restricted_rekey(
     spark: SparkSession, source: Source, store_dir: str | None = None
 ) -> DataFrame:
@@ -179,7 +176,7 @@ def rekey_rows(store: Store, changes: Mapping[str, DataFrame], label: str = "")
                 patches[table.name] = Patch(moves, partial(_moved, moves, table))
                 tables = tables.replacing(**{table.name: _moved(moves, table, tables[table.name])})
                 reports.append(_change_report(judged, table, "outcome"))
-            store.commit(replace={job: stack(reports)}, patch=patches, job=job)
+            commit_changes(store, replace={job: stack(reports)}, patch=patches, job=job)
     return store[job]
 
 
@@ -286,8 +283,8 @@ def archive_closed_rentals(
         month = F.date_format(end_date(), "yyyy-MM")
         closed = materialize(ended.select("bid", month.alias("place")))
         archived = {f"archived_{name}": store[name].join(closed, "bid") for name in RENTAL_TABLES}
-        live = dict.fromkeys(RENTAL_TABLES, _removal(closed.select("bid")))
-        store.commit(archived, patch=live, split_by=dict.fromkeys(archived, "place"))
+        live = dict.fromkeys(RENTAL_TABLES, Patch.removing(closed.select("bid")))
+        commit_changes(store, archived, patch=live, split_by=dict.fromkeys(archived, "place"))
     rows = stack(
         store[prefix + name].selectExpr(f"'{name}' AS table_name", place, "bid")
         for name in RENTAL_TABLES

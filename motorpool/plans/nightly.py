@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorpool.admission.batch import Policy
+from motorpool.admission.calendars import commit_changes
 from motorpool.admission.journal import apply_requests
 from motorpool.admission.ordering import decide_and_retry_returns
 from motorpool.defaults import RUN_DATE
@@ -54,7 +55,7 @@ def nightly_close(
         job = f"close of {today}: {name}"
         if not store.has_done(job, n_decided):
             with scratch_scope(spark):
-                store.commit(*step(store, today), job=job, batch=n_decided)
+                commit_changes(store, *step(store, today), job=job, batch=n_decided)
     return _overview(store)
 
 

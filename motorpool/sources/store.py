@@ -25,7 +25,7 @@ _PARTS_PER_MERGE = 16
 
 
 class Patch(NamedTuple):
-    """A change to a few rows of a rental table, for which only their files are written again.
+    """A change to a few rows of a table, for which only their files are written again.
 
     Attributes:
         keys: The primary keys of the stored rows that change or go, each once.
@@ -35,6 +35,15 @@ class Patch(NamedTuple):
     keys: DataFrame
     apply: Callable[[DataFrame], DataFrame]
 
+    @classmethod
+    def removing(cls, keys: DataFrame, *added: DataFrame) -> Patch:
+        """Remove the rows with some keys, and perhaps add others."""
+
+        def apply(rows: DataFrame) -> DataFrame:
+            return stack([rows.join(keys, keys.columns, "left_anti"), *added]).select(rows.columns)
+
+        return cls(keys, apply)
+
 
 def open_address(spark: SparkSession, address: str) -> Tables:
     """The database, store or export at ``address``."""
@@ -81,7 +90,6 @@ class Store(Tables):
         return self._state["progress"].get(job, -1) >= batch
 
     def is_current(self, name: str) -> bool:
-        """Whether a derived table is there, and nothing that it was derived from has changed."""
         sources = self._state["tables"].get(name, {}).get("sources")
         return bool(sources) and sources == {source: self.revision(source) for source in sources}
 
@@ -158,7 +166,8 @@ class Store(Tables):
             return self._write(name, patch.apply(self[name]))
         parts = self._state["tables"][name]["parts"]
         stored = self._scan(name, parts)
-        affected = stored.join(patch.keys, list(TABLES[name].key), "left_semi")
+        key = list(TABLES[name].key) if name in TABLES else patch.keys.columns
+        affected = stored.join(patch.keys, key, "left_semi")
         files = sorted(file for [file] in affected.select("_file").distinct().collect())
         if 2 * len([*files, *_retired(parts)]) > len(stored.inputFiles()):
             return self._write(name, patch.apply(self[name]))
@@ -167,7 +176,7 @@ class Store(Tables):
             part | {"retired": _retired([part]) + [f for f in files if f.startswith(part["id"])]}
             for part in parts
         ]
-        return self._extend(name, thinned, patch.apply(old).sortWithinPartitions(*TABLES[name].key))
+        return self._extend(name, thinned, patch.apply(old).sortWithinPartitions(*key))
 
     def _extend(self, name: str, parts: list[dict], rows: DataFrame) -> dict:
         kept, n_appends, run = parts, 1, _PARTS_PER_MERGE - 1

@@ -70,6 +70,10 @@ class Tables:
             return in_any_month(self[name])
         return self._base.by_month(name)
 
+    def is_current(self, name: str) -> bool:
+        """Whether a derived table is there, and nothing that it was derived from has changed."""
+        return False
+
     def revision(self, name: str) -> str | None:
         """Text that changes whenever a job changes the table."""
         if self._base is None or name in self._given:

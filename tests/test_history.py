@@ -13,6 +13,7 @@ from motorpool.functions.ranges import covering_ranges
 from motorpool.plans import allocation, exchange, housekeeping, intake, revenue, summaries
 from motorpool.schema import TABLES
 from motorpool.sources import Store, open_store
+from motorpool.sources.bulk import append_rows
 from tests.branch import booking, branch, car, feed, hire
 from tests.one_by_one import Business
 from tests.support import assert_same_rows, frame, make_tables, plan_of, write_export
@@ -120,18 +121,92 @@ def test_a_new_booking_gives_days_to_an_assignment_without_one(spark):
     assert_same_rows(verdicts(store), [(1, True), (2, False), (3, False)], ["seq", "accepted"])
 
 
-def test_a_calendar_is_not_used_once_another_job_has_changed_its_tables(spark):
+def test_a_calendar_is_not_used_once_a_bulk_load_has_changed_its_tables(spark):
     wish = feed(("assigns", {"bid": 2, "plate": "p"}))
     tables = branch(spark, bookings=[booking(1, 1, 5), booking(2, 2, 1)], requests=wish)
     store = open_store(spark, tables)
     keep_calendars(store)
-    allocation.auto_assign(spark, store)
+    append_rows(store, "assigns", frame(spark, "bid bigint, plate string", [(1, "p")]))
+    assert_same_rows(allocation.auto_assign(spark, store), [(2, None)])
     assert current_calendars(store) == {DRIVERS.name}
     assert_same_rows(intake.admit_assigns(spark, store).select("accepted"), [(False,)])
     keep_calendars(store)
     assert store[CARS.name].count() == 1
 
 
+def assert_calendars_follow(store, source):
+    reopened = open_store(store.spark, source, store.address)
+    assert current_calendars(reopened) == {CARS.name, DRIVERS.name}
+    for calendar in (CARS, DRIVERS):
+        assert_same_rows(reopened[calendar.name], calendar.rows(reopened))
+
+
+@pytest.mark.parametrize(
+    "name",
+    """auto_assign repair_double_bookings restricted_delete withdraw_records
+    archive_closed_rentals""".split(),
+)
+def test_jobs_carry_their_changes_into_the_calendars(spark, data_dir, side_by_side, request, name):
+    def check(name):
+        export = data_dir / "sf0.001"
+        store = open_store(spark, export)
+        keep_calendars(store)
+        before = [store[calendar.name].count() for calendar in (CARS, DRIVERS)]
+        assert_same_rows(jobs()[name](spark, store), jobs()[name](spark, export))
+        assert_calendars_follow(store, export)
+        assert [store[calendar.name].count() for calendar in (CARS, DRIVERS)] != before
+
+    side_by_side(request, check)
+
+
+def test_new_keys_move_and_create_calendar_entries(spark):
+    tables = branch(
+        spark,
+        bookings=[booking(1, 1, 2), booking(2, 11, 2), booking(3, 21, 2), booking(4, 5, 1)],
+        assigns=[(1, "p"), (4, "p"), (9, "p")],
+        hires=[hire(4, 1, 5, 5)],
+    )
+    store = open_store(spark, tables)
+    keep_calendars(store)
+    moves = {"assigns": (1, 2), "bookings": (3, 9), "hires": (4, 9)}
+    changes = {name: frame(spark, "bid bigint, new_bid bigint", [moves[name]]) for name in moves}
+    assert_same_rows(housekeeping.rekey_rows(store, changes).select("outcome"), [("updated",)] * 3)
+    assert_calendars_follow(store, tables)
+    starts = store[CARS.name].selectExpr("bid", "day(date_from_unix_date(int(first_day)))")
+    assert_same_rows(starts, [(2, 11), (4, 5), (9, 21)])
+
+
+def test_admission_sees_the_days_that_other_jobs_took_and_set_free(spark):
+    tables = branch(spark, bookings=[booking(1, 1, 5), booking(2, 2, 1)])
+    store = open_store(spark, tables)
+    wishes = make_tables(spark, requests=feed(*[("assigns", {"bid": 2, "plate": "p"})] * 2))
+    keep_calendars(store)
+    allocation.auto_assign(spark, store)
+    apply_requests(store, wishes.requests.where("seq = 1"))
+    housekeeping.delete_rows(store, {"assigns": frame(spark, "bid bigint", [(1,)])})
+    apply_requests(store, wishes.requests)
+    assert_same_rows(verdicts(store), [(1, False), (2, True)], ["seq", "accepted"])
+    assert_calendars_follow(store, tables)
+
+
+def test_a_repair_reads_no_booking_and_writes_only_the_files_of_its_clashes(spark, tmp_path):
+    rentals = [booking(n, 1, 3, sdate=date(2023, 1, 1) + timedelta(3 * n)) for n in range(100)]
+    rentals[51]["sdate"] = rentals[50]["sdate"]
+    tables = branch(spark, bookings=rentals, assigns=[(n, "p") for n in range(100)])
+    store = open_store(spark, tables, tmp_path)
+    store.commit(replace={name: store[name].repartitionByRange(10, "bid") for name in CARS.sources})
+    keep_calendars(store, ["assigns"])
+    spoil(tmp_path.glob("tables/bookings/*/*.parquet"))
+    assert_same_rows(
+        allocation.repair_double_bookings(spark, store).where("NOT kept"), [(51, "p", False, 50)]
+    )
+    for name in ("assigns", CARS.name):
+        assert_same_rows(store[name].select("bid"), [(n,) for n in range(100) if n != 51])
+        parts = tmp_path.glob(f"tables/{name}/*")
+        patch, whole = sorted(spark.read.parquet(str(part)).count() for part in parts)
+        assert whole == 100 and patch < 15
+
+
 def test_ranges_leave_out_the_widest_gaps():
     assert covering_ranges([], []) == []
     extremes = [7, 2**63 - 1, 9, -(2**63)]
