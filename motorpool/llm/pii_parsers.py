@@ -34,10 +34,25 @@ _IBAN_LENGTHS = {
 }
 _STREET_TYPES = "Street Avenue Road Lane Drive Boulevard St. Ave Rd Blvd".split()
 
+# The code points of accented Latin, Greek and Cyrillic letters, and of combining accents. Scripts
+# that are written without spaces are left out, as nothing would tell where an address ends in them.
+_OTHER_ALPHABETS = [
+    (0x00C0, 0x00D6),
+    (0x00D8, 0x00F6),
+    (0x00F8, 0x024F),
+    (0x0300, 0x036F),
+    (0x0388, 0x04FF),
+    (0x1E00, 0x1EFF),
+]
+_OTHER_LETTERS = "".join(chr(n) for first, last in _OTHER_ALPHABETS for n in range(first, last + 1))
+
 _MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
+_INTERNATIONAL_MAILBOX = _MAILBOX.union(_OTHER_LETTERS)
 _HEX_GROUPS = frozenset(string.hexdigits + ":")
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_LABEL = f"[A-Za-z0-9{_OTHER_LETTERS}-]++"
+_INTERNATIONAL_DOMAIN = re.compile(rf"{_LABEL}(?:\.{_LABEL})++")
 _SPELLED_DOMAIN = re.compile(r"(?ai) ?(?:[a-z0-9-]++(?:\.| ?[\[({]dot[\])}] ?))+[a-z]{2,}+\b")
 _THREE_OCTETS = re.compile(r"(?:\.[0-9]++){3}")
 _MORE_DIGITS = re.compile(r"(?:[ -]?[0-9])*+")
@@ -48,6 +63,12 @@ _HOUSE_AND_NAME = re.compile(
     r"(?<!\S)[1-9][0-9]{0,4}[A-Za-z]?(?: [A-Z][a-z]+| [0-9]+(?:st|nd|rd|th)){1,3}\Z"
 )
 _LONGEST_STREET = 80
+_BOX_NUMBER = re.compile(r" #?[0-9]{1,6}\b")
+# What may follow a street or a box: a flat, and a town with a US or a British postcode.
+_FLAT = r",? (?:(?:Apt|Apartment|Flat|Suite|Ste|Unit)\.? #?|#)[0-9]{1,5}[A-Z]?\b"
+_TOWN = r"(?:,? |,?\r?\n)[A-Z][a-z]++(?:[ -][A-Z][a-z]++){0,2}"
+_POSTCODE = r"(?:[A-Z]{2} [0-9]{5}(?:-[0-9]{4})?|[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2})\b"
+_REST_OF_ADDRESS = re.compile(f"(?:{_FLAT})?(?:{_TOWN},? {_POSTCODE})?")
 # What may stand between a cue and its value, as in "account no.: " or '"phone": "'.
 _AFTER_CUE = r"""(?i:[ \t_]*+(?:number|num|no|is|[.:#="']))*+[ \t]*+"""
 
@@ -62,9 +83,14 @@ def _stands_alone(text: str, start: int, end: int) -> bool:
     return not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
 
 
-def _email(text: str, floor: int, start: int, end: int) -> Span | None:
-    first, domain = _run_start(text, floor, start, _MAILBOX), _DOMAIN.match(text, end)
-    return (first, domain.end()) if domain and first < start else None
+def _email(mailbox: frozenset[str], domain: re.Pattern) -> Expander:
+    """For an at-sign, with a run of ``mailbox`` characters before it and a ``domain`` behind."""
+
+    def expand(text: str, floor: int, start: int, end: int) -> Span | None:
+        first, rest = _run_start(text, floor, start, mailbox), domain.match(text, end)
+        return (first, rest.end()) if rest and first < start else None
+
+    return expand
 
 
 def _spelled_email(text: str, floor: int, start: int, end: int) -> Span | None:
@@ -108,7 +134,12 @@ def _street(text: str, floor: int, start: int, end: int) -> Span | None:
     if text[start + 1 : end] not in _STREET_TYPES or text[end : end + 1].isalnum():
         return None
     house = _HOUSE_AND_NAME.search(text, max(floor, start - _LONGEST_STREET), start)
-    return house and (house.start(), end)
+    return house and (house.start(), _REST_OF_ADDRESS.match(text, end).end())
+
+
+def _post_box(text: str, floor: int, start: int, end: int) -> Span | None:
+    number = _stands_alone(text, start, end) and _BOX_NUMBER.match(text, end)
+    return (start, _REST_OF_ADDRESS.match(text, number.end()).end()) if number else None
 
 
 def _continued_by(rest: re.Pattern) -> Expander:
@@ -140,6 +171,10 @@ def _has_digits(fewest: int, most: int) -> Callable[[str], bool]:
     return lambda value: fewest <= len(_digits(value)) <= most
 
 
+def _is_international(value: str) -> bool:
+    return not value.isascii()
+
+
 def _are_octets(value: str) -> bool:
     parts = (part.lstrip("0") for part in value.split("."))
     return all((len(part), part) <= (3, "255") for part in parts)
@@ -187,15 +222,19 @@ _HEX_COLONS = [f"{left}:{right}" for left, right in product("0abcdef", "0abcdef:
 _CARD_LAYOUTS = r"\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{4,5}"
 
 RULES = {
-    "email": Rule(["@"], _email),
+    "email": Rule(["@"], _email(_MAILBOX, _DOMAIN)),
     "ip": Rule(["0.0"], _dotted_quad, _are_octets),
     "card": Rule(_CARD_OPENINGS, _continued_by(_MORE_DIGITS), _is_card),
     "phone": Rule(["+0"], _continued_by(_MORE_DIALLING), _has_digits(10, 15)),
+    "international_email": Rule(
+        ["@"], _email(_INTERNATIONAL_MAILBOX, _INTERNATIONAL_DOMAIN), _is_international
+    ),
     "spelled_email": Rule(["[at]", "(at)", "{at}", "%00"], _spelled_email),
     "login": Rule(["://"], _login),
     "ipv6": Rule(_HEX_COLONS, _hex_groups, _is_ipv6),
     "mac": Rule(_HEX_COLONS, _hex_groups, _is_mac),
     "street": Rule([f" {name.lower()}" for name in _STREET_TYPES], _street),
+    "post_box": Rule(["po box", "p.o. box", "post office box"], _post_box),
     "iban": Rule([f"{country.lower()}00" for country in _IBAN_LENGTHS], _iban, _is_iban),
     "cued_card": Rule(
         ["card", "visa", "mastercard", "amex"], _followed_by(_CARD_LAYOUTS), _is_card

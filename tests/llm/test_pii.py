@@ -68,6 +68,17 @@ def test_plain_kinds_are_what_patterns_find(text):
         ("source:fe80::1: refused", "ipv6", "fe80::1"),
         ("mac:00:1A:2b:3c:4d:5e.", "mac", "00:1A:2b:3c:4d:5e"),
         ("lives at 221B Old Baker Street, here", "street", "221B Old Baker Street"),
+        (
+            "at 9 Elm Road, Apt. 4B, New Town, IL 60000-1234 now",
+            "street",
+            "9 Elm Road, Apt. 4B, New Town, IL 60000-1234",
+        ),
+        ("7 Mill Lane\nOldham ZZ1A 1ZZ.", "street", "7 Mill Lane\nOldham ZZ1A 1ZZ"),
+        ("7 Mill Lane, Monday, OK 123", "street", "7 Mill Lane"),
+        ("to P.O. Box 12, Elmton, TX 70000!", "post_box", "P.O. Box 12, Elmton, TX 70000"),
+        ("(иван@пример.рф)", "international_email", "иван@пример.рф"),
+        ("an jo@bücher.example.", "international_email", "jo@bücher.example"),
+        ("请写信给jo@example.org谢谢", "email", "jo@example.org"),
         ("é DE89 3704 0044 0532 0130 00 EUR", "iban", "DE89 3704 0044 0532 0130 00"),
         ("GB82WEST12345698765432", "iban", "GB82WEST12345698765432"),
         ("Card no. 4111 1111 1111 1111 12 29", "cued_card", "4111 1111 1111 1111"),
@@ -92,15 +103,24 @@ def test_anchors_grow_to_the_borders_of_their_values(text, kind, value):
         "std::vector, a::b, x[1::2], 12:30:45 and ab:cd:ef",
         "https://example.org/a@b, 50%20of.it, we met (at) noon",
         "the 3 wide street lamps of 12 Main Streets",
+        "the hippo box 12, a PO Box number, café@noon and 3×4@5",
         prose(1, 5000),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_look_alikes_are_left_alone(text):
     assert SCANNER.find(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1", "a:", "a%40", "a://", "tel "])
+def test_no_part_of_an_accented_address_survives_redaction():
+    text = "to josé.garcia@example.org or jo@mail.bücher.example."
+    assert SCANNER.redact(text) == "to <INTERNATIONAL_EMAIL> or <EMAIL>."
+    assert [span for span in SCANNER.find(text) if span.kind == "email"] == by_patterns(text)
+
+
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "a@", "+1", "a:", "a%40", "a://", "tel ", "é", "é@", "po box 1 "]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.monotonic()
     SCANNER.find(unit * 200_000 + ".1.1.1@")
