@@ -60,16 +60,7 @@ def digest_conversations(turns: DataFrame, size: Column | None = None) -> DataFr
     Args:
         size: What a turn costs, such as its tokens. By default, the UTF-8 bytes of its text.
     """
-    size = F.octet_length(whole_text()) if size is None else F.coalesce(size, F.lit(0))
-    rows = turns.where("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("bigint").alias("conv_id"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
-        size.cast("bigint").alias("size"),
-    )
-    digest = f"left(sha2(concat(octet_length(role), ':', role, text), 256), {2 * DIGEST_BYTES})"
-    rows = rows.withColumn("entry", F.expr(f"struct({digest} AS digest, size)"))
+    rows = _with_entry(turns, size)
 
     def gathered(some: DataFrame, *order: str) -> DataFrame:
         listed = F.sort_array(F.collect_list(F.struct(*order, "entry"))).alias("listed")
@@ -84,6 +75,19 @@ def digest_conversations(turns: DataFrame, size: Column | None = None) -> DataFr
     return conversations.drop("tied")
 
 
+def _with_entry(turns: DataFrame, size: Column | None = None) -> DataFrame:
+    size = F.octet_length(whole_text()) if size is None else F.coalesce(size, F.lit(0))
+    rows = turns.where("conv_id IS NOT NULL").select(
+        F.col("conv_id").cast("bigint").alias("conv_id"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        whole_text().alias("text"),
+        size.cast("bigint").alias("size"),
+    )
+    digest = f"left(sha2(concat(octet_length(role), ':', role, text), 256), {2 * DIGEST_BYTES})"
+    return rows.withColumn("entry", F.expr(f"struct({digest} AS digest, size)"))
+
+
 def prefix_trie(conversations: DataFrame) -> PrefixTrie:
     """The trie of what :func:`digest_conversations` returns.
 
@@ -109,6 +113,24 @@ def prefix_trie(conversations: DataFrame) -> PrefixTrie:
         return PrefixTrie(keep(_hang_on(located.where("false"), located, limit)), ends)
 
 
+def with_turns(nodes: DataFrame, conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add the ``role`` and the whole ``text`` of each node's turn. Only the root's are null.
+
+    Together with the trie's ``ends``, these rows hold all conversations, and each shared opening
+    once. A text is looked up within its own conversation, so a frequent one is no hot key.
+
+    Args:
+        nodes: Any of the nodes of the trie of ``conversations``.
+        turns: The rows from which :func:`digest_conversations` made those.
+    """
+    places = conversations.selectExpr("conv_id", "posexplode(turns.digest) AS (pos, digest)")
+    places = places.selectExpr("conv_id", "pos + 1L AS depth", "digest")
+    key = ["conv_id", "digest"]
+    texts = _with_entry(turns).select("conv_id", "entry.digest", "role", "text").dropDuplicates(key)
+    placed = nodes.join(places, ["conv_id", "depth"], "left")
+    return placed.join(texts, key, "left").select(*nodes.columns, "role", "text")
+
+
 def _build(paths: DataFrame, limit: int) -> DataFrame:
     """The nodes of each ``branch`` of distinct ``paths``, from its depth ``top`` on."""
     paths = paths.withColumn("lot", F.expr("shiftrightunsigned(xxhash64(branch, path), 1)"))

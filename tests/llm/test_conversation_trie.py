@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from motorpool.llm import conversation_trie
-from motorpool.llm.conversation_trie import digest_conversations, prefix_trie
+from motorpool.llm.conversation_trie import digest_conversations, prefix_trie, with_turns
 from motorpool.llm.queries import trie_report
 from motorpool.llm.tables import read_turns
 from motorpool.llm.zfast import DIGEST_BYTES, ZFastTrie, fattest, prefix_digests
 from tests.llm.corpora import sample_rows
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, records
 
 COLUMNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -98,6 +98,28 @@ def test_the_sample_agrees_with_brute_force(spark, data_dir):
     assert_same_rows(report, by_brute_force(in_order(rows)))
 
 
+def test_nodes_with_their_turns_give_every_conversation_back(spark):
+    rng = random.Random(4)
+    texts = ["ok", "né", "", None, "long " * 20_000]
+    rows = as_rows((c, rng.choices(texts, k=rng.randrange(1, 6))) for c in range(60))
+    rows += [(60, None, None, "b"), (60, 1, "bot", "a"), (60, 1, "", "z"), (None, 0, "", "a")]
+    rows += rows[:3]
+    turns = frame(spark, COLUMNS, rows).selectExpr("*", "1 AS digest", "1 AS depth")
+    conversations = digest_conversations(turns)
+    trie = prefix_trie(conversations)
+    listed = records(with_turns(trie.nodes, conversations, turns))
+    nodes = {node["node"]: node for node in listed}
+
+    def opening(digest):
+        node = nodes[digest]
+        return [*opening(node["parent"]), (node["role"], node["text"])] if node["depth"] else []
+
+    assert len(nodes) == len(listed) < len(rows)
+    assert {end["conv_id"]: opening(end["node"]) for end in records(trie.ends)} == in_order(rows)
+    assert [node["depth"] for node in listed if node["text"] is None] == [0]
+    assert with_turns(trie.nodes.limit(0), conversations.limit(0), turns.limit(0)).isEmpty()
+
+
 def test_crowded_branches_are_inserted_in_bounded_batches(spark, limit_task_rows, monkeypatch):
     rng = random.Random(3)
     chats = [
