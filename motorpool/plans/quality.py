@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorpool.admission.calendars import commit_changes
 from motorpool.defaults import RUN_DATE
 from motorpool.functions.dates import parse_date
 from motorpool.functions.money import balance
@@ -22,7 +23,7 @@ from motorpool.rentals import employee_ties
 from motorpool.schema import DATE_COLUMNS, MODEL, TABLES, Table, key_as_text
 from motorpool.scratch import materialize, scratch_scope
 from motorpool.session import concurrently
-from motorpool.sources import Source, Tables, open_store, open_tables
+from motorpool.sources import Patch, Source, Tables, open_store, open_tables
 from motorpool.sources.requests import of_kind, with_dates
 
 
@@ -157,7 +158,8 @@ def quarantine_orphans(
 
     Removed rows are added whole to tables named ``orphaned_<table>``. The result lists those with
     ``removal_round``: 1 if a parent is missing, and otherwise one more than the first parent to
-    go. Foreign keys form no circle, so one pass from parents to children finds them all.
+    go. Foreign keys form no circle, so one pass from parents to children finds them all. Of a
+    table that the store holds already, only the files with a removed row are written again.
     """
     store = open_store(spark, source, store_dir)
     dependent = [table for table in TABLES.values() if table.parents]
@@ -167,10 +169,13 @@ def quarantine_orphans(
             level = [table for table in dependent if table.depth == depth]
             found = concurrently(spark, [partial(_doomed, store, t, removed) for t in level])
             removed |= {table.name: rows for table, rows in zip(level, found)}
-        kept = {name: store[name] for name in TABLES}
-        for name, rows in removed.items():
-            kept[name] = kept[name].join(rows, list(TABLES[name].key), "left_anti")
-        store.commit({f"orphaned_{name}": rows for name, rows in removed.items()}, replace=kept)
+        uncopied = [name for name in TABLES if name not in removed and not store.holds(name)]
+        commit_changes(
+            store,
+            append={f"orphaned_{name}": rows for name, rows in removed.items()},
+            replace={name: store[name] for name in uncopied},
+            patch={t.name: Patch.removing(removed[t.name].select(*t.key)) for t in dependent},
+        )
     return stack(
         store[f"orphaned_{table.name}"].selectExpr(
             f"'{table.name}' AS table_name", f"string({table.key[0]}) AS row_key", "removal_round"

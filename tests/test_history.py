@@ -144,7 +144,7 @@ def assert_calendars_follow(store, source):
 @pytest.mark.parametrize(
     "name",
     """auto_assign repair_double_bookings restricted_delete withdraw_records
-    archive_closed_rentals""".split(),
+    archive_closed_rentals quarantine_orphans""".split(),
 )
 def test_jobs_carry_their_changes_into_the_calendars(spark, data_dir, side_by_side, request, name):
     def check(name):
