@@ -25,6 +25,12 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of requests needs more generated classes than the 100 that Spark keeps, so every
+    # batch of a stream would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no classes to a session. With isolation, executors ask the driver for such
+    # classes whenever they compile, and sessions share no compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
