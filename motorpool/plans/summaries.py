@@ -43,7 +43,8 @@ def merge_bookings(store: Store, bookings: DataFrame) -> None:
     """
     is_first = not store.holds(SUMMARY)
     if not is_first:
-        bookings = bookings.join(store[COUNTED_BOOKINGS], "bid", "left_anti")
+        # Lists of bare keys take far more memory than their files suggest, so none is broadcast.
+        bookings = bookings.join(store[COUNTED_BOOKINGS].hint("merge"), "bid", "left_anti")
     with scratch_scope(store.spark):
         priced = priced_rentals(store.replacing(bookings=bookings))
         dated = priced.withColumn("month_start", F.trunc("sdate", "month"))
@@ -77,11 +78,12 @@ def _with_cars(store: Store, used: DataFrame) -> tuple[DataFrame, DataFrame]:
         used = stack([used, store[_LISTED_CARS]])
     plates, n_known = used.groupBy("plate").agg(F.min("zip").alias("zip")), 0
     if not is_first:
-        plates = plates.join(store[CAR_NUMBERS], "plate", "left_anti")
+        plates = plates.join(store[CAR_NUMBERS].hint("merge"), "plate", "left_anti")
         n_known = store[CAR_NUMBERS].count()
     new = with_position(plates, ["zip", "plate"]).selectExpr("plate", f"pos + {n_known} AS car_no")
+    numbers = new if is_first else stack([new, store[CAR_NUMBERS]])
     bitmaps = (
-        used.join(new if is_first else stack([new, store[CAR_NUMBERS]]), "plate")
+        used.join(numbers.hint("merge"), "plate")
         .groupBy(*_ROW, F.expr("bitmap_bucket_number(car_no) AS bucket"))
         .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(car_no)) AS cars"))
     )

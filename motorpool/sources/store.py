@@ -103,7 +103,7 @@ class Store(Tables):
             return super().by_month(name)
         if self._folder_columns(name) != MONTH_COLUMNS:
             return in_any_month(self[name])
-        return self._scan(name, self._state["tables"][name]["parts"]).drop("_file")
+        return self._scan(name, self._state["tables"][name]["parts"])
 
     def checkpoint_folder(self, job: str) -> str:
         """Where a streaming job that writes to this store keeps its offsets and state."""
@@ -165,7 +165,7 @@ class Store(Tables):
         if not self.holds(name):
             return self._write(name, patch.apply(self[name]))
         parts = self._state["tables"][name]["parts"]
-        stored = self._scan(name, parts)
+        stored = self._scan(name, parts, with_file=True)
         key = list(TABLES[name].key) if name in TABLES else patch.keys.columns
         affected = stored.join(patch.keys, key, "left_semi")
         files = sorted(file for [file] in affected.select("_file").distinct().collect())
@@ -212,19 +212,27 @@ class Store(Tables):
 
     def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
         hidden = MONTH_COLUMNS if self._folder_columns(name) == MONTH_COLUMNS else []
-        return self._scan(name, parts).drop("_file", *hidden)
+        return self._scan(name, parts).drop(*hidden)
 
-    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
-        """Rows with their folders' columns and their ``_file``. Filters on these skip files."""
+    def _scan(self, name: str, parts: list[dict], with_file: bool = False) -> DataFrame:
+        """Rows with their folders' columns and perhaps their ``_file``, by which scans skip files.
+
+        Spark spreads a table's size over its metadata columns too, even unused ones. A narrow table
+        then looks several times smaller than it is and is broadcast, so they are only read on need.
+        """
         folders = [escape_glob(self._part_folder(name, part)) for part in parts]
         schema, columns = self._state["tables"][name]["schema"], self._folder_columns(name)
         if columns == MONTH_COLUMNS:
             schema += "".join(f", {column} int" for column in columns)
         reader = self.spark.read.schema(schema)
         scans = map(reader.parquet, folders) if columns else [reader.parquet(*folders)]
+        retired = _retired(parts)
+        if not (with_file or retired):
+            return stack(scans)
         file = F.substring_index("_metadata.file_path", "/", -2 - len(columns))
         rows = stack(scan.withColumn("_file", file) for scan in scans)
-        return rows.where(~in_list("_file", retired)) if (retired := _retired(parts)) else rows
+        rows = rows.where(~in_list("_file", retired)) if retired else rows
+        return rows if with_file else rows.drop("_file")
 
     def _folder_columns(self, name: str) -> list[str]:
         if name in self._state.get("by_month", ()):
