@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions.ranges import Range, covering_ranges, meets_sql
 from motorpool.operators.joins import in_list, stack, with_key_in
+from motorpool.operators.key_filters import may_match
 from motorpool.schema import REQUEST_KINDS, TABLES, Table
 from motorpool.sources import Patch, Tables
 from motorpool.sources.requests import of_kind, with_dates
@@ -31,6 +32,11 @@ _MAX_LISTED_KEYS = 1000
 _MAX_LISTED_BYTES = 64 << 10
 
 
+def are_few(n_requests: int) -> bool:
+    """Whether so many requests can make a small batch."""
+    return n_requests <= _MAX_BROADCAST_KEYS
+
+
 @dataclass(frozen=True)
 class Policy:
     """The choices that a verdict can depend on.
@@ -66,7 +72,7 @@ class Batch:
 
     @property
     def is_small(self) -> bool:
-        return self.size <= _MAX_BROADCAST_KEYS and self.key_bytes <= _MAX_BROADCAST_BYTES
+        return are_few(self.size) and self.key_bytes <= _MAX_BROADCAST_BYTES
 
     @cached_property
     def _key_lists(self) -> dict[str, list]:
@@ -85,6 +91,18 @@ class Batch:
         bids = self.requests.select("bid").dropna().toArrow()["bid"].to_numpy()
         return covering_ranges(bids, bids)
 
+    @cached_property
+    def _bid_filters(self) -> dict[tuple[str, ...], Column]:
+        return {}
+
+    def sifted(self, stored: DataFrame, *kinds: str) -> DataFrame:
+        """The stored rows whose ``bid`` a request of some kinds names, and a few others."""
+        entry = (dict(stored.dtypes)["bid"], *kinds)
+        if entry not in self._bid_filters:
+            named = of_kind(self.requests, *kinds).select("bid")
+            self._bid_filters[entry] = may_match(stored, named)
+        return stored.where(self._bid_filters[entry])
+
     def rows(self, kind: str) -> DataFrame:
         """``seq`` and the typed columns of the requests of one kind."""
         requests = self.requests
@@ -96,7 +114,8 @@ class Batch:
         """The tables, for looking up the primary keys that requests of some kinds name.
 
         A day's requests are few next to all that is stored, but an outer join would shuffle the
-        stored side all the same. So a small batch first filters each table by its own keys.
+        stored side all the same. So a small batch first filters each table by its own keys, and a
+        large one sifts the tables that have a row for each booking.
         """
         return _FilteredByKey(tables, self, kinds)
 
@@ -125,6 +144,8 @@ class _FilteredByKey(Tables):
         if key == ["bid"]:
             # Unlike a join, bounds reach the scan, which then skips the files of other bookings.
             rows = rows.where(meets_sql("bid", "bid", self._batch.bid_ranges))
+            if not self._batch.is_small:
+                return self._batch.sifted(rows, *kinds)
         return self._batch.matching(rows, key, *kinds) if self._batch.is_small else rows
 
     def _kinds_with(self, key: list[str]) -> list[str]:

@@ -7,14 +7,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.admission.batch import Batch, Decider, Policy, Ruling
+from motorpool.admission.batch import Batch, Decider, Policy, Ruling, are_few
 from motorpool.admission.calendars import Calendar, current_calendars, new_entries
 from motorpool.admission.ordering import decide_in_order
 from motorpool.operators.joins import in_range_of, with_key_in
 from motorpool.schema import REQUEST_KINDS, TABLES
-from motorpool.scratch import measure, scratch_scope
+from motorpool.scratch import materialize, measure, scratch_scope
 from motorpool.sources import Store, Tables
-from motorpool.sources.requests import each_once, with_dates
+from motorpool.sources.requests import each_once, each_once_in_bulk, with_dates
 
 _TEXT_KEYS = ("email", "plate", "brand", "model")
 
@@ -56,23 +56,28 @@ def apply_requests(
             unknown = fresh.where(~known)
             rulings.append(Ruling(unknown.selectExpr("seq", "'unknown kind' AS reason")))
         if rulings:
-            _commit(store, fresh, Ruling.of_all(rulings), entries)
+            _commit(store, fresh, size, Ruling.of_all(rulings), entries)
 
 
 def _unseen(store: Store, requests: DataFrame, kinds: Collection[str] | None) -> DataFrame:
+    once = (each_once if are_few(requests.count()) else each_once_in_bulk)(requests, kinds)
     if not store.holds("journal") and store.journal.isEmpty():
-        return each_once(requests, kinds)
+        return once
     # Looking from the journal's side lets Spark broadcast a small batch instead of shuffling
     # the journal.
     seen = with_key_in(store.journal.where(in_range_of(requests, "seq")), requests, ["seq"])
-    return each_once(requests, kinds).join(seen, "seq", "left_anti")
+    return once.join(seen, "seq", "left_anti")
 
 
 def _commit(
-    store: Store, requests: DataFrame, ruling: Ruling, entries: dict[Calendar, DataFrame]
+    store: Store, requests: DataFrame, size: int, ruling: Ruling, entries: dict[Calendar, DataFrame]
 ) -> None:
     """Parts are sorted by their keys, so that the bounds of later batches skip most of them."""
-    journal = requests.join(ruling.verdicts, "seq")
+    decided = requests.join(ruling.verdicts, "seq")
+    journal = decided.sortWithinPartitions("seq")
+    if not are_few(size):
+        # The quarantine would shuffle all requests once more.
+        decided = journal = materialize(journal)
     added = {
         name: rows.drop("seq").sortWithinPartitions(*TABLES[name].key)
         for name, rows in ruling.added.items()
@@ -81,8 +86,8 @@ def _commit(
         append={
             **added,
             **{calendar.name: rows for calendar, rows in entries.items()},
-            "journal": journal.sortWithinPartitions("seq"),
-            "quarantine": journal.where("reason IS NOT NULL").select(*requests.columns, "reason"),
+            "journal": journal,
+            "quarantine": decided.where("reason IS NOT NULL").select(*requests.columns, "reason"),
         },
         patch=ruling.patches(),
         derived={calendar.name: calendar.sources for calendar in entries},

@@ -20,6 +20,7 @@ from motorpool.functions.ranges import Range, covering_ranges, meets_sql
 from motorpool.operators.calendars import page_sql, with_booked_span, with_span, with_start_pages
 from motorpool.operators.claims import day_claims
 from motorpool.operators.joins import stack
+from motorpool.operators.key_filters import may_match
 from motorpool.operators.overlaps import blockers
 from motorpool.rentals import car_spans, driver_spans
 from motorpool.schema import ASSIGNS, BOOKINGS, CAR_MODELS, HANDOVER, HIRES, MONEY, RETURNED, Table
@@ -44,12 +45,15 @@ def decide_assigns(batch: Batch, tables: Tables) -> Ruling:
     }
     wanted = with_booked_span(refuse(rows, faults), prefix="bookings_")
     held = partial(_held_cars, batch, tables)
-    return _reserve(*_screen_days(wanted, ASSIGNS, "plate", held), ASSIGNS, "plate")
+    return _reserve(*_screen_days(batch, wanted, ASSIGNS, "plate", held), ASSIGNS, "plate")
 
 
 def _held_cars(batch: Batch, tables: Tables, days: list[Range]) -> DataFrame:
     near = tables.near_days(days)
     if CARS.name not in batch.calendars:
+        if not batch.is_small:
+            named = may_match(tables.assigns, batch.rows("assigns").select("plate"))
+            return car_spans(near.replacing(assigns=tables.assigns.where(named)))
         # With their size known, a few cars' assignments find their bookings without a shuffle.
         assigned = materialize(batch.matching(tables.assigns, ["plate"], "assigns"))
         return car_spans(near.replacing(assigns=assigned))
@@ -79,7 +83,7 @@ def _screen_hires(batch: Batch, tables: Tables, table: Table) -> tuple[DataFrame
     rows = rows.withColumn("inside", contains(booked, ("fromdate", "todate")))
     rows = refuse(rows, {"the hire lies outside its booking": "NOT inside"})
     held = partial(_held_drivers, batch, tables)
-    return _screen_days(with_span(rows, "fromdate", "todate"), HIRES, "eid", held)
+    return _screen_days(batch, with_span(rows, "fromdate", "todate"), HIRES, "eid", held)
 
 
 def decide_handovers(batch: Batch, tables: Tables) -> Ruling:
@@ -147,7 +151,11 @@ def _settled(batch: Batch, tables: Tables) -> DataFrame:
 
 
 def _screen_days(
-    wanted: DataFrame, table: Table, owner: str, held_on: Callable[[list[Range]], DataFrame]
+    batch: Batch,
+    wanted: DataFrame,
+    table: Table,
+    owner: str,
+    held_on: Callable[[list[Range]], DataFrame],
 ) -> tuple[DataFrame, set[int]]:
     """Refuse the spans whose ``owner`` is already held. Also returns the pages where they start.
 
@@ -165,7 +173,8 @@ def _screen_days(
         held.selectExpr(f"{since_sql(held)} AS seq", owner, "first_day", "last_day")
     )
     starts = own_starts | other_starts
-    blocked = blockers(wanted.where("reason IS NULL"), held, owner, "seq", starts)
+    sound = wanted.where("reason IS NULL")
+    blocked = blockers(sound, held, owner, "seq", starts, sift=not batch.is_small)
     taken = {f"{owner} is taken on some of the days": "blocker < seq"}
     return materialize(refuse(wanted.join(blocked, "seq", "left"), taken)), own_starts
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.operators.calendars import contested, page_sql, paged, with_start_pages
+from motorpool.operators.key_filters import may_match
 from motorpool.scratch import materialize
 from motorpool.session import shuffle_partitions
 
@@ -131,7 +132,12 @@ def overlapping_pairs(
 
 
 def blockers(
-    wanted: DataFrame, held: DataFrame, resource: str, order: str, start_pages: Collection[int]
+    wanted: DataFrame,
+    held: DataFrame,
+    resource: str,
+    order: str,
+    start_pages: Collection[int],
+    sift: bool = False,
 ) -> DataFrame:
     """For each wanted span that overlaps held ones, the lowest and highest ``order`` among those.
 
@@ -140,12 +146,15 @@ def blockers(
 
     Args:
         start_pages: The pages on which the spans of either side start.
+        sift: Drop most held spans on unwanted pages before the shuffle. That reads ``wanted`` twice
+            more, and pays off if very many are held.
     """
     on, span = [resource, "page"], [order, resource, "first_day", "last_day"]
-    shapes = (
-        paged(held.select(span), start_pages)
-        .groupBy(*on, F.col("mask").alias("shape"))
-        .agg(F.min(order).alias("low"), F.max(order).alias("high"))
+    asked, taken = (paged(spans.select(span), start_pages) for spans in (wanted, held))
+    if sift:
+        taken = taken.where(may_match(taken, asked.select(on)))
+    shapes = taken.groupBy(*on, F.col("mask").alias("shape")).agg(
+        F.min(order).alias("low"), F.max(order).alias("high")
     )
-    hits = paged(wanted.select(span), start_pages).join(shapes, on).where("mask & shape != 0")
+    hits = asked.join(shapes, on).where("mask & shape != 0")
     return hits.groupBy(order).agg(F.expr("min(low) blocker"), F.expr("max(high) last_blocker"))

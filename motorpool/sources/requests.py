@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorpool.functions.dates import parse_date
+from motorpool.operators.key_filters import may_match
 from motorpool.schema import DATE_COLUMNS, request_columns
+from motorpool.scratch import materialize
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -26,6 +28,14 @@ def each_once(requests: DataFrame, kinds: Collection[str] | None = None) -> Data
     return (requests if kinds is None else of_kind(requests, *kinds)).distinct()
 
 
+def each_once_in_bulk(requests: DataFrame, kinds: Collection[str] | None = None) -> DataFrame:
+    """:func:`each_once` for a long feed. Only the rows whose ``seq`` may repeat are shuffled."""
+    chosen = requests if kinds is None else of_kind(requests, *kinds)
+    repeated = materialize(chosen.groupBy("seq").count().where("count > 1").select("seq"))
+    suspect = may_match(chosen, repeated)
+    return chosen.where(~suspect).union(each_once(chosen.where(suspect)))
+
+
 def with_dates(requests: DataFrame) -> DataFrame:
     """Turn the date columns from text into dates; unreadable ones become null."""
     dates = {name: parse_date(name) for name in DATE_COLUMNS if name in requests.columns}
