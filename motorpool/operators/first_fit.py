@@ -37,8 +37,9 @@ def first_fit(
         units: One row per ``unit``, with the ``pool`` columns.
         held: The spans in which a ``unit`` is already taken.
     """
-    longest = held.groupBy(unit, "first_day").agg(F.max("last_day").alias("hold_until"))
-    supply = units.select(*pool, unit).join(longest, unit, "left")
+    holdings = held.selectExpr(unit, "first_day", "last_day AS hold_until").dropna()
+    supply = units.select(*pool, unit)
+    supply = stack([supply, supply.join(holdings.hint("merge"), unit)])
     demands = demands.select(*pool, turn, "first_day", "last_day", "hold_until")
     rows = stack([demands, supply]).withColumnsRenamed({turn: "turn", unit: "unit"})
     rows = materialize(rows.withColumn("is_demand", F.isnotnull("turn")))
@@ -47,7 +48,7 @@ def first_fit(
     ordinary, large = _by_size(rows, pool, limit)
     placed = [_fit_each(ordinary, pool)]
     if large is not None:
-        stretch = [*pool, "stretch"]
+        large, stretch = materialize(_with_longest_holdings(large, pool)), [*pool, "stretch"]
         ordinary, large = _by_size(materialize(_in_stretches(large, pool, limit)), stretch, limit)
         placed.append(_fit_each(ordinary, stretch))
         if large is not None:
@@ -65,6 +66,12 @@ def _by_size(rows: DataFrame, group: list[str], limit: int) -> tuple[DataFrame,
     return rows.join(large, group, "left_anti"), rows.join(large, group, "left_semi")
 
 
+def _with_longest_holdings(rows: DataFrame, pool: list[str]) -> DataFrame:
+    """Keep one holding for each unit and start day, so that the calendar bounds a unit's rows."""
+    by_start = rows.where("NOT is_demand").groupBy(*pool, "unit", "first_day", "is_demand")
+    return stack([rows.where("is_demand"), by_start.agg(F.max("hold_until").alias("hold_until"))])
+
+
 def _in_stretches(rows: DataFrame, pool: list[str], limit: int) -> DataFrame:
     """Give each demand its ``stretch``, and each stretch all units and the holdings that touch it.
 

@@ -139,12 +139,14 @@ def rule_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         "plate", "brand AS car_brand", "model AS car_model", "zip AS car_zip"
     )
     staff = tables.employees.selectExpr("eid", "zip AS employee_zip")
+    assigns = tables.assigns.join(cars, "plate", "left")
+    handovers = tables.handover.join(staff, "eid", "left")
     car_clashes = overlap_counts(*_rentals(tables))
     driver_clashes = overlap_counts(*_hires(tables))
     # Everything is keyed by bid before it meets the bookings, so those are shuffled once.
     details = [
-        tables.assigns.join(cars, "plate", "left"),
-        tables.handover.join(staff, "eid", "left"),
+        assigns.withColumn("assigned", F.isnotnull("plate")).drop("plate"),
+        handovers.withColumn("handed_over", F.isnotnull("eid")).drop("eid"),
         tables.hires.select("bid", "fromdate", "todate"),
         car_clashes.selectExpr("bid", "true AS car_clash"),
         driver_clashes.selectExpr("bid", "true AS driver_clash"),
@@ -154,9 +156,9 @@ def rule_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         rows = rows.join(detail, "bid", "left")
     breaches = {
         "n_car_clash": "car_clash",
-        "n_wrong_model": "plate IS NOT NULL AND NOT (car_brand <=> brand AND car_model <=> model)",
-        "n_wrong_location": "plate IS NOT NULL AND NOT car_zip <=> zip",
-        "n_wrong_employee": "eid IS NOT NULL AND NOT employee_zip <=> zip",
+        "n_wrong_model": "assigned AND NOT (car_brand <=> brand AND car_model <=> model)",
+        "n_wrong_location": "assigned AND NOT car_zip <=> zip",
+        "n_wrong_employee": "handed_over AND NOT employee_zip <=> zip",
         "n_driver_clash": "driver_clash",
         "n_hire_outside": "fromdate < sdate OR datediff(todate, sdate) > days",
     }

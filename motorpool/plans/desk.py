@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from motorpool.defaults import EXPORT_DATE
 from motorpool.functions.dates import end_date
 from motorpool.functions.money import as_money, balance
+from motorpool.operators.key_filters import may_match
 from motorpool.operators.ranking import with_position
 from motorpool.rentals import still_out
 from motorpool.schema import MODEL
+from motorpool.scratch import materialize
 from motorpool.sources import Source, open_store, open_tables
 
 
@@ -60,9 +62,12 @@ def overdue_returns(spark: SparkSession, source: Source, as_of: date = EXPORT_DA
     """Cars that were handed over and are past due, with the balance that is still to settle."""
     tables = open_tables(spark, source)
     due = tables.bookings.withColumn("due_date", end_date()).where(F.col("due_date") < as_of)
+    # Few of all rentals are still out, so the others are dropped before they are shuffled.
+    out = materialize(still_out(tables).select("bid"))
+    due, assigns = (rows.where(may_match(rows, out)) for rows in (due, tables.assigns))
     return (
-        due.join(still_out(tables), "bid", "left_semi")
-        .join(tables.assigns, "bid", "left")
+        due.join(out.hint("merge"), "bid", "left_semi")
+        .join(assigns, "bid", "left")
         .join(tables.car_models, MODEL, "left")
         .select(
             "bid",

@@ -12,12 +12,13 @@ from motorpool.admission.calendars import commit_changes
 from motorpool.admission.journal import apply_requests
 from motorpool.admission.ordering import decide_and_retry_returns
 from motorpool.defaults import RUN_DATE
-from motorpool.functions.dates import Period
+from motorpool.functions.dates import Period, last_rental_day
 from motorpool.operators.joins import stack
+from motorpool.operators.key_filters import may_match
 from motorpool.plans import audits, desk, revenue
 from motorpool.plans.allocation import allocate
 from motorpool.scratch import materialize, scratch_scope
-from motorpool.sources import Source, Store, open_store
+from motorpool.sources import Source, Store, Tables, open_store
 
 # The tables that a close publishes: the step that writes each, and which rows need attention.
 _OUTPUTS = {
@@ -74,13 +75,23 @@ def _audit(store: Store, today: date) -> _Changes:
 def _publish(store: Store, today: date) -> _Changes:
     closed_day = today - timedelta(days=1)
     month = Period(closed_day.replace(day=1), closed_day)
+    tables = _with_assigns_of(month, store)
     return {}, {
-        "revenue_month_to_date": revenue.compute_revenue(store.spark, store, [month]),
-        "location_revenue": revenue.revenue_per_location(store.spark, store, month),
-        "top_locations": revenue.top_n_location(store.spark, store, period=month),
+        "revenue_month_to_date": revenue.compute_revenue(store.spark, tables, [month]),
+        "location_revenue": revenue.revenue_per_location(store.spark, tables, month),
+        "top_locations": revenue.top_n_location(store.spark, tables, period=month),
     }
 
 
+def _with_assigns_of(period: Period, tables: Tables) -> Tables:
+    """The tables without most assignments that earn nothing in a period, to spare their shuffle."""
+    near = tables.near(period)
+    rented = near.bookings.where(period.touches("sdate", last_rental_day()))
+    hired = near.hires.where(period.touches("fromdate", "todate"))
+    earning = may_match(tables.assigns, stack(rows.select("bid") for rows in (rented, hired)))
+    return tables.replacing(assigns=tables.assigns.where(earning))
+
+
 def _overview(store: Store) -> DataFrame:
     requests = store.journal.selectExpr(
         "IF(kind = 'return_car', 'settle', 'admit') AS step",
