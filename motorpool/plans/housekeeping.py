@@ -186,7 +186,12 @@ def _wishes(changes: DataFrame, table: Table) -> DataFrame:
     def key(prefix: str) -> list[Column]:
         return [F.col(prefix + name).cast(table.columns[name]).alias(name) for name in table.key]
 
-    return materialize(changes.groupBy(key("")).agg(F.min(F.struct(key("new_"))).alias("new")))
+    lowest = F.min(F.struct(key("new_")))
+    if len(table.key) == 1:
+        # Spark sorts all rows to find the lowest struct, but not to find the lowest number.
+        [new] = key("new_")
+        lowest = F.struct(F.when(F.every(new.isNotNull()), F.min(new)).alias(*table.key))
+    return materialize(changes.groupBy(key("")).agg(lowest.alias("new")))
 
 
 def _moved(moves: DataFrame, table: Table, rows: DataFrame) -> DataFrame:
@@ -200,45 +205,59 @@ def _change_report(rows: DataFrame, table: Table, *columns: str) -> DataFrame:
 
 
 def _judge_changes(wishes: DataFrame, table: Table, tables: Tables) -> DataFrame:
+    """Add the ``outcome``. Keys go by ``old`` and ``wanted``, structs only if need be."""
     key = list(table.key)
-    stored = tables[table.name].select(*key, F.struct(*key).alias("old"))
+    own, wanted = (F.struct(*key), "new") if len(key) > 1 else (F.col(*key), f"new.{key[0]}")
+    stored = tables[table.name].select(*key, own.alias("old"))
     asked = _with_references(stored.join(wishes, key), table, tables)
-    parent = next((parent for parent in table.parents if parent.key == table.key), None)
-    if parent:
-        homes = tables[parent.name].select(F.struct(*key).alias("new"))
-        asked = asked.join(homes.withColumn("has_parent", F.lit(True)), "new", "left")
+    asked = asked.withColumn("wanted", F.col(wanted))
+    holders = stored.selectExpr("old AS wanted", "true AS held")
+    if parent := next((parent for parent in table.parents if parent.key == table.key), None):
+        homes = tables[parent.name].select(own.alias("wanted"), F.lit(True).alias("has_parent"))
+        # Lists of bare keys take far more memory than their files suggest, so none is broadcast.
+        for keys in (homes, holders):
+            asked = asked.join(keys.hint("merge"), "wanted", "left")
+    else:
+        asked = join_summary(asked, holders.distinct(), "wanted", "left")
+        asked = asked.withColumn("has_parent", F.lit(True))
     incomplete = " OR ".join(f"new.{column} IS NULL" for column in key)
-    early = f"""CASE WHEN new = old THEN 'unchanged' WHEN {incomplete} THEN 'incomplete'
-        WHEN n_references > 0 THEN 'restricted' END AS outcome"""
-    asked = materialize(asked.selectExpr("*", early))
-    hopeful = asked.where("outcome IS NULL" + (" AND has_parent" if parent else ""))
-    moved = materialize(_movers(hopeful, stored).selectExpr("old", "true AS moved"))
-    judged, refusal = asked.join(moved, "old", "left"), "'taken'"
-    if parent:
-        # A key without a parent is taken all the same, as long as an orphan has it.
-        holders = stored.join(moved, "old", "left").selectExpr("old new", "moved IS NULL AS stays")
-        judged = judged.join(holders, "new", "left")
-        refusal = "IF(has_parent OR stays OR NOT stays AND new > old, 'taken', 'no_parent')"
-    outcome = f"coalesce(outcome, IF(moved, 'updated', {refusal}))"
-    return judged.withColumn("outcome", F.expr(outcome))
-
-
-def _movers(asked: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``old`` keys of the changes that find their ``new`` key free.
+    early = f"""CASE WHEN wanted = old THEN 'unchanged' WHEN {incomplete} THEN 'incomplete'
+        WHEN n_references > 0 THEN 'restricted' WHEN held AND wanted > old THEN 'taken'
+        WHEN held IS NULL AND has_parent IS NULL THEN 'no_parent' END AS outcome"""
+    asked = materialize(asked.selectExpr("old", "wanted", "held", "has_parent", early))
+    moved = materialize(_movers(asked.where("outcome IS NULL AND has_parent")).toDF("mover"))
+    # A key without a parent is taken all the same, as long as an orphan has it.
+    decisive = F.expr("mover = IF(has_parent, old, wanted)")
+    late = F.expr("IF(mover IS NULL, 'taken', IF(has_parent, 'updated', 'no_parent'))")
+    settled = asked.where("outcome IS NULL").join(moved, decisive, "left")
+    judged = stack([asked.where("outcome IS NOT NULL"), settled.withColumn("outcome", late)])
+    if len(key) > 1:
+        return judged.selectExpr("old.*", "wanted AS new", "outcome")
+    return judged.selectExpr(f"old AS {key[0]}", f"struct(wanted AS {key[0]}) AS new", "outcome")
+
+
+def _movers(asked: DataFrame) -> DataFrame:
+    """The ``old`` keys of the changes that find their ``wanted`` key free.
 
     A key can only go to the first who asks after its holder's turn, and does if the holder has
     moved. So changes form chains that share one fate: all move if the first finds a key unused.
+    One join settles the head of each chain, and only the links behind that have to be followed.
     """
-    holders = stored.selectExpr("old AS new", "true AS held")
-    in_time = asked.join(holders, "new", "left").where("held IS NULL OR new < old")
-    firsts = in_time.groupBy("new", "held").agg(F.min("old").alias("old"))
+    firsts = asked.groupBy("wanted", "held").agg(F.min("old").alias("old"))
     firsts, n_waiting = measure(firsts, F.count("held"))
+    unhindered = firsts.where("held IS NULL").select("old")
     if not n_waiting:
-        return firsts
-    chains = label_nodes(firsts.where("held").selectExpr("to_json(old) AS a", "to_json(new) AS b"))
-    chained = firsts.withColumn("node", F.to_json("old")).join(chains, "node", "left")
-    chained = materialize(chained.withColumn("component", F.coalesce("component", "node")))
-    return chained.join(chained.where("held IS NULL").select("component"), "component", "left_semi")
+        return unhindered
+    ahead = firsts.selectExpr("old AS wanted", "held IS NULL AS freed")
+    waiting = materialize(firsts.where("held").join(ahead.hint("merge"), "wanted"))
+    node = F.to_json if dict(asked.dtypes)["old"].startswith("struct") else F.col
+    links = waiting.where("NOT freed").select(node("old").alias("a"), node("wanted").alias("b"))
+    chains = materialize(label_nodes(links)).hint("merge")
+    waiting = waiting.withColumn("node", node("old"))
+    started = chains.join(waiting.where("freed"), "node", "left_semi")
+    moving = chains.join(started.select("component").hint("merge"), "component", "left_semi")
+    following = waiting.where("NOT freed").join(moving.hint("merge"), "node", "left_semi")
+    return stack(rows.select("old") for rows in (unhindered, waiting.where("freed"), following))
 
 
 def _restricted(names: Mapping[str, DataFrame]) -> list[Table]:
