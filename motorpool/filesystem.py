@@ -57,6 +57,15 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         raise OSError(f"cannot put {draft} in the place of {path}")
 
 
+def move_folder(spark: SparkSession, folder: str, path: str) -> None:
+    """Give a folder a new path on the same storage. Never overwrites."""
+    system, source = locate(spark, folder)
+    _, target = locate(spark, path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot move {folder} to {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = locate(spark, path)

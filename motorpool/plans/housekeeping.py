@@ -23,6 +23,7 @@ from motorpool.operators.joins import join_summary, stack
 from motorpool.operators.reconcile import fingerprint
 from motorpool.schema import TABLES, Table, key_as_text
 from motorpool.scratch import materialize, measure, scratch_scope
+from motorpool.session import task_rows
 from motorpool.sources import Patch, Source, Store, Tables, open_store
 
 # Children come before their parents.
@@ -300,10 +301,12 @@ def archive_closed_rentals(
     ended = ended.join(store.hires.where(F.col("todate") >= cutoff), "bid", "left_anti")
     with scratch_scope(spark):
         month = F.date_format(end_date(), "yyyy-MM")
-        closed = materialize(ended.select("bid", month.alias("place")))
-        archived = {f"archived_{name}": store[name].join(closed, "bid") for name in RENTAL_TABLES}
-        live = dict.fromkeys(RENTAL_TABLES, Patch.removing(closed.select("bid")))
-        commit_changes(store, archived, patch=live, split_by=dict.fromkeys(archived, "place"))
+        closed, n_closed = measure(ended.select("bid", month.alias("place")), F.count("*"))
+        if n_closed > task_rows(spark):
+            # The five tables are written side by side, and each would broadcast its own copy.
+            closed = closed.hint("merge")
+        moves = {name: Patch.moving(closed, f"archived_{name}") for name in RENTAL_TABLES}
+        commit_changes(store, patch=moves, split_by={move.into: "place" for move in moves.values()})
     rows = stack(
         store[prefix + name].selectExpr(f"'{name}' AS table_name", place, "bid")
         for name in RENTAL_TABLES

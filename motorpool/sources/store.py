@@ -11,7 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorpool.filesystem import absolute, count_files, escape_glob, publish_text, read_text
+from motorpool.filesystem import (
+    absolute,
+    count_files,
+    escape_glob,
+    move_folder,
+    publish_text,
+    read_text,
+)
 from motorpool.operators.joins import in_list, stack
 from motorpool.schema import DECLARED_COLUMNS, TABLES, ddl
 from motorpool.session import concurrently
@@ -23,6 +30,9 @@ from motorpool.sources.tables import Export, Tables
 # as one. A stream thus leaves logarithmically many parts, and rewrites no row often.
 _PARTS_PER_MERGE = 16
 
+# How Spark spells null in the name of a folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Patch(NamedTuple):
     """A change to a few rows of a table, for which only their files are written again.
@@ -30,10 +40,12 @@ class Patch(NamedTuple):
     Attributes:
         keys: The primary keys of the stored rows that change or go, each once.
         apply: Takes some rows that include those, and returns the rows that replace them all.
+        into: The table to which the rows that go are appended, if any.
     """
 
     keys: DataFrame
     apply: Callable[[DataFrame], DataFrame]
+    into: str | None = None
 
     @classmethod
     def removing(cls, keys: DataFrame, *added: DataFrame) -> Patch:
@@ -44,6 +56,14 @@ class Patch(NamedTuple):
 
         return cls(keys, apply)
 
+    @classmethod
+    def moving(cls, keys: DataFrame, into: str) -> Patch:
+        """Move rows of a rental table ``into`` one that is split by the last column of ``keys``.
+
+        That column must not be null.
+        """
+        return cls(keys, cls.removing(keys.drop(keys.columns[-1])).apply, into)
+
 
 def open_address(spark: SparkSession, address: str) -> Tables:
     """The database, store or export at ``address``."""
@@ -136,9 +156,12 @@ class Store(Tables):
         }
         writes = {name: partial(self._append, name, rows) for name, rows in (append or {}).items()}
         writes |= {name: partial(self._write, name, rows) for name, rows in (replace or {}).items()}
-        writes |= {name: partial(self._patch, name, edit) for name, edit in (patch or {}).items()}
+        edits = [partial(self._patch, name, edit) for name, edit in (patch or {}).items()]
         try:
-            written = dict(zip(writes, concurrently(self.spark, writes.values())))
+            results = concurrently(self.spark, [*writes.values(), *edits])
+            written = dict(zip(writes, results))
+            for entries in results[len(writes) :]:
+                written |= entries
             self._state["tables"] = before["tables"] | written
             for name, sources in (derived or {}).items():
                 written[name]["sources"] = {source: self.revision(source) for source in sources}
@@ -153,48 +176,78 @@ class Store(Tables):
         written = dict(zip(tables, concurrently(self.spark, writes)))
         self._publish(tables=written, progress={}, split_by={}, reset_at=self.version + 1)
 
-    def _append(self, name: str, rows: DataFrame) -> dict:
+    def _append(self, name: str, rows: DataFrame, gather: bool = True) -> dict:
         if self.holds(name):
-            return self._extend(name, self._state["tables"][name]["parts"], rows)
+            return self._extend(name, self._state["tables"][name]["parts"], rows, gather)
         if name in DECLARED_COLUMNS:
             rows = self[name].unionByName(rows, allowMissingColumns=True)
-        return self._write(name, rows)
+        return self._write(name, rows, gather=gather)
 
-    def _patch(self, name: str, patch: Patch) -> dict:
+    def _patch(self, name: str, patch: Patch) -> dict[str, dict]:
         """Retire the files that hold the keys. Once those are most files, start afresh instead."""
+        key = list(TABLES[name].key) if name in TABLES else patch.keys.columns
         if not self.holds(name):
-            return self._write(name, patch.apply(self[name]))
+            return self._rewrite(name, patch, key)
         parts = self._state["tables"][name]["parts"]
         stored = self._scan(name, parts, with_file=True)
-        key = list(TABLES[name].key) if name in TABLES else patch.keys.columns
         affected = stored.join(patch.keys, key, "left_semi")
         files = sorted(file for [file] in affected.select("_file").distinct().collect())
         if 2 * len([*files, *_retired(parts)]) > len(stored.inputFiles()):
-            return self._write(name, patch.apply(self[name]))
+            return self._rewrite(name, patch, key)
         old = stored.where(in_list("_file", files) if files else "false").select(self[name].columns)
         thinned = [
             part | {"retired": _retired([part]) + [f for f in files if f.startswith(part["id"])]}
             for part in parts
         ]
-        return self._extend(name, thinned, patch.apply(old).sortWithinPartitions(*key))
+        entry = self._extend(name, thinned, patch.apply(old).sortWithinPartitions(*key))
+        return {name: entry} | self._take_in(old, patch, key)
 
-    def _extend(self, name: str, parts: list[dict], rows: DataFrame) -> dict:
+    def _take_in(self, rows: DataFrame, patch: Patch, key: list[str]) -> dict[str, dict]:
+        if not patch.into:
+            return {}
+        return {patch.into: self._append(patch.into, rows.join(patch.keys, key))}
+
+    def _rewrite(self, name: str, patch: Patch, key: list[str]) -> dict[str, dict]:
+        """Patch a whole table. One join and one write serve the rows that move and those that stay.
+
+        The latter land in a folder of their own, which becomes the new part of their table.
+        """
+        rows = self[name]
+        if not patch.into or self._folder_columns(name):
+            return {name: self._write(name, patch.apply(rows))} | self._take_in(rows, patch, key)
+        moved = self._append(patch.into, rows.join(patch.keys, key, "left"), gather=False)
+        folder = self._part_folder(patch.into, moved["parts"][-1])
+        staying = f"{self._folder_columns(patch.into)[0]}={_NULL_FOLDER}"
+        if not count_files(self.spark, folder, staying):
+            return {name: self._write(name, rows.limit(0)), patch.into: moved}
+        part = {"id": uuid.uuid4().hex, "appends": 0}
+        move_folder(self.spark, f"{folder}/{staying}", self._part_folder(name, part))
+        return {name: {"schema": ddl(name), "parts": [part]}, patch.into: moved}
+
+    def _extend(self, name: str, parts: list[dict], rows: DataFrame, gather: bool = True) -> dict:
         kept, n_appends, run = parts, 1, _PARTS_PER_MERGE - 1
         while [part["appends"] for part in kept[-run:]] == [n_appends] * run:
             kept, n_appends = kept[:-run], n_appends * _PARTS_PER_MERGE
         if merged := parts[len(kept) :]:
             earlier = self._read_parts(name, merged)
             rows = earlier.unionByName(rows, allowMissingColumns=True).hint("rebalance")
-        entry = self._write(name, rows, n_appends)
+        entry = self._write(name, rows, n_appends, gather or bool(merged))
         return entry | {"parts": kept + entry["parts"]}
 
-    def _write(self, name: str, rows: DataFrame, n_appends: int = 0) -> dict:
-        """Write a new part, and return the entry of a table that has only this part."""
+    def _write(self, name: str, rows: DataFrame, n_appends: int = 0, gather: bool = True) -> dict:
+        """Write a new part, and return the entry of a table that has only this part.
+
+        Args:
+            gather: Shuffle the rows of each folder together, so that a few rows make few files.
+        """
         part = {"id": uuid.uuid4().hex, "appends": n_appends}
         schema = ddl(name) if name in DECLARED_COLUMNS else rows.schema.toDDL()
         if columns := self._folder_columns(name):
-            filed = with_months(rows, name) if columns == MONTH_COLUMNS else rows
-            rows = filed.hint("rebalance", *columns).sortWithinPartitions(*columns, rows.columns[0])
+            if columns == MONTH_COLUMNS:
+                rows = with_months(rows, name)
+            if gather:
+                rows = rows.hint("rebalance", *columns)
+            rows = rows.sortWithinPartitions(*columns, rows.columns[0])
         rows.write.partitionBy(*columns).parquet(self._part_folder(name, part))
         return {"schema": schema, "parts": [part]}
 
