@@ -35,12 +35,15 @@ _N_STATES = _BLOCK_COMMENT + _NESTING
 _OPENED_BY = {"'": _TEXT, '"': _NAME, "$": _BODY, "-": _LINE_COMMENT, "\\": _LINE_COMMENT}
 _MARKS = [r"""['"\\]|--|/\*|\$\w*\$""", "'", '"', r"\$\w*\$", r"[\r\n]", *[r"/\*|\*/"] * _NESTING]
 _NEXT_MARK = [re.compile(mark).search for mark in _MARKS]
+# Code with the quotes and line comments that close again, which is nearly all of a script.
+_SKIP_CODE = re.compile(r"""(?:[^'"\\/$-]++|'[^']*+'|"[^"]*+"|(?:--|\\)[^\r\n]*+[\r\n])*+""").match
 
 # The same in regular expressions. All repeats are possessive, so none recurses on a long text.
 _QUOTED = r"'(?:[^']++|'')*+'"
 _COMMENT_TEXT = r"[^*/]++|\*(?!/)|/(?!\*)"
 _BLOCK = reduce(lambda inner, _: rf"/\*(?:{_COMMENT_TEXT}|{inner})*+\*/", range(_NESTING), r"/\*")
 _COMMENT = rf"(?:--|\\)[^\r\n]*+|{_BLOCK}"
+_UNCOMMENTED = rf"""(?:[^'"\\/-]++|{_QUOTED}|"[^"]*+"|-(?!-)|/(?!\*))++"""
 _CAST = r"::\s*+\w++(?:\s*+\([\d\s,]++\))?+(?:\s*+\[\s*+\])?+"
 _DECORATION = rf"(?i)({_QUOTED})|\bDATE\s*+(?:\(\s*+({_QUOTED})\s*+\)|({_QUOTED}))|{_CAST}"
 
@@ -80,9 +83,12 @@ def read_scripts(spark: SparkSession, paths: Sequence[str]) -> Script:
     """
     unclosed = frozenset(range(_N_STATES)) - {_CODE, _LINE_COMMENT}
     records = read_records(spark, paths, Quoting(";", _N_STATES, _advance, unclosed))
-    statements = with_position(_statements(records), ["file", "place"])
-    code = F.regexp_replace("text", rf"""({_QUOTED}|"[^"]*+")|{_COMMENT}""", "$1 ")
-    rows = _rows(statements.withColumn("code", F.regexp_replace(code, _DECORATION, "$1$2$3 ")))
+    # Sorting reads its input twice, the first time for a sample.
+    statements = with_position(materialize(_statements(records)), ["file", "place"])
+    code = F.regexp_replace("text", f"({_UNCOMMENTED})|{_COMMENT}", "$1 ")
+    decorated = F.col("code").contains("::") | F.col("code").rlike(r"(?i)DATE\s*+[(']")
+    plain = F.coalesce(F.when(decorated, F.regexp_replace("code", _DECORATION, "$1$2$3 ")), "code")
+    rows = _rows(statements.withColumn("code", code).withColumn("code", plain))
     typed = materialize(_typed(rows))
     faults = typed.where("reason IS NOT NULL").groupBy("pos").agg(F.min("reason").alias("reason"))
     faults = materialize(faults)
@@ -94,7 +100,7 @@ def read_scripts(spark: SparkSession, paths: Sequence[str]) -> Script:
 
 def _advance(state: int, text: str) -> int:
     at = 0
-    while mark := _NEXT_MARK[state](text, at):
+    while mark := _NEXT_MARK[state](text, _SKIP_CODE(text, at).end() if state == _CODE else at):
         at = mark.end()
         if state == _CODE:
             state = _OPENED_BY.get(mark[0][0], _BLOCK_COMMENT)
@@ -128,7 +134,7 @@ def _rows(statements: DataFrame) -> DataFrame:
         {
             "kind": F.coalesce(kind(_INSERT, list(TABLES)), kind(_CALL, PROCEDURES)),
             "named": named,
-            "body": F.regexp_replace("code", f"{_INSERT}|{_CALL}", ""),
+            "body": F.regexp_replace("code", rf"\A(?:{_INSERT}|{_CALL})", ""),
         }
     )
     reason = (
@@ -136,8 +142,11 @@ def _rows(statements: DataFrame) -> DataFrame:
         .when(F.isnull("kind"), "neither an insert into a known table nor a known call")
         .when(~F.col("body").rlike(rf"(?i)\A{_listed(_ROW)}\z"), "the values cannot be read")
     )
-    tuples = F.when(F.isnull("reason"), F.regexp_extract_all("body", F.lit(f"(?i){_ROW}"), 0))
-    each_tuple = F.posexplode_outer(tuples).alias("row", "tuple")
+    is_one_row = F.substring_index("body", "(", 2) == F.col("body")
+    tuples = F.when(is_one_row, F.array("body")).otherwise(
+        F.regexp_extract_all("body", F.lit(f"(?i){_ROW}"), 0)
+    )
+    each_tuple = F.posexplode_outer(F.when(F.isnull("reason"), tuples)).alias("row", "tuple")
     names = F.when(F.size("named") > 0, F.col("named")).otherwise(_columns_of_kind())
     return (
         described.withColumn("reason", reason)
@@ -163,11 +172,15 @@ def _typed(rows: DataFrame) -> DataFrame:
 
     def parsed(cell: Column) -> Column:
         items = F.transform(F.regexp_extract_all(cell, F.lit(f"(?i){_SCALAR}"), 0), _unquoted)
-        return F.struct(cell.endswith("]").alias("is_list"), items.alias("items"))
+        is_list = cell.endswith("]")
+        items = F.when(is_list, items).otherwise(F.array(_unquoted(cell)))
+        return F.struct(is_list.alias("is_list"), items.alias("items"))
 
     by_name = F.map_from_arrays(F.slice("names", 1, F.size("cells")), F.transform("cells", parsed))
     rows = rows.withColumn("by_name", F.when(F.isnull("reason"), by_name))
-    values, misfits = zip(*(_converted(F.col("by_name")[name], name) for name in VALUE_COLUMNS))
+    # A map is searched from its start at each use, so each cell is taken out only once.
+    rows = rows.withColumns({name: F.col("by_name")[name] for name in VALUE_COLUMNS})
+    values, misfits = zip(*(_converted(F.col(name), name) for name in VALUE_COLUMNS))
     reason = F.coalesce("reason", *misfits).alias("reason")
     return rows.select("pos", F.expr("row + 1 AS row"), "file", "line", "kind", *values, reason)
 

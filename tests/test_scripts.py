@@ -1,6 +1,7 @@
 """Scripts are read to the letter. All statements here are made up, and many broken on purpose."""
 
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from motorpool.plans.intake import replay_request_log
 from motorpool.plans.scripts import import_sql_script
 from motorpool.sources import Store, open_store
+from motorpool.sources import scripts as reader
 from tests.branch import branch
 from tests.support import assert_same_rows, make_tables, records
 
@@ -94,6 +96,23 @@ def test_many_tasks_read_large_files_in_order(spark, tmp_path, configure):
     assert [(row["pos"], row["pdvl"]) for row in found] == list(enumerate(texts, 1))
 
 
+def test_closed_quotes_are_skipped_at_once_and_change_no_state(monkeypatch):
+    statement = "-- it's\nINSERT INTO \"drivers\" VALUES (1, 'a''b')"
+    assert reader._SKIP_CODE(statement, 0).end() == len(statement)
+    dice, marks = random.Random(5), [*"'\"\\-/*$\n\ra ", "--", "/*", "*/", "$$"]
+    texts = ["".join(dice.choices(marks, k=dice.randrange(14))) for _ in range(5000)]
+    cases = [(state, text) for state in range(reader._N_STATES) for text in texts]
+    skipping = [reader._advance(*case) for case in cases]
+    monkeypatch.setattr(reader, "_SKIP_CODE", re.compile("").match)
+    assert skipping == [reader._advance(*case) for case in cases]
+
+
+def test_brackets_in_text_make_no_rows(spark, tmp_path):
+    script = "CALL return_car(1, 1, '(2), (3)'); INSERT INTO drivers VALUES (4, ')'), (5, '::x')"
+    found, _ = imported(spark, tmp_path, script)
+    assert [row.get("ccnum") or row["pdvl"] for row in found] == ["(2), (3)", ")", "::x"]
+
+
 def test_a_script_joins_the_feed_once_and_can_be_replayed(spark, tmp_path):
     (tmp_path / "a.sql").write_text("INSERT INTO Drivers VALUES (2, 'new'), (2, 'again'), (9, 'x')")
     store = open_store(spark, branch(spark, requests=[{"seq": 40, "kind": "?"}]))
