@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motorpool.functions import ColumnOrName
 from motorpool.functions.dates import LAST_DAY, Period, day_number, end_day
-from motorpool.operators.joins import join_summary, stack
+from motorpool.operators.joins import in_tasks, join_summary, stack
 from motorpool.scratch import measure
 
 # A calendar is cut into pages, and the days of one page are the bits of one integer mask.
@@ -98,17 +98,22 @@ def contested(pieces: DataFrame, on: list[str]) -> DataFrame:
     return join_summary(pieces, crowded, on)
 
 
-def _with_reach(spans: DataFrame, key: Sequence[str]) -> DataFrame:
+def _with_reach(spans: DataFrame, key: Sequence[str], n_spans: int = 0) -> DataFrame:
     """The longest span of each start day, with the last day that earlier ones ``reach``."""
-    longest = spans.groupBy(*key, "first_day").agg(F.max("last_day").alias("last_day"))
+    by_start = in_tasks(spans, n_spans, *key, "first_day").groupBy(*key, "first_day")
+    longest = in_tasks(by_start.agg(F.max("last_day").alias("last_day")), n_spans, *key)
     earlier = Window.partitionBy(*key).orderBy("first_day")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     return longest.withColumn("reach", F.coalesce(F.max("last_day").over(earlier), F.lit(_DAWN)))
 
 
-def busy_spans(spans: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spans that cover the same days of each resource as ``spans`` do, but no day twice."""
-    fresh = _with_reach(spans, key).where("last_day > reach")
+def busy_spans(spans: DataFrame, key: Sequence[str], n_spans: int = 0) -> DataFrame:
+    """Spans that cover the same days of each resource as ``spans`` do, but no day twice.
+
+    Args:
+        n_spans: About how many there are, if known, to spread them over enough tasks.
+    """
+    fresh = _with_reach(spans, key, n_spans).where("last_day > reach")
     return fresh.selectExpr(*key, "greatest(first_day, reach + 1) AS first_day", "last_day")
 
 

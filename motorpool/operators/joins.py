@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorpool.session import task_rows
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, rows: top.unionByName(rows, allowMissingColumns=True), frames)
 
 
+def in_tasks(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """Shuffle some ``n_rows`` by ``key`` so that a task gets about ``spark.motorpool.taskRows``.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that it takes to sort
+    or group short rows. Rows that fit one task are left as they are.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / task_rows(spark))
+    if n_tasks <= 1:
+        return rows
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *key)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

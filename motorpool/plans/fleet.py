@@ -33,7 +33,8 @@ def daily_fleet_occupancy(
     tables = open_tables(spark, source).near(period)
     cars = tables.car_details.select("plate", "zip")
     sizes = cars.groupBy("zip").agg(F.count("*").alias("n_cars"))
-    out = busy_spans(clipped(car_spans(tables), period), ["plate"]).join(cars, "plate")
+    rentals = clipped(car_spans(tables), period)
+    out = busy_spans(rentals, ["plate"], tables.assigns.count()).join(cars, "plate")
     out = out.withColumn("cars_out", F.lit(1))
     days = daily_sums(out, ["cars_out"], period, sizes.select("zip"))
     return days.join(sizes, "zip").selectExpr(

@@ -16,11 +16,11 @@ from motorpool.defaults import PLANNING_HORIZON, REPORT_PERIOD, STATEMENT_PERIOD
 from motorpool.functions.dates import Period, day_number, days_inclusive, last_rental_day
 from motorpool.functions.money import STANDARD_TARIFF, Tariff, amount, rent
 from motorpool.operators.calendars import busy_spans, daily_sums
-from motorpool.operators.joins import stack
+from motorpool.operators.joins import in_tasks, stack
 from motorpool.operators.ranking import rank_within, top_ranked
 from motorpool.rentals import car_spans, driver_spans, priced_rentals
 from motorpool.schema import MODEL
-from motorpool.sources import Source, Tables, open_tables
+from motorpool.sources import Database, Source, Tables, open_tables
 from motorpool.sources.tables import empty_table
 
 PARTS = ["booking_revenue", "driver_revenue", "fleet_cost"]
@@ -188,17 +188,26 @@ def rolling_revenue(
     car is paid for once.
     """
     reach = (day_number(period.first) - window_days, day_number(period.last))
-    tables = open_tables(spark, source).near_days([reach])
+    stored = open_tables(spark, source)
+    tables = stored.near_days([reach])
+    n_rentals = tables.assigns.count()
+    if not isinstance(stored, Database):
+        n_rows = max(n_rentals, tables.bookings.count())
+        sides = {name: in_tasks(tables[name], n_rows, "bid") for name in ("assigns", "bookings")}
+        tables = tables.replacing(**sides)
     lingering = F.col("last_day") + (window_days - 1)
     cars = tables.car_details.join(tables.car_models, MODEL, "left").select("plate", "daily")
-    rentals = car_spans(tables).withColumn("last_day", lingering).join(cars, "plate")
+    held = car_spans(tables).withColumn("last_day", lingering)
+    # Cars are far fewer than their rentals, which then need no sorting.
+    rentals = held.join(cars.hint("shuffle_hash"), "plate")
+    in_use = busy_spans(held, ["plate"], n_rentals).join(cars, "plate", "left_semi")
     hires = driver_spans(tables).withColumn("last_day", lingering)
     hire_days = days_inclusive("fromdate", "todate")
     spans = stack(
         [
             rentals.select("first_day", "last_day", rent().alias("booking_revenue")),
             hires.select("first_day", "last_day", hire_days.alias("hire_days")),
-            busy_spans(rentals, ["plate"]).withColumn("n_cars", F.lit(1)),
+            in_use.withColumn("n_cars", F.lit(1)),
         ]
     )
     days = daily_sums(spans, ["booking_revenue", "hire_days", "n_cars"], period).select(
