@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorpool.llm.batches import flat_map_rows, joined_bytes, limit_batches
+from motorpool.llm.batches import flat_map_rows, limit_batches
 from motorpool.llm.label_model import LabelModel
 from motorpool.llm.labellers import BAD, GOOD, LABELLERS, votes
 from motorpool.llm.linear_scorer import N_FEATURES, LinearScorer, features
@@ -40,13 +40,13 @@ class QualityModel:
         keeps every text that has a word.
 
         Args:
-            max_examples: The size of the sample, which is drawn by hash. Each example takes 16 kB
+            max_examples: The size of the sample, which is drawn by hash. Each example takes 8 kB
                 in the process that fits the scorer.
         """
         patterns, counts = _count_votes(docs)
         labels = LabelModel.fit(patterns, counts)
         share = max_examples / max(float(counts.sum()), 1)
-        examples, their_votes = _examples(docs, share, max_examples)
+        examples, their_votes = _examples(docs, share, min(max_examples, int(counts.sum())))
         return cls(labels, LinearScorer.fit(examples, labels.posterior(their_votes)))
 
     def classify(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -80,7 +80,11 @@ def _count_votes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _examples(docs: DataFrame, share: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features and the votes of about ``share`` of the documents that have a vote."""
+    """The features and the votes of about ``share`` of the documents that have a vote.
+
+    They are copied one by one into the matrix that is fitted. An Arrow table would hold them twice
+    more.
+    """
 
     def describe(lot: float, text: bytes) -> Iterator[tuple]:
         if {GOOD, BAD}.intersection(cast := votes(text)):
@@ -89,7 +93,8 @@ def _examples(docs: DataFrame, share: float, most: int) -> tuple[np.ndarray, np.
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
     drawn = docs.select(lot.alias("lot"), utf8()).where(F.col("lot") < share)
     described = flat_map_rows(drawn, describe, "lot double, votes array<tinyint>, features binary")
-    sample = described.orderBy("lot").limit(most).toArrow()
-    vectors = joined_bytes(sample["features"].combine_chunks())[0].view(np.float16)
-    their_votes = np.array(sample["votes"].to_pylist(), int).reshape(-1, len(LABELLERS))
-    return vectors.reshape(-1, N_FEATURES).astype(np.float32), their_votes
+    vectors, their_votes = np.empty((most, N_FEATURES), np.float32), []
+    for example in described.orderBy("lot").limit(most).toLocalIterator():
+        vectors[len(their_votes)] = np.frombuffer(example["features"], np.float16)
+        their_votes.append(example["votes"])
+    return vectors[: len(their_votes)], np.array(their_votes, int).reshape(-1, len(LABELLERS))

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from motorpool.llm import queries
@@ -118,3 +119,11 @@ def test_odd_tables(spark):
     untrained = QualityModel.train(corpus(spark, []))
     assert untrained.classify(corpus(spark, [])).count() == 0
     assert untrained.filter(docs).count() == len(clean + junk)
+
+
+def test_training_keeps_no_copy_of_the_examples_in_the_arrow_pool(spark, data_dir):
+    docs = read_documents(spark, data_dir / "sf0.001")
+    pool = pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    QualityModel.train(docs)
+    assert pool.total_bytes_allocated() - before < 20 * N_FEATURES
